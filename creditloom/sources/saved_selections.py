@@ -1,0 +1,36 @@
+"""The portfolio filters that analysts have saved."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from creditloom.operators.selections import Selection
+from creditloom.sources.tables import collect_settings, read_table
+
+# Selections become part of the query plan, so their number is checked.
+MAX_SELECTIONS = 1_000
+
+LIST_COLUMNS = {
+    "borrower_type": "borrower_types",
+    "risk_category": "risk_categories",
+    "employment_type": "employment_types",
+    "location": "locations",
+    "loan_status": "loan_statuses",
+}
+
+
+def selections_from(table: DataFrame) -> list[Selection]:
+    """The rows of a table of saved selections, in order of their ids."""
+    rows = collect_settings(table, MAX_SELECTIONS, "saved selections")
+    return [
+        Selection(
+            row["selection_id"],
+            row["age_min"],
+            row["age_max"],
+            {facet: row[column] for facet, column in LIST_COLUMNS.items()},
+        )
+        for row in sorted(rows, key=lambda row: row["selection_id"])
+    ]
+
+
+def read_selections(spark: SparkSession, data_dir: str) -> list[Selection]:
+    """The selections saved in the source table."""
+    return selections_from(read_table(spark, data_dir, "saved_selections"))

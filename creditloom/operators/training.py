@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from creditloom import domain, schemas
 from creditloom.functions.draws import TRAIN, holdout
 from creditloom.functions.predicates import in_segment
-from creditloom.operators.trees import MAX_DEPTH, Node, Tree, TreeModel
+from creditloom.operators.trees import MAX_DEPTH, FittedModel, Node, Tree
 from creditloom.runtime import checkpointed, concurrently, new_work_folder, small_table
 from creditloom.sources import filesystem
 
@@ -56,13 +56,6 @@ class ModelSpec:
     boosting: Boosting = Boosting()
 
 
-@dataclass(frozen=True)
-class FittedModel(TreeModel):
-    """A newly trained model, with each feature's share of the gain of all its splits."""
-
-    importances: Mapping[str, float]
-
-
 def is_training_row(seed: int = domain.SEED) -> Column:
     """The borrower is labelled, belongs to a segment and is not held out."""
     return holdout(seed=seed) == TRAIN

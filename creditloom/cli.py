@@ -9,7 +9,7 @@ from dataclasses import fields
 from datetime import date
 from typing import Any, Literal, get_args, get_origin
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.errors import InputError
 from creditloom.operators.training import Boosting
@@ -105,7 +105,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("creditloom").setLevel(logging.INFO)
-    spark = build_session()
+    spark = SparkSession.getActiveSession() or build_session()
     try:
         result = job(spark, **arguments)
     except InputError as error:

@@ -58,16 +58,18 @@ def fit_statistics(signals: DataFrame, exact: bool = True) -> FeatureStatistics:
 
     A median lies within its column's range, so the ranges can be taken before any filling.
     """
-    extents = with_derived_signals(signals).selectExpr(
+    measured = with_derived_signals(signals).selectExpr(
         *(f"(count({name}), double(min({name})), double(max({name})))" for name in SCALED_FEATURES)
     )
-    scales = {name: FeatureScale(*row) for name, row in zip(SCALED_FEATURES, extents.first())}
-    rent = scales[IMPUTED_FEATURE]
+    extents = dict(zip(SCALED_FEATURES, measured.first()))
     if exact:
-        median = exact_median(signals, IMPUTED_FEATURE, rent.known_values)
+        median = exact_median(signals, IMPUTED_FEATURE, extents[IMPUTED_FEATURE])
     else:
         median = approximate_median(signals, IMPUTED_FEATURE)
-    return scales | {IMPUTED_FEATURE: rent._replace(fill_value=median)}
+    return {
+        name: FeatureScale(*extent, fill_value=median if name == IMPUTED_FEATURE else None)
+        for name, extent in extents.items()
+    }
 
 
 def apply_statistics(signals: DataFrame, statistics: FeatureStatistics) -> DataFrame:
@@ -87,5 +89,5 @@ def build_features(signals: DataFrame) -> DataFrame:
 
 def impute_median(df: DataFrame, column: str = IMPUTED_FEATURE, exact: bool = True) -> DataFrame:
     """Fill the nulls of one column with its median; with no known value they stay null."""
-    median = exact_median(df, column, df.count()) if exact else approximate_median(df, column)
+    median = exact_median(df, column) if exact else approximate_median(df, column)
     return df.withColumn(column, F.coalesce(column, F.lit(median)))

@@ -7,7 +7,6 @@ quantifiers are possessive, so a long line costs linear time and no stack.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from creditloom import schemas
 
@@ -19,12 +18,16 @@ ORIGIN = ("line_id", "file_name", "line_no")
 
 # A field is enclosed in quotes, with inner ones doubled, or is free of quotes and commas.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-LINE = rf"\A{FIELD}(?:,{FIELD}){{{len(schemas.SIGNALS) - 1}}}\z"
+
+# How numbers are spelt. A missing one is empty or NaN.
 NUMBER_FORMS = {
-    schemas.INT: r"\A[+-]?[0-9]++\z",
-    schemas.DOUBLE: r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z",
+    schemas.INT: r"[+-]?+[0-9]++",
+    schemas.DOUBLE: r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+",
 }
-MISSING_NUMBER = ("", "NaN")
+NUMBER_FIELDS = {kind: f'(?:{form}|NaN|"(?:{form}|NaN|)"|)' for kind, form in NUMBER_FORMS.items()}
+
+WELL_SHAPED_LINE = ",".join(FIELD for _ in schemas.SIGNALS)
+WELL_TYPED_LINE = ",".join(NUMBER_FIELDS.get(field.dataType, FIELD) for field in schemas.SIGNALS)
 
 
 def parse_signal_lines(lines: DataFrame) -> DataFrame:
@@ -34,39 +37,42 @@ def parse_signal_lines(lines: DataFrame) -> DataFrame:
     is not 18 well-formed fields, a number is malformed or too large, or the borrower id is missing.
     The typed columns mean something only on accepted lines.
     """
-    text = F.col("line_text")
-    fields = F.col("_fields")
-    values, malformed = {}, []
+    values, too_large = [], []
     for position, (name, kind) in enumerate(schemas.types_of(schemas.SIGNALS).items()):
-        field = F.get(fields, position)
-        if kind in NUMBER_FORMS:
-            values[name] = _number(field, kind)
-            malformed.append(F.isnull(name) & ~field.isin(*MISSING_NUMBER))
-        else:
-            values[name] = F.when(field != "", field)
+        field = f"_fields[{position}]"
+        is_given = f"{field} NOT IN ('', 'NaN')" if kind in NUMBER_FORMS else f"{field} <> ''"
+        values.append(f"if({is_given}, try_cast({field} AS {kind.simpleString()}), NULL) AS {name}")
+        if kind == schemas.INT:
+            too_large.append(f"({name} IS NULL AND {is_given})")
+        elif kind == schemas.DOUBLE:
+            too_large.append(f"abs({name}) = double('inf')")
 
+    text = F.col("line_text")
     bad_shape, bad_number, no_key = REJECT_REASONS
     outcome = (
         F.when((F.col("line_no") == 1) | (text == ""), SKIPPED)
-        .when(~F.array_size(fields).eqNullSafe(len(values)), bad_shape)
-        .when(F.greatest(*malformed), bad_number)
+        .when(F.isnull("_fields") & ~_matches(text, WELL_SHAPED_LINE), bad_shape)
+        .when(F.isnull("_fields") | F.expr(" OR ".join(too_large)), bad_number)
         .when(F.isnull("borrower_id"), no_key)
         .otherwise(ACCEPTED)
     )
     return (
-        lines.withColumn("_fields", _split(text))
-        .withColumns(values)
+        lines.withColumn("_fields", F.when(_matches(text, WELL_TYPED_LINE), _split(text)))
+        .selectExpr("*", *values)
         .withColumn("outcome", outcome)
         .drop("_fields")
     )
 
 
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
+
+
 def _split(text: Column) -> Column:
-    """The unquoted fields of a line. Most lines have no quotes and need only a plain split."""
+    """The unquoted fields of a well-formed line. Most have no quotes and need only a plain split."""
     quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"))
-    return F.when(~text.contains('"'), F.split(text, ",")).when(
-        text.rlike(LINE), F.transform(quoted_fields, _unquote)
-    )
+    unquoted = F.transform(quoted_fields, _unquote)
+    return F.when(text.contains('"'), unquoted).otherwise(F.split(text, ","))
 
 
 def _unquote(field: Column) -> Column:
@@ -74,12 +80,6 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _number(field: Column, kind: DataType) -> Column:
-    """The finite number that ``field`` spells in the strict form of its type, or null."""
-    number = F.when(field.rlike(NUMBER_FORMS[kind]), field).try_cast(kind)
-    return F.when(F.abs(number) < float("inf"), number) if kind == schemas.DOUBLE else number
-
-
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The typed signals of the accepted lines, with where each came from."""
     return parsed.where(F.col("outcome") == ACCEPTED).select(*ORIGIN, *schemas.SIGNALS.names)

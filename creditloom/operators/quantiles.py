@@ -1,119 +1,137 @@
 """Exact and approximate quantiles.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one buffer. It is used here
-only once that number is known to be small. A larger group is first narrowed, by repeated
-histograms, to a bracket around each quantile. Moving the values outside a bracket onto its ends
-leaves the quantile as it is and leaves few distinct values.
+Spark's exact ``percentile`` keeps every distinct value of a group in one buffer, so it is used only
+on input that has been counted and found small. Larger input is first summarised in a histogram.
+That shows which few bins hold the wanted ranks, and only their values are looked at again.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.operators.joins import join_summary
-from creditloom.runtime import checkpointed
+from creditloom.operators.ordering import with_running_totals
 
 MAX_BUFFERED_VALUES = 200_000
 HISTOGRAM_BINS = 4096
+BINS_PER_DOUBLING = 256
 
 # An approximate quantile is off by at most one part in this many of the ranks.
 SKETCH_ACCURACY = 2_000
 
 
-def count_values(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's distinct non-null ``value`` with its ``occurrences``, checkpointed for reuse."""
-    values = df.select(*by, F.col(column).cast("double").alias("value")).dropna(subset="value")
-    return checkpointed(values.groupBy(*by, "value").agg(F.count("*").alias("occurrences")))
+def exact_median(
+    df: DataFrame,
+    column: str,
+    extent: tuple[int, float | None, float | None] | None = None,
+    max_buffered: int = MAX_BUFFERED_VALUES,
+) -> float | None:
+    """The middle one of a column's non-null values, or the mean of the middle two.
+
+    A caller that knows their count, minimum and maximum can pass them as ``extent``. Each pass
+    narrows the range to the bin that holds the middle, until that bin has a single value.
+    """
+    value = F.col(column).cast("double")
+    count, low, high = extent or df.agg(F.count(value), F.min(value), F.max(value)).first()
+    if count <= max_buffered:
+        return df.agg(F.median(value)).first()[0]
+
+    below = 0
+    while low < high:
+        bins = iter(_histogram(df, value, low, high))
+        for low, high, rows in bins:
+            if below + rows >= count / 2:
+                break
+            below += rows
+        if below + rows == count / 2:
+            return high / 2 + next(bins)[0] / 2
+    return low
+
+
+def _histogram(df: DataFrame, value: Column, low: float, high: float) -> list[tuple]:
+    """The least value, greatest value and count of each bin. Both ends get a bin of their own."""
+    inner = F.width_bucket(value / 2, F.lit(low / 2), F.lit(high / 2), HISTOGRAM_BINS)
+    bin_no = F.when(value == low, -1).when(value == high, -2).otherwise(inner)
+    bins = df.where(value.between(low, high)).groupBy(bin_no)
+    return sorted(row[1:] for row in bins.agg(F.min(value), F.max(value), F.count("*")).collect())
 
 
 def exact_quantiles(
-    counts: DataFrame,
-    quantiles: Mapping[str, float],
-    by: Sequence[str] = (),
+    df: DataFrame,
+    columns: Sequence[str],
+    shares: Sequence[float],
+    by: Sequence[str],
     max_buffered: int = MAX_BUFFERED_VALUES,
 ) -> DataFrame:
-    """One row per group of ``count_values``, with a linearly interpolated column per quantile."""
-    extents = counts.groupBy(*by).agg(
-        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("inside")
-    )
-    if not _too_wide(extents, max_buffered):
-        found = F.percentile("value", list(quantiles.values()), F.col("occurrences"))
-        return counts.groupBy(*by).agg(*(found[i].alias(name) for i, name in enumerate(quantiles)))
-
-    keys = [*by, "quantile"]
-    each_quantile = F.explode(F.lit(sorted({float(share) for share in quantiles.values()})))
-    candidates = counts.withColumn("quantile", each_quantile)
-    brackets = extents.withColumn("quantile", each_quantile)
-    while True:
-        brackets = checkpointed(_narrow(join_summary(candidates, brackets, keys), keys))
-        if not _too_wide(brackets, max_buffered):
-            break
-
-    clamped = (
-        join_summary(candidates, brackets, keys)
-        .groupBy(*keys, F.greatest("low", F.least("value", "high")).alias("value"))
-        .agg(F.sum("occurrences").alias("occurrences"))
+    """One row per group, where ``<column>_quantiles`` lists that column's values at ``shares``.
+
+    Quantiles are interpolated linearly. A column without values in a group has null for its list.
+    """
+    names = [f"{name}_quantiles" for name in columns]
+    if df.count() <= max_buffered:
+        found = (F.percentile(name, list(shares)) for name in columns)
+        return df.groupBy(*by).agg(*found).toDF(*by, *names)
+
+    keys = [*by, "column_no"]
+    value = F.col("value")
+    each_value = F.posexplode(F.array(*columns).cast("array<double>")).alias("column_no", "value")
+
+    # These bins are equal in relative width, so they need no range and suit long tails.
+    magnitude = F.floor(F.log2(F.abs(value)) * BINS_PER_DOUBLING)
+    bins = _summarise(df.select(*by, each_value), keys, F.signum(value), magnitude)
+    histogram = Window.partitionBy(*keys)
+    bins = bins.withColumns(
+        {
+            "running_rows": F.sum("rows").over(histogram.orderBy("low")),
+            "total_rows": F.sum("rows").over(histogram),
+        }
     )
-    return clamped.groupBy(*by).agg(
-        *(
-            F.percentile(
-                F.when(F.col("quantile") == share, F.col("value")), share, F.col("occurrences")
-            ).alias(name)
-            for name, share in quantiles.items()
-        )
+    brackets = _at_shares(bins, shares, by, len(columns), F.struct("low", "high"))
+
+    # A value outside all brackets moves down to the end of the nearest one. That keeps every rank,
+    # but leaves few distinct values to shuffle and sort.
+    own = (F.get("found", "column_no")[position] for position in range(len(shares)))
+    moved = F.greatest(
+        *(F.when(value >= ends["low"], F.least(value, ends["high"])) for ends in own),
+        F.when(value.isNotNull(), float("-inf")),
     )
+    values = join_summary(df, brackets, by).select(*by, "found", each_value)
+    counts = _summarise(values.withColumn("value", moved), keys, value)
+    ranked = with_running_totals(counts, {"rows": F.col("rows")}, ["low"], keys)
 
+    between = F.col("low") + (F.col("high") - F.col("low")) * (F.col("rank") - F.floor("rank"))
+    quantiles = _at_shares(ranked, shares, by, len(columns), between)
+    return quantiles.select(*by, *(F.get("found", n).alias(name) for n, name in enumerate(names)))
 
-def _too_wide(brackets: DataFrame, max_buffered: int) -> bool:
-    return (brackets.agg(F.max("inside")).first()[0] or 0) > max_buffered
 
+def _summarise(values: DataFrame, keys: Sequence[str], *bin_keys: Column) -> DataFrame:
+    """The ``low`` and ``high`` end and the number of ``rows`` of each bin of known values."""
+    bins = values.dropna(subset="value").groupBy(*keys, *bin_keys)
+    return bins.agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("rows")
+    ).select(*keys, "low", "high", "rows")
 
-def _narrow(bracketed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shrink each bracket to the histogram bin that holds its quantile's rank."""
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    bin_no = (
-        F.when(value < low, 0)
-        .when(value > high, HISTOGRAM_BINS + 2)
-        .when(value == high, HISTOGRAM_BINS + 1)
-        .otherwise(F.least(F.width_bucket(value, low, high, HISTOGRAM_BINS), F.lit(HISTOGRAM_BINS)))
-    )
-    bins = bracketed.groupBy(*keys, bin_no.alias("bin")).agg(
-        F.sum("occurrences").alias("rows"),
-        F.count("*").alias("inside"),
-        F.min("value").alias("first"),
-        F.max("value").alias("last"),
-    )
-    histogram = Window.partitionBy(*keys)
-    ranked = bins.withColumns(
-        {
-            "end": F.sum("rows").over(histogram.orderBy("bin")),
-            "rank": F.col("quantile") * (F.sum("rows").over(histogram) - 1),
-        }
-    )
-    holding = ranked.where(
-        (F.col("end") > F.floor("rank")) & (F.col("end") - F.col("rows") <= F.ceil("rank"))
-    )
-    # A rank between two bins lies between the last value of one and the first of the other.
-    ends = F.min("last"), F.max("first")
-    return holding.groupBy(*keys).agg(
-        F.least(*ends).alias("low"),
-        F.greatest(*ends).alias("high"),
-        F.when(F.count("*") == 1, F.max("inside")).otherwise(0).alias("inside"),
+
+def _at_shares(
+    bins: DataFrame, shares: Sequence[float], by: Sequence[str], columns: int, result: Column
+) -> DataFrame:
+    """Per group, ``found[column][share]``: ``result`` of the one or two bins around that rank."""
+    rank, end = F.col("rank"), F.col("running_rows")
+    around = (
+        bins.select("*", F.posexplode(F.lit(list(map(float, shares)))).alias("share_no", "share"))
+        .withColumn("rank", F.col("share") * (F.col("total_rows") - 1))
+        .where((end > F.floor(rank)) & (end - F.col("rows") <= F.ceil(rank)))
+        .groupBy(*by, "column_no", "share_no", rank)
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
     )
 
+    def in_order(column_no: int) -> Column:
+        entry = F.when(F.col("column_no") == column_no, F.struct("share_no", result.alias("it")))
+        entries = F.sort_array(F.collect_list(entry))
+        return F.when(F.array_size(entries) > 0, entries["it"])
 
-def exact_median(
-    df: DataFrame,
-    column: str,
-    known_values: int | None = None,
-    max_buffered: int = MAX_BUFFERED_VALUES,
-) -> float | None:
-    """The median of a column's non-null values; a caller that has counted them can say so."""
-    if known_values is not None and known_values <= max_buffered:
-        return df.agg(F.median(column)).first()[0]
-    counts = count_values(df, column)
-    return exact_quantiles(counts, {"median": 0.5}, max_buffered=max_buffered).first()[0]
+    return around.groupBy(*by).agg(F.array(*map(in_order, range(columns))).alias("found"))
 
 
 def approximate_median(df: DataFrame, column: str) -> float | None:

@@ -28,6 +28,7 @@ POINTS_PER_UNIT = {
     "credit_score_over_600": 0.05,
 }
 BUREAU_TERM = "credit_score_over_600"
+NEUTRAL_CREDIT_SCORE = 600.0
 
 # The standard curve from points to a default probability, and the limits of that probability.
 CURVE_SLOPE = 0.1
@@ -46,9 +47,9 @@ class LogisticFit(NamedTuple):
 def with_terms(signals: DataFrame) -> DataFrame:
     """Fill missing rent, and add the two terms that are not plain signals.
 
-    Only traditional borrowers have a bureau term, and a missing credit score counts as 0 in it.
+    The bureau term is 0 for all but traditional borrowers.
     """
-    over_600 = F.coalesce("credit_score", F.lit(0.0)) - 600
+    over_600 = F.col("credit_score") - NEUTRAL_CREDIT_SCORE
     return impute_median(signals).withColumns(
         {
             "log_balance": F.log1p("avg_bank_balance"),
@@ -58,8 +59,13 @@ def with_terms(signals: DataFrame) -> DataFrame:
 
 
 def points(weights: Mapping[str, float] = POINTS_PER_UNIT) -> Column:
-    """The weighted sum of the columns of ``with_terms``; null if any of them is."""
-    return sum(F.col(term) * weight for term, weight in weights.items())
+    """The weighted sum of the columns of ``with_terms``.
+
+    A missing credit score counts as a score of 0. Any other missing term makes the sum null.
+    """
+    bureau = F.coalesce(BUREAU_TERM, F.lit(-NEUTRAL_CREDIT_SCORE))
+    terms = {term: bureau if term == BUREAU_TERM else F.col(term) for term in weights}
+    return sum(terms[term] * weight for term, weight in weights.items())
 
 
 def points_to_probability(score: Column, slope: float = CURVE_SLOPE, offset: float = 0.0) -> Column:

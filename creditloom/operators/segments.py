@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from creditloom import domain
 from creditloom.functions.bands import reliability_band, tier_order
-from creditloom.functions.numeric import percent, total
+from creditloom.functions.numeric import percent
 from creditloom.functions.predicates import has_defaulted, in_any_segment, is_labelled
 from creditloom.operators.joins import join_summary
-from creditloom.operators.layout import label_rows
-from creditloom.operators.quantiles import count_values, exact_quantiles
+from creditloom.operators.layout import as_rows, label_rows
+from creditloom.operators.quantiles import exact_quantiles
 
 OVERALL = "Overall"
 
@@ -87,27 +87,34 @@ def feature_profile(summary: DataFrame) -> DataFrame:
 
 def box_statistics(features: DataFrame, compared: Sequence[str] = COMPARED_FEATURES) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts for each borrower type and feature."""
-    keys = ["borrower_type", "feature"]
-    values = features.dropna(subset="borrower_type").unpivot(
-        "borrower_type", list(compared), "feature", "value"
+    by = ["borrower_type"]
+    typed = features.dropna(subset=by).select(*by, *compared)
+    quartiles = exact_quantiles(typed, compared, (0.25, 0.5, 0.75), by)
+    each_feature = as_rows(
+        *(
+            {"feature": name, "value": F.col(name), "quartiles": F.col(f"{name}_quantiles")}
+            for name in compared
+        )
     )
-    counts = count_values(values, "value", keys)
-    quartiles = exact_quantiles(counts, {"q1": 0.25, "median": 0.5, "q3": 0.75}, keys)
-
-    value, occurrences, q1, q3 = map(F.col, ("value", "occurrences", "q1", "q3"))
+    value = F.col("value")
+    q1, median, q3 = (F.get("quartiles", position) for position in range(3))
     below = value < q1 - WHISKER_REACH * (q3 - q1) - FENCE_SLACK
     above = value > q3 + WHISKER_REACH * (q3 - q1) + FENCE_SLACK
     inside = F.when(~below & ~above, value)
     return (
-        join_summary(counts, quartiles, keys)
-        .groupBy(*keys)
+        join_summary(typed, quartiles, by)
+        .select(*by, each_feature)
+        .dropna(subset="value")
+        .groupBy(*by, "feature")
         .agg(
-            F.sum(occurrences).alias("known_values"),
-            *(F.first(name).alias(name) for name in ("q1", "median", "q3")),
+            F.count("*").alias("known_values"),
+            F.first(q1).alias("q1"),
+            F.first(median).alias("median"),
+            F.first(q3).alias("q3"),
             F.min(F.least(q1, inside)).alias("whisker_low"),
             F.max(F.greatest(q3, inside)).alias("whisker_high"),
-            total(F.when(below, occurrences)).alias("outliers_low"),
-            total(F.when(above, occurrences)).alias("outliers_high"),
+            F.count_if(below).alias("outliers_low"),
+            F.count_if(above).alias("outliers_high"),
         )
     )
 

@@ -83,18 +83,20 @@ def drop_complete_lists(warehouse: Warehouse, selections: Sequence[Selection]) -
 
 
 def _offered_values(warehouse: Warehouse, facets: Sequence[str]) -> DataFrame:
-    """The distinct pairs of ``facet`` and ``option_value`` in the warehouse, null included."""
+    """Each ``facet`` with its ``option_value``s, null included; a pair may come more than once."""
     of_profiles = [facet for facet in facets if facet != STATUS]
     parts = [(warehouse.profiles, of_profiles)] if of_profiles else []
     if STATUS in facets:
         parts.append((warehouse.application_records, [STATUS]))
-    pairs = (table.unpivot([], names, "facet", "option_value") for table, names in parts)
-    return union_all(pairs).distinct()
+    return union_all(
+        table.select(names).distinct().unpivot([], names, "facet", "option_value")
+        for table, names in parts
+    )
 
 
 def filter_options(warehouse: Warehouse) -> DataFrame:
     """The numbered values that each filter can offer, and the lowest and highest age."""
-    found = _offered_values(warehouse, [*PROFILE_FACETS, STATUS])
+    found = _offered_values(warehouse, [*PROFILE_FACETS, STATUS]).distinct()
     numbered = with_position(found, ["option_value"], by=["facet"]).select(
         "facet", (F.col("position") + 1).cast("int").alias("option_no"), "option_value"
     )

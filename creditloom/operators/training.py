@@ -18,7 +18,7 @@ from creditloom import domain, schemas
 from creditloom.functions.draws import TRAIN, holdout
 from creditloom.functions.predicates import in_segment
 from creditloom.operators.trees import MAX_DEPTH, FittedModel, Node, Tree
-from creditloom.runtime import checkpointed, concurrently, new_work_folder, small_table
+from creditloom.runtime import checkpointed, concurrently, new_work_folder, parts_for, small_table
 from creditloom.sources import filesystem
 
 # MLlib takes no nulls. A missing input is given a value below all others instead: it always goes
@@ -87,10 +87,7 @@ def fit_models(features: DataFrame, specs: Mapping[str, ModelSpec]) -> dict[str,
 def _fit(features: DataFrame, spec: ModelSpec, size: int) -> FittedModel:
     spark, boosting = features.sparkSession, spec.boosting
     names = tuple(sorted(spec.features))
-    partitions = max(
-        math.ceil(size / MAX_ROWS_PER_PARTITION),
-        min(math.ceil(size / MIN_ROWS_PER_PARTITION), spark.sparkContext.defaultParallelism),
-    )
+    partitions = parts_for(spark, size, MIN_ROWS_PER_PARTITION, MAX_ROWS_PER_PARTITION)
     inputs = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(MISSING)) for name in names))
     # MLlib draws candidate thresholds by row position, so rows get a layout that only ids decide.
     examples = checkpointed(

@@ -11,7 +11,7 @@ values of Lundberg, Erion and Lee (arXiv:1802.03888).
 This module is sent to the executors with each task, so it imports nothing from the package.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import groupby
@@ -25,10 +25,8 @@ MODEL_FIELD = "_model"
 SPLITS_PER_TABLE = 8
 MAX_DEPTH = 10
 
-# A Shapley value is the integral over [0, 1] of a polynomial whose degree is below the depth.
-# Gauss-Legendre quadrature at these points, with these weights, gives it exactly.
-_ROOTS, _WEIGHTS = np.polynomial.legendre.leggauss(MAX_DEPTH // 2)
-_POINTS, _POINT_WEIGHTS = (_ROOTS[:, None, None] + 1) / 2, _WEIGHTS / 2
+# By degree, the points in (-1, 1) and the weights that integrate such a polynomial exactly.
+GAUSS_RULES = [np.polynomial.legendre.leggauss(degree // 2 + 1) for degree in range(MAX_DEPTH)]
 
 
 class Node(NamedTuple):
@@ -100,59 +98,81 @@ def routed(inputs: pa.StructArray, models: int) -> Iterator[tuple[int, np.ndarra
 
 
 class LeafTable:
-    """What some leaves of one tree give a row, for every way of answering their splits."""
+    """What some leaves of one tree give a row, for every way of answering their splits.
 
-    def __init__(self, boosting_round: int, leaves: list[Leaf], features: tuple[str, ...]):
+    A row's answers form a pattern with one bit per split, which is set where the row does not go
+    the way that missing values go.
+    """
+
+    def __init__(self, boosting_round: int, features: tuple[str, ...]):
         self.boosting_round = boosting_round
-        self.leaves = leaves
         self.features = features
-        self.splits = _splits_above(leaves)
-        self.patterns = np.arange(2 ** len(self.splits))
+        self.leaves: list[Leaf] = []
+        self.bits: dict[Node, int] = {}
+
+    def has_room_for(self, leaf: Leaf) -> bool:
+        """Whether the patterns would still fit one byte with the splits above ``leaf``."""
+        return len(self.bits.keys() | {step.split for step in leaf.path}) <= SPLITS_PER_TABLE
+
+    def add(self, leaf: Leaf) -> None:
+        """Take in a leaf, giving each new split above it the next bit."""
+        self.leaves.append(leaf)
+        for step in leaf.path:
+            self.bits.setdefault(step.split, 1 << len(self.bits))
 
     def pattern_of(self, rows: Rows) -> np.ndarray:
-        """One bit per split, set where the row does not go the way that missing values go."""
-        pattern = np.zeros(rows.size, np.min_scalar_type(len(self.patterns) - 1))
-        for split in reversed(self.splits):
+        """The pattern of each row. Comparisons with NaN are false, so missing values set no bit."""
+        pattern = np.zeros(rows.size, np.min_scalar_type(2 ** len(self.bits) - 1))
+        for split in reversed(self.bits):
             compare = np.greater_equal if split.null_goes_left else np.less
             pattern += pattern
             pattern += compare(rows.columns[split.feature], split.threshold).view(np.uint8)
         return pattern
 
-    def _follows(self, steps: list[Step] | tuple[Step, ...]) -> np.ndarray:
-        """Which patterns take all of ``steps``."""
-        taken = np.ones(len(self.patterns), bool)
-        for step in steps:
-            bit = (self.patterns >> self.splits.index(step.split)) & 1
-            taken &= bit == (step.goes_left != step.split.null_goes_left)
-        return taken
+    def _taking(self, ways: Iterable[Iterable[Step]]) -> np.ndarray:
+        """For each of ``ways`` and each pattern, 1 if it takes all steps of the way, else 0."""
+        masks = []
+        for steps in ways:
+            must_be = [0, 0]
+            for step in steps:
+                must_be[step.goes_left != step.split.null_goes_left] |= self.bits[step.split]
+            masks.append(must_be)
+        clear, raised = np.array(masks).T[:, :, None]
+        patterns = np.arange(2 ** len(self.bits))
+        return ((patterns & clear | ~patterns & raised) == 0).astype(float)
 
     @cached_property
     def log_odds(self) -> np.ndarray:
         """For each pattern, the value of the leaf it reaches, or 0 if that is not among these."""
-        return sum(leaf.value * self._follows(leaf.path) for leaf in self.leaves)
+        values, paths = zip(*self.leaves)
+        return np.einsum("l,lp->p", values, self._taking(paths))
 
     @cached_property
     def contributions(self) -> np.ndarray:
         """For each pattern and feature, these leaves' part of the Shapley value."""
-        table = np.zeros((len(self.features), len(self.patterns)))
-        for leaf in self.leaves:
-            steps: dict[int, list[Step]] = {}
+        tests: dict[tuple[int, int], list[Step]] = {}
+        for leaf_no, leaf in enumerate(self.leaves):
             for step in leaf.path:
-                steps.setdefault(self.features.index(step.split.feature), []).append(step)
-            if not steps:
-                continue
-            # The chance of passing a feature's splits when its value is known, and when it is not.
-            known = np.array([self._follows(own) for own in steps.values()], float)
-            unknown = np.array([[prod(step.share for step in own)] for own in steps.values()])
-            blended = unknown + _POINTS * (known - unknown)
-            others = blended.prod(axis=1, keepdims=True) / blended
-            integral = np.einsum("q,qfp->fp", _POINT_WEIGHTS, others)
-            table[list(steps)] += leaf.value * (known - unknown) * integral
-        return np.ascontiguousarray(table.T)
-
-
-def _splits_above(leaves: list[Leaf]) -> list[Node]:
-    return list(dict.fromkeys(step.split for leaf in leaves for step in leaf.path))
+                tests.setdefault((leaf_no, self.features.index(step.split.feature)), []).append(step)
+        table = np.zeros((2 ** len(self.bits), len(self.features)))
+        if not tests:
+            return table
+
+        # The chance of passing a feature's splits above a leaf, if its value is known and if not.
+        known = self._taking(tests.values())
+        unknown = np.array([[prod(step.share for step in steps)] for steps in tests.values()])
+        leaf_nos = np.array([leaf_no for leaf_no, _ in tests])
+        starts = np.searchsorted(leaf_nos, range(len(self.leaves)))
+
+        # The chance of passing the leaf's other splits, averaged over all orders in which features
+        # may become known, is the integral of a polynomial over [0, 1].
+        others = np.zeros_like(known)
+        for point, weight in zip(*GAUSS_RULES[np.bincount(leaf_nos).max() - 1]):
+            blended = unknown + (point + 1) / 2 * (known - unknown)
+            others += weight / 2 * np.multiply.reduceat(blended, starts)[leaf_nos] / blended
+        for (leaf_no, feature_no), gain in zip(tests, (known - unknown) * others):
+            table[:, feature_no] += self.leaves[leaf_no].value * gain
+        return table
 
 
 @dataclass(frozen=True)
@@ -174,15 +194,12 @@ class TreeModel:
 
     @cached_property
     def _tables(self) -> list[LeafTable]:
-        tables = []
+        tables: list[LeafTable] = []
         for tree in self.trees:
-            groups: list[list[Leaf]] = []
-            for leaf in tree.leaves():
-                if groups and len(_splits_above([*groups[-1], leaf])) <= SPLITS_PER_TABLE:
-                    groups[-1].append(leaf)
-                else:
-                    groups.append([leaf])
-            tables += [LeafTable(tree.boosting_round, group, self.features) for group in groups]
+            for leaf_no, leaf in enumerate(tree.leaves()):
+                if leaf_no == 0 or not tables[-1].has_room_for(leaf):
+                    tables.append(LeafTable(tree.boosting_round, self.features))
+                tables[-1].add(leaf)
         return tables
 
     def staged_log_odds(self, rows: Rows) -> Iterator[tuple[int, np.ndarray]]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from creditloom.operators import explanations, scoring
 from creditloom.operators.features import apply_statistics, fit_statistics
 from creditloom.operators.scoring import Models
-from creditloom.runtime import spread
+from creditloom.runtime import cached, spread
 from creditloom.sources.model_store import read_stored_models
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.stage_files import ASSESSMENT_FILE
@@ -22,11 +22,12 @@ def _features_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def score_with_stored_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score every borrower with the model of their segment, and write the assessment file."""
-    scored = scoring.score(*_features_and_models(spark, data_dir))
-    ASSESSMENT_FILE.write(scored, OutputFolder.at(spark, output_dir), "parquet")
+    """Score every borrower with their segment's model; publish the scores and the assessments."""
+    output = OutputFolder.at(spark, output_dir)
     results = ("log_odds", "risk_probability", "predicted_default", "risk_category")
-    return scored.select("borrower_id", "borrower_type", *results)
+    with cached(scoring.score(*_features_and_models(spark, data_dir))) as scored:
+        ASSESSMENT_FILE.write(scored, output, "parquet")
+        return output.publish("scores", scored.select("borrower_id", "borrower_type", *results))
 
 
 def feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

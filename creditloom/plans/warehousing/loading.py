@@ -10,7 +10,6 @@ from creditloom import domain, schemas
 from creditloom.operators import star_schema
 from creditloom.operators.features import build_features
 from creditloom.runtime import cached
-from creditloom.sources import filesystem
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.stage_files import ASSESSMENT_FILE, OUTCOME_FILE, REQUEST_FILE
 from creditloom.sources.tables import read_signals, read_table, table_path
@@ -50,8 +49,7 @@ def run_load_stage(
     assessments = ASSESSMENT_FILE.read(spark, assessments_path)
     outcomes = OUTCOME_FILE.read(spark, outcomes_path)
     requests = REQUEST_FILE.read(spark, requests_path)
-    buckets = buckets_for(filesystem.size_in_bytes(spark, assessments_path))
-    store = WarehouseStore.create(spark, location, buckets)
+    store = WarehouseStore.create(spark, location, buckets_for(spark, assessments_path))
     with cached(store.in_buckets(assessments)) as rows:
 
         def build(name: str) -> DataFrame:

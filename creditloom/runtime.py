@@ -1,5 +1,6 @@
 """Session set-up, shared scratch space and the few execution helpers that jobs have in common."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -10,12 +11,25 @@ from typing import Any, TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
+# No job's result depends on these, so the library works in any other session too.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    # Join by hashing instead of sorting where every partition has been measured and is small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Recording the call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -24,13 +38,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the library's jobs; sizing is left to ``spark-submit`` or ``settings``."""
-    defaults = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.session.timeZone": "UTC",
-        "spark.sql.adaptive.enabled": "true",
-    }
-    builder = SparkSession.builder.appName("creditloom").config(map=defaults | dict(settings or {}))
+    chosen = SESSION_SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName("creditloom").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -72,14 +81,24 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def parts_for(spark: SparkSession, size: int, smallest: int, largest: int) -> int:
+    """How many parts to cut ``size`` into: one per core, as far as the parts' size limits allow."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, math.ceil(size / largest), min(math.ceil(size / smallest), cores))
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a small scan among all cores ahead of costly per-row work.
+    """Share a scan that would leave most cores idle among all of them, ahead of costly row work.
 
-    A scan with more splits than the cluster has cores is returned as it is, so large inputs are
-    never shuffled for this. ``key`` must be unique, or nearly so.
+    Large inputs have more splits than the cluster has cores, and are never shuffled for this. A
+    split of a smaller Parquet file may hold no row group, so there the occupied ones are counted.
+    ``key`` must be unique, or nearly so.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+    busy = scan.rdd.getNumPartitions()
+    if cores / 2 < busy <= cores:
+        busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan if busy > cores / 2 else scan.repartition(cores, key)
 
 
 def concurrently(

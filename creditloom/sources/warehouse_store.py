@@ -6,7 +6,6 @@ not bucketed, because one borrower may hold a large share of them.
 """
 
 import hashlib
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -16,19 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom import schemas
 from creditloom.errors import MissingInputError
 from creditloom.operators.warehouse import SourceWarehouse, Warehouse
-from creditloom.runtime import concurrently
+from creditloom.runtime import concurrently, parts_for
 from creditloom.sources import filesystem
 from creditloom.sources.tables import read_table
 
 MANIFEST = "_warehouse.json"
-MIN_BUCKETS = 4
-INPUT_BYTES_PER_BUCKET = 2**30
+
+MIN_BYTES_PER_BUCKET = 2 * 2**20
+MAX_BYTES_PER_BUCKET = 2**30
 MAX_BUCKETS = 100_000
 
 
-def buckets_for(input_bytes: int) -> int:
-    """A bucket count that gives each task of a load about a gigabyte of assessments."""
-    return min(max(math.ceil(input_bytes / INPUT_BYTES_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
+def buckets_for(spark: SparkSession, assessments_path: str) -> int:
+    """A bucket count that suits the size of an assessment file."""
+    size = filesystem.size_in_bytes(spark, assessments_path)
+    return min(parts_for(spark, size, MIN_BYTES_PER_BUCKET, MAX_BYTES_PER_BUCKET), MAX_BUCKETS)
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class WarehouseStore:
     buckets: int
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, buckets: int = MIN_BUCKETS) -> "WarehouseStore":
+    def create(cls, spark: SparkSession, root: str, buckets: int = 1) -> "WarehouseStore":
         """Declare the six tables unless they exist; existing ones keep their rows and buckets."""
         root = filesystem.qualified(spark, root)
         manifest = filesystem.read_note(spark, filesystem.join(root, MANIFEST))

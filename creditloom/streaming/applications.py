@@ -12,7 +12,7 @@ from creditloom.operators.star_schema import with_tier
 from creditloom.sources.batch_tables import BatchLog, RunningTotals
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.tables import read_signals, read_table, stream_table
-from creditloom.streaming.job import StreamJob
+from creditloom.streaming.job import StreamJob, first_arrivals
 
 DECISIONS = schemas.schema_of(
     application_id=schemas.TEXT,
@@ -43,7 +43,7 @@ class LoanDecider(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         requests = stream.select("application_id", "borrower_id", "requested_loan_amount")
-        return requests.dropDuplicates(["application_id"])
+        return first_arrivals(requests, "application_id")
 
     def handle(self, batch: DataFrame, number: int) -> None:
         scores = narrowed_to(self.scores, batch, "borrower_id")
@@ -68,7 +68,7 @@ class DailyApprovals(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.dropna(subset=["borrower_id", "application_date"])
-        return dated.drop("requested_loan_amount", "received_at").dropDuplicates(["application_id"])
+        return first_arrivals(dated.drop("requested_loan_amount", "received_at"), "application_id")
 
     def handle(self, batch: DataFrame, number: int) -> None:
         days = batch.groupBy("borrower_id", "application_date").agg(

@@ -16,7 +16,7 @@ from creditloom.sources.batch_tables import BatchLog, UpsertTable
 from creditloom.sources.model_store import read_stored_models
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.tables import read_signals, stream_table
-from creditloom.streaming.job import StreamJob
+from creditloom.streaming.job import StreamJob, first_arrivals
 
 SCORED_UPDATES = schemas.schema_of(
     update_id=schemas.LONG,
@@ -51,7 +51,7 @@ class ReadingScorer(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["update_id"])
+        return first_arrivals(stream, "update_id")
 
     def handle(self, batch: DataFrame, number: int) -> None:
         features = apply_statistics(batch.where(has_borrower()), self.statistics)
@@ -77,7 +77,7 @@ class ReliabilityMonitor(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         scores = self._scores(stream.where(has_borrower()))
-        return scores.select("borrower_id", *_READING.names).dropDuplicates(["update_id"])
+        return first_arrivals(scores.select("borrower_id", *_READING.names), "update_id")
 
     def handle(self, batch: DataFrame, number: int) -> None:
         """However many readings a borrower has, at most three rows per partition are shuffled."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom import schemas
 from creditloom.operators import parsing
+from creditloom.runtime import cached, spread
 from creditloom.sources.batch_tables import BatchLog, RunningTotals
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.tables import stream_table
@@ -27,13 +28,11 @@ class SignalFileIngest(StreamJob):
         accounts = BatchLog(output.subfolder("file_accounts"), ACCOUNTS)
         self.accounts = RunningTotals(accounts, keys=["file_name"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return parsing.parse_signal_lines(stream)
-
     def handle(self, batch: DataFrame, number: int) -> None:
-        self.accepted.write(number, parsing.accepted_rows(batch))
-        self.quarantine.write(number, parsing.rejected_lines(batch))
-        self.accounts.add(number, parsing.file_accounts(batch))
+        with cached(parsing.parse_signal_lines(spread(batch, "line_id"))) as parsed:
+            self.accepted.write(number, parsing.accepted_rows(parsed))
+            self.quarantine.write(number, parsing.rejected_lines(parsed))
+            self.accounts.add(number, parsing.file_accounts(parsed))
 
     def result(self) -> DataFrame:
         return self.accounts.read()

@@ -1,5 +1,7 @@
 """Comparing a job's result with expected rows or with its SQL definition."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -58,6 +60,13 @@ def assert_binomial(count: int, trials: int, probability: float) -> None:
     assert abs(count - trials * probability) <= 4 * spread, f"{count} of {trials} at {probability}"
 
 
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
 def _layout(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 

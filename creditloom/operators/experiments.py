@@ -150,7 +150,8 @@ def tune(
     results = compare_on_holdout(
         features, candidates, boosting.seed, max_depth=schemas.INT, trees=schemas.INT
     )
-    ranking = Window.partitionBy(SEGMENT).orderBy(F.asc_nulls_last("log_loss"), "trees", "max_depth")
+    best_first = (F.asc_nulls_last("log_loss"), "trees", "max_depth")
+    ranking = Window.partitionBy(SEGMENT).orderBy(*best_first)
     return results.select(
         SEGMENT, "max_depth", "trees", "labelled_rows", "test_rows", "log_loss", "roc_auc"
     ).withColumn("is_best", F.row_number().over(ranking) == 1)

@@ -6,9 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.runtime import checkpointed
-
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_BROADCAST_KEYS = 1_000_000
 
 # A key is hot when it would overfill a shuffle partition, within these shares of all rows.
@@ -82,12 +81,13 @@ def join_summary(
 ) -> DataFrame:
     """Give each row the one ``summary`` row of its group; null is a key value like any other.
 
-    The summary is computed once and counted. It is broadcast if it is small, and joined by a
-    salted shuffle if it is not.
+    The summary is broadcast if it turns out small, and joined by a salted shuffle if it does not.
     """
     group = F.struct(*keys)
-    summary = checkpointed(summary.withColumn("_group", group).drop(*keys))
+    summary = summary.withColumn("_group", group).drop(*keys)
     rows = rows.withColumn("_group", group)
-    if summary.count() <= max_broadcast_rows:
-        return rows.join(F.broadcast(summary), "_group").drop("_group")
-    return salted_lookup(rows, summary, "_group", "inner").drop("_group")
+    head = summary.limit(max_broadcast_rows + 1).toArrow()
+    if head.num_rows > max_broadcast_rows or head.nbytes > MAX_BROADCAST_BYTES:
+        return salted_lookup(rows, summary, "_group", "inner").drop("_group")
+    whole = rows.sparkSession.createDataFrame(head, summary.schema)
+    return rows.join(F.broadcast(whole), "_group").drop("_group")

@@ -74,11 +74,17 @@ def first_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
-    For counts below ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000), Spark cuts every
-    partition down to ``count`` rows per group before the shuffle.
+    Every partition is cut down to ``count`` rows per group before a group is brought together.
+    Spark does that by itself for small counts.
     """
-    number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return df.withColumn(rank, number).where(F.col(rank) <= count)
+
+    def leading(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(rank, number).where(F.col(rank) <= count)
+
+    if count > int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        df = leading(df.withColumn(_RANGE, F.spark_partition_id()), [*by, _RANGE]).drop(_RANGE)
+    return leading(df, by)
 
 
 def latest_per_key(

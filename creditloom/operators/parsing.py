@@ -69,7 +69,7 @@ def _matches(text: Column, pattern: str) -> Column:
 
 
 def _split(text: Column) -> Column:
-    """The unquoted fields of a well-formed line. Most have no quotes and need only a plain split."""
+    """The unquoted fields of a well-formed line. Most have no quotes and are simply split."""
     quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({FIELD}),"))
     unquoted = F.transform(quoted_fields, _unquote)
     return F.when(text.contains('"'), unquoted).otherwise(F.split(text, ","))

@@ -5,13 +5,13 @@ totals for each status filter in use. Selections are conditions on that row. So
 once for all selections, no borrower is a hot key, and distinct borrowers are a plain count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom import domain, schemas
-from creditloom.functions.numeric import percent
+from creditloom.functions.numeric import percent, total
 from creditloom.functions.predicates import in_segment, in_tier, is_approved, is_early_default
 from creditloom.functions.text import translate
 from creditloom.operators.joins import star_join
@@ -41,6 +41,15 @@ class Portfolio:
         self._status_lists = list(dict.fromkeys(s.values(STATUS) for s in self.selections))
         self.book = self._build_book()
 
+        selection_id = F.col("selection_id")
+        self._passed = F.array(*map(self._id_if_passed, self.selections)).cast("array<bigint>")
+        self._status_list_no = translate(
+            selection_id, {s.selection_id: self._list_no(s) for s in self.selections}
+        )
+        self._admits_loans = selection_id.isin(
+            [s.selection_id for s in self.selections if s.admits(STATUS, domain.APPROVED)]
+        )
+
     def _build_book(self) -> DataFrame:
         """Totals that a dataset does not use are pruned, and so is an unused join of outcomes."""
         totals = {"loans": F.count_if(is_approved()), "has_loan": F.max(is_approved())}
@@ -61,45 +70,49 @@ class Portfolio:
         profiles = warehouse.profiles.select("borrower_id", "age", *PROFILE_FACETS)
         return star_join(profiles, left=[scores, warehouse.per_borrower(**totals), outcomes])
 
+    def _list_no(self, selection: Selection) -> int:
+        return self._status_lists.index(selection.values(STATUS))
+
+    def _id_if_passed(self, selection: Selection) -> Column:
+        passes = selection.condition([*PROFILE_FACETS, TIER])
+        if selection.values(STATUS):
+            passes &= F.col(f"has_applied_{self._list_no(selection)}")
+        return F.when(passes, selection.selection_id)
+
+    def _matches(self, book: DataFrame) -> DataFrame:
+        """Rows of the book, once for each selection that they pass."""
+        tried = book.withColumn("selection_id", F.explode(self._passed))
+        return tried.dropna(subset="selection_id")
+
+    def _lent_to(self, condition: Column) -> DataFrame:
+        """The matches of scored borrowers who meet ``condition`` and have a passing loan."""
+        borrowers = self.book.where(_is_scored() & F.col("has_loan") & condition)
+        return self._matches(borrowers).where(self._admits_loans)
+
+    def _for_status_list(self, choices: Iterable[Column], otherwise: int | bool) -> Column:
+        """Of one column per status list, the one that belongs to the row's selection."""
+        cases = (F.when(self._status_list_no == n, choice) for n, choice in enumerate(choices))
+        return F.coalesce(*cases, F.lit(otherwise))
+
+    def _passing(self, name: str, otherwise: int | bool = 0) -> Column:
+        """The book's total ``name`` over the applications that pass the row's selection."""
+        totals = (F.col(f"{name}_{number}") for number in range(len(self._status_lists)))
+        return self._for_status_list(totals, otherwise)
+
+    def _passing_loans(self) -> Column:
+        """Aggregate: the number of approved applications that pass the selection."""
+        return total(F.when(self._admits_loans, F.col("loans")))
+
     def selection_ids(self) -> DataFrame:
         """One row per selection."""
         ids = [(selection.selection_id,) for selection in self.selections]
-        return small_table(self.book.sparkSession, ids, schemas.schema_of(selection_id=schemas.LONG))
-
-    def _matches(self, where: Column | None = None, loans_only: bool = False) -> DataFrame:
-        """The book's rows that meet ``where``, once for each selection that they pass."""
-        passed = []
-        for selection in self.selections:
-            if loans_only and not selection.admits(STATUS, domain.APPROVED):
-                continue
-            passes = selection.condition([*PROFILE_FACETS, TIER])
-            if selection.values(STATUS):
-                passes &= F.col(f"has_applied_{self._status_lists.index(selection.values(STATUS))}")
-            passed.append(F.when(passes, selection.selection_id))
-        book = self.book if where is None else self.book.where(where)
-        if loans_only:
-            book = book.where("has_loan")
-        ids = F.array(*passed).cast("array<bigint>")
-        return book.withColumn("selection_id", F.explode(ids)).dropna(subset="selection_id")
-
-    def _by_status_filter(self, choices: Sequence[Column]) -> Column:
-        """Of one column per status filter, the one that belongs to the row's selection."""
-        numbers = {
-            selection.selection_id: self._status_lists.index(selection.values(STATUS))
-            for selection in self.selections
-        }
-        own = translate(F.col("selection_id"), numbers)
-        return F.coalesce(*(F.when(own == n, c) for n, c in enumerate(choices)), F.lit(None))
-
-    def _passing(self, name: str) -> Column:
-        """The book's total ``name`` over the applications that pass the row's selection."""
-        totals = [F.col(f"{name}_{number}") for number in range(len(self._status_lists))]
-        return F.coalesce(self._by_status_filter(totals), F.lit(0).cast("long"))
+        schema = schemas.schema_of(selection_id=schemas.LONG)
+        return small_table(self.book.sparkSession, ids, schema)
 
     def selected_borrowers(self) -> DataFrame:
         """The borrowers that each selection lets through, with their passing applications."""
-        applications = self._passing("applications").alias("matching_applications")
-        return self._matches().select("selection_id", "borrower_id", TIER, applications)
+        applications = self._passing("applications").cast("long").alias("matching_applications")
+        return self._matches(self.book).select("selection_id", "borrower_id", TIER, applications)
 
     def kpis(self) -> DataFrame:
         """The headline figures; a selection that matches nobody has 0 borrowers and nulls.
@@ -109,9 +122,7 @@ class Portfolio:
         applications, so it can exceed 100; ``approved_default_rate`` is the rate on loans.
         ``avg_approved_amount`` includes the zeros of declined applications.
         """
-        lending = [s.selection_id for s in self.selections if s.admits(STATUS, domain.APPROVED)]
-        loans = F.when(F.col("selection_id").isin(lending), F.col("loans"))
-        rows = self._matches().withColumns(
+        rows = self._matches(self.book).withColumns(
             {name: self._passing(name) for name in ("applications", "volume", "amounts")}
         )
         weight = F.greatest("applications", F.lit(1))
@@ -119,15 +130,14 @@ class Portfolio:
         def weight_of(condition: Column) -> Column:
             return F.sum(F.when(condition, weight).otherwise(0))
 
-        approved = F.sum(F.coalesce(loans, F.lit(0)))
-        probability = F.col("risk_probability")
+        loans, probability = self._passing_loans(), F.col("risk_probability")
         mean_risk = F.try_divide(F.sum(probability * weight), weight_of(probability.isNotNull()))
         figures = rows.groupBy("selection_id").agg(
             F.count("*").alias("total_borrowers"),
             weight_of(in_segment(domain.THIN_FILE)).alias("thin_file_count"),
             weight_of(in_segment(domain.TRADITIONAL)).alias("traditional_count"),
-            percent(approved, F.sum("applications")).alias("approval_rate"),
-            percent(F.sum(F.col("is_default") * weight), approved).alias("default_rate"),
+            percent(loans, F.sum("applications")).alias("approval_rate"),
+            percent(F.sum(F.col("is_default") * weight), loans).alias("default_rate"),
             mean_risk.alias("avg_risk_score"),
             F.try_divide(F.sum("volume"), F.sum("amounts")).alias("avg_approved_amount"),
         )
@@ -136,12 +146,12 @@ class Portfolio:
 
     def borrower_distribution(self) -> DataFrame:
         """The number of selected borrowers of each type."""
-        return self._matches().groupBy("selection_id", "borrower_type").count()
+        return self._matches(self.book).groupBy("selection_id", "borrower_type").count()
 
     def _default_rates(self, *groups: str) -> DataFrame:
         rate = percent(of_defaulters("loans"), F.sum("loans"))
-        loans = self._matches(_is_scored() & F.col("has_outcome"), loans_only=True)
-        return loans.groupBy("selection_id", *groups).agg(rate.alias("default_rate"))
+        borrowers = self._lent_to(F.col("has_outcome"))
+        return borrowers.groupBy("selection_id", *groups).agg(rate.alias("default_rate"))
 
     def approved_default_rate(self) -> DataFrame:
         """The default rate of approved loans to scored borrowers, by borrower type."""
@@ -162,27 +172,24 @@ class Portfolio:
             }
             for order, tier in enumerate(domain.TIERS, start=1)
         )
-        return self._default_rates(TIER, "borrower_type").groupBy("selection_id").agg(as_rows(*lines))
+        rates = self._default_rates(TIER, "borrower_type")
+        return rates.groupBy("selection_id").agg(as_rows(*lines))
 
     def approval_rate_by_employment(self) -> DataFrame:
         """The approval rate of each employment type, highest first within a selection."""
-        lending = [s.selection_id for s in self.selections if s.admits(STATUS, domain.APPROVED)]
-        loans = F.when(F.col("selection_id").isin(lending), F.col("loans")).otherwise(0)
+        rate = percent(self._passing_loans(), F.sum(self._passing("applications")))
         return (
-            self._matches()
-            .withColumn("applications", self._passing("applications"))
-            .where(F.col("applications") > 0)
+            self._matches(self.book.dropna(subset="loans"))
             .groupBy("selection_id", "employment_type")
-            .agg(percent(F.sum(loans), F.sum("applications")).alias("approval_rate"))
+            .agg(rate.alias("approval_rate"))
             .orderBy("selection_id", F.desc("approval_rate"), "employment_type")
         )
 
     def safest_approved_thin_files(self, count: int = LIST_LENGTH) -> DataFrame:
         """The approved thin-file loans with the lowest probabilities, unknown ones first."""
-        thin_files = self._matches(_is_scored() & in_segment(domain.THIN_FILE), loans_only=True)
         shown = ("employment_type", "location", "risk_probability", TIER, "approved_loan_amount")
         return self._list_applications(
-            thin_files,
+            self._lent_to(in_segment(domain.THIN_FILE)),
             is_approved(),
             ("risk_probability", "borrower_id"),
             ("borrower_id", "application_id", *shown),
@@ -193,11 +200,10 @@ class Portfolio:
         self, months: int = domain.EARLY_DEFAULT_MONTHS, count: int = LIST_LENGTH
     ) -> DataFrame:
         """The passing applications, declined ones too, of the borrowers who defaulted soonest."""
-        applied = [F.col(f"has_applied_{number}") for number in range(len(self._status_lists))]
-        defaulters = self._matches(_is_scored() & is_early_default(months))
+        defaulters = self._matches(self.book.where(_is_scored() & is_early_default(months)))
         return self._list_applications(
-            defaulters.where(self._by_status_filter(applied).cast("boolean")),
-            self._by_status_filter(list(map(_has_status, self._status_lists))).cast("boolean"),
+            defaulters.where(self._passing("has_applied", otherwise=False)),
+            self._for_status_list(map(_has_status, self._status_lists), otherwise=False),
             EARLY_DEFAULT_ORDER,
             EARLY_DEFAULT_COLUMNS,
             count,

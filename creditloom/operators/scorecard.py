@@ -89,7 +89,7 @@ def apply_scorecard(
 
 
 def refit_weights(signals: DataFrame) -> DataFrame:
-    """Each segment's maximum-likelihood weights for the scorecard's terms, as log-odds of default."""
+    """Each segment's maximum-likelihood weights for the terms, as log-odds of default."""
     terms = {
         domain.THIN_FILE: [term for term in POINTS_PER_UNIT if term != BUREAU_TERM],
         domain.TRADITIONAL: list(POINTS_PER_UNIT),
@@ -116,9 +116,10 @@ def calibrate_curve(signals: DataFrame) -> DataFrame:
         return translate(F.col("borrower_type"), weights).cast("double")
 
     label, score = F.col("is_default"), F.col("points")
+    calibrated = fitted(INTERCEPT) + fitted("points") * score
     losses = rows.groupBy("borrower_type").agg(
         F.avg(log_loss(label, -CURVE_SLOPE * score)).alias("log_loss_before"),
-        F.avg(log_loss(label, fitted(INTERCEPT) + fitted("points") * score)).alias("log_loss_after"),
+        F.avg(log_loss(label, calibrated)).alias("log_loss_after"),
     )
     sizes = small_table(
         signals.sparkSession,

@@ -139,12 +139,19 @@ def tier_distribution(assessed: DataFrame) -> DataFrame:
 def default_correlations(
     borrowers: DataFrame, signals: Sequence[str] = domain.ALTERNATIVE_SIGNALS
 ) -> DataFrame:
-    """Pearson's correlation of each signal with default in each segment, ranked by strength."""
+    """Pearson's correlation of each signal with default in each segment, ranked by strength.
+
+    It is null if either side is constant, where ``corr`` would raise or return rounding noise.
+    """
+    varies = (F.min("value") < F.max("value")) & (F.min("is_default") < F.max("is_default"))
+    spread = F.stddev_pop("value") * F.stddev_pop("is_default")
+    correlation = F.when(varies, F.try_divide(F.covar_pop("value", "is_default"), spread))
     measured = (
         borrowers.where(in_any_segment() & is_labelled())
-        .groupBy("borrower_type")
-        .agg(F.array(*map(_correlation_with_default, signals)).alias("signals"))
-        .select("borrower_type", F.inline("signals"))
+        .unpivot(["borrower_type", "is_default"], list(signals), "signal", "value")
+        .dropna(subset="value")
+        .groupBy("borrower_type", "signal")
+        .agg(F.count("*").alias("pairs"), correlation.alias("correlation"))
     )
     grid = label_rows(borrowers.sparkSession, borrower_type=domain.SEGMENTS, signal=signals)
     by_strength = Window.partitionBy("borrower_type").orderBy(F.abs("correlation").desc(), "signal")
@@ -155,17 +162,6 @@ def default_correlations(
     )
 
 
-def _correlation_with_default(signal: str) -> Column:
-    """``corr`` raises on a constant column in ANSI mode; this gives null."""
-    label = F.when(F.isnotnull(signal), F.col("is_default"))
-    spread = F.stddev_pop(signal) * F.stddev_pop(label)
-    return F.struct(
-        F.lit(signal).alias("signal"),
-        F.count(signal).alias("pairs"),
-        F.try_divide(F.covar_pop(signal, label), spread).alias("correlation"),
-    )
-
-
 def gig_reliability_default_rates(features: DataFrame) -> DataFrame:
     """Default rates by segment, gig work and tenth of the payment reliability score."""
     band = reliability_band(F.col("payment_reliability_score")).alias("reliability_band")

@@ -67,7 +67,7 @@ def drop_complete_lists(warehouse: Warehouse, selections: Sequence[Selection]) -
     complete = {(TIER, values) for _, values in lists if values.issuperset(domain.TIERS)}
     if checked:
         facets = sorted({facet for facet, _ in checked})
-        unticked = _offered_values(warehouse, facets).agg(
+        unticked = _offered_values(warehouse, facets).dropna().agg(
             *(
                 F.count_if((F.col("facet") == facet) & ~is_ticked("option_value", values))
                 for facet, values in checked

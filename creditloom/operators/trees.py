@@ -153,7 +153,8 @@ class LeafTable:
         tests: dict[tuple[int, int], list[Step]] = {}
         for leaf_no, leaf in enumerate(self.leaves):
             for step in leaf.path:
-                tests.setdefault((leaf_no, self.features.index(step.split.feature)), []).append(step)
+                feature_no = self.features.index(step.split.feature)
+                tests.setdefault((leaf_no, feature_no), []).append(step)
         table = np.zeros((2 ** len(self.bits), len(self.features)))
         if not tests:
             return table

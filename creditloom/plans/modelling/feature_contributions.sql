@@ -23,7 +23,8 @@ tests AS (
            min(if(goes_left, edges.threshold, 'inf'::DOUBLE)) AS below,
            bool_and(goes_left = edges.null_goes_left) AS null_passes,
            product(cover / parent_cover) AS share,
-           1 << (row_number() OVER (PARTITION BY tree_id, leaf_no ORDER BY edges.feature) - 1) AS bit,
+           1 << (row_number() OVER (PARTITION BY tree_id, leaf_no ORDER BY edges.feature) - 1)
+               AS bit,
            (count(*) OVER (PARTITION BY tree_id, leaf_no))::INTEGER AS width
     FROM paths JOIN edges USING (tree_id, node_no) JOIN tree_nodes USING (tree_id, node_no)
     GROUP BY tree_id, leaf_no, borrower_type, edges.feature

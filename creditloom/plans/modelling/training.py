@@ -39,8 +39,9 @@ def run_assessment_stage(
         with cached(explanations.with_contributions(features, models)) as explained:
             by_feature = explanations.contribution_rows(explained, models)
             reasons = explanations.with_explanation(explained)
+            metrics = experiments.holdout_metrics(features, predictions, boosting.seed)
             reports = {
-                "holdout_metrics": experiments.holdout_metrics(features, predictions, boosting.seed),
+                "holdout_metrics": metrics,
                 "roc_points": evaluation.roc_curve(evaluation.score_counts(predictions)),
                 "confusion_matrix": evaluation.confusion_matrix(predictions),
                 "class_report": evaluation.classification_report(predictions),
@@ -77,9 +78,8 @@ def holdout_split(
     spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = SEED
 ) -> DataFrame:
     """Say for each labelled borrower of a segment whether they are trained on or held out."""
-    split = holdout(test_share, seed).alias("split")
-    signals = read_signals(spark, data_dir)
-    return signals.select("borrower_id", "borrower_type", "is_default", split).dropna(subset="split")
+    borrowers = read_signals(spark, data_dir).select("borrower_id", "borrower_type", "is_default")
+    return borrowers.withColumn("split", holdout(test_share, seed)).dropna(subset="split")
 
 
 def train_segment_models(

@@ -45,7 +45,7 @@ def fit_feature_statistics(
 
 
 def saved_statistics(folder: OutputFolder, data_dir: str) -> FeatureStatistics:
-    """The statistics saved in ``folder``; if there are none yet, the population's are saved first."""
+    """The statistics saved in ``folder``; without any, the population's are saved first."""
     if not filesystem.is_complete(folder.spark, folder.path(model_store.STATISTICS)):
         fit_feature_statistics(folder.spark, data_dir, folder.root)
     return model_store.load_statistics(folder)
@@ -65,4 +65,5 @@ def train_only_features(spark: SparkSession, data_dir: str, seed: int = SEED) ->
     """Everybody's features from statistics of the training rows, so held-out rows leak nothing."""
     signals = read_signals(spark, data_dir).withColumn("split", holdout(seed=seed))
     statistics = fit_statistics(signals.where(F.col("split") == TRAIN))
-    return apply_statistics(signals, statistics).select("borrower_id", "split", *ENGINEERED_FEATURES)
+    features = apply_statistics(signals, statistics)
+    return features.select("borrower_id", "split", *ENGINEERED_FEATURES)

@@ -2,7 +2,7 @@ WITH split AS (
     SELECT line_id, file_name, line_no,
            regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),){18}') AS has_shape,
            [
-               nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+               nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
                FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
            ] AS fields
     FROM signal_file_lines

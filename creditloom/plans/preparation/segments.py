@@ -30,7 +30,7 @@ def run_segment_stage(
 def segmentation_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the feature file and run the segment stage: a row per segment, and one for everybody."""
+    """Build the feature file and run the segment stage: a row per segment and one for all."""
     output = OutputFolder.at(spark, output_dir)
     features = build_features(read_signals(spark, data_dir))
     return run_segment_stage(spark, FEATURE_FILE.write(features, output, "parquet"), output.root)

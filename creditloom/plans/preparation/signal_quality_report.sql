@@ -21,7 +21,9 @@ WITH validity AS (
            income_fluctuation_pct BETWEEN 0 AND 50 AS income_fluctuation_pct,
            existing_debt >= 0 AS existing_debt,
            is_default IN (0, 1) AS is_default
-    FROM (SELECT *, borrower_type IS DISTINCT FROM 'Thin File' AS has_bureau FROM borrower_signals) s
+    FROM (
+        SELECT *, borrower_type IS DISTINCT FROM 'Thin File' AS has_bureau FROM borrower_signals
+    ) AS s
 )
 SELECT column_name,
        count(*) AS row_count,

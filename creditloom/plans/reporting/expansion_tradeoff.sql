@@ -6,7 +6,8 @@ WITH loans AS (
     FROM loan_book
     WHERE has_outcome AND risk_category IS NOT NULL AND (
         loan_status = 'Approved'
-        OR loan_status = 'Declined' AND borrower_type = 'Thin File' AND risk_category = 'Medium Risk'
+        OR loan_status = 'Declined'
+           AND borrower_type = 'Thin File' AND risk_category = 'Medium Risk'
     )
 ),
 books AS (

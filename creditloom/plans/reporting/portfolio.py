@@ -109,3 +109,11 @@ def dashboard_refresh(
     totals = control_totals(published, columns, "dataset", by=["selection_id"])
     expected = portfolio.selection_ids().withColumn("dataset", F.explode(F.lit(list(DATASETS))))
     return expected.join(totals, ["selection_id", "dataset"], "left").fillna(0)
+
+
+def read_dashboard_dataset(
+    spark: SparkSession, output_dir: str, dataset: str, selection_id: int
+) -> DataFrame:
+    """One selection's rows of a dataset that ``dashboard_refresh`` has published."""
+    published = OutputFolder(spark, output_dir).read(dataset)
+    return published.where(F.col("selection_id") == selection_id)

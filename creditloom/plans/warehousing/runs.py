@@ -17,7 +17,13 @@ from creditloom.plans.warehousing.loading import Progress, log_progress, run_loa
 from creditloom.sources import filesystem
 from creditloom.sources.model_store import read_stored_models
 from creditloom.sources.outputs import OutputFolder
-from creditloom.sources.stage_files import ASSESSMENT_FILE, FEATURE_FILE, FileFormat
+from creditloom.sources.stage_files import (
+    ASSESSMENT_FILE,
+    FEATURE_FILE,
+    OUTCOME_FILE,
+    REQUEST_FILE,
+    FileFormat,
+)
 from creditloom.sources.tables import table_path
 from creditloom.sources.warehouse_store import is_loaded, open_warehouse
 
@@ -43,6 +49,7 @@ class Run:
 
     def start_at(self, first: Stage) -> DataFrame:
         """Run ``first`` and every later stage, and return the warehouse's tables joined."""
+        self._check_load_inputs()
         stages = self._stages()
         names = list(stages)
         for position in range(names.index(first), len(names)):
@@ -72,6 +79,11 @@ class Run:
             modelling = {"segments": self._compare_segments, "assessments": self._train}
         return {"features": self._build_features, **modelling, "warehouse": self._load}
 
+    def _check_load_inputs(self) -> None:
+        """Fail now on what only the last stage reads, and not after hours of training."""
+        for expected in (OUTCOME_FILE, REQUEST_FILE):
+            expected.read(self._spark, table_path(self.data_dir, expected.name))
+
     def _build_features(self) -> DataFrame:
         signals = table_path(self.data_dir, "borrower_signals")
         return run_feature_stage(self._spark, signals, self.output.root, self.file_format)

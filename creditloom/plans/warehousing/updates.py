@@ -71,9 +71,8 @@ def rescore_changed_borrowers(
 
 def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how borrowers move between tiers, from the score on record to their newest one."""
-    return updates.tier_migration(
-        read_table(spark, data_dir, "risk_scores"), read_table(spark, data_dir, "risk_score_updates")
-    )
+    recorded = read_table(spark, data_dir, "risk_scores")
+    return updates.tier_migration(recorded, read_table(spark, data_dir, "risk_score_updates"))
 
 
 def load_application_batches(store: ApplicationStore, feed: DataFrame) -> None:

@@ -24,6 +24,7 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Join by hashing instead of sorting where every partition has been measured and is small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the call site of every column expression makes plans slow to build.
@@ -115,4 +116,5 @@ def small_table(
 ) -> DataFrame:
     """Fitted values or labels as a DataFrame; passing Arrow spares it the Python workers."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)

@@ -1,5 +1,6 @@
 """The history of loan applications, stored by the month in which they were made."""
 
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -14,7 +15,9 @@ from creditloom.sources import filesystem
 from creditloom.sources.outputs import OutputFolder
 
 STORED = schemas.schema_of(
-    **schemas.types_of(schemas.SOURCE_TABLES["loan_applications"]), application_month=schemas.DATE
+    **schemas.types_of(schemas.SOURCE_TABLES["loan_applications"]),
+    application_month=schemas.DATE,
+    load_id=schemas.TEXT,
 )
 
 # What Spark names the partition of null values.
@@ -43,10 +46,16 @@ class ApplicationStore:
 
         Copies of an application share its date, so no other month can hold one. Because what is
         stored is skipped, a batch that was interrupted can simply be inserted again.
+
+        Every insert writes new partitions of its own. A plain append would share its staging folder
+        with a killed attempt, and commit the files which that one left behind.
         """
         stored = self.read(months).select("application_id")
         new = distinct_applications(batch).join(stored, "application_id", "anti")
-        new.write.mode("append").partitionBy(APPLICATION_MONTH).parquet(self.folder.root)
+        writer = new.withColumn("load_id", F.lit(uuid.uuid4().hex)).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            self.folder.root, mode="overwrite", partitionBy=[APPLICATION_MONTH, "load_id"]
+        )
 
     def last_batch(self) -> date | None:
         """The month of the latest batch that was inserted to the end."""

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+STAGING_FOLDER = "_temporary"
 
 
 def join(folder: str, name: str) -> str:
@@ -41,6 +42,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, SUCCESS_MARKER))
 
 
+def is_partly_written(spark: SparkSession, path: str) -> bool:
+    """Whether the existing ``path`` is a dataset that Spark began to write and has not finished."""
+    return is_folder(spark, path) and exists(spark, join(path, STAGING_FOLDER))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     system, target = _locate(spark, path)

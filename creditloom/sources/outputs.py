@@ -45,8 +45,9 @@ class OutputFolder:
         written = concurrently(self.spark, lambda entry: self.publish(*entry), datasets.items())
         return dict(zip(datasets, written))
 
-    def read(self, name: str, schema: StructType) -> DataFrame:
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A dataset published earlier."""
         if not filesystem.is_complete(self.spark, self.path(name)):
             raise MissingInputError(f"There is no complete dataset at {self.path(name)}.")
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.path(name))

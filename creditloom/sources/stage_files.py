@@ -54,7 +54,7 @@ class StageFile:
         path = str(path).rstrip("/")
         if not filesystem.exists(spark, path):
             raise MissingInputError(f"The input {self.name} is absent: there is nothing at {path}.")
-        if filesystem.exists(spark, filesystem.join(path, "_temporary")):
+        if filesystem.is_partly_written(spark, path):
             raise MissingInputError(f"The input {self.name} at {path} is only partly written.")
         if path.endswith(".parquet"):
             return self._read_parquet(spark, path)

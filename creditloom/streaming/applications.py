@@ -58,7 +58,7 @@ class LoanDecider(StreamJob):
 
 
 class DailyApprovals(StreamJob):
-    """Keeps totals by application date and borrower type; a late application revises its own day."""
+    """Keeps totals by application date and borrower type; a late row revises its own day."""
 
     def __init__(self, output: OutputFolder, borrowers: DataFrame):
         super().__init__(output)

@@ -69,7 +69,9 @@ class ReliabilityMonitor(StreamJob):
         super().__init__(output)
         self.statistics = statistics
         self.population = population
-        self.history = UpsertTable(output.subfolder("history"), RELIABILITY_HISTORY, _join_histories)
+        self.history = UpsertTable(
+            output.subfolder("history"), RELIABILITY_HISTORY, _join_histories
+        )
 
     def _scores(self, signals: DataFrame) -> DataFrame:
         features = apply_statistics(signals, self.statistics)

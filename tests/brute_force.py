@@ -37,9 +37,10 @@ def expected_log_odds(model: TreeModel, values: Values, known: Collection[str])
 def shapley_value(model: TreeModel, values: Values, feature: str) -> float:
     """The mean gain from learning ``feature``, over all sets of features known before it."""
     others = [name for name in model.features if name != feature]
-    return sum(
-        (expected_log_odds(model, values, {*known, feature}) - expected_log_odds(model, values, known))
-        / comb(len(others), size)
-        for size in range(len(others) + 1)
-        for known in combinations(others, size)
-    ) / len(model.features)
+    gain = 0.0
+    for size in range(len(model.features)):
+        for known in combinations(others, size):
+            before = expected_log_odds(model, values, known)
+            after = expected_log_odds(model, values, {*known, feature})
+            gain += (after - before) / comb(len(others), size)
+    return gain / len(model.features)

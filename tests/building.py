@@ -161,8 +161,9 @@ def odd_tables(borrowers: int = 240, seed: int = 7) -> dict[str, list[Record]]:
         return origin | {"line_text": text}
 
     signals = [{"borrower_id": one, **reading(), "is_default": pick(0, 0, 1)} for one in known]
+    months, multiples = (0, 3, 6, 7, 35, 40), (1.0, 2.5, 4.37)
     outcomes = [
-        {"borrower_id": one, "is_default": pick(0, 1), "months_to_default": pick(0, 3, 6, 7, 35, 40)}
+        {"borrower_id": one, "is_default": pick(0, 1), "months_to_default": pick(*months)}
         for one in rng.sample(anybody, len(anybody) * 9 // 10)
         if one != house_account
     ]
@@ -186,7 +187,7 @@ def odd_tables(borrowers: int = 240, seed: int = 7) -> dict[str, list[Record]]:
             [{"borrower_id": house_account, "is_default": 1, "months_to_default": 0}, *outcomes]
         ),
         "loan_requests": [
-            {"borrower_id": one, "day_offset": pick(0, 364), "income_multiple": pick(1.0, 2.5, 4.37)}
+            {"borrower_id": one, "day_offset": pick(0, 364), "income_multiple": pick(*multiples)}
             for one in anybody
         ],
         "loan_applications": with_copies([application(n) for n in range(borrowers * 3)]),

@@ -22,7 +22,7 @@ def test_missing_rent_takes_the_median_before_it_is_scaled(spark):
 
 
 def test_a_constant_feature_becomes_zero_and_an_unknown_one_stays_null(spark):
-    statistics = fit_statistics(signal_frame(spark, {"overdraft_events": 2}, {"overdraft_events": 2}))
+    statistics = fit_statistics(signal_frame(spark, *[{"overdraft_events": 2}] * 2))
     later = signal_frame(spark, {"overdraft_events": 2}, {"overdraft_events": 5, "age": 1})
     features = apply_statistics(later.fillna(1.0, "job_tenure_months"), statistics)
     assert_rows(features.select("overdraft_events", "job_tenure_months"), [(0, None), (3, None)])
@@ -48,7 +48,8 @@ def test_the_feature_stage_stops_without_its_input(spark, tmp_path):
 
 def test_saved_statistics_are_used_even_if_the_population_is_gone(spark, odd_dir, output, tmp_path):
     jobs.fit_feature_statistics(spark, odd_dir, output.root)
-    later_dir = write_tables(tmp_path / "later", signal_updates=records_of(odd_dir, "signal_updates"))
+    readings = records_of(odd_dir, "signal_updates")
+    later_dir = write_tables(tmp_path / "later", signal_updates=readings)
     features = jobs.apply_feature_statistics(spark, later_dir, output.root)
     assert_matches(features, sql_result("apply_feature_statistics", odd_dir))
 

@@ -138,6 +138,8 @@ def test_a_refresh_replaces_all_dashboard_datasets(spark, seven, odd_dir, output
     portfolio.dashboard_refresh(spark, odd_dir, output.root)
     for name in ("filter_options", *portfolio.DATASETS):
         assert_matches(spark.read.parquet(output.path(name)), sql_result(name, odd_dir))
+    one = portfolio.read_dashboard_dataset(spark, output.root, "portfolio_kpis", 4)
+    assert_rows(one.select("selection_id"), [(4,)])
 
 
 @pytest.mark.parametrize("job", [lending.analyst_report_pack, portfolio.dashboard_refresh])
@@ -152,7 +154,11 @@ def test_a_dashboard_without_selections_is_empty(spark, seven):
 
 @pytest.mark.parametrize(
     "job",
-    [lending.analyst_report_pack, lending.parameterised_warehouse_query, portfolio.dashboard_refresh],
+    [
+        lending.analyst_report_pack,
+        lending.parameterised_warehouse_query,
+        portfolio.dashboard_refresh,
+    ],
 )
 def test_reports_stop_without_their_tables(spark, tmp_path, job):
     with pytest.raises(MissingInputError, match="warehouse is absent"):

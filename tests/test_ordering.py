@@ -30,16 +30,16 @@ def descending(rows, group):
 
 
 def test_positions_run_on_across_partitions(spark, grouped_values):
-    rows = frame(spark, "g string, v int", grouped_values)
+    rows = frame(spark, "g string, v int", grouped_values).repartition(3, "v")
     numbered = ordering.with_position(rows, [F.desc("v")], ["g"])
     groups = {group: descending(grouped_values, group) for group in GROUPS}
-    expected = [(g, v, i, len(values)) for g, values in groups.items() for i, v in enumerate(values)]
+    expected = [(g, v, i, len(own)) for g, own in groups.items() for i, v in enumerate(own)]
     assert_rows(numbered, expected)
     assert numbered.where("g = 'hot'").select(F.spark_partition_id()).distinct().count() > 2
 
 
 def test_running_totals_run_on_across_partitions(spark, grouped_values):
-    rows = frame(spark, "g string, v int", grouped_values)
+    rows = frame(spark, "g string, v int", grouped_values).repartition(3, "v")
     totals = ordering.with_running_totals(rows, {"v": F.col("v")}, [F.desc("v")], ["g"])
     expected = []
     for group in GROUPS:
@@ -49,11 +49,17 @@ def test_running_totals_run_on_across_partitions(spark, grouped_values):
 
 
 def test_leading_rows_are_cut_down_before_the_shuffle(spark, grouped_values):
-    rows = frame(spark, "g string, v int", grouped_values)
+    rows = frame(spark, "g string, v int", grouped_values).repartition(3, "v")
     leading = ordering.first_per_group(rows, 3, [F.desc("v")], ["g"], "place")
-    expected = [(g, v, i) for g in GROUPS for i, v in enumerate(descending(grouped_values, g)[:3], 1)]
+    groups = {group: descending(grouped_values, group)[:3] for group in GROUPS}
     assert "row_number(), 3, Partial" in plan_of(leading)
-    assert_rows(leading, expected)
+    assert_rows(leading, [(g, v, i) for g, own in groups.items() for i, v in enumerate(own, 1)])
+
+
+def test_a_long_list_of_leading_rows_is_whole(spark):
+    rows = spark.range(0, 9000, numPartitions=3).withColumn("g", F.col("id") % 2)
+    leading = ordering.first_per_group(rows, 1200, ["id"], ["g"], "place")
+    assert_rows(leading, [(number, number % 2, number // 2 + 1) for number in range(2400)])
 
 
 SAMPLES = {
@@ -105,7 +111,7 @@ def test_a_lookup_spreads_a_hot_key_and_null_over_tasks(spark):
 
 @pytest.mark.parametrize("limit, is_broadcast", [(3, True), (2, False)])
 def test_a_summary_is_broadcast_only_while_it_is_small(spark, grouped_values, limit, is_broadcast):
-    rows = frame(spark, "g string, v int", grouped_values)
+    rows = frame(spark, "g string, v int", grouped_values).repartition(3, "v")
     joined = joins.join_summary(rows, rows.groupBy("g").count(), ["g"], limit)
     sizes = Counter(group for group, _ in grouped_values)
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast

@@ -62,7 +62,7 @@ REJECTED = {
 
 def parse(spark, texts, line_no=2):
     lines = frame(spark, "line_no int, line_text string", [(line_no, text) for text in texts])
-    return parse_signal_lines(lines.coalesce(1)).collect()
+    return parse_signal_lines(lines).collect()
 
 
 def test_unusual_but_valid_fields_are_read_exactly(spark):
@@ -73,7 +73,8 @@ def test_unusual_but_valid_fields_are_read_exactly(spark):
 
 @pytest.mark.parametrize("outcome", REJECTED)
 def test_a_line_gets_the_first_reason_that_applies(spark, outcome):
-    assert [row.line_text for row in parse(spark, REJECTED[outcome]) if row.outcome != outcome] == []
+    rows = parse(spark, REJECTED[outcome])
+    assert {row.line_text: row.outcome for row in rows} == dict.fromkeys(REJECTED[outcome], outcome)
 
 
 def test_the_first_line_is_skipped_whatever_it_holds(spark):

@@ -60,7 +60,8 @@ def test_masking_twice_equals_masking_once(spark, odd_dir):
 
 
 def test_the_approximate_rent_fill_is_near_the_middle_rank(spark, medium_dir):
-    raw = {r["borrower_id"]: r["rent_avg_days_late"] for r in records_of(medium_dir, "borrower_signals")}
+    borrowers = records_of(medium_dir, "borrower_signals")
+    raw = {row["borrower_id"]: row["rent_avg_days_late"] for row in borrowers}
     rows = rows_of(jobs.approx_rent_imputation(spark, medium_dir))
     known = {borrower: rent for borrower, was_missing, rent in rows if not was_missing}
     (fill,) = {rent for _, was_missing, rent in rows if was_missing}

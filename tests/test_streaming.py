@@ -81,7 +81,8 @@ def test_decisions_follow_the_tier_policy(spark, medium_dir):
     for tier, size in Counter(row.risk_category for row in decisions).items():
         assert_binomial(approved[tier], size, domain.APPROVAL_SHARES[tier])
     for row in decisions:
-        assert row.granted_amount == (row.requested_loan_amount if row.decision == "Approved" else 0)
+        is_approved = row.decision == "Approved"
+        assert row.granted_amount == (row.requested_loan_amount if is_approved else 0)
 
 
 def test_a_job_can_keep_running_and_leaves_the_session_as_it_was(spark, tmp_path, output):

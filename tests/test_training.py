@@ -43,7 +43,8 @@ def labelled_counts(data_dir):
 
 
 def test_a_fifth_of_each_segments_labelled_rows_is_held_out(spark, medium_dir):
-    splits = Counter(rows_of(jobs.holdout_split(spark, medium_dir).select("borrower_type", "split")))
+    borrowers = jobs.holdout_split(spark, medium_dir)
+    splits = Counter(rows_of(borrowers.select("borrower_type", "split")))
     assert len(splits) == 4
     for segment, labelled in labelled_counts(medium_dir).items():
         assert splits[segment, "train"] + splits[segment, "test"] == labelled
@@ -60,7 +61,8 @@ def test_standard_models_predict_held_out_rows_and_survive_saving(spark, medium_
     assert sorted(report.feature_count for report in reports) == [12, 15]
     for report in reports:
         segment, trees = report.borrower_type, models[report.borrower_type].trees
-        own = [(p.is_default, p.risk_probability) for p in predictions if p.borrower_type == segment]
+        held_out = (row for row in predictions if row.borrower_type == segment)
+        own = [(row.is_default, row.risk_probability) for row in held_out]
         cells = Counter((label, probability > 0.5) for label, probability in own)
         assert set(models[segment].features) == set(domain.FEATURES_BY_SEGMENT[segment])
         assert len(trees) == 100
@@ -102,7 +104,8 @@ def test_a_segment_without_labels_gets_no_model_but_keeps_its_report(spark, odd_
         for row in records_of(odd_dir, "borrower_signals")
     ]
     data_dir = write_tables(tmp_path, borrower_signals=borrowers)
-    thin, traditional = sorted(jobs.train_segment_models(spark, data_dir, None, FEW_TREES).collect())
+    reports = jobs.train_segment_models(spark, data_dir, boosting=FEW_TREES)
+    thin, traditional = sorted(reports.collect())
     assert tuple(thin) == ("Thin File", 12, 0, 0, 0, 0, 0, 0, 0, None, None)
     assert (traditional.true_negatives, traditional.roc_auc) == (traditional.test_rows, None)
 
@@ -149,7 +152,7 @@ def test_contributions_add_up_to_each_prediction(spark, odd_dir):
         assert row.explanation.count("increased") == min(3, sum(value > 0 for value in values))
 
 
-def test_cross_validated_scores_do_not_depend_on_their_own_folds_labels(spark, odd_dir, odd_features):
+def test_cross_validated_scores_ignore_their_own_folds_labels(spark, odd_dir, odd_features):
     scores = jobs.cross_validated_scores(spark, odd_dir, boosting=FEW_TREES)
     sizes = Counter(rows_of(scores.dropna().select("borrower_type", "fold")))
     for segment, labelled in labelled_counts(odd_dir).items():

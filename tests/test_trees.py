@@ -84,8 +84,12 @@ def test_a_utility_drop_is_scored_like_a_new_reading(spark, request, tmp_path, t
         row | {"update_id": number, utility: row[utility] and row[utility] * 0.9}
         for number, row in enumerate(borrowers)
     ]
-    trees = records_of(data_dir, "model_trees")
-    both = write_tables(tmp_path, borrower_signals=borrowers, signal_updates=dropped, model_trees=trees)
+    both = write_tables(
+        tmp_path,
+        borrower_signals=borrowers,
+        signal_updates=dropped,
+        model_trees=records_of(data_dir, "model_trees"),
+    )
     scores = sql_result("model_scores", both).to_pandas().dropna(subset="risk_probability")
 
     expected = []

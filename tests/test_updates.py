@@ -45,7 +45,8 @@ def test_a_batch_that_fails_midway_leaves_the_earlier_state(spark, odd_dir, outp
 
 
 def test_adding_a_batch_to_totals_again_does_not_double_it(spark, output):
-    totals = RunningTotals(BatchLog(output, schemas.schema_of(k=schemas.TEXT, n=schemas.LONG)), ["k"])
+    log = BatchLog(output, schemas.schema_of(k=schemas.TEXT, n=schemas.LONG))
+    totals = RunningTotals(log, ["k"])
     assert totals.read().count() == 0
     for number in (1, 2, 2):
         totals.add(number, frame(spark, "k string, n long", [("a", 1), (None, number)]))
@@ -68,7 +69,7 @@ def test_readings_of_no_borrower_are_quarantined(spark, odd_dir, output):
     jobs.merge_signal_updates(spark, odd_dir, output.root)
     readings = records_of(odd_dir, "signal_updates")
     expected = {(row["update_id"],) for row in readings if row["borrower_id"] is None}
-    assert_rows(spark.read.parquet(output.path("quarantined_updates")).select("update_id"), expected)
+    assert_rows(output.read("quarantined_updates").select("update_id"), expected)
 
 
 def test_a_late_application_touches_only_its_own_month(spark, odd_dir, tmp_path, output):
@@ -77,13 +78,13 @@ def test_a_late_application_touches_only_its_own_month(spark, odd_dir, tmp_path,
     jobs.append_new_applications(spark, data_dir, output.root)
     before = data_files(output.root)
 
-    received = datetime(2024, 12, 31, 23, tzinfo=UTC)
-    late = {"application_id": "APP_1", "application_date": date(2023, 7, 9), "received_at": received}
+    made, received = date(2023, 7, 9), datetime(2024, 12, 31, 23, tzinfo=UTC)
+    late = {"application_id": "APP_1", "application_date": made, "received_at": received}
     deliver(data_dir, "loan_applications", [late, *applications])
     totals = jobs.append_new_applications(spark, data_dir, output.root)
     assert_matches(totals, sql_result("append_new_applications", data_dir))
     changed = data_files(output.root) ^ before
-    assert {path.parent.name for path in changed} == {"application_month=2023-07-01"}
+    assert {path.parents[1].name for path in changed} == {"application_month=2023-07-01"}
 
 
 def test_loading_goes_on_after_a_stop_in_the_middle_of_a_batch(spark, odd_dir, output, monkeypatch):

@@ -18,7 +18,14 @@ from creditloom.plans.warehousing import loading
 from creditloom.plans.warehousing.runs import Run, finish_scoring_run, signals_to_warehouse
 from creditloom.sources.warehouse_store import WarehouseStore, open_warehouse
 from tests.building import frame, records_of
-from tests.comparing import assert_binomial, assert_matches, assert_rows, plan_of, rows_of, sql_result
+from tests.comparing import (
+    assert_binomial,
+    assert_matches,
+    assert_rows,
+    plan_of,
+    rows_of,
+    sql_result,
+)
 
 DRAWN = ("approved_loan_amount", "loan_status")
 STAGES = ("features", "segments", "assessments", "warehouse")
@@ -113,7 +120,7 @@ def test_a_load_stops_without_its_assessments(spark, output):
     "step, redone",
     [("assessments", ["assessments", "warehouse"]), (schemas.APPLICATIONS, ["warehouse"])],
 )
-def test_a_stopped_run_is_finished_from_its_last_complete_stage(spark, odd_dir, output, step, redone):
+def test_a_stopped_run_resumes_after_its_complete_stages(spark, odd_dir, output, step, redone):
     with pytest.raises(Stop):
         finish_scoring_run(spark, odd_dir, output.root, progress=stop_at(step))
     with pytest.raises(MissingInputError):
@@ -125,7 +132,7 @@ def test_a_stopped_run_is_finished_from_its_last_complete_stage(spark, odd_dir,
     assert_matches(finished, sql_result("finish_scoring_run", odd_dir))
 
 
-def test_resuming_trusts_neither_an_older_runs_files_nor_partial_ones(spark, small_dir, odd_dir, output):
+def test_resuming_trusts_neither_stale_nor_partial_files(spark, small_dir, odd_dir, output):
     started = []
     run = Run(odd_dir, output, domain.SNAPSHOT_DATE, progress=started.append)
     finish_scoring_run(spark, small_dir, output.root)

@@ -63,7 +63,8 @@ class Portfolio:
                 f"amounts_{number}": F.count(amount),
             }
         warehouse = self.warehouse
-        scores = warehouse.risk.select("borrower_id", "risk_probability", TIER)
+        # Merging, as large tables do anyway, also shares a small book among the cores.
+        scores = warehouse.risk.select("borrower_id", "risk_probability", TIER).hint("merge")
         outcomes = warehouse.performance.select(
             "borrower_id", "is_default", "months_to_default", F.lit(True).alias("has_outcome")
         )

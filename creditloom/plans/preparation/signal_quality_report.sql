@@ -1,5 +1,7 @@
+-- A row without an id is added so that every column is listed even without borrowers.
 WITH validity AS (
-    SELECT age BETWEEN 18 AND 69 AS age,
+    SELECT borrower_id,
+           age BETWEEN 18 AND 69 AS age,
            location IN ('Urban', 'Suburban', 'Rural') AS location,
            employment_type IN ('Salaried', 'Self-Employed', 'Gig Worker', 'Unemployed')
                AS employment_type,
@@ -24,10 +26,11 @@ WITH validity AS (
     FROM (
         SELECT *, borrower_type IS DISTINCT FROM 'Thin File' AS has_bureau FROM borrower_signals
     ) AS s
+    UNION ALL BY NAME SELECT NULL AS borrower_id
 )
 SELECT column_name,
-       count(*) AS row_count,
-       count(*) - count(is_valid) AS null_count,
+       count(borrower_id) AS row_count,
+       count(borrower_id) - count(is_valid) AS null_count,
        count(*) FILTER (NOT is_valid) AS invalid_count
-FROM validity UNPIVOT INCLUDE NULLS (is_valid FOR column_name IN (COLUMNS(*)))
+FROM validity UNPIVOT INCLUDE NULLS (is_valid FOR column_name IN (COLUMNS(* EXCLUDE borrower_id)))
 GROUP BY column_name

@@ -74,9 +74,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` cached for a block that reads it several times; lost blocks are recomputed."""
+    """Keep ``df`` cached for a block that reads it several times; lost parts are recomputed.
+
+    The cache is filled first, or jobs that start side by side would each compute it.
+    """
     df.persist()
     try:
+        df.count()
         yield df
     finally:
         df.unpersist()

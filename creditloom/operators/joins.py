@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_BROADCAST_KEYS = 1_000_000
-
-# A key is hot when it would overfill a shuffle partition, within these shares of all rows.
-LOWEST_HOT_SHARE = 0.0001
-HIGHEST_HOT_SHARE = 0.05
+MAX_HOT_KEYS = 1_000
 
 
 def star_join(
@@ -40,17 +37,12 @@ def salted_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, dealing hot keys out over many tasks.
 
-    One pass finds the frequent keys, of which there are at most ``1 / LOWEST_HOT_SHARE``; null
-    counts as a key. Their rows are salted with the partition they come from, which a retried task
-    reproduces, and only their rows of ``table`` are repeated for each salt. When ``rows`` is costly
-    to compute, ``keys_like`` names a cheaper frame with about the same key frequencies.
+    The rows of a hot key are salted with the partition they come from, which a retried task
+    reproduces, and only that key's row of ``table`` is repeated for each salt. When ``rows`` is
+    costly to compute, ``keys_like`` names a cheaper frame with about the same key frequencies.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = min(max(1 / salts, LOWEST_HOT_SHARE), HIGHEST_HOT_SHARE)
-    digest = F.xxhash64(key)
-    digests = (rows if keys_like is None else keys_like).select(digest.alias("digest"))
-    is_hot = digest.isin(digests.freqItems(["digest"], share).first()[0])
-
+    is_hot = F.xxhash64(key).isin(_hot_hashes(rows if keys_like is None else keys_like, key, salts))
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
@@ -60,6 +52,18 @@ def salted_lookup(
     )
 
 
+def _hot_hashes(rows: DataFrame, key: str, partitions: int) -> list[int]:
+    """The hashes of the keys, null included, that alone would fill half of a shuffle partition.
+
+    One pass with a sketch finds them. A key with fewer rows than there are partitions is not worth
+    salting, so salting never adds more rows than it spreads.
+    """
+    commonest = F.expr(f"approx_top_k(xxhash64({key}), {MAX_HOT_KEYS}, {20 * MAX_HOT_KEYS})")
+    size, candidates = rows.agg(F.count("*"), commonest).first()
+    threshold = max(size / partitions / 2, partitions)
+    return [hashed for hashed, count in candidates if count > threshold]
+
+
 def narrowed_to(
     table: DataFrame, batch: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:

@@ -78,11 +78,21 @@ class Tree(NamedTuple):
             yield from self.leaves(child, (*path, step))
 
 
-class Rows(NamedTuple):
+class Rows:
     """The feature columns of some rows, with NaN for a missing value."""
 
-    size: int
-    columns: dict[str, np.ndarray]
+    def __init__(self, size: int, columns: dict[str, np.ndarray]):
+        self.size = size
+        self._columns = columns
+        self._answers: dict[tuple, np.ndarray] = {}
+
+    def answer(self, split: Node) -> np.ndarray:
+        """1 where a row does not go the way of missing values. Trees share many of their splits."""
+        question = split.feature, split.threshold, split.null_goes_left
+        if question not in self._answers:
+            compare = np.greater_equal if split.null_goes_left else np.less
+            self._answers[question] = compare(self._columns[split.feature], split.threshold)
+        return self._answers[question].view(np.uint8)
 
 
 def routed(inputs: pa.StructArray, models: int) -> Iterator[tuple[int, np.ndarray, Rows]]:
@@ -100,8 +110,7 @@ def routed(inputs: pa.StructArray, models: int) -> Iterator[tuple[int, np.ndarra
 class LeafTable:
     """What some leaves of one tree give a row, for every way of answering their splits.
 
-    A row's answers form a pattern with one bit per split, which is set where the row does not go
-    the way that missing values go.
+    A row's answers form a pattern with one bit per split, which is its position in the tables.
     """
 
     def __init__(self, boosting_round: int, features: tuple[str, ...]):
@@ -121,12 +130,11 @@ class LeafTable:
             self.bits.setdefault(step.split, 1 << len(self.bits))
 
     def pattern_of(self, rows: Rows) -> np.ndarray:
-        """The pattern of each row. Comparisons with NaN are false, so missing values set no bit."""
+        """The pattern of each row."""
         pattern = np.zeros(rows.size, np.min_scalar_type(2 ** len(self.bits) - 1))
         for split in reversed(self.bits):
-            compare = np.greater_equal if split.null_goes_left else np.less
             pattern += pattern
-            pattern += compare(rows.columns[split.feature], split.threshold).view(np.uint8)
+            pattern += rows.answer(split)
         return pattern
 
     def _taking(self, ways: Iterable[Iterable[Step]]) -> np.ndarray:

@@ -7,7 +7,7 @@ from creditloom.domain import ENGINEERED_FEATURES, SEED
 from creditloom.functions.draws import TRAIN, holdout
 from creditloom.operators.features import FeatureStatistics, apply_statistics, fit_statistics
 from creditloom.runtime import spread
-from creditloom.sources import filesystem, model_store
+from creditloom.sources import model_store
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.stage_files import FEATURE_FILE, SIGNAL_FILE, FileFormat
 from creditloom.sources.tables import read_signals, read_table, table_path
@@ -21,7 +21,7 @@ def run_feature_stage(
 ) -> DataFrame:
     """Turn a signal file into the feature file, saving the fitted statistics beside it."""
     output = OutputFolder.at(spark, output_dir)
-    signals = SIGNAL_FILE.read(spark, signals_path)
+    signals = SIGNAL_FILE.read_for_many_passes(spark, signals_path)
     statistics = fit_statistics(signals)
     model_store.save_statistics(output, statistics)
     features = apply_statistics(signals, statistics)
@@ -46,7 +46,7 @@ def fit_feature_statistics(
 
 def saved_statistics(folder: OutputFolder, data_dir: str) -> FeatureStatistics:
     """The statistics saved in ``folder``; without any, the population's are saved first."""
-    if not filesystem.is_complete(folder.spark, folder.path(model_store.STATISTICS)):
+    if not folder.has(model_store.STATISTICS):
         fit_feature_statistics(folder.spark, data_dir, folder.root)
     return model_store.load_statistics(folder)
 

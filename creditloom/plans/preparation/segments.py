@@ -16,7 +16,7 @@ def run_segment_stage(
 ) -> DataFrame:
     """From a feature file, publish the segments' sizes, default rates and mean features."""
     output = OutputFolder.at(spark, output_dir)
-    features = FEATURE_FILE.read(spark, features_path)
+    features = FEATURE_FILE.read_for_many_passes(spark, features_path)
     summary = output.publish("segment_summary", segments.segment_summary(features))
     output.publish_all(
         {

@@ -46,7 +46,8 @@ def ingest_signal_files(
                 "quarantined_lines": parsing.rejected_lines(parsed),
             }
         )
-    both = DataFrame.unionByName(*written.values(), allowMissingColumns=True)
+    accepted, quarantined = written.values()
+    both = accepted.unionByName(quarantined, allowMissingColumns=True)
     return both.select(*parsing.ORIGIN, "reject_reason", *schemas.SIGNALS.names)
 
 

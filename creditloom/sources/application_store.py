@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom import schemas
-from creditloom.operators.star_schema import distinct_applications
 from creditloom.operators.updates import APPLICATION_MONTH
 from creditloom.sources import filesystem
 from creditloom.sources.outputs import OutputFolder
@@ -51,7 +50,7 @@ class ApplicationStore:
         with a killed attempt, and commit the files which that one left behind.
         """
         stored = self.read(months).select("application_id")
-        new = distinct_applications(batch).join(stored, "application_id", "anti")
+        new = batch.dropDuplicates(["application_id"]).join(stored, "application_id", "anti")
         writer = new.withColumn("load_id", F.lit(uuid.uuid4().hex)).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(
             self.folder.root, mode="overwrite", partitionBy=[APPLICATION_MONTH, "load_id"]

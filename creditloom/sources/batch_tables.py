@@ -4,8 +4,10 @@ Every batch goes to a folder of its own and counts only once Spark has marked it
 that stops midway therefore leaves the earlier state readable, and can write the batch again.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,23 +26,36 @@ class BatchLog:
     folder: OutputFolder
     schema: StructType
 
-    def numbers(self, up_to: int | None = None) -> list[int]:
-        """The numbers of the complete batches, in order."""
-        names = filesystem.complete_datasets(self.folder.spark, self.folder.root)
-        numbers = sorted(int(name.removeprefix(BATCH_PREFIX)) for name in names)
-        return [number for number in numbers if up_to is None or number <= up_to]
+    def _newest_first(self, after: int, up_to: float) -> Iterator[int]:
+        names = filesystem.names_in(self.folder.spark, self.folder.root)
+        begun = (int(name.partition("=")[2]) for name in names if name.startswith(BATCH_PREFIX))
+        for number in sorted(begun, reverse=True):
+            if after < number <= up_to and self.folder.has(_name(number)):
+                yield number
+
+    def numbers(self, after: int = -1, up_to: float = math.inf) -> list[int]:
+        """The numbers of the complete batches in a range, in order."""
+        return sorted(self._newest_first(after, up_to))
+
+    def latest(self, up_to: float = math.inf) -> list[int]:
+        """The number of the last complete batch, as a list that is empty if there is none."""
+        return list(islice(self._newest_first(-1, up_to), 1))
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Write a batch; writing the same number again replaces it."""
-        self.folder.publish(f"{BATCH_PREFIX}{number}", rows.to(self.schema))
+        self.folder.publish(_name(number), rows.to(self.schema))
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
         numbers = self.numbers() if numbers is None else numbers
-        paths = [self.folder.path(f"{BATCH_PREFIX}{number}") for number in numbers]
+        paths = [self.folder.path(_name(number)) for number in numbers]
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
 
+def _name(number: int) -> str:
+    return f"{BATCH_PREFIX}{number}"
+
+
 @dataclass(frozen=True)
 class RunningTotals:
     """A summary table whose other columns are sums by ``keys``; each batch publishes it anew."""
@@ -48,9 +63,9 @@ class RunningTotals:
     log: BatchLog
     keys: Sequence[str]
 
-    def read(self, up_to: int | None = None) -> DataFrame:
+    def read(self, up_to: float = math.inf) -> DataFrame:
         """The totals after the latest batch, or after the batch ``up_to``."""
-        return self.log.read(self.log.numbers(up_to)[-1:])
+        return self.log.read(self.log.latest(up_to))
 
     def add(self, number: int, increments: DataFrame) -> None:
         """Add a batch to the totals before it, so that adding it again does not count it twice."""
@@ -80,7 +95,7 @@ class UpsertTable:
 
     def version(self) -> int | None:
         """The number of the latest batch; ``None`` if nothing was ever stored."""
-        return max(self._copies.numbers() + self._changes.numbers(), default=None)
+        return max(self._copies.latest() + self._changes.latest(), default=None)
 
     def start_with(self, rows: DataFrame) -> None:
         """Store the starting rows, one per key, as batch 0, unless the table exists already."""
@@ -102,7 +117,7 @@ class UpsertTable:
 
     def read(
         self,
-        up_to: int | None = None,
+        up_to: float = math.inf,
         narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """The rows now, or after the batch ``up_to``. ``narrow`` may leave keys out beforehand."""
@@ -112,7 +127,7 @@ class UpsertTable:
             return narrow(rows)
         return self._combine(narrow(rows.unionByName(self._changes.read(changes))))
 
-    def _parts(self, up_to: int | None = None) -> tuple[list[int], list[int]]:
+    def _parts(self, up_to: float = math.inf) -> tuple[list[int], list[int]]:
         """The last full copy, if there is one, and the batches after it."""
-        copy = self._copies.numbers(up_to)[-1:]
-        return copy, [n for n in self._changes.numbers(up_to) if not copy or n > copy[0]]
+        copy = self._copies.latest(up_to)
+        return copy, self._changes.numbers(max(copy, default=-1), up_to)

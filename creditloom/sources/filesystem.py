@@ -14,8 +14,12 @@ def join(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}"
 
 
+def _java(spark: SparkSession, class_name: str) -> Any:
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    hadoop_path = _java(spark, "org.apache.hadoop.fs.Path")(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -53,10 +57,21 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
-def complete_datasets(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the datasets in ``folder`` that Spark finished writing."""
-    system, markers = _locate(spark, join(folder, f"*/{SUCCESS_MARKER}"))
-    return [found.getPath().getParent().getName() for found in system.globStatus(markers) or ()]
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` unless it exists."""
+    system, target = _locate(spark, path)
+    if not system.exists(target):
+        system.mkdirs(target)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what ``folder`` holds, if it exists, fetched from the JVM in one piece."""
+    system, target = _locate(spark, folder)
+    if not system.exists(target):
+        return []
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(target))
+    in_braces = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{in_braces[1:-1]}".split(f",{qualified(spark, folder)}/")[1:]
 
 
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:

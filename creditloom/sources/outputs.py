@@ -35,6 +35,10 @@ class OutputFolder:
         """A folder of datasets inside this one."""
         return OutputFolder(self.spark, self.path(name))
 
+    def has(self, name: str) -> bool:
+        """Whether the dataset ``name`` was written to the end."""
+        return filesystem.is_complete(self.spark, self.path(name))
+
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` in place of the earlier dataset, and return what was written."""
         df.write.mode("overwrite").parquet(self.path(name))
@@ -47,7 +51,7 @@ class OutputFolder:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A dataset published earlier."""
-        if not filesystem.is_complete(self.spark, self.path(name)):
+        if not self.has(name):
             raise MissingInputError(f"There is no complete dataset at {self.path(name)}.")
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))

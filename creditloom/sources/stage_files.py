@@ -43,7 +43,8 @@ class StageFile:
     def write(self, df: DataFrame, folder: OutputFolder, file_format: FileFormat = "csv") -> str:
         """Write the declared columns in place of the earlier file, and return its path."""
         path = self.path_in(folder, file_format)
-        writer = df.to(self.schema).write.mode("overwrite").format(file_format)
+        declared = df.select(self.schema.names).to(self.schema)
+        writer = declared.write.mode("overwrite").format(file_format)
         if file_format == "csv":
             writer = writer.options(**CSV_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_CSV_PART)
         writer.save(path)
@@ -51,15 +52,20 @@ class StageFile:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read Parquet if ``path`` ends in ``.parquet`` and CSV otherwise, checking its columns."""
-        path = str(path).rstrip("/")
+        path = str(path)
         if not filesystem.exists(spark, path):
             raise MissingInputError(f"The input {self.name} is absent: there is nothing at {path}.")
         if filesystem.is_partly_written(spark, path):
             raise MissingInputError(f"The input {self.name} at {path} is only partly written.")
-        if path.endswith(".parquet"):
+        if _is_parquet(path):
             return self._read_parquet(spark, path)
         return self._read_csv(spark, path)
 
+    def read_for_many_passes(self, spark: SparkSession, path: str) -> DataFrame:
+        """Like ``read``, but CSV is parsed only once, into Parquet in the shared folder."""
+        rows = self.read(spark, path)
+        return rows if _is_parquet(path) else OutputFolder.at(spark, None).publish(self.name, rows)
+
     def _read_parquet(self, spark: SparkSession, path: str) -> DataFrame:
         stored = spark.read.parquet(path)
         found = schemas.types_of(stored.schema)
@@ -94,6 +100,10 @@ class StageFile:
         )
 
 
+def _is_parquet(path: str) -> bool:
+    return str(path).rstrip("/").endswith(".parquet")
+
+
 SIGNAL_FILE = StageFile("signals", schemas.SIGNALS)
 FEATURE_FILE = StageFile("features", schemas.FEATURES)
 ASSESSMENT_FILE = StageFile("assessments", schemas.ASSESSMENTS)

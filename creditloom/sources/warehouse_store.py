@@ -61,10 +61,12 @@ class WarehouseStore:
         fields = schemas.WAREHOUSE_TABLES[name]
         columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields)
         layout = f"CLUSTERED BY (borrower_id) SORTED BY (borrower_id) INTO {self.buckets} BUCKETS"
+        location = filesystem.join(self.root, name)
+        filesystem.make_folder(self.spark, location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.database}.{name} ({columns}) USING parquet "
             f"{'' if name == schemas.APPLICATIONS else layout} "
-            f"LOCATION {_quoted(filesystem.join(self.root, name))}"
+            f"LOCATION {_quoted(location)}"
         )
 
     def in_buckets(self, borrowers: DataFrame) -> DataFrame:
@@ -73,7 +75,8 @@ class WarehouseStore:
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
         """Replace the contents of one table, keeping its declared columns and types."""
-        declared = rows.to(schemas.WAREHOUSE_TABLES[name])
+        schema = schemas.WAREHOUSE_TABLES[name]
+        declared = rows.select(schema.names).to(schema)
         declared.write.insertInto(f"{self.database}.{name}", overwrite=True)
 
     def replace_all(self, build: Callable[[str], DataFrame]) -> None:

@@ -39,7 +39,7 @@ class TierCounter(StreamJob):
         self.totals = RunningTotals(log, keys=["risk_category"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        if not self.totals.log.numbers():
+        if not self.totals.log.latest():
             self.scores.start_with(self.recorded)
             self.totals.add(0, _tier_totals(self.scores.read(), sign=1))
         return updates.as_scores(stream)

@@ -85,10 +85,10 @@ def with_application_month(applications: DataFrame) -> DataFrame:
 
 
 def months_touched(applications: DataFrame) -> dict[date, list[date | None]]:
-    """For each month of receipt, in order, the application months that it brings rows for."""
+    """For each month of receipt, the application months that it brings rows for."""
     pairs = applications.select(utc_month(F.col("received_at")), APPLICATION_MONTH).distinct()
     touched: dict[date, list[date | None]] = {}
-    for received, made in sorted(pairs.collect(), key=lambda pair: pair[0]):
+    for received, made in pairs.collect():
         touched.setdefault(received, []).append(made)
     return touched
 

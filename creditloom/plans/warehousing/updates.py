@@ -1,5 +1,7 @@
 """Keeping stored tables current from the feeds. Running a job again on its folder is safe."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.functions.predicates import has_borrower
@@ -7,7 +9,7 @@ from creditloom.operators import updates
 from creditloom.operators.features import apply_statistics
 from creditloom.operators.scoring import score
 from creditloom.plans.preparation.features import saved_statistics
-from creditloom.runtime import spread
+from creditloom.runtime import concurrently, spread
 from creditloom.sources.application_store import ApplicationStore
 from creditloom.sources.batch_tables import UpsertTable
 from creditloom.sources.model_store import read_stored_models
@@ -76,17 +78,21 @@ def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_application_batches(store: ApplicationStore, feed: DataFrame) -> None:
-    """Insert the feed month by month, starting with the last month that was finished.
+    """Insert the feed in one batch per month of receipt, from the first unfinished one on.
 
-    That month is read again because it may have gone on receiving rows.
+    The newest month never counts as finished, because it may go on receiving rows. Copies of an
+    application share its time of receipt, so batches do not overlap and can run side by side.
     """
     applications = updates.with_application_month(feed)
-    last = store.last_batch()
-    for month, touched in updates.months_touched(applications).items():
-        if last is None or month >= last:
-            store.insert_new(updates.received_in(applications, month), touched)
+    touched = updates.months_touched(applications)
+
+    def load(month: date) -> None:
+        store.insert_new(updates.received_in(applications, month), touched[month])
+        if month < max(touched):
             store.finish_batch(month)
 
+    concurrently(feed.sparkSession, load, sorted(touched.keys() - store.finished_batches()))
+
 
 def append_new_applications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom import schemas
+from creditloom.operators.star_schema import distinct_applications
 from creditloom.operators.updates import APPLICATION_MONTH
 from creditloom.sources import filesystem
 from creditloom.sources.outputs import OutputFolder
@@ -21,7 +22,7 @@ STORED = schemas.schema_of(
 
 # What Spark names the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-PROGRESS_NOTE = "_progress.json"
+FINISHED_BATCHES = "_finished"
 
 
 @dataclass(frozen=True)
@@ -50,18 +51,18 @@ class ApplicationStore:
         with a killed attempt, and commit the files which that one left behind.
         """
         stored = self.read(months).select("application_id")
-        new = batch.dropDuplicates(["application_id"]).join(stored, "application_id", "anti")
+        new = distinct_applications(batch).join(stored, "application_id", "anti")
         writer = new.withColumn("load_id", F.lit(uuid.uuid4().hex)).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(
             self.folder.root, mode="overwrite", partitionBy=[APPLICATION_MONTH, "load_id"]
         )
 
-    def last_batch(self) -> date | None:
-        """The month of the latest batch that was inserted to the end."""
-        note = filesystem.read_note(self.folder.spark, self.folder.path(PROGRESS_NOTE))
-        return date.fromisoformat(note["last_batch"]) if note else None
+    def finished_batches(self) -> set[date]:
+        """The months of receipt whose batches were inserted to the end."""
+        names = filesystem.names_in(self.folder.spark, self.folder.path(FINISHED_BATCHES))
+        return set(map(date.fromisoformat, names))
 
     def finish_batch(self, month: date) -> None:
         """Record that the batch received in ``month`` is stored."""
-        note = {"last_batch": month.isoformat()}
-        filesystem.write_note(self.folder.spark, self.folder.path(PROGRESS_NOTE), note)
+        marker = self.folder.subfolder(FINISHED_BATCHES).path(month.isoformat())
+        filesystem.write_note(self.folder.spark, marker, {})

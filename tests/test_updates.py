@@ -72,13 +72,14 @@ def test_readings_of_no_borrower_are_quarantined(spark, odd_dir, output):
     assert_rows(output.read("quarantined_updates").select("update_id"), expected)
 
 
-def test_a_late_application_touches_only_its_own_month(spark, odd_dir, tmp_path, output):
+@pytest.mark.parametrize("month", [3, 12], ids=["in the open batch", "in a new batch"])
+def test_a_late_application_touches_only_its_own_month(spark, odd_dir, tmp_path, output, month):
     applications = records_of(odd_dir, "loan_applications")
     data_dir = write_tables(tmp_path / "data", loan_applications=applications)
     jobs.append_new_applications(spark, data_dir, output.root)
     before = data_files(output.root)
 
-    made, received = date(2023, 7, 9), datetime(2024, 12, 31, 23, tzinfo=UTC)
+    made, received = date(2023, 7, 9), datetime(2024, month, 31, 23, tzinfo=UTC)
     late = {"application_id": "APP_1", "application_date": made, "received_at": received}
     deliver(data_dir, "loan_applications", [late, *applications])
     totals = jobs.append_new_applications(spark, data_dir, output.root)
@@ -98,5 +99,7 @@ def test_loading_goes_on_after_a_stop_in_the_middle_of_a_batch(spark, odd_dir, o
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(ApplicationStore, "finish_batch", stop_in_february)
         jobs.append_new_applications(spark, odd_dir, output.root)
+    store = ApplicationStore(output.subfolder("applications"))
+    assert store.finished_batches() == {date(2024, 1, 1)}
     totals = jobs.append_new_applications(spark, odd_dir, output.root)
     assert_matches(totals, sql_result("append_new_applications", odd_dir))

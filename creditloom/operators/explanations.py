@@ -38,9 +38,11 @@ def with_explanation(explained: DataFrame, count: int = 3) -> DataFrame:
 def contribution_rows(explained: DataFrame, models: Models) -> DataFrame:
     """Turn the rows of ``with_contributions`` into one row per borrower and feature."""
     values = _of_model(models, "array<double>", lambda model: F.array(*model.features))
+    # From an inner explode Spark would infer a filter that computes the contributions once more.
+    each_feature = F.posexplode_outer("contributions")
     return (
         explained.withColumn("values", values)
-        .select("borrower_id", SEGMENT, "base_value", "values", F.posexplode("contributions"))
+        .select("borrower_id", SEGMENT, "base_value", "values", each_feature)
         .select(
             "borrower_id",
             SEGMENT,

@@ -6,12 +6,14 @@ The ranges are checkpointed, so every later step and every retried task sees the
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom import schemas
 from creditloom.operators.joins import join_summary
-from creditloom.runtime import checkpointed
+from creditloom.runtime import checkpointed, small_table
 
 SortKeys = Sequence[Column | str]
 
@@ -31,18 +33,28 @@ def with_position(df: DataFrame, order: SortKeys, by: Sequence[str] = ()) -> Dat
     ranges = ranged.groupBy(*by, _RANGE).agg(
         F.count("*").alias("rows"), F.min("_serial").alias("first_serial")
     )
-    earlier_rows, group_size = _earlier_and_whole("rows", by)
-    shifts = ranges.select(
-        *by,
-        _RANGE,
-        (earlier_rows - F.col("first_serial")).alias("_shift"),
-        group_size.alias("group_size"),
-    )
+    shifts = _shifts_in_groups(ranges, by) if by else _shifts_overall(ranges)
     return join_summary(ranged, shifts, [*by, _RANGE]).select(
         *df.columns, (F.col("_serial") + F.col("_shift")).alias("position"), "group_size"
     )
 
 
+def _shifts_in_groups(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """What turns the serial numbers of each group's part of a range into positions."""
+    earlier_rows, group_size = _earlier_and_whole("rows", by)
+    shift = earlier_rows - F.col("first_serial")
+    return ranges.select(*by, _RANGE, shift.alias("_shift"), group_size.alias("group_size"))
+
+
+def _shifts_overall(ranges: DataFrame) -> DataFrame:
+    """The same without groups, where there is just one row per partition to add up."""
+    parts = sorted(ranges.collect())
+    *starts, size = accumulate((part.rows for part in parts), initial=0)
+    shifts = [(part[_RANGE], start - part.first_serial, size) for part, start in zip(parts, starts)]
+    layout = schemas.schema_of(_range=schemas.INT, _shift=schemas.LONG, group_size=schemas.LONG)
+    return small_table(ranges.sparkSession, shifts, layout)
+
+
 def with_running_totals(
     df: DataFrame, amounts: Mapping[str, Column], order: SortKeys, by: Sequence[str] = ()
 ) -> DataFrame:

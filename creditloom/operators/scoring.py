@@ -145,8 +145,14 @@ def sensitivity(
     Both sides use the same statistics, and features derived from a changed signal follow it.
     """
     inputs = model_inputs(models)
-    raw = signals.where(F.col(SEGMENT).isin(*models)).withColumn("raw", F.struct("*"))
-    unchanged = apply_statistics(raw, statistics).select("raw.*", inputs.alias("unchanged"))
+    modelled = signals.where(F.col(SEGMENT).isin(*models))
+    # Features replace the raw signals in place, so those are set aside for the second pass.
+    with_raw = modelled.selectExpr("*", *(f"{name} AS raw_{name}" for name in signals.columns))
+    unchanged = (
+        apply_statistics(with_raw, statistics)
+        .withColumn("unchanged", inputs)
+        .selectExpr("unchanged", *(f"raw_{name} AS {name}" for name in signals.columns))
+    )
     both = apply_statistics(unchanged.withColumns(dict(changes)), statistics).select(
         SEGMENT,
         sigmoid(log_odds(models, F.col("unchanged"))).alias("before"),

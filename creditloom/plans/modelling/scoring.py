@@ -1,69 +1,95 @@
-"""Scoring and explaining with the stored models."""
+"""Scoring and explaining with stored models.
+
+The jobs use the source table of trees and scale features over the whole population. Given a
+``models_dir``, they use the models and feature statistics that a training run saved there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators import explanations, scoring
-from creditloom.operators.features import apply_statistics, fit_statistics
+from creditloom.operators.features import FeatureStatistics, apply_statistics, fit_statistics
 from creditloom.operators.scoring import Models
 from creditloom.runtime import cached, spread
-from creditloom.sources.model_store import read_stored_models
+from creditloom.sources.model_store import load_models, load_statistics, read_stored_models
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.stage_files import ASSESSMENT_FILE
 from creditloom.sources.tables import read_signals, read_table
 
 
-def _features_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Models]:
+def _inputs(
+    spark: SparkSession, data_dir: str, models_dir: str | None
+) -> tuple[DataFrame, FeatureStatistics, Models]:
     signals = read_signals(spark, data_dir)
-    features = apply_statistics(spread(signals, "borrower_id"), fit_statistics(signals))
-    return features, read_stored_models(spark, data_dir)
+    if models_dir:
+        saved = OutputFolder(spark, models_dir)
+        statistics, models = load_statistics(saved), load_models(saved)
+    else:
+        statistics, models = fit_statistics(signals), read_stored_models(spark, data_dir)
+    return spread(signals, "borrower_id"), statistics, models
+
+
+def _features_and_models(
+    spark: SparkSession, data_dir: str, models_dir: str | None
+) -> tuple[DataFrame, Models]:
+    signals, statistics, models = _inputs(spark, data_dir, models_dir)
+    return apply_statistics(signals, statistics), models
 
 
 def score_with_stored_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
     """Score every borrower with their segment's model; publish the scores and the assessments."""
     output = OutputFolder.at(spark, output_dir)
     results = ("log_odds", "risk_probability", "predicted_default", "risk_category")
-    with cached(scoring.score(*_features_and_models(spark, data_dir))) as scored:
+    with cached(scoring.score(*_features_and_models(spark, data_dir, models_dir))) as scored:
         ASSESSMENT_FILE.write(scored, output, "parquet")
         return output.publish("scores", scored.select("borrower_id", "borrower_type", *results))
 
 
-def feature_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_contributions(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
     """Split every borrower's log-odds into one additive contribution per feature."""
-    features, models = _features_and_models(spark, data_dir)
+    features, models = _features_and_models(spark, data_dir, models_dir)
     return explanations.contribution_rows(explanations.with_contributions(features, models), models)
 
 
-def contribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def contribution_summary(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
     """Rank each model's features by their impact over all borrowers, and show its direction."""
-    return explanations.summarise_contributions(feature_contributions(spark, data_dir))
+    return explanations.summarise_contributions(feature_contributions(spark, data_dir, models_dir))
 
 
-def reason_codes(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+def reason_codes(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, count: int = 3
+) -> DataFrame:
     """Tell every scored borrower in plain words what raised and what lowered their risk."""
-    explained = explanations.with_contributions(*_features_and_models(spark, data_dir))
+    explained = explanations.with_contributions(*_features_and_models(spark, data_dir, models_dir))
     return explanations.with_explanation(explained, count).select("borrower_id", "explanation")
 
 
-def adverse_action_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def adverse_action_reasons(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
     """Give every declined application the three features that most raised its borrower's risk."""
+    features, models = _features_and_models(spark, data_dir, models_dir)
     applications = read_table(spark, data_dir, "loan_applications")
-    return explanations.adverse_action_reasons(applications, *_features_and_models(spark, data_dir))
+    return explanations.adverse_action_reasons(applications, features, models)
 
 
-def boosting_round_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_round_loss(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None
+) -> DataFrame:
     """Trace each model's log loss tree by tree, to see where more trees stop helping."""
-    return scoring.loss_by_tree(*_features_and_models(spark, data_dir))
+    return scoring.loss_by_tree(*_features_and_models(spark, data_dir, models_dir))
 
 
-def utility_drop_sensitivity(spark: SparkSession, data_dir: str, factor: float = 0.9) -> DataFrame:
+def utility_drop_sensitivity(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, factor: float = 0.9
+) -> DataFrame:
     """How probabilities and tiers move if everybody pays fewer utility bills on time."""
-    signals = read_signals(spark, data_dir)
-    return scoring.sensitivity(
-        spread(signals, "borrower_id"),
-        {"utility_on_time_pct": F.col("utility_on_time_pct") * factor},
-        fit_statistics(signals),
-        read_stored_models(spark, data_dir),
-    )
+    signals, statistics, models = _inputs(spark, data_dir, models_dir)
+    changes = {"utility_on_time_pct": F.col("utility_on_time_pct") * factor}
+    return scoring.sensitivity(signals, changes, statistics, models)

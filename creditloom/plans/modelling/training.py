@@ -8,11 +8,12 @@ from creditloom.operators import evaluation, experiments, explanations
 from creditloom.operators.features import apply_statistics, build_features, fit_statistics
 from creditloom.operators.scoring import score
 from creditloom.operators.training import Boosting, fit_segment_models, top_features
+from creditloom.plans.preparation.features import run_feature_stage
 from creditloom.runtime import cached, spread
 from creditloom.sources import model_store
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.stage_files import ASSESSMENT_FILE, FEATURE_FILE, FileFormat
-from creditloom.sources.tables import read_signals
+from creditloom.sources.tables import read_signals, table_path
 
 EXPLANATION_COLUMNS = ("base_value", "contributions", "explanation")
 
@@ -64,9 +65,10 @@ def assess_borrowers(
     output_dir: str | None = None,
     boosting: Boosting = Boosting(),
 ) -> DataFrame:
-    """Build the feature file and run the modelling stage: a probability and tier for everybody."""
+    """Run the feature stage and the modelling stage: a probability and a tier for everybody."""
     output = OutputFolder.at(spark, output_dir)
-    features_path = FEATURE_FILE.write(_features(spark, data_dir), output, "parquet")
+    run_feature_stage(spark, table_path(data_dir, "borrower_signals"), output.root, "parquet")
+    features_path = FEATURE_FILE.path_in(output, "parquet")
     assessments = run_assessment_stage(spark, features_path, output.root, boosting=boosting)
     split = holdout(seed=boosting.seed).alias("split")
     return assessments.select(
@@ -88,14 +90,17 @@ def train_segment_models(
     output_dir: str | None = None,
     boosting: Boosting = Boosting(),
 ) -> DataFrame:
-    """Train both models, save them with their feature statistics, and report hold-out measures."""
+    """Train both models, save them with their feature statistics, and report hold-out measures.
+
+    The measures are those of the models as loaded back, which is what later runs score with.
+    """
     output = OutputFolder.at(spark, output_dir)
     signals = read_signals(spark, data_dir)
     statistics = fit_statistics(signals)
     features = apply_statistics(signals, statistics)
-    models = fit_segment_models(features, boosting)
+    model_store.save_models(output, fit_segment_models(features, boosting))
     model_store.save_statistics(output, statistics)
-    model_store.save_models(output, models)
+    models = model_store.load_models(output)
     predictions = output.publish(
         "holdout_predictions", experiments.holdout_predictions(features, models, boosting.seed)
     )

@@ -38,6 +38,12 @@ def test_positions_run_on_across_partitions(spark, grouped_values):
     assert numbered.where("g = 'hot'").select(F.spark_partition_id()).distinct().count() > 2
 
 
+def test_ungrouped_positions_follow_code_point_order(spark):
+    ids = [f"B_{number}" for number in range(999_800, 1_000_200)] + ["b_1", "\uffff", "😀"]
+    numbered = ordering.with_position(frame(spark, "id string", zip(ids)), ["id"])
+    assert_rows(numbered, [(one, place, len(ids)) for place, one in enumerate(sorted(ids))])
+
+
 def test_running_totals_run_on_across_partitions(spark, grouped_values):
     rows = frame(spark, "g string, v int", grouped_values).repartition(3, "v")
     totals = ordering.with_running_totals(rows, {"v": F.col("v")}, [F.desc("v")], ["g"])

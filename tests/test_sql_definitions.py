@@ -1,5 +1,7 @@
 """Every job that plain SQL can state returns what that SQL returns, with a plan fit for scale."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from creditloom import sql_definitions
@@ -23,11 +25,25 @@ ORDERED = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, odd_dir):
+    """The selected comparisons, started side by side because tiny jobs mostly wait."""
+    folders = {"small": small_dir, "odd": odd_dir}
+
+    def compare(name, tables):
+        result = JOBS[name](spark.newSession(), folders[tables])
+        assert_matches(result, sql_result(name, folders[tables]), ordered=name in ORDERED)
+        return result
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = JOBS[name](spark, data_dir)
-    assert_matches(result, sql_result(name, data_dir), ordered=name in ORDERED)
+def test_job_matches_its_definition(request, comparisons, name, tables):
+    plan = plan_of(comparisons[request.node.name].result())
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan_of(result)
+        assert unwanted not in plan, f"{name} on the {tables} tables"

@@ -20,6 +20,7 @@ from creditloom.operators.features import apply_statistics, build_features
 from creditloom.operators.scoring import score
 from creditloom.operators.training import MISSING, Boosting, fit_segment_models, from_mllib
 from creditloom.plans.modelling import training as jobs
+from creditloom.plans.modelling.scoring import score_with_stored_models
 from creditloom.runtime import checkpointed
 from creditloom.sources.model_store import load_models, load_statistics
 from creditloom.sources.stage_files import ASSESSMENT_FILE
@@ -128,6 +129,10 @@ def test_the_modelling_stage_assesses_everybody_and_publishes_its_reports(spark,
     assert {name: spark.read.parquet(output.path(name)).count() for name in sizes} == sizes
     assert spark.read.parquet(output.path("roc_points")).where("point_no = 0").count() == 2
 
+    later = score_with_stored_models(spark, odd_dir, models_dir=output.root)
+    expected = [(row.borrower_id, row.risk_probability) for row in assessed]
+    assert_rows(later.select("borrower_id", "risk_probability"), expected)
+
 
 def test_the_strongest_signals_lead_the_importances(spark, medium_dir):
     ranked = defaultdict(dict)

@@ -16,7 +16,7 @@ from creditloom.sources import model_store
 from creditloom.sources.stage_files import ASSESSMENT_FILE
 from tests.brute_force import expected_log_odds, shapley_value
 from tests.building import frame, random_tree, records_of, write_tables
-from tests.comparing import assert_rows, rows_of, sql_result
+from tests.comparing import assert_rows, plan_of, rows_of, sql_result
 
 FEATURES = ("a", "b", "c", "d", "e", "unused")
 VALUES = st.sampled_from([None, -1.0, 0.0, 0.25, 0.3, 0.5, 1.0, 2.0])
@@ -69,6 +69,22 @@ def test_scoring_writes_the_assessment_file(spark, odd_dir, output):
     assert_rows(written.select(*columns), rows_of(scores.select(*columns)))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.feature_contributions,
+        jobs.contribution_summary,
+        jobs.reason_codes,
+        jobs.adverse_action_reasons,
+        jobs.utility_drop_sensitivity,
+    ],
+)
+def test_rows_pass_through_python_once_and_unused_signals_are_not_read(spark, small_dir, job):
+    result = job(spark, small_dir)
+    assert plan_of(result).count("ArrowEvalPython") == 1
+    assert "location:string" not in plan_of(result, "formatted")
+
+
 def test_more_trees_than_a_task_should_carry_are_refused(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(model_store, "MAX_TREES", 5)
     with pytest.raises(InputError, match="more than 5 trees"):

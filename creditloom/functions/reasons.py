@@ -33,30 +33,30 @@ LINE_ENDINGS = {RAISING: "increased the predicted risk", LOWERING: "decreased th
 NO_REASONS = "No strong risk drivers identified."
 
 
-def leading_features(contributions: Column, direction: int, count: int = 3) -> Column:
-    """The names of the features that moved the risk furthest in ``direction``; ties go by name."""
-    moved = F.filter(contributions, lambda entry: entry["contribution"] * direction > 0)
-    ranked = F.transform(
-        moved, lambda entry: F.struct(-F.abs(entry["contribution"]), entry["feature"].alias("name"))
+def leading_features(contributions: Column, direction: int, count: int = 3) -> list[Column]:
+    """The names of the ``count`` features that moved the risk furthest in ``direction``.
+
+    Ties go by name, and places that no feature fills are null. Lambda functions would be shorter,
+    but Spark generates no code for them, which makes this several times slower.
+    """
+    by_name = F.sort_array(contributions)
+    tie_break = F.sequence(F.lit(0), (1 - F.array_size(contributions)) * direction)
+    entries = F.arrays_zip(
+        by_name["contribution"].alias("effect"), tie_break, by_name["feature"].alias("name")
     )
-    return F.slice(F.sort_array(ranked), 1, count)["name"]
+    ranked = F.sort_array(entries, asc=direction == LOWERING)
+    leaders = (F.get(ranked, place) for place in range(count))
+    return [F.when(entry["effect"] * direction > 0, entry["name"]) for entry in leaders]
 
 
 def explanation(
     contributions: Column, count: int = 3, phrases: Mapping[str, str] = FEATURE_PHRASES
 ) -> Column:
     """Up to ``count`` lines on what raised the risk, then as many on what lowered it."""
-
-    def lines(direction: int) -> Column:
-        ending = F.lit(LINE_ENDINGS[direction])
-        return F.transform(
-            leading_features(contributions, direction, count),
-            lambda name: F.concat_ws(
-                " ", F.lit("-"), F.coalesce(translate(name, phrases), name), ending
-            ),
-        )
-
-    return F.when(
-        F.exists(contributions, lambda entry: entry["contribution"] != 0),
-        F.concat_ws("\n", lines(RAISING), lines(LOWERING)),
-    ).otherwise(NO_REASONS)
+    lines = (
+        F.concat(F.lit("- "), F.coalesce(translate(name, phrases), name), F.lit(f" {ending}"))
+        for direction, ending in LINE_ENDINGS.items()
+        for name in leading_features(contributions, direction, count)
+    )
+    has_effects = F.array_size(F.array_remove(contributions["contribution"], 0.0)) > 0
+    return F.concat_ws("\n", *lines, F.when(~has_effects, NO_REASONS))

@@ -92,14 +92,10 @@ def adverse_action_reasons(
     applicants = features.join(declined.select("borrower_id").distinct(), "borrower_id", "semi")
     leading = leading_features(F.col("contributions"), RAISING, ADVERSE_REASONS)
     names = [f"reason_{rank}" for rank in range(1, ADVERSE_REASONS + 1)]
-    reasons = (
-        score(with_contributions(applicants, models), models)
-        .withColumn("leading", leading)
-        .select(
-            "borrower_id",
-            "risk_probability",
-            *(F.get("leading", position).alias(name) for position, name in enumerate(names)),
-        )
+    reasons = score(with_contributions(applicants, models), models).select(
+        "borrower_id",
+        "risk_probability",
+        *(feature.alias(name) for feature, name in zip(leading, names)),
     )
     notices = salted_lookup(declined.distinct(), reasons, "borrower_id", keys_like=declined)
     return notices.select(*declined.columns, "risk_probability", *names)

@@ -1,13 +1,16 @@
 """The modelling stage, and experiments on how the models are built."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.domain import SEED
 from creditloom.functions.draws import holdout
 from creditloom.operators import evaluation, experiments, explanations
 from creditloom.operators.features import apply_statistics, build_features, fit_statistics
-from creditloom.operators.scoring import score
+from creditloom.operators.scoring import Models, score
 from creditloom.operators.training import Boosting, fit_segment_models, top_features
+from creditloom.operators.trees import FittedModel
 from creditloom.plans.preparation.features import run_feature_stage
 from creditloom.runtime import cached, spread
 from creditloom.sources import model_store
@@ -34,25 +37,44 @@ def run_assessment_stage(
     with cached(spread(FEATURE_FILE.read(spark, features_path), "borrower_id")) as features:
         models = fit_segment_models(features, boosting)
         model_store.save_models(output, models)
-        predictions = output.publish(
-            "holdout_predictions", experiments.holdout_predictions(features, models, boosting.seed)
-        )
-        with cached(explanations.with_contributions(features, models)) as explained:
-            by_feature = explanations.contribution_rows(explained, models)
-            reasons = explanations.with_explanation(explained)
-            metrics = experiments.holdout_metrics(features, predictions, boosting.seed)
-            reports = {
-                "holdout_metrics": metrics,
-                "roc_points": evaluation.roc_curve(evaluation.score_counts(predictions)),
-                "confusion_matrix": evaluation.confusion_matrix(predictions),
-                "class_report": evaluation.classification_report(predictions),
-                "top_features": top_features(spark, models),
+        _publish_evaluation(output, features, models, boosting.seed)
+        _publish_explanations(output, features, models)
+        path = ASSESSMENT_FILE.write(score(features, models), output, file_format)
+    return ASSESSMENT_FILE.read(spark, path)
+
+
+def _publish_predictions(
+    output: OutputFolder, features: DataFrame, models: Models, seed: int
+) -> DataFrame:
+    predictions = experiments.holdout_predictions(features, models, seed)
+    return output.publish("holdout_predictions", predictions)
+
+
+def _publish_evaluation(
+    output: OutputFolder, features: DataFrame, models: Mapping[str, FittedModel], seed: int
+) -> None:
+    predictions = _publish_predictions(output, features, models, seed)
+    output.publish_all(
+        {
+            "holdout_metrics": lambda: experiments.holdout_metrics(features, predictions, seed),
+            "roc_points": lambda: evaluation.roc_curve(evaluation.score_counts(predictions)),
+            "confusion_matrix": evaluation.confusion_matrix(predictions),
+            "class_report": evaluation.classification_report(predictions),
+            "top_features": top_features(output.spark, models),
+        }
+    )
+
+
+def _publish_explanations(output: OutputFolder, features: DataFrame, models: Models) -> None:
+    with cached(explanations.with_contributions(features, models)) as explained:
+        by_feature = explanations.contribution_rows(explained, models)
+        reasons = explanations.with_explanation(explained)
+        output.publish_all(
+            {
                 "contribution_summary": explanations.summarise_contributions(by_feature),
                 "reasons": reasons.select("borrower_id", *EXPLANATION_COLUMNS),
             }
-            output.publish_all(reports)
-        path = ASSESSMENT_FILE.write(score(features, models), output, file_format)
-    return ASSESSMENT_FILE.read(spark, path)
+        )
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +123,7 @@ def train_segment_models(
     model_store.save_models(output, fit_segment_models(features, boosting))
     model_store.save_statistics(output, statistics)
     models = model_store.load_models(output)
-    predictions = output.publish(
-        "holdout_predictions", experiments.holdout_predictions(features, models, boosting.seed)
-    )
+    predictions = _publish_predictions(output, features, models, boosting.seed)
     return experiments.holdout_metrics(features, predictions, boosting.seed)
 
 

@@ -3,6 +3,8 @@
 The selections are read from ``selections_dir``, or from the warehouse's own folder without it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,8 +102,8 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish the filter options and all seven datasets, and return control totals by selection."""
     portfolio = _portfolio(spark, location, selections_dir)
-    datasets = {name: build(portfolio) for name, (build, _) in DATASETS.items()}
-    options = {"filter_options": selections.filter_options(portfolio.warehouse)}
+    datasets = {name: partial(build, portfolio) for name, (build, _) in DATASETS.items()}
+    options = {"filter_options": partial(selections.filter_options, portfolio.warehouse)}
     with cached(portfolio.book):
         published = OutputFolder.at(spark, output_dir).publish_all(datasets | options)
 

@@ -1,6 +1,6 @@
 """The folder that a job publishes its datasets in."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +44,16 @@ class OutputFolder:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
-    def publish_all(self, datasets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Publish independent datasets side by side."""
-        written = concurrently(self.spark, lambda entry: self.publish(*entry), datasets.items())
-        return dict(zip(datasets, written))
+    def publish_all(
+        self, datasets: Mapping[str, DataFrame | Callable[[], DataFrame]]
+    ) -> dict[str, DataFrame]:
+        """Publish datasets side by side. One that is slow to build may be given as a function."""
+
+        def publish(name: str) -> DataFrame:
+            dataset = datasets[name]
+            return self.publish(name, dataset() if callable(dataset) else dataset)
+
+        return dict(zip(datasets, concurrently(self.spark, publish, datasets)))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A dataset published earlier."""

@@ -126,5 +126,10 @@ def test_an_explanation_lists_three_raising_then_the_lowering_features(spark):
     ]
 
 
+def test_equal_lowering_effects_are_listed_by_name(spark):
+    lines = explain(spark, z=-0.1, age=-0.1, m=-0.1, b=-0.1)
+    assert lines == [f"- {name} decreased the predicted risk" for name in ("age", "b", "m")]
+
+
 def test_an_explanation_without_any_effect_says_so(spark):
     assert explain(spark, a=0.0, b=-0.0) == [reasons.NO_REASONS]

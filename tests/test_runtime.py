@@ -1,5 +1,6 @@
 """Shared scratch space and execution helpers."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -32,6 +33,14 @@ def test_a_cluster_never_gets_a_temporary_folder():
         runtime.shared_folder(session_without_checkpoint_folder("yarn"))
 
 
+def test_a_checkpoint_lies_in_the_shared_folder_and_not_on_an_executor(spark):
+    shared = Path(runtime.shared_folder(spark))
+    before = set(shared.glob("*/rdd-*/part-*"))
+    rows = runtime.checkpointed(spark.range(0, 10, numPartitions=2))
+    assert len(set(shared.glob("*/rdd-*/part-*")) - before) == 2
+    assert rows.count() == 10
+
+
 def test_a_cache_is_released_even_after_an_error(spark):
     rows = spark.range(3)
     with pytest.raises(InterruptedError), runtime.cached(rows):

@@ -14,7 +14,13 @@ from creditloom.functions.predicates import in_any_segment, in_segment, is_label
 from creditloom.operators import evaluation
 from creditloom.operators.layout import label_rows
 from creditloom.operators.scoring import SEGMENT, Models, score
-from creditloom.operators.training import Boosting, ModelSpec, fit_models, is_training_row
+from creditloom.operators.training import (
+    Boosting,
+    ModelSpec,
+    fit_models,
+    is_training_row,
+    segment_specs,
+)
 from creditloom.operators.trees import TreeModel
 from creditloom.runtime import checkpointed, small_table
 
@@ -55,8 +61,8 @@ def holdout_metrics(
 
 def _split_sizes(features: DataFrame, seed: int) -> DataFrame:
     split = holdout(seed=seed)
-    sizes = features.where(in_any_segment()).groupBy(SEGMENT)
-    sizes = sizes.agg(
+    members = features.where(in_any_segment())
+    sizes = members.groupBy(SEGMENT).agg(
         F.count(split).alias("labelled_rows"),
         F.count_if(split == TRAIN).alias("train_rows"),
         F.count_if(split == TEST).alias("test_rows"),
@@ -131,14 +137,11 @@ def tune(
     Boosting adds trees one by one, so only the largest count is fitted: its first trees are the
     smaller models. Of equally good settings, the one with fewer and then shallower trees wins.
     """
+    longest = replace(boosting, trees=max(tree_counts))
     specs = {
-        f"{segment}/{depth}": ModelSpec(
-            _training_rows(segment, boosting),
-            inputs,
-            replace(boosting, max_depth=depth, trees=max(tree_counts)),
-        )
-        for segment, inputs in domain.FEATURES_BY_SEGMENT.items()
+        f"{segment}/{depth}": spec
         for depth in depths
+        for segment, spec in segment_specs(replace(longest, max_depth=depth)).items()
     }
     models = fit_models(features, specs)
     candidates = {}
@@ -159,12 +162,8 @@ def tune(
 
 def compare_pooling(features: DataFrame, boosting: Boosting = Boosting()) -> DataFrame:
     """Measure each segment's own model against one model for everybody, on the same rows."""
-    specs = {
-        segment: ModelSpec(_training_rows(segment, boosting), inputs, boosting)
-        for segment, inputs in domain.FEATURES_BY_SEGMENT.items()
-    }
     everybody = ModelSpec(is_training_row(boosting.seed), domain.TRADITIONAL_FEATURES, boosting)
-    models = fit_models(features, specs | {"pooled": everybody})
+    models = fit_models(features, segment_specs(boosting) | {"pooled": everybody})
     candidates = {
         (segment, kind): models.get(name)
         for segment in domain.SEGMENTS
@@ -177,8 +176,8 @@ def compare_pooling(features: DataFrame, boosting: Boosting = Boosting()) -> Dat
 
 def measure_lift(features: DataFrame, boosting: Boosting = Boosting()) -> DataFrame:
     """For traditional borrowers, the AUC of each feature set and its gain over the bureau's."""
-    rows = _training_rows(domain.TRADITIONAL, boosting)
-    specs = {name: ModelSpec(rows, inputs, boosting) for name, inputs in FEATURE_SETS.items()}
+    standard = segment_specs(boosting)[domain.TRADITIONAL]
+    specs = {name: replace(standard, features=inputs) for name, inputs in FEATURE_SETS.items()}
     models = fit_models(features, specs)
     candidates = {
         (domain.TRADITIONAL, name, len(inputs)): models.get(name)
@@ -191,7 +190,3 @@ def measure_lift(features: DataFrame, boosting: Boosting = Boosting()) -> DataFr
     lift = F.col("roc_auc") - bureau_auc.over(Window.partitionBy(SEGMENT))
     sizes = ("feature_count", "labelled_rows", "test_rows")
     return results.select("feature_set", *sizes, "roc_auc", lift.alias("auc_lift"))
-
-
-def _training_rows(segment: str, boosting: Boosting) -> Column:
-    return in_segment(segment) & is_training_row(boosting.seed)

@@ -61,17 +61,24 @@ def is_training_row(seed: int = domain.SEED) -> Column:
     return holdout(seed=seed) == TRAIN
 
 
+def segment_specs(
+    boosting: Boosting,
+    features_by_segment: Mapping[str, Sequence[str]] = domain.FEATURES_BY_SEGMENT,
+) -> dict[str, ModelSpec]:
+    """For each segment, a model from its own training rows and features."""
+    return {
+        segment: ModelSpec(in_segment(segment) & is_training_row(boosting.seed), inputs, boosting)
+        for segment, inputs in features_by_segment.items()
+    }
+
+
 def fit_segment_models(
     features: DataFrame,
     boosting: Boosting = Boosting(),
     features_by_segment: Mapping[str, Sequence[str]] = domain.FEATURES_BY_SEGMENT,
 ) -> dict[str, FittedModel]:
-    """One model per segment, from the segment's own features and training rows."""
-    specs = {
-        segment: ModelSpec(in_segment(segment) & is_training_row(boosting.seed), inputs, boosting)
-        for segment, inputs in features_by_segment.items()
-    }
-    return fit_models(features, specs)
+    """One model per segment, so that thin files are not marked down for the record they lack."""
+    return fit_models(features, segment_specs(boosting, features_by_segment))
 
 
 def fit_models(features: DataFrame, specs: Mapping[str, ModelSpec]) -> dict[str, FittedModel]:

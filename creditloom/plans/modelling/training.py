@@ -34,12 +34,13 @@ def run_assessment_stage(
     summary of the features' contributions and each borrower's reasons.
     """
     output = OutputFolder.at(spark, output_dir)
-    with cached(spread(FEATURE_FILE.read(spark, features_path), "borrower_id")) as features:
-        models = fit_segment_models(features, boosting)
-        model_store.save_models(output, models)
-        _publish_evaluation(output, features, models, boosting.seed)
-        _publish_explanations(output, features, models)
-        path = ASSESSMENT_FILE.write(score(features, models), output, file_format)
+    features = FEATURE_FILE.read_for_many_passes(spark, features_path)
+    models = fit_segment_models(features, boosting)
+    model_store.save_models(output, models)
+    _publish_evaluation(output, features, models, boosting.seed)
+    everybody = spread(features, "borrower_id")
+    _publish_explanations(output, everybody, models)
+    path = ASSESSMENT_FILE.write(score(everybody, models), output, file_format)
     return ASSESSMENT_FILE.read(spark, path)
 
 

@@ -17,6 +17,7 @@ from creditloom.sources import filesystem
 from creditloom.sources.outputs import OutputFolder
 
 BATCH_PREFIX = "batch="
+COMPACT_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -41,14 +42,21 @@ class BatchLog:
         """The number of the last complete batch, as a list that is empty if there is none."""
         return list(islice(self._newest_first(-1, up_to), 1))
 
+    def size_in_bytes(self, numbers: Sequence[int]) -> int:
+        """The stored size of the given batches."""
+        spark = self.folder.spark
+        return sum(filesystem.size_in_bytes(spark, path) for path in self._paths(numbers))
+
+    def _paths(self, numbers: Sequence[int]) -> list[str]:
+        return [self.folder.path(_name(number)) for number in numbers]
+
     def write(self, number: int, rows: DataFrame) -> None:
         """Write a batch; writing the same number again replaces it."""
         self.folder.publish(_name(number), rows.to(self.schema))
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
-        numbers = self.numbers() if numbers is None else numbers
-        paths = [self.folder.path(_name(number)) for number in numbers]
+        paths = self._paths(self.numbers() if numbers is None else numbers)
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
 
@@ -56,9 +64,15 @@ def _name(number: int) -> str:
     return f"{BATCH_PREFIX}{number}"
 
 
+def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each value of ``keys``, with the sum of every other column."""
+    sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*sums)
+
+
 @dataclass(frozen=True)
 class RunningTotals:
-    """A summary table whose other columns are sums by ``keys``; each batch publishes it anew."""
+    """A small table whose other columns are sums by ``keys``; each batch publishes it anew."""
 
     log: BatchLog
     keys: Sequence[str]
@@ -69,16 +83,15 @@ class RunningTotals:
 
     def add(self, number: int, increments: DataFrame) -> None:
         """Add a batch to the totals before it, so that adding it again does not count it twice."""
-        sums = [F.sum(name).alias(name) for name in self.log.schema.names if name not in self.keys]
-        both = self.read(number - 1).unionByName(increments)
-        self.log.write(number, both.groupBy(*self.keys).agg(*sums))
+        self.log.write(number, summed(self.read(number - 1).unionByName(increments), self.keys))
 
 
 class UpsertTable:
     """A table with one row per key, where ``combine`` reduces a key's rows to one.
 
     An upsert writes only the batch's rows, so its cost does not grow with the table. Reading
-    combines them with the last full copy, which is renewed after every ``compact_after`` batches.
+    combines them with the last full copy. Every ``compact_after`` batches that copy is renewed,
+    provided that the changes have grown large enough beside it to be worth the rewrite.
     """
 
     def __init__(
@@ -106,7 +119,10 @@ class UpsertTable:
         """Merge a batch, under the next number unless it has one of its own."""
         number = (self.version() or 0) + 1 if number is None else number
         self._changes.write(number, self._combine(rows))
-        if len(self._parts()[1]) >= self._compact_after:
+        copy, changes = self._parts()
+        if len(changes) % self._compact_after == 0 and (
+            self._changes.size_in_bytes(changes) >= COMPACT_SHARE * self._copies.size_in_bytes(copy)
+        ):
             self.compact()
 
     def compact(self) -> None:

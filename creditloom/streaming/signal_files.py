@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom import schemas
 from creditloom.operators import parsing
 from creditloom.runtime import cached, spread
-from creditloom.sources.batch_tables import BatchLog, RunningTotals
+from creditloom.sources.batch_tables import BatchLog, UpsertTable, summed
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.tables import stream_table
 from creditloom.streaming.job import StreamJob
@@ -25,14 +25,15 @@ class SignalFileIngest(StreamJob):
         super().__init__(output)
         self.accepted = BatchLog(output.subfolder("accepted_signals"), ACCEPTED)
         self.quarantine = BatchLog(output.subfolder("quarantined_lines"), QUARANTINED)
-        accounts = BatchLog(output.subfolder("file_accounts"), ACCOUNTS)
-        self.accounts = RunningTotals(accounts, keys=["file_name"])
+        self.accounts = UpsertTable(
+            output.subfolder("file_accounts"), ACCOUNTS, lambda rows: summed(rows, ["file_name"])
+        )
 
     def handle(self, batch: DataFrame, number: int) -> None:
         with cached(parsing.parse_signal_lines(spread(batch, "line_id"))) as parsed:
             self.accepted.write(number, parsing.accepted_rows(parsed))
             self.quarantine.write(number, parsing.rejected_lines(parsed))
-            self.accounts.add(number, parsing.file_accounts(parsed))
+            self.accounts.upsert(parsing.file_accounts(parsed), number)
 
     def result(self) -> DataFrame:
         return self.accounts.read()

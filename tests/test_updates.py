@@ -32,6 +32,14 @@ def test_batches_may_come_in_any_order_and_more_than_once(spark, odd_dir, output
     for batch in random.Random(5).sample([0, 1, 2, 3, 1], 5):
         table.upsert(feed.where(F.col("rescore_id") % 4 == batch))
     assert_matches(table.read(), sql_result("merge_risk_scores", odd_dir))
+    assert output.has("full/batch=3")
+
+
+def test_a_small_change_does_not_rewrite_a_large_table(spark, medium_dir, output):
+    table, feed = score_table(spark, medium_dir, output, compact_after=1)
+    table.upsert(feed.limit(5))
+    assert table.version() == 1
+    assert not output.has("full/batch=1")
 
 
 def test_a_batch_that_fails_midway_leaves_the_earlier_state(spark, odd_dir, output):

@@ -78,7 +78,9 @@ def with_running_totals(
         running = F.col(f"_earlier_{name}") + F.sum(amount).over(so_far)
         added += [running.alias(f"running_{name}"), f"total_{name}"]
     offsets = ranges.select(*by, _RANGE, *carried)
-    return join_summary(ranged, offsets, [*by, _RANGE]).select(*df.columns, *added)
+    # Left to itself, the window would hash the ranges and give some tasks several of them.
+    one_per_task = ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), _RANGE)
+    return join_summary(one_per_task, offsets, [*by, _RANGE]).select(*df.columns, *added)
 
 
 def first_per_group(

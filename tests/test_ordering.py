@@ -51,6 +51,7 @@ def test_running_totals_run_on_across_partitions(spark, grouped_values):
     for group in GROUPS:
         values = descending(grouped_values, group)
         expected += [(group, *pair, sum(values)) for pair in zip(values, accumulate(values))]
+    assert "hashpartitioning" not in plan_of(totals)
     assert_rows(totals, expected)
 
 

@@ -221,21 +221,29 @@ class Portfolio:
         """Each selection's first ``count`` wanted applications, in the order of their borrowers.
 
         Each of ``borrowers`` has a wanted application, so the first ``count`` of them are enough.
-        That bounds what is broadcast, and the other applications are never shuffled.
+        That bounds what is broadcast, and the other applications are never shuffled. A leader's own
+        applications are cut down too, before they are repeated for each of their selections.
         """
-        leaders = first_per_group(borrowers, count, order, ["selection_id"], "borrower_rank")
+        leaders = (
+            first_per_group(borrowers, count, order, ["selection_id"], "borrower_rank")
+            .groupBy(*(name for name in columns if name in borrowers.columns))
+            .agg(F.sort_array(F.collect_list("selection_id")).alias("selection_ids"))
+        )
         applications = (
             star_join(self.warehouse.application_records, inner=[F.broadcast(leaders)])
-            .where(wanted)
-            .select("selection_id", *columns)
+            .select("selection_ids", STATUS, *columns)
             .distinct()
         )
-        ranked = first_per_group(
-            applications, count, [*order, "application_id"], ["selection_id"], "list_rank"
+        candidates = (
+            first_per_group(applications, count, ["application_id"], ["borrower_id", STATUS], "own")
+            .withColumn("selection_id", F.explode("selection_ids"))
+            .where(wanted)
         )
-        return ranked.select("selection_id", "list_rank", *columns).orderBy(
-            "selection_id", "list_rank"
+        place = ("selection_id", "list_rank")
+        ranked = first_per_group(
+            candidates, count, [*order, "application_id"], ["selection_id"], "list_rank"
         )
+        return ranked.select(*place, *columns).orderBy(*place)
 
 
 def _has_status(statuses: frozenset[str]) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,23 +137,23 @@ def calibrate_curve(signals: DataFrame) -> DataFrame:
 
 
 def _complete_rows(df: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """The labelled rows with all terms known, checkpointed because each iteration reads them."""
-    rows = df.where(in_any_segment()).select("borrower_type", "is_default", *terms)
-    return checkpointed(rows.dropna())
+    """The segments' labelled rows in which all terms are known."""
+    return df.where(in_any_segment()).select("borrower_type", "is_default", *terms).dropna()
 
 
 def _fit_segments(rows: DataFrame, terms: Mapping[str, list[str]]) -> dict[str, LogisticFit]:
     """Unpenalised logistic models by reweighted least squares, which needs only a few passes."""
-    sizes = dict(rows.groupBy("borrower_type").count().collect())
 
     def fit(segment: str) -> LogisticFit:
         names = [INTERCEPT, *terms[segment]]
-        if segment not in sizes:
+        inputs = array_to_vector(F.array(*terms[segment])).alias("features")
+        examples = checkpointed(rows.where(in_segment(segment)).select("is_default", inputs))
+        size = examples.count()
+        if not size:
             return LogisticFit(0, dict.fromkeys(names))
-        assembler = VectorAssembler(inputCols=terms[segment], outputCol="features")
         regression = GeneralizedLinearRegression(family="binomial", labelCol="is_default", tol=1e-7)
-        model = regression.fit(assembler.transform(rows.where(in_segment(segment))))
+        model = regression.fit(examples)
         weights = [model.intercept, *model.coefficients.toArray().tolist()]
-        return LogisticFit(sizes[segment], dict(zip(names, weights)))
+        return LogisticFit(size, dict(zip(names, weights)))
 
     return dict(zip(terms, concurrently(rows.sparkSession, fit, terms)))

@@ -105,6 +105,8 @@ def piece_counter(vocabulary: UnigramVocabulary) -> Callable[[list[str]], pa.Arr
     """
 
     def found_before(mark: str) -> str:
+        if mark not in vocabulary.scores and not vocabulary.byte_fallback:
+            return "."  # An unknown mark may fuse with whatever stands before it.
         pairs = (pair for piece in vocabulary.scores if mark in piece for pair in pairwise(piece))
         return "|".join({re.escape(first) for first, second in pairs if second == mark}) or "(?!)"
 

@@ -38,7 +38,8 @@ def drop_repeated_lines(
     """
     key, lines = row_key(id_col, text_col), F.split(text_of(text_col), "\n")
     hashed = checkpointed(
-        docs.select(key.alias("row"), F.posexplode(lines).alias("position", "line"))
+        docs.select(key.alias("row"), lines.alias("lines"))
+        .select("row", F.posexplode("lines").alias("position", "line"))
         .where(F.length(F.btrim("line", F.lit(string.whitespace))) >= min_length)
         .select("row", "position", F.unhex(F.md5(line_key(F.col("line")))).alias("hash"))
     )

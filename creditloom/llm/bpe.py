@@ -24,10 +24,15 @@ from creditloom.llm.frames import row_key, text_of
 MAX_PART_LENGTH = 2**15
 
 # The split patterns of byte-level tokenizers end a word where white space begins with a space, and
-# between a letter and a full stop or comma. Chunks cut there are encoded once and remembered.
+# between a letter and a full stop or comma.
 _CHUNK = chunk_pattern({" ": r"\s", ".": "[^a-z]", ",": "[^a-z]"})
 
 
+def chunks(text: str) -> list[str]:
+    """The text, cut where no token can reach across, so that each chunk is encoded only once."""
+    return _CHUNK.findall(text)
+
+
 @dataclass(frozen=True)
 class BpeVocabulary:
     """A tokenizer in the JSON format of the ``tokenizers`` library."""
@@ -75,7 +80,7 @@ def encode(
     def whole_texts() -> Callable[[list[str]], pa.Array]:
         speller, encoder = Speller(vocabulary.definition), Encoder(vocabulary.definition)
         codes = Memo(lambda chunk: encoder.encode(speller.spell(chunk))).__getitem__
-        return lambda texts: _ids([b"".join(map(codes, _CHUNK.findall(text))) for text in texts])
+        return lambda texts: _ids([b"".join(map(codes, chunks(text))) for text in texts])
 
     text = text_of(text_col)
     is_long = F.coalesce(F.octet_length(text_col), F.lit(0)) > max_part_length
@@ -89,7 +94,7 @@ def _encode_in_parts(rows: DataFrame, vocabulary: BpeVocabulary, max_length: int
     def halving() -> Callable[[list[str]], pa.Array]:
         spell = Memo(Speller(vocabulary.definition).spell).__getitem__
         return lambda texts: pa.array(
-            [halves("".join(map(spell, _CHUNK.findall(text))), max_length) for text in texts]
+            [halves("".join(map(spell, chunks(text))), max_length) for text in texts]
         )
 
     def encoding() -> Callable[[list[str]], pa.Array]:

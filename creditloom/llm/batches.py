@@ -36,9 +36,9 @@ def slices(lengths: np.ndarray, size: int = SLICE_SIZE) -> list[slice]:
     return [slice(first, end) for first, end in zip(firsts, [*firsts[1:], len(lengths)])]
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    """Runs of texts that are small enough for arrays with several entries per character."""
-    return slices(pc.binary_length(texts).to_numpy())
+def text_slices(texts: pa.Array, size: int = SLICE_SIZE) -> list[slice]:
+    """Runs of texts, by default small enough for arrays with several entries per character."""
+    return slices(pc.binary_length(texts).to_numpy(), size)
 
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:
@@ -64,7 +64,10 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 
 
 def map_texts(
-    text: Column, prepare: Callable[[], Callable[[list[str]], pa.Array]], result_type: str
+    text: Column,
+    prepare: Callable[[], Callable[[list[str]], pa.Array]],
+    result_type: str,
+    slice_size: int = SLICE_SIZE,
 ) -> Column:
     """Apply to slices of the non-null ``text`` the function that ``prepare`` builds in each task."""
 
@@ -73,7 +76,7 @@ def map_texts(
         compute = None
         for batch in batches:
             compute = compute or prepare()
-            for rows in text_slices(batch):
+            for rows in text_slices(batch, slice_size):
                 yield compute(batch[rows].to_pylist())
 
     return over_texts(text)

@@ -9,17 +9,18 @@ worst piece; it costs a token per UTF-8 byte with byte fallback, and otherwise a
 token. Scores are added in double precision, as the ``tokenizers`` library adds them.
 """
 
-import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from creditloom.llm.batches import Memo, chunk_pattern, map_texts
+from creditloom.llm.batches import map_texts
+from creditloom.llm.chunks import CHUNKED_SLICE_SIZE, Chunker
 from creditloom.llm.frames import text_of
 
 SPACE_MARK = "▁"
@@ -101,18 +102,25 @@ def piece_counter(vocabulary: UnigramVocabulary) -> Callable[[list[str]], pa.Arr
     """A function from texts to their counts.
 
     Every path passes between two characters that are neighbours in no piece. So texts are cut at
-    such word breaks, and a word that comes again is not solved again.
+    such word breaks, and a word that comes again is not solved again. An unknown character that
+    could fuse with the one before it is no break.
     """
+    marks = [mark for mark in _WORD_BREAKS if vocabulary.byte_fallback or mark in vocabulary.scores]
+    neighbours = {pair for piece in vocabulary.scores for pair in pairwise(piece)}
+    bound = [ord(first) << 32 | ord(second) for first, second in neighbours if second in marks]
+    chunker = Chunker(
+        "".join(marks), lambda before, mark: ~np.isin(before.astype(np.int64) << 32 | mark, bound)
+    )
+    normalise, lattice = vocabulary.normaliser(), PieceLattice(vocabulary)
 
-    def found_before(mark: str) -> str:
-        if mark not in vocabulary.scores and not vocabulary.byte_fallback:
-            return "."  # An unknown mark may fuse with whatever stands before it.
-        pairs = (pair for piece in vocabulary.scores if mark in piece for pair in pairwise(piece))
-        return "|".join({re.escape(first) for first, second in pairs if second == mark}) or "(?!)"
+    def solve(words: list[str]) -> pa.Array:
+        return pa.array(map(lattice.count, words), pa.int64())
 
-    words = chunk_pattern({mark: found_before(mark) for mark in _WORD_BREAKS}).findall
-    normalise, count = vocabulary.normaliser(), Memo(PieceLattice(vocabulary).count).__getitem__
-    return lambda texts: pa.array([sum(map(count, words(normalise(text)))) for text in texts])
+    def count(texts: list[str]) -> pa.Array:
+        counts = chunker.map(list(map(normalise, texts)), solve)
+        return pa.array(np.diff(np.append(0, np.cumsum(counts.values))[counts.offsets]))
+
+    return count
 
 
 def count_tokens(
@@ -123,5 +131,6 @@ def count_tokens(
     Texts of any length are counted whole; null and empty ones have no tokens. Each row is counted
     on its own, so repeated rows stay and an empty table stays empty.
     """
-    counts = map_texts(text_of(text_col), lambda: piece_counter(vocabulary), "long")
+    text = text_of(text_col)
+    counts = map_texts(text, lambda: piece_counter(vocabulary), "long", CHUNKED_SLICE_SIZE)
     return docs.withColumn("n_tokens", counts)

@@ -1,19 +1,25 @@
-"""The datasets of the portfolio dashboard, for many filter selections at once.
+"""The datasets of the portfolio dashboard, for any number of filter selections at once.
 
-The warehouse is first reduced to a *book* with one row per borrower, which carries application
-totals for each status filter in use. Selections are conditions on that row. So the joins are done
-once for all selections, no borrower is a hot key, and distinct borrowers are a plain count.
+The warehouse is first reduced to a *book* with one row per borrower, so no borrower is a hot key.
+Borrowers whom no selection can tell apart form a *cell*. Each dataset totals its cells, or cuts them
+down to their leaders, before it matches them with the selections. So the work on borrowers does not
+grow with the number of selections.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom import domain, schemas
+from creditloom import domain
 from creditloom.functions.numeric import percent, total
-from creditloom.functions.predicates import in_segment, in_tier, is_approved, is_early_default
-from creditloom.functions.text import translate
+from creditloom.functions.predicates import (
+    has_borrower,
+    in_segment,
+    in_tier,
+    is_approved,
+    is_early_default,
+)
 from creditloom.operators.joins import star_join
 from creditloom.operators.layout import as_rows
 from creditloom.operators.lending import EARLY_DEFAULT_COLUMNS, EARLY_DEFAULT_ORDER, of_defaulters
@@ -21,99 +27,46 @@ from creditloom.operators.ordering import first_per_group
 from creditloom.operators.selections import (
     PROFILE_FACETS,
     STATUS,
+    TICKED_STATUSES,
     TIER,
+    Filters,
     Selection,
-    drop_complete_lists,
-    is_ticked,
+    admits,
+    selection_table,
 )
 from creditloom.operators.warehouse import Warehouse
-from creditloom.runtime import small_table
 
 LIST_LENGTH = 50
 
+# What selections see of a borrower, apart from the statuses of their applications.
+CELL = ("age", *PROFILE_FACETS, TIER)
+
 
 class Portfolio:
     """A warehouse seen through ``selections``. Every dataset starts with ``selection_id``."""
 
-    def __init__(self, warehouse: Warehouse, selections: Sequence[Selection]):
+    def __init__(self, warehouse: Warehouse, selections: DataFrame | Sequence[Selection]):
         self.warehouse = warehouse
-        self.selections = drop_complete_lists(warehouse, selections)
-        self._status_lists = list(dict.fromkeys(s.values(STATUS) for s in self.selections))
-        self.book = self._build_book()
-
-        selection_id = F.col("selection_id")
-        self._passed = F.array(*map(self._id_if_passed, self.selections)).cast("array<bigint>")
-        self._status_list_no = translate(
-            selection_id, {s.selection_id: self._list_no(s) for s in self.selections}
-        )
-        self._admits_loans = selection_id.isin(
-            [s.selection_id for s in self.selections if s.admits(STATUS, domain.APPROVED)]
-        )
-
-    def _build_book(self) -> DataFrame:
-        """Totals that a dataset does not use are pruned, and so is an unused join of outcomes."""
-        totals = {"loans": F.count_if(is_approved()), "has_loan": F.max(is_approved())}
-        for number, statuses in enumerate(self._status_lists):
-            passes = _has_status(statuses)
-            amount = F.when(passes, F.col("approved_loan_amount"))
-            totals |= {
-                f"has_applied_{number}": F.max(passes),
-                f"applications_{number}": F.count_if(passes),
-                f"volume_{number}": F.sum(amount),
-                f"amounts_{number}": F.count(amount),
-            }
-        warehouse = self.warehouse
-        # Merging, as large tables do anyway, also shares a small book among the cores.
-        scores = warehouse.risk.select("borrower_id", "risk_probability", TIER).hint("merge")
-        outcomes = warehouse.performance.select(
-            "borrower_id", "is_default", "months_to_default", F.lit(True).alias("has_outcome")
-        )
-        profiles = warehouse.profiles.select("borrower_id", "age", *PROFILE_FACETS)
-        return star_join(profiles, left=[scores, warehouse.per_borrower(**totals), outcomes])
-
-    def _list_no(self, selection: Selection) -> int:
-        return self._status_lists.index(selection.values(STATUS))
-
-    def _id_if_passed(self, selection: Selection) -> Column:
-        passes = selection.condition([*PROFILE_FACETS, TIER])
-        if selection.values(STATUS):
-            passes &= F.col(f"has_applied_{self._list_no(selection)}")
-        return F.when(passes, selection.selection_id)
-
-    def _matches(self, book: DataFrame) -> DataFrame:
-        """Rows of the book, once for each selection that they pass."""
-        tried = book.withColumn("selection_id", F.explode(self._passed))
-        return tried.dropna(subset="selection_id")
-
-    def _lent_to(self, condition: Column) -> DataFrame:
-        """The matches of scored borrowers who meet ``condition`` and have a passing loan."""
-        borrowers = self.book.where(_is_scored() & F.col("has_loan") & condition)
-        return self._matches(borrowers).where(self._admits_loans)
-
-    def _for_status_list(self, choices: Iterable[Column], otherwise: int | bool) -> Column:
-        """Of one column per status list, the one that belongs to the row's selection."""
-        cases = (F.when(self._status_list_no == n, choice) for n, choice in enumerate(choices))
-        return F.coalesce(*cases, F.lit(otherwise))
-
-    def _passing(self, name: str, otherwise: int | bool = 0) -> Column:
-        """The book's total ``name`` over the applications that pass the row's selection."""
-        totals = (F.col(f"{name}_{number}") for number in range(len(self._status_lists)))
-        return self._for_status_list(totals, otherwise)
-
-    def _passing_loans(self) -> Column:
-        """Aggregate: the number of approved applications that pass the selection."""
-        return total(F.when(self._admits_loans, F.col("loans")))
+        self.book = _book_of(warehouse)
+        if not isinstance(selections, DataFrame):
+            selections = selection_table(self.book.sparkSession, selections)
+        self.filters = Filters(warehouse, selections)
 
     def selection_ids(self) -> DataFrame:
         """One row per selection."""
-        ids = [(selection.selection_id,) for selection in self.selections]
-        schema = schemas.schema_of(selection_id=schemas.LONG)
-        return small_table(self.book.sparkSession, ids, schema)
+        return self.filters.table.select("selection_id")
 
     def selected_borrowers(self) -> DataFrame:
         """The borrowers that each selection lets through, with their passing applications."""
-        applications = self._passing("applications").cast("long").alias("matching_applications")
-        return self._matches(self.book).select("selection_id", "borrower_id", TIER, applications)
+        passing = F.filter("by_status", lambda entry: admits(STATUS, entry[STATUS]))
+        count = F.aggregate(passing["applications"], F.lit(0).cast("long"), lambda a, b: a + b)
+        return self.filters.matches(self.book, F.col("statuses")).select(
+            "selection_id", "borrower_id", TIER, F.zeroifnull(count).alias("matching_applications")
+        )
+
+    def _by_status(self) -> DataFrame:
+        """A row for each borrower and status, and one of nulls for a borrower who never applied."""
+        return self.book.select("*", F.inline_outer("by_status"))
 
     def kpis(self) -> DataFrame:
         """The headline figures; a selection that matches nobody has 0 borrowers and nulls.
@@ -123,36 +76,64 @@ class Portfolio:
         applications, so it can exceed 100; ``approved_default_rate`` is the rate on loans.
         ``avg_approved_amount`` includes the zeros of declined applications.
         """
-        rows = self._matches(self.book).withColumns(
-            {name: self._passing(name) for name in ("applications", "volume", "amounts")}
+        weight, probability = F.coalesce("applications", F.lit(1)), F.col("risk_probability")
+        cells = (
+            self._by_status()
+            .groupBy(*CELL, "statuses", STATUS)
+            .agg(
+                F.count("*").alias("borrowers"),
+                F.sum(weight).alias("weight"),
+                F.sum(F.col("is_default") * weight).alias("defaults"),
+                F.sum(probability * weight).alias("risk"),
+                F.sum(F.when(probability.isNotNull(), weight)).alias("scored"),
+                *(F.sum(name).alias(name) for name in ("applications", "volume", "amounts")),
+            )
         )
-        weight = F.greatest("applications", F.lit(1))
-
-        def weight_of(condition: Column) -> Column:
-            return F.sum(F.when(condition, weight).otherwise(0))
-
-        loans, probability = self._passing_loans(), F.col("risk_probability")
-        mean_risk = F.try_divide(F.sum(probability * weight), weight_of(probability.isNotNull()))
-        figures = rows.groupBy("selection_id").agg(
-            F.count("*").alias("total_borrowers"),
-            weight_of(in_segment(domain.THIN_FILE)).alias("thin_file_count"),
-            weight_of(in_segment(domain.TRADITIONAL)).alias("traditional_count"),
-            percent(loans, F.sum("applications")).alias("approval_rate"),
-            percent(F.sum(F.col("is_default") * weight), loans).alias("default_rate"),
-            mean_risk.alias("avg_risk_score"),
-            F.try_divide(F.sum("volume"), F.sum("amounts")).alias("avg_approved_amount"),
+
+        def weight_of(segment: str) -> Column:
+            return F.sum(F.when(in_segment(segment), F.col("weight")).otherwise(0))
+
+        # A borrower is in one cell for each of their statuses, and counts in the first that passes.
+        passing = F.array_intersect("statuses", F.coalesce(TICKED_STATUSES, "statuses"))
+        counted = F.when(F.col(STATUS).eqNullSafe(F.array_min(passing)), F.col("borrowers"))
+        figures = (
+            self.filters.matches(cells, F.array(STATUS))
+            .groupBy("selection_id")
+            .agg(
+                F.sum(counted).alias("total_borrowers"),
+                weight_of(domain.THIN_FILE).alias("thin_file_count"),
+                weight_of(domain.TRADITIONAL).alias("traditional_count"),
+                percent(_loans(), F.sum("applications")).alias("approval_rate"),
+                percent(F.sum("defaults"), _loans()).alias("default_rate"),
+                F.try_divide(F.sum("risk"), F.sum("scored")).alias("avg_risk_score"),
+                F.try_divide(F.sum("volume"), F.sum("amounts")).alias("avg_approved_amount"),
+            )
         )
         every_selection = self.selection_ids().join(figures, "selection_id", "left")
         return every_selection.fillna({"total_borrowers": 0})
 
     def borrower_distribution(self) -> DataFrame:
         """The number of selected borrowers of each type."""
-        return self._matches(self.book).groupBy("selection_id", "borrower_type").count()
+        cells = self.filters.matches(self.book.groupBy(*CELL, "statuses").count(), F.col("statuses"))
+        return cells.groupBy("selection_id", "borrower_type").agg(F.sum("count").alias("count"))
+
+    def _lent_to(self, condition: Column) -> DataFrame:
+        """The scored borrowers who have a loan and meet ``condition``; only their loans can pass."""
+        has_loan = F.array_contains("statuses", domain.APPROVED)
+        borrowers = self.book.where(_is_scored() & has_loan & condition)
+        return borrowers.withColumn("statuses", F.lit([domain.APPROVED]))
 
     def _default_rates(self, *groups: str) -> DataFrame:
-        rate = percent(of_defaulters("loans"), F.sum("loans"))
-        borrowers = self._lent_to(F.col("has_outcome"))
-        return borrowers.groupBy("selection_id", *groups).agg(rate.alias("default_rate"))
+        cells = (
+            self._lent_to(F.col("has_outcome"))
+            .groupBy(*CELL, "statuses")
+            .agg(of_defaulters("loans").alias("defaulted"), F.sum("loans").alias("loans"))
+        )
+        return (
+            self.filters.matches(cells, F.col("statuses"))
+            .groupBy("selection_id", *groups)
+            .agg(percent(F.sum("defaulted"), F.sum("loans")).alias("default_rate"))
+        )
 
     def approved_default_rate(self) -> DataFrame:
         """The default rate of approved loans to scored borrowers, by borrower type."""
@@ -178,11 +159,12 @@ class Portfolio:
 
     def approval_rate_by_employment(self) -> DataFrame:
         """The approval rate of each employment type, highest first within a selection."""
-        rate = percent(self._passing_loans(), F.sum(self._passing("applications")))
+        applied = self._by_status().dropna(subset="applications")
+        cells = applied.groupBy(*CELL, STATUS).agg(F.sum("applications").alias("applications"))
         return (
-            self._matches(self.book.dropna(subset="loans"))
+            self.filters.matches(cells, F.array(STATUS))
             .groupBy("selection_id", "employment_type")
-            .agg(rate.alias("approval_rate"))
+            .agg(percent(_loans(), F.sum("applications")).alias("approval_rate"))
             .orderBy("selection_id", F.desc("approval_rate"), "employment_type")
         )
 
@@ -191,7 +173,7 @@ class Portfolio:
         shown = ("employment_type", "location", "risk_probability", TIER, "approved_loan_amount")
         return self._list_applications(
             self._lent_to(in_segment(domain.THIN_FILE)),
-            is_approved(),
+            self.warehouse.application_records.where(is_approved()),
             ("risk_probability", "borrower_id"),
             ("borrower_id", "application_id", *shown),
             count,
@@ -201,10 +183,9 @@ class Portfolio:
         self, months: int = domain.EARLY_DEFAULT_MONTHS, count: int = LIST_LENGTH
     ) -> DataFrame:
         """The passing applications, declined ones too, of the borrowers who defaulted soonest."""
-        defaulters = self._matches(self.book.where(_is_scored() & is_early_default(months)))
         return self._list_applications(
-            defaulters.where(self._passing("has_applied", otherwise=False)),
-            self._for_status_list(map(_has_status, self._status_lists), otherwise=False),
+            self.book.where(_is_scored() & is_early_default(months) & F.isnotnull("statuses")),
+            self.warehouse.application_records,
             EARLY_DEFAULT_ORDER,
             EARLY_DEFAULT_COLUMNS,
             count,
@@ -213,31 +194,28 @@ class Portfolio:
     def _list_applications(
         self,
         borrowers: DataFrame,
-        wanted: Column,
+        applications: DataFrame,
         order: Sequence[str],
         columns: Sequence[str],
         count: int,
     ) -> DataFrame:
-        """Each selection's first ``count`` wanted applications, in the order of their borrowers.
+        """Each selection's first ``count`` passing applications, in the order of their borrowers.
 
-        Each of ``borrowers`` has a wanted application, so the first ``count`` of them are enough.
-        That bounds what is broadcast, and the other applications are never shuffled. A leader's own
-        applications are cut down too, before they are repeated for each of their selections.
+        Whoever passes has a passing application, so the first ``count`` borrowers are enough. A
+        leader's own applications are cut down too, before they are repeated for each selection.
         """
-        leaders = (
-            first_per_group(borrowers, count, order, ["selection_id"], "borrower_rank")
-            .groupBy(*(name for name in columns if name in borrowers.columns))
-            .agg(F.sort_array(F.collect_list("selection_id")).alias("selection_ids"))
-        )
-        applications = (
-            star_join(self.warehouse.application_records, inner=[F.broadcast(leaders)])
-            .select("selection_ids", STATUS, *columns)
-            .distinct()
-        )
+        in_cells = first_per_group(borrowers, count, order, [*CELL, "statuses"], "cell_rank")
+        passing = self.filters.matches(in_cells, F.col("statuses"))
+        leaders = first_per_group(passing, count, order, ["selection_id"], "borrower_rank")
+        own = applications.select(STATUS, *(name for name in columns if name in applications.columns))
+        shown = [name for name in columns if name in borrowers.columns]
+        selections = F.collect_list(F.struct("selection_id", TICKED_STATUSES))
+        listed = leaders.groupBy(*shown).agg(F.sort_array(selections).alias("selections"))
+        fetched = star_join(own, inner=[self.filters.hinted(listed, count)]).distinct()
         candidates = (
-            first_per_group(applications, count, ["application_id"], ["borrower_id", STATUS], "own")
-            .withColumn("selection_id", F.explode("selection_ids"))
-            .where(wanted)
+            first_per_group(fetched, count, ["application_id"], ["borrower_id", STATUS], "own_rank")
+            .select("*", F.inline("selections"))
+            .where(admits(STATUS, F.col(STATUS)))
         )
         place = ("selection_id", "list_rank")
         ranked = first_per_group(
@@ -246,8 +224,36 @@ class Portfolio:
         return ranked.select(*place, *columns).orderBy(*place)
 
 
-def _has_status(statuses: frozenset[str]) -> Column:
-    return is_ticked(STATUS, statuses) if statuses else F.lit(True)
+def _book_of(warehouse: Warehouse) -> DataFrame:
+    """Totals that a dataset does not use are pruned, and so is an unused join of outcomes."""
+    totals = {
+        "applications": F.count("*"),
+        "volume": F.sum("approved_loan_amount"),
+        "amounts": F.count("approved_loan_amount"),
+    }
+    applied = (
+        warehouse.applications.where(has_borrower())
+        .groupBy("borrower_id", STATUS)
+        .agg(*(value.alias(name) for name, value in totals.items()))
+        .groupBy("borrower_id")
+        .agg(
+            F.sort_array(F.collect_set(STATUS)).alias("statuses"),
+            F.collect_list(F.struct(STATUS, *totals)).alias("by_status"),
+            _loans().alias("loans"),
+        )
+    )
+    # Merging, as large tables do anyway, also shares a small book among the cores.
+    scores = warehouse.risk.select("borrower_id", "risk_probability", TIER).hint("merge")
+    outcomes = warehouse.performance.select(
+        "borrower_id", "is_default", "months_to_default", F.lit(True).alias("has_outcome")
+    )
+    profiles = warehouse.profiles.select("borrower_id", "age", *PROFILE_FACETS)
+    return star_join(profiles, left=[scores, applied, outcomes])
+
+
+def _loans() -> Column:
+    """Aggregate over rows by status: the number of approved applications."""
+    return total(F.when(is_approved(), F.col("applications")))
 
 
 def _is_scored() -> Column:

@@ -1,22 +1,36 @@
 """Portfolio filters: what they can offer, and what a ticked selection lets through."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom import domain
-from creditloom.operators.joins import union_all
+from creditloom import domain, schemas
+from creditloom.operators.joins import MAX_BROADCAST_BYTES, union_all
 from creditloom.operators.layout import as_rows
 from creditloom.operators.ordering import with_position
 from creditloom.operators.warehouse import Warehouse
+from creditloom.runtime import checkpointed, small_table
 
 TIER = "risk_category"
 STATUS = "loan_status"
-FACETS = ("borrower_type", TIER, "employment_type", "location", STATUS)
 PROFILE_FACETS = ("borrower_type", "employment_type", "location")
 
+# Each facet, with the column of a saved selection that lists its ticked values.
+LIST_COLUMNS = {
+    "borrower_type": "borrower_types",
+    TIER: "risk_categories",
+    "employment_type": "employment_types",
+    "location": "locations",
+    STATUS: "loan_statuses",
+}
+FACETS = tuple(LIST_COLUMNS)
+TICKED_STATUSES = LIST_COLUMNS[STATUS]
+
+# Rows meet selections by the decade of their age; the first and last take in all ages beyond them.
+DECADES = 10
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -35,69 +49,97 @@ class Selection:
         if unknown:
             raise ValueError(f"Unknown facets {sorted(unknown)}; there are {FACETS}.")
 
-    def values(self, facet: str) -> frozenset[str]:
-        """The values ticked for ``facet``."""
-        return frozenset(self.ticked.get(facet, ()))
-
-    def admits(self, facet: str, value: str) -> bool:
-        """Whether ``value`` passes the filter on ``facet``."""
-        return not self.values(facet) or value in self.values(facet)
 
-    def condition(self, facets: Sequence[str] = FACETS) -> Column:
-        """The filter as a row condition on the age and the given facets."""
-        passes = F.col("age").between(self.age_min, self.age_max)
-        for facet in facets:
-            if self.values(facet):
-                passes &= is_ticked(facet, self.values(facet))
-        return passes
+def selection_table(spark: SparkSession, selections: Iterable[Selection]) -> DataFrame:
+    """Selections in the layout of the table of saved ones."""
+    layout = schemas.schema_of(
+        selection_id=schemas.LONG,
+        age_min=schemas.INT,
+        age_max=schemas.INT,
+        **dict.fromkeys(LIST_COLUMNS.values(), schemas.TEXT_LIST),
+    )
+    rows = (
+        (one.selection_id, one.age_min, one.age_max, *(list(one.ticked.get(f, ())) for f in FACETS))
+        for one in selections
+    )
+    return small_table(spark, rows, layout)
 
 
-def is_ticked(facet: str, values: Iterable[str | None]) -> Column:
-    """The column ``facet`` holds one of ``values``. Null is in no list."""
-    return F.col(facet).isin(sorted(value for value in values if value is not None))
+def admits(facet: str, value: Column) -> Column:
+    """On a row of ``Filters.table``: ``value`` passes the filter on ``facet``. Null is in no list."""
+    return F.isnull(LIST_COLUMNS[facet]) | F.array_contains(LIST_COLUMNS[facet], value)
 
 
-def drop_complete_lists(warehouse: Warehouse, selections: Sequence[Selection]) -> list[Selection]:
-    """Untick each facet for which every value on offer is ticked, since that is no filter either.
+class Filters:
+    """Saved selections as they apply to one warehouse. They stay a table, so any number will do.
 
-    One pass over each table checks all lists, however many different values the table holds.
+    In ``table``, a list is null if it does not filter: if it is empty, or has every value on offer.
     """
-    lists = {(facet, chosen.values(facet)) for chosen in selections for facet in chosen.ticked}
-    checked = [(facet, values) for facet, values in lists if values and facet != TIER]
-    complete = {(TIER, values) for _, values in lists if values.issuperset(domain.TIERS)}
-    if checked:
-        facets = sorted({facet for facet, _ in checked})
-        unticked = _offered_values(warehouse, facets).dropna().agg(
-            *(
-                F.count_if((F.col("facet") == facet) & ~is_ticked("option_value", values))
-                for facet, values in checked
-            )
-        )
-        complete |= {entry for entry, count in zip(checked, unticked.first()) if not count}
-
-    def filtering(chosen: Selection) -> dict[str, frozenset[str]]:
-        ticked = {facet: chosen.values(facet) for facet in chosen.ticked}
-        return dict(ticked.items() - complete)
-
-    return [replace(chosen, ticked=filtering(chosen)) for chosen in selections]
-
-
-def _offered_values(warehouse: Warehouse, facets: Sequence[str]) -> DataFrame:
-    """Each ``facet`` with its ``option_value``s, null included; a pair may come more than once."""
-    of_profiles = [facet for facet in facets if facet != STATUS]
-    parts = [(warehouse.profiles, of_profiles)] if of_profiles else []
-    if STATUS in facets:
-        parts.append((warehouse.application_records, [STATUS]))
-    return union_all(
-        table.select(names).distinct().unpivot([], names, "facet", "option_value")
-        for table, names in parts
+
+    def __init__(self, warehouse: Warehouse, selections: DataFrame):
+        self.table = checkpointed(_without_idle_lists(warehouse, selections))
+        size = F.sum(F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))
+        self._bytes = self.table.agg(size).first()[0] or 0
+
+    def hinted(self, rows: DataFrame, per_selection: int) -> DataFrame:
+        """Rows that number at most ``per_selection`` for each selection, broadcast if that is little."""
+        is_small = self._bytes * per_selection <= MAX_BROADCAST_BYTES
+        return rows.hint("broadcast" if is_small else "merge")
+
+    def matches(self, rows: DataFrame, statuses: Column) -> DataFrame:
+        """Each row beside every selection that it passes with any of its ``statuses``."""
+        decades = F.sequence(_decade("age_min"), _decade("age_max"))
+        by_decade = self.hinted(self.table.withColumn("decade", F.explode(decades)), DECADES)
+        passes = [
+            _decade("age") == F.col("decade"),
+            F.col("age").between(F.col("age_min"), F.col("age_max")),
+            *(admits(facet, F.col(facet)) for facet in (*PROFILE_FACETS, TIER)),
+            F.isnull(TICKED_STATUSES) | F.arrays_overlap(TICKED_STATUSES, statuses),
+        ]
+        return rows.join(by_decade, passes)
+
+
+def _decade(age: str) -> Column:
+    return F.expr(f"least(greatest({age} DIV 10, 0), {DECADES - 1})")
+
+
+def _without_idle_lists(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
+    """A list is complete if as many of its values are on offer as there are values on offer."""
+    facets = (*PROFILE_FACETS, STATUS)
+    offered = checkpointed(_offered_values(warehouse).dropna())
+    sizes = offered.agg(*(F.count_if(F.col("facet") == facet) for facet in facets)).first()
+    lists = as_rows(*({"facet": facet, "ticked": F.col(LIST_COLUMNS[facet])} for facet in facets))
+    on_offer = (
+        selections.select("selection_id", lists)
+        .withColumn("option_value", F.explode(F.array_distinct("ticked")))
+        .join(offered, ["facet", "option_value"], "semi")
+        .groupBy("selection_id")
+        .agg(*(F.count_if(F.col("facet") == facet).alias(facet) for facet in facets))
+    )
+    unticked = {facet: size - F.zeroifnull(facet) for facet, size in zip(facets, sizes)}
+    unticked[TIER] = F.size(F.array_except(F.lit(list(domain.TIERS)), LIST_COLUMNS[TIER]))
+    return selections.join(on_offer, "selection_id", "left").select(
+        "selection_id",
+        "age_min",
+        "age_max",
+        *(
+            F.when((F.size(name) > 0) & (unticked[facet] > 0), F.col(name)).alias(name)
+            for facet, name in LIST_COLUMNS.items()
+        ),
     )
 
 
+def _offered_values(warehouse: Warehouse) -> DataFrame:
+    """Each ``facet`` but the tier with its distinct ``option_value``s, null included."""
+    parts = ((warehouse.profiles, list(PROFILE_FACETS)), (warehouse.application_records, [STATUS]))
+    return union_all(
+        table.select(names).unpivot([], names, "facet", "option_value") for table, names in parts
+    ).distinct()
+
+
 def filter_options(warehouse: Warehouse) -> DataFrame:
     """The numbered values that each filter can offer, and the lowest and highest age."""
-    found = _offered_values(warehouse, [*PROFILE_FACETS, STATUS]).distinct()
-    numbered = with_position(found, ["option_value"], by=["facet"]).select(
+    numbered = with_position(_offered_values(warehouse), ["option_value"], by=["facet"]).select(
         "facet", (F.col("position") + 1).cast("int").alias("option_no"), "option_value"
     )
     fixed = {

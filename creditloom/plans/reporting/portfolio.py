@@ -13,7 +13,7 @@ from creditloom.operators.layout import control_totals
 from creditloom.operators.portfolio import Portfolio
 from creditloom.runtime import cached
 from creditloom.sources.outputs import OutputFolder
-from creditloom.sources.saved_selections import read_selections
+from creditloom.sources.tables import read_table
 from creditloom.sources.warehouse_store import open_warehouse
 
 # The dashboard's datasets, each with the column that its control total adds up.
@@ -30,7 +30,7 @@ DATASETS = {
 
 def _portfolio(spark: SparkSession, location: str, selections_dir: str | None) -> Portfolio:
     warehouse = open_warehouse(spark, location)
-    return Portfolio(warehouse, read_selections(spark, selections_dir or location))
+    return Portfolio(warehouse, read_table(spark, selections_dir or location, "saved_selections"))
 
 
 def filter_options(spark: SparkSession, location: str) -> DataFrame:

@@ -11,7 +11,7 @@ from creditloom.functions.numeric import percent
 from creditloom.functions.predicates import has_defaulted, in_any_segment, is_labelled
 from creditloom.operators.joins import join_summary
 from creditloom.operators.layout import as_rows, label_rows
-from creditloom.operators.quantiles import exact_quantiles
+from creditloom.operators.quantiles import MAX_BUFFERED_VALUES, exact_quantiles
 
 OVERALL = "Overall"
 
@@ -85,11 +85,15 @@ def feature_profile(summary: DataFrame) -> DataFrame:
     )
 
 
-def box_statistics(features: DataFrame, compared: Sequence[str] = COMPARED_FEATURES) -> DataFrame:
+def box_statistics(
+    features: DataFrame,
+    compared: Sequence[str] = COMPARED_FEATURES,
+    max_buffered: int = MAX_BUFFERED_VALUES,
+) -> DataFrame:
     """Exact quartiles, whiskers and outlier counts for each borrower type and feature."""
     by = ["borrower_type"]
     typed = features.dropna(subset=by).select(*by, *compared)
-    quartiles = exact_quantiles(typed, compared, (0.25, 0.5, 0.75), by)
+    quartiles = exact_quantiles(typed, compared, (0.25, 0.5, 0.75), by, max_buffered)
     each_feature = as_rows(
         *(
             {"feature": name, "value": F.col(name), "quartiles": F.col(f"{name}_quantiles")}

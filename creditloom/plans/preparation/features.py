@@ -8,6 +8,7 @@ from creditloom.functions.draws import TRAIN, holdout
 from creditloom.operators.features import FeatureStatistics, apply_statistics, fit_statistics
 from creditloom.runtime import spread
 from creditloom.sources import model_store
+from creditloom.sources.csv_files import CsvRecords
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.stage_files import FEATURE_FILE, SIGNAL_FILE, FileFormat
 from creditloom.sources.tables import read_signals, read_table, table_path
@@ -18,11 +19,19 @@ def run_feature_stage(
     signals_path: str,
     output_dir: str | None = None,
     file_format: FileFormat = "csv",
+    statistics_dir: str | None = None,
+    csv_records: CsvRecords = "multi-line",
 ) -> DataFrame:
-    """Turn a signal file into the feature file, saving the fitted statistics beside it."""
+    """Turn a signal file into the feature file, saving the statistics beside it.
+
+    They are fitted on these signals, unless ``statistics_dir`` holds saved ones.
+    """
     output = OutputFolder.at(spark, output_dir)
-    signals = SIGNAL_FILE.read_for_many_passes(spark, signals_path)
-    statistics = fit_statistics(signals)
+    signals = SIGNAL_FILE.read_for_many_passes(spark, signals_path, csv_records)
+    if statistics_dir:
+        statistics = model_store.load_statistics(OutputFolder(spark, statistics_dir))
+    else:
+        statistics = fit_statistics(signals)
     model_store.save_statistics(output, statistics)
     features = apply_statistics(signals, statistics)
     FEATURE_FILE.write(spread(features, "borrower_id"), output, file_format)

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.operators import segments
 from creditloom.operators.features import build_features
 from creditloom.operators.joins import star_join
+from creditloom.operators.quantiles import MAX_BUFFERED_VALUES
+from creditloom.sources.csv_files import CsvRecords
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.stage_files import FEATURE_FILE
 from creditloom.sources.tables import read_signals
@@ -12,11 +14,14 @@ from creditloom.sources.warehouse_store import open_warehouse
 
 
 def run_segment_stage(
-    spark: SparkSession, features_path: str, output_dir: str | None = None
+    spark: SparkSession,
+    features_path: str,
+    output_dir: str | None = None,
+    csv_records: CsvRecords = "multi-line",
 ) -> DataFrame:
     """From a feature file, publish the segments' sizes, default rates and mean features."""
     output = OutputFolder.at(spark, output_dir)
-    features = FEATURE_FILE.read_for_many_passes(spark, features_path)
+    features = FEATURE_FILE.read_for_many_passes(spark, features_path, csv_records)
     summary = output.publish("segment_summary", segments.segment_summary(features))
     output.publish_all(
         {
@@ -47,9 +52,15 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.feature_profile(segments.segment_summary(features))
 
 
-def feature_box_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers behind box plots of the compared features, for each borrower type."""
-    return segments.box_statistics(build_features(read_signals(spark, data_dir)))
+def feature_box_statistics(
+    spark: SparkSession, data_dir: str, max_buffered: int = MAX_BUFFERED_VALUES
+) -> DataFrame:
+    """The numbers behind box plots of the compared features, for each borrower type.
+
+    With more than ``max_buffered`` borrowers, the same quartiles are found through a histogram.
+    """
+    features = build_features(read_signals(spark, data_dir))
+    return segments.box_statistics(features, max_buffered=max_buffered)
 
 
 def signal_default_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom import domain, schemas
+from creditloom.errors import MissingInputError
 from creditloom.functions import signals as measures
 from creditloom.functions.draws import draw_flag, draw_group
 from creditloom.functions.predicates import in_any_segment
 from creditloom.operators import parsing, segments, signals
 from creditloom.operators.features import IMPUTED_FEATURE, impute_median
+from creditloom.operators.joins import union_all
 from creditloom.operators.quantiles import approximate_percentiles
 from creditloom.runtime import cached, spread
+from creditloom.sources.csv_files import CsvRecords
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.stage_files import SIGNAL_FILE
 from creditloom.sources.tables import read_signals, read_table
@@ -51,6 +54,28 @@ def ingest_signal_files(
     return both.select(*parsing.ORIGIN, "reject_reason", *schemas.SIGNALS.names)
 
 
+def combine_deliveries(
+    spark: SparkSession,
+    deliveries: Mapping[str, str],
+    output_dir: str | None = None,
+    csv_records: CsvRecords = "multi-line",
+) -> DataFrame:
+    """Combine signal deliveries, given by name and location, into one typed table.
+
+    Each file may order its columns as it likes and carry further ones. Every row says which
+    ``delivery`` it came in. All records are parsed before the earlier table is replaced, so a broken
+    one leaves that table as it was.
+    """
+    if not deliveries:
+        raise MissingInputError("There is no delivery to combine.")
+    combined = union_all(
+        SIGNAL_FILE.read(spark, path, csv_records).withColumn("delivery", F.lit(name))
+        for name, path in deliveries.items()
+    )
+    with cached(combined):
+        return OutputFolder.at(spark, output_dir).publish("combined_signals.parquet", combined)
+
+
 def publish_conformed_signals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

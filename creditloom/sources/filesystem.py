@@ -1,10 +1,15 @@
 """The few file operations that jobs need, on whichever file system Spark is set up for."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+from creditloom.runtime import new_work_folder
+
 SUCCESS_MARKER = "_SUCCESS"
 STAGING_FOLDER = "_temporary"
 
@@ -74,6 +79,37 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return f",{in_braces[1:-1]}".split(f",{qualified(spark, folder)}/")[1:]
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that Spark reads when it is given ``path``."""
+    return sorted(map(unquote, spark.read.text(path).inputFiles()))
+
+
+def lines_of(spark: SparkSession, path: str) -> Iterator[str]:
+    """The lines of a text file, which may be compressed, fetched one by one; meant for headers."""
+    system, target = _locate(spark, path)
+    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(system.getConf()).getCodec(target)
+    stream = codec.createInputStream(system.open(target)) if codec else system.open(target)
+    try:
+        text = _java(spark, "java.io.InputStreamReader")(stream, "UTF-8")
+        for line in iter(_java(spark, "java.io.BufferedReader")(text).readLine, None):
+            yield line.removeprefix("\N{BYTE ORDER MARK}") + "\n"
+    finally:
+        stream.close()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared space, which is removed again at the end of the block."""
+    folder = new_work_folder(spark, purpose)
+    system, target = _locate(spark, folder)
+    system.mkdirs(target)
+    try:
+        yield folder
+    finally:
+        system.delete(target, True)
+
+
 def write_note(spark: SparkSession, path: str, note: dict[str, Any]) -> None:
     """Store a small JSON note on the state of a job."""
     system, target = _locate(spark, path)

@@ -1,6 +1,5 @@
 """The files that stages hand to each other, as headed CSV or as Parquet."""
 
-import csv
 from dataclasses import dataclass
 from typing import Literal
 
@@ -9,24 +8,15 @@ from pyspark.sql.types import StructType
 
 from creditloom import schemas
 from creditloom.errors import MissingInputError, SchemaMismatchError
+from creditloom.runtime import checkpointed
 from creditloom.sources import filesystem
+from creditloom.sources.csv_files import DIALECT, CsvRecords, read_csv
 from creditloom.sources.outputs import OutputFolder
 
 FileFormat = Literal["csv", "parquet"]
 
-# RFC 4180: quotes are doubled, spaces belong to the value, and an empty field is a missing value.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# A CSV file whose fields may span lines is read by one task, so written parts are kept small, and
-# a delivered file beyond this size is split at its line ends instead.
+# A CSV file whose fields may span lines is read by one task, so written parts are kept small.
 MAX_ROWS_PER_CSV_PART = 1_000_000
-MAX_UNSPLIT_CSV_BYTES = 2**30
 
 
 @dataclass(frozen=True)
@@ -46,12 +36,12 @@ class StageFile:
         declared = df.select(self.schema.names).to(self.schema)
         writer = declared.write.mode("overwrite").format(file_format)
         if file_format == "csv":
-            writer = writer.options(**CSV_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_CSV_PART)
+            writer = writer.options(**DIALECT, header=True, maxRecordsPerFile=MAX_ROWS_PER_CSV_PART)
         writer.save(path)
         return path
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read Parquet if ``path`` ends in ``.parquet`` and CSV otherwise, checking its columns."""
+    def read(self, spark: SparkSession, path: str, records: CsvRecords = "multi-line") -> DataFrame:
+        """The declared columns, by name: of Parquet if ``path`` ends in ``.parquet``, else of CSV."""
         path = str(path)
         if not filesystem.exists(spark, path):
             raise MissingInputError(f"The input {self.name} is absent: there is nothing at {path}.")
@@ -59,12 +49,14 @@ class StageFile:
             raise MissingInputError(f"The input {self.name} at {path} is only partly written.")
         if _is_parquet(path):
             return self._read_parquet(spark, path)
-        return self._read_csv(spark, path)
+        return read_csv(spark, path, self.schema, records)
 
-    def read_for_many_passes(self, spark: SparkSession, path: str) -> DataFrame:
-        """Like ``read``, but CSV is parsed only once, into Parquet in the shared folder."""
-        rows = self.read(spark, path)
-        return rows if _is_parquet(path) else OutputFolder.at(spark, None).publish(self.name, rows)
+    def read_for_many_passes(
+        self, spark: SparkSession, path: str, records: CsvRecords = "multi-line"
+    ) -> DataFrame:
+        """Like ``read``, but CSV is parsed only once, into a checkpoint."""
+        rows = self.read(spark, path, records)
+        return rows if _is_parquet(path) else checkpointed(rows)
 
     def _read_parquet(self, spark: SparkSession, path: str) -> DataFrame:
         stored = spark.read.parquet(path)
@@ -74,36 +66,12 @@ class StageFile:
             raise SchemaMismatchError(f"{path} lacks these columns of {self.name}: {unmet}.")
         return stored.select(self.schema.names)
 
-    def _read_csv(self, spark: SparkSession, path: str) -> DataFrame:
-        """A malformed row fails the job, and a number spelt NaN is missing like an empty one."""
-        first_line = spark.read.text(path).first()
-        header = next(csv.reader([first_line.value])) if first_line else []
-        if header != self.schema.names:
-            raise SchemaMismatchError(f"The header of {path} must be {self.schema.names}.")
-        in_small_files = (
-            filesystem.is_folder(spark, path)
-            or filesystem.size_in_bytes(spark, path) <= MAX_UNSPLIT_CSV_BYTES
-        )
-        rows = spark.read.csv(
-            path,
-            self.schema,
-            mode="FAILFAST",
-            enforceSchema=False,
-            multiLine=in_small_files,
-            **CSV_DIALECT,
-        )
-        return rows.selectExpr(
-            *(
-                f"nanvl({name}, NULL) AS {name}" if kind == schemas.DOUBLE else name
-                for name, kind in schemas.types_of(self.schema).items()
-            )
-        )
-
 
 def _is_parquet(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
+LINE_FILE = StageFile("signal_file_lines", schemas.SOURCE_TABLES["signal_file_lines"])
 SIGNAL_FILE = StageFile("signals", schemas.SIGNALS)
 FEATURE_FILE = StageFile("features", schemas.FEATURES)
 ASSESSMENT_FILE = StageFile("assessments", schemas.ASSESSMENTS)

@@ -1,17 +1,23 @@
 """Reading and writing the files that stages hand to each other."""
 
+import gzip
 from pathlib import Path
 
 import pytest
 
 from creditloom import schemas
 from creditloom.errors import MissingInputError, SchemaMismatchError
-from creditloom.sources import stage_files
+from creditloom.plans.preparation.features import run_feature_stage
+from creditloom.plans.preparation.signals import combine_deliveries
 from creditloom.sources.stage_files import FEATURE_FILE, SIGNAL_FILE
-from tests.building import signal_frame
+from tests.building import csv_line, signal_frame
 from tests.comparing import assert_rows, rows_of
 
-HEADER = ",".join(schemas.SIGNALS.names)
+NAMES = schemas.SIGNALS.names
+HEADER = ",".join(NAMES)
+BROKEN = "MALFORMED|FAILED_READ_FILE|broken record"
+
+in_both_dialects = pytest.mark.parametrize("records", ["multi-line", "one-line"])
 
 # Made-up text of the kinds that CSV writers tend to damage.
 AWKWARD_TEXTS = [
@@ -62,20 +68,89 @@ def test_writing_replaces_the_file_and_leaves_its_neighbours(spark, output):
     assert neighbour.exists()
 
 
-@pytest.mark.parametrize("max_unsplit", [0, 2**30])
-def test_a_delivered_file_may_have_dos_line_ends_and_nan(spark, tmp_path, monkeypatch, max_unsplit):
-    monkeypatch.setattr(stage_files, "MAX_UNSPLIT_CSV_BYTES", max_unsplit)
-    path = tmp_path / "signals.csv"
-    path.write_bytes(f"{HEADER}\r\nB_1,30,,,,NaN{',' * 12}1\r\n".encode())
-    signals = SIGNAL_FILE.read(spark, str(path))
+def write_csv(path, names, *rows):
+    lines = [names, *([row.get(name) for name in names] for row in rows)]
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("".join(csv_line(line) + "\n" for line in lines))
+    return str(path)
+
+
+@in_both_dialects
+def test_a_delivery_may_be_compressed_and_have_a_bom_dos_line_ends_and_nan(spark, tmp_path, records):
+    path = tmp_path / "signals.csv.gz"
+    path.write_bytes(gzip.compress(f"\ufeff{HEADER}\r\nB_1,30,,,,NaN{',' * 12}1\r\n".encode()))
+    signals = SIGNAL_FILE.read(spark, str(path), records)
     assert_rows(signals.select("age", "credit_score", "is_default"), [(30, None, 1)])
 
 
-def test_a_malformed_row_fails_the_read(spark, tmp_path):
+@in_both_dialects
+def test_each_file_of_a_folder_is_read_by_its_own_header(spark, tmp_path, records):
+    rows = [{"borrower_id": f"B_{n}", "age": n, "location": ' a, "b" ', "x": "y"} for n in range(3)]
+    for row, names in zip(rows, [NAMES, NAMES[::-1], ["x", *sorted(NAMES), "x"]]):
+        write_csv(tmp_path / "in box" / f"[{row['age']}] 100%.csv", names, row)
+    (tmp_path / "in box" / "nothing.csv").touch()
+    signals = SIGNAL_FILE.read(spark, str(tmp_path / "in box"), records)
+    assert_rows(signals, rows_of(signal_frame(spark, *rows)))
+
+
+@pytest.mark.parametrize("place", ["signals", "signals/large.csv"])
+def test_a_file_of_one_line_records_is_split_alone_and_in_a_folder(spark, tmp_path, place):
+    write_csv(tmp_path / "signals/large.csv", NAMES, *({"age": age} for age in range(3000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    signals = SIGNAL_FILE.read(session, str(tmp_path / place), "one-line")
+    assert signals.rdd.getNumPartitions() > 3
+    assert_rows(signals, rows_of(SIGNAL_FILE.read(session, str(tmp_path / place))))
+    assert signals.count() == 3000
+
+
+@pytest.mark.parametrize("note", ["two\nlines", "like a record\nB_2" + "," * 18])
+def test_a_quoted_line_break_never_starts_a_record(spark, tmp_path, note):
+    path = write_csv(tmp_path / "signals.csv", [*NAMES, "note"], {"age": 1, "note": note})
+    assert SIGNAL_FILE.read(spark, path).count() == 1
+    with pytest.raises(Exception, match="broken record"):
+        SIGNAL_FILE.read(spark, path, "one-line").count()
+
+
+# Made-up broken records.
+@in_both_dialects
+@pytest.mark.parametrize(
+    "line, complaint",
+    [
+        ("B_1,thirty" + "," * 16, BROKEN),
+        ("B_1,30", BROKEN),
+        ("B_1" + "," * 18, BROKEN),
+        ('B_1,,"a"b' + "," * 15, BROKEN),
+        ("B_1,,,,,1e999" + "," * 12, "infinite number"),
+        ("B_1,,,,,NaN,-Inf" + "," * 11, "infinite number"),
+    ],
+)
+def test_a_bad_record_fails_even_a_count(spark, tmp_path, records, line, complaint):
     path = tmp_path / "signals.csv"
-    path.write_text(f"{HEADER}\nB_1,thirty{',' * 16}\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
-        SIGNAL_FILE.read(spark, str(path)).collect()
+    path.write_text(f"{HEADER}\n{line}\n")
+    with pytest.raises(Exception, match=complaint):
+        SIGNAL_FILE.read(spark, str(path), records).count()
+
+
+def test_a_stage_accepts_reordered_and_extra_columns(spark, tmp_path, output):
+    path = write_csv(tmp_path / "in.csv", ["x", *NAMES[::-1]], {"borrower_id": "B_1", "age": 30})
+    features = run_feature_stage(spark, path, output.root, csv_records="one-line")
+    assert_rows(features.select("borrower_id", "age"), [("B_1", 30)])
+
+
+def test_deliveries_are_combined_and_a_broken_one_leaves_the_table_alone(spark, tmp_path, output):
+    deliveries = {
+        "north": write_csv(tmp_path / "north.csv", NAMES[::-1], {"age": 1}, {"age": 2}),
+        "south": write_csv(tmp_path / "south.csv", ["note", *NAMES], {"age": 3, "note": 'a,"\n'}),
+        "west": write_csv(tmp_path / "west.csv", NAMES),
+    }
+    combined = combine_deliveries(spark, deliveries, output.root).select("age", "delivery")
+    with pytest.raises(SchemaMismatchError, match="borrower_id"):
+        combine_deliveries(spark, {"east": write_csv(tmp_path / "a.csv", NAMES[1:])}, output.root)
+    broken = write_csv(tmp_path / "b.csv", NAMES, {"age": "old"})
+    with pytest.raises(Exception, match=BROKEN):
+        combine_deliveries(spark, {"east": broken}, output.root)
+    assert_rows(combined, [(1, "north"), (2, "north"), (3, "south")])
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])

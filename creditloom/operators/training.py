@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom import domain, schemas
-from creditloom.functions.draws import TRAIN, holdout
+from creditloom.functions.draws import TRAIN, draw_flag, holdout
 from creditloom.functions.predicates import in_segment
 from creditloom.operators.trees import MAX_DEPTH, FittedModel, Node, Tree
-from creditloom.runtime import checkpointed, concurrently, new_work_folder, parts_for, small_table
+from creditloom.runtime import checkpointed, concurrently, small_table
 from creditloom.sources import filesystem
 
 # MLlib takes no nulls. A missing input is given a value below all others instead: it always goes
@@ -26,14 +26,21 @@ from creditloom.sources import filesystem
 MISSING = -1e300
 
 # Every tree level is one job over all partitions. Few rows are not worth many tasks, and many
-# rows must stay in blocks that fit an executor's cache.
+# rows must stay in blocks that fit an executor's cache. The cluster's size has no say in this,
+# because the layout of the rows affects the model.
 MIN_ROWS_PER_PARTITION = 15_000
 MAX_ROWS_PER_PARTITION = 2_000_000
+USUAL_PARTITIONS = 128
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a boosted-tree fit, which minimises log loss."""
+    """The settings of a boosted-tree fit, which minimises log loss.
+
+    A fit makes one pass over its rows for each level of each tree. Of more than ``max_training_rows``
+    labelled rows, about that many are drawn by a hash of the borrower's id. Scores and measures
+    always cover every row.
+    """
 
     trees: int = 100
     max_depth: int = 4
@@ -41,6 +48,7 @@ class Boosting:
     max_bins: int = 256
     min_leaf_rows: int = 20
     seed: int = domain.SEED
+    max_training_rows: int = 20_000_000
 
     def __post_init__(self) -> None:
         if not 1 <= self.max_depth <= MAX_DEPTH:
@@ -55,6 +63,12 @@ class ModelSpec:
     features: Sequence[str]
     boosting: Boosting = Boosting()
 
+    @property
+    def training_set(self) -> tuple:
+        """All that decides which values the model is fitted on."""
+        draw = self.boosting.seed, self.boosting.max_training_rows
+        return repr(self.rows), frozenset(self.features), draw
+
 
 def is_training_row(seed: int = domain.SEED) -> Column:
     """The borrower is labelled, belongs to a segment and is not held out."""
@@ -82,27 +96,45 @@ def fit_segment_models(
 
 
 def fit_models(features: DataFrame, specs: Mapping[str, ModelSpec]) -> dict[str, FittedModel]:
-    """Fit all models side by side, each across the cluster. A spec without rows gets no model."""
-    sizes = features.agg(*(F.count_if(spec.rows) for spec in specs.values())).first()
-    wanted = {name: size for name, size in zip(specs, sizes) if size}
-    models = concurrently(
-        features.sparkSession, lambda name: _fit(features, specs[name], wanted[name]), wanted
+    """Fit all models side by side, each across the cluster. A spec without rows gets no model.
+
+    The same rows give the same model on any cluster. Specs that differ only in how trees are grown
+    share one training set.
+    """
+    spark = features.sparkSession
+    counts = features.agg(*(F.count_if(spec.rows) for spec in specs.values())).first()
+    sizes = {name: size for name, size in zip(specs, counts) if size}
+    one_per_set = {specs[name].training_set: name for name in sizes}
+    prepared = concurrently(
+        spark, lambda name: _examples(features, specs[name], sizes[name]), one_per_set.values()
+    )
+    examples = dict(zip(one_per_set, prepared))
+    fitted = concurrently(
+        spark, lambda spec: _fit(examples[spec.training_set], spec), map(specs.get, sizes)
     )
-    return dict(zip(wanted, models))
+    return dict(zip(sizes, fitted))
 
 
-def _fit(features: DataFrame, spec: ModelSpec, size: int) -> FittedModel:
-    spark, boosting = features.sparkSession, spec.boosting
-    names = tuple(sorted(spec.features))
-    partitions = parts_for(spark, size, MIN_ROWS_PER_PARTITION, MAX_ROWS_PER_PARTITION)
-    inputs = F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(MISSING)) for name in names))
-    # MLlib draws candidate thresholds by row position, so rows get a layout that only ids decide.
-    examples = checkpointed(
-        features.where(spec.rows)
+def _examples(features: DataFrame, spec: ModelSpec, size: int) -> DataFrame:
+    """MLlib draws candidate thresholds by row position, so rows get a layout that only ids decide."""
+    used = min(size, spec.boosting.max_training_rows)
+    is_drawn = draw_flag(F.col("borrower_id"), used / size, "training", spec.boosting.seed)
+    partitions = max(
+        min(math.ceil(used / MIN_ROWS_PER_PARTITION), USUAL_PARTITIONS),
+        math.ceil(used / MAX_ROWS_PER_PARTITION),
+    )
+    values = (F.col(name).cast("double") for name in sorted(spec.features))
+    inputs = F.array(*(F.coalesce(value, F.lit(MISSING)) for value in values))
+    return checkpointed(
+        features.where(spec.rows & is_drawn)
         .repartition(partitions, "borrower_id")
         .sortWithinPartitions("borrower_id")
         .select(F.col("is_default").alias("label"), array_to_vector(inputs).alias("features"))
     )
+
+
+def _fit(examples: DataFrame, spec: ModelSpec) -> FittedModel:
+    boosting = spec.boosting
     classifier = GBTClassifier(
         maxIter=boosting.trees,
         maxDepth=boosting.max_depth,
@@ -111,18 +143,18 @@ def _fit(features: DataFrame, spec: ModelSpec, size: int) -> FittedModel:
         minInstancesPerNode=boosting.min_leaf_rows,
         seed=boosting.seed,
     )
-    return from_mllib(spark, classifier.fit(examples), names)
+    return from_mllib(examples.sparkSession, classifier.fit(examples), sorted(spec.features))
 
 
 def from_mllib(
     spark: SparkSession, model: GBTClassificationModel, features: Sequence[str]
 ) -> FittedModel:
     """The trees of an MLlib classifier, whose nodes PySpark shows only in the saved model."""
-    folder = new_work_folder(spark, "classifier")
-    model.save(folder)
     records = defaultdict(list)
-    for tree_no, record in spark.read.parquet(filesystem.join(folder, "data")).collect():
-        records[tree_no].append(record)
+    with filesystem.scratch_folder(spark, "classifier") as folder:
+        model.save(filesystem.join(folder, "model"))
+        for tree_no, record in spark.read.parquet(filesystem.join(folder, "model/data")).collect():
+            records[tree_no].append(record)
 
     trees = []
     for tree_no, weight in enumerate(model.treeWeights):

@@ -14,6 +14,7 @@ from creditloom.operators.trees import FittedModel
 from creditloom.plans.preparation.features import run_feature_stage
 from creditloom.runtime import cached, spread
 from creditloom.sources import model_store
+from creditloom.sources.csv_files import CsvRecords
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.stage_files import ASSESSMENT_FILE, FEATURE_FILE, FileFormat
 from creditloom.sources.tables import read_signals, table_path
@@ -27,6 +28,7 @@ def run_assessment_stage(
     output_dir: str | None = None,
     file_format: FileFormat = "csv",
     boosting: Boosting = Boosting(),
+    csv_records: CsvRecords = "multi-line",
 ) -> DataFrame:
     """From a feature file, train a model per segment and write everybody's assessment.
 
@@ -34,7 +36,7 @@ def run_assessment_stage(
     summary of the features' contributions and each borrower's reasons.
     """
     output = OutputFolder.at(spark, output_dir)
-    features = FEATURE_FILE.read_for_many_passes(spark, features_path)
+    features = FEATURE_FILE.read_for_many_passes(spark, features_path, csv_records)
     models = fit_segment_models(features, boosting)
     model_store.save_models(output, models)
     _publish_evaluation(output, features, models, boosting.seed)
@@ -67,7 +69,9 @@ def _publish_evaluation(
 
 
 def _publish_explanations(output: OutputFolder, features: DataFrame, models: Models) -> None:
-    with cached(explanations.with_contributions(features, models)) as explained:
+    inputs = sorted({name for model in models.values() for name in model.features})
+    needed = features.select("borrower_id", "borrower_type", *inputs)
+    with cached(explanations.with_contributions(needed, models)) as explained:
         by_feature = explanations.contribution_rows(explained, models)
         reasons = explanations.with_explanation(explained)
         output.publish_all(
@@ -107,6 +111,15 @@ def holdout_split(
     return borrowers.withColumn("split", holdout(test_share, seed)).dropna(subset="split")
 
 
+def fit_and_save(signals: DataFrame, folder: OutputFolder, boosting: Boosting) -> DataFrame:
+    """Save all that later scoring needs in ``folder``; returns the features that were trained on."""
+    statistics = fit_statistics(signals)
+    features = apply_statistics(signals, statistics)
+    model_store.save_models(folder, fit_segment_models(features, boosting))
+    model_store.save_statistics(folder, statistics)
+    return features
+
+
 def train_segment_models(
     spark: SparkSession,
     data_dir: str,
@@ -118,11 +131,7 @@ def train_segment_models(
     The measures are those of the models as loaded back, which is what later runs score with.
     """
     output = OutputFolder.at(spark, output_dir)
-    signals = read_signals(spark, data_dir)
-    statistics = fit_statistics(signals)
-    features = apply_statistics(signals, statistics)
-    model_store.save_models(output, fit_segment_models(features, boosting))
-    model_store.save_statistics(output, statistics)
+    features = fit_and_save(read_signals(spark, data_dir), output, boosting)
     models = model_store.load_models(output)
     predictions = _publish_predictions(output, features, models, boosting.seed)
     return experiments.holdout_metrics(features, predictions, boosting.seed)

@@ -33,16 +33,29 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def tables_at(scale: str) -> str:
+    """The folder of source tables of one size."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """Source tables of a thousand borrowers."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return tables_at("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """Source tables of ten thousand borrowers."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_at("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Source tables of a hundred thousand borrowers."""
+    return tables_at("sf0.1")
 
 
 @pytest.fixture(scope="session")

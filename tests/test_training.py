@@ -1,27 +1,31 @@
 """Training, judged on held-out rows.
 
-One test trains with the standard settings. The others are about what is done with a model, which a
+Two tests train with the standard settings. The others are about what is done with a model, which a
 few trees show as well as a hundred.
 """
 
 import math
 from collections import Counter, defaultdict
+from dataclasses import replace
+from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from creditloom import domain
 from creditloom.functions.draws import fold, holdout
-from creditloom.operators import experiments
+from creditloom.operators import experiments, training
 from creditloom.operators.features import apply_statistics, build_features
 from creditloom.operators.scoring import score
 from creditloom.operators.training import MISSING, Boosting, fit_segment_models, from_mllib
 from creditloom.plans.modelling import training as jobs
 from creditloom.plans.modelling.scoring import score_with_stored_models
-from creditloom.runtime import checkpointed
+from creditloom.runtime import checkpointed, shared_folder
 from creditloom.sources.model_store import load_models, load_statistics
 from creditloom.sources.stage_files import ASSESSMENT_FILE
 from creditloom.sources.tables import read_signals
@@ -52,10 +56,10 @@ def test_a_fifth_of_each_segments_labelled_rows_is_held_out(spark, medium_dir):
         assert_binomial(splits[segment, "test"], labelled, 0.2)
 
 
-def test_standard_models_predict_held_out_rows_and_survive_saving(spark, medium_dir, output):
-    reports = jobs.train_segment_models(spark, medium_dir, output.root).collect()
-    models, labelled = load_models(output), labelled_counts(medium_dir)
-    features = apply_statistics(read_signals(spark, medium_dir), load_statistics(output))
+def test_standard_models_predict_held_out_rows_and_survive_saving(spark, large_dir, output):
+    reports = jobs.train_segment_models(spark, large_dir, output.root).collect()
+    models, labelled = load_models(output), labelled_counts(large_dir)
+    features = apply_statistics(read_signals(spark, large_dir), load_statistics(output))
     predictions = spark.read.parquet(output.path("holdout_predictions")).collect()
     assert_rows(experiments.holdout_predictions(features, models), predictions)
 
@@ -71,9 +75,45 @@ def test_standard_models_predict_held_out_rows_and_survive_saving(spark, medium_
         assert trees[0].nodes[0].cover == report.train_rows == labelled[segment] - len(own)
         assert (report.false_positives, report.false_negatives) == (cells[0, 1], cells[1, 0])
         assert report.roc_auc == pytest.approx(pairwise_auc(own))
-        assert report.roc_auc > 0.65
+        assert report.roc_auc > {"Thin File": 0.72, "Traditional": 0.80}[segment]
         likelihoods = [probability if label else 1 - probability for label, probability in own]
         assert report.log_loss == pytest.approx(-np.log(likelihoods).mean())
+        share, mean_probability = np.mean(own, axis=0)
+        assert mean_probability == pytest.approx(share, abs=0.02)
+        assert report.log_loss < -share * np.log(share) - (1 - share) * np.log(1 - share)
+
+
+def test_a_large_segment_gets_the_same_trees_on_any_number_of_cores(spark, monkeypatch):
+    borrowers = spark.range(140_000).selectExpr(
+        "concat('B_', id) AS borrower_id",
+        "'Thin File' AS borrower_type",
+        "hash(id) / 2e9 AS signal",
+        "int(hash(id) > hash(id, 1)) AS is_default",
+    )
+    models = []
+    for cores in (2, 16):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        spread_out = borrowers.repartition(cores)
+        models.append(fit_segment_models(spread_out, FEW_TREES, {"Thin File": ["signal"]}))
+    assert models[0] == models[1]
+    assert models[0]["Thin File"].trees[0].nodes[0].cover > 100_000
+    assert not list(Path(shared_folder(spark)).glob("classifier-*"))
+
+
+def test_training_rows_beyond_the_bound_are_drawn(odd_features):
+    for model in fit_segment_models(odd_features, replace(FEW_TREES, max_training_rows=30)).values():
+        assert model.trees[0].nodes[0].cover == pytest.approx(30, abs=15)
+
+
+def test_the_tuning_job_tries_eighteen_settings_on_two_training_sets(spark, small_dir, monkeypatch):
+    prepared = []
+    monkeypatch.setattr(training, "checkpointed", lambda df: prepared.append(df) or checkpointed(df))
+    results = jobs.tune_segment_models(spark, small_dir).collect()
+    assert len(prepared) == 2
+    assert sorted(row[:3] for row in results) == [*product(domain.SEGMENTS, (2, 4, 6), (25, 50, 100))]
+    for segment in domain.SEGMENTS:
+        own = [row for row in results if row.borrower_type == segment]
+        assert [row for row in own if row.is_best] == [min(own, key=lambda row: row.log_loss)]
 
 
 def test_a_converted_model_predicts_what_mllib_does_even_on_thresholds(spark):

@@ -1,7 +1,7 @@
 """A boosted-tree model, evaluated on one Arrow batch at a time.
 
 A hundred trees written as ``CASE`` expressions exceed the JVM's 64 KB method limit and lose code
-generation, and Spark has no Shapley values. So this is the one place where Python runs in tasks.
+generation, and Spark has no Shapley values. So they are evaluated in Python, inside the tasks.
 
 What a leaf adds to a row depends only on how the row answers the splits above that leaf.
 Neighbouring leaves are tabulated together over all possible answers, which leaves a few
@@ -224,12 +224,25 @@ class TreeModel:
         return sum(table.log_odds.take(table.pattern_of(rows)) for table in self._tables)
 
     def contributions(self, rows: Rows) -> np.ndarray:
-        """The Shapley values in log-odds: one line per row, one column per feature."""
+        """The Shapley values in log-odds: one line per row, one column per feature.
+
+        Terms that cancel leave exactly 0, so that rounding noise is never given as a reason.
+        """
         values = np.zeros((rows.size, len(self.features)))
         for table in self._tables:
             values += table.contributions.take(table.pattern_of(rows), axis=0)
+        values[np.abs(values) <= self._rounding_errors] = 0.0
         return values
 
+    @cached_property
+    def _rounding_errors(self) -> np.ndarray:
+        """By feature, a bound on the error of a sum whose terms are shares of the leaves below it."""
+        scales = np.zeros(len(self.features))
+        for table in self._tables:
+            tested = [self.features.index(split.feature) for split in table.bits]
+            scales[tested] += max(abs(leaf.value) for leaf in table.leaves)
+        return scales * 4 * MAX_DEPTH * np.finfo(float).eps
+
 
 @dataclass(frozen=True)
 class FittedModel(TreeModel):

@@ -1,5 +1,6 @@
 """Saving and loading what was fitted: feature statistics and tree models."""
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import count
@@ -7,14 +8,16 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom import domain, schemas
+from creditloom.errors import InputError
 from creditloom.operators.features import FeatureScale, FeatureStatistics
 from creditloom.operators.trees import Node, Tree, TreeModel
 from creditloom.runtime import small_table
 from creditloom.sources.outputs import OutputFolder
-from creditloom.sources.tables import collect_settings, read_table
+from creditloom.sources.tables import read_table
 
 # Models travel to every task, so their size is checked. Two standard models have 200 trees.
-MAX_TREES = 20_000
+MAX_TREES_SETTING = "spark.creditloom.maxTrees"
+DEFAULT_MAX_TREES = 20_000
 
 STATISTICS = "feature_statistics"
 TREES = "model_trees"
@@ -39,8 +42,7 @@ def save_statistics(folder: OutputFolder, statistics: FeatureStatistics) -> Data
 
 def load_statistics(folder: OutputFolder) -> FeatureStatistics:
     """The statistics that ``save_statistics`` left in ``folder``."""
-    table = folder.read(STATISTICS, STATISTICS_SCHEMA)
-    rows = collect_settings(table, len(domain.SCALED_FEATURES), "feature statistics")
+    rows = _collect(folder.read(STATISTICS, STATISTICS_SCHEMA))
     return {row.pop("feature"): FeatureScale(**row) for row in rows}
 
 
@@ -63,11 +65,17 @@ def save_models(folder: OutputFolder, models: Mapping[str, TreeModel]) -> None:
 
 def load_models(folder: OutputFolder) -> dict[str, TreeModel]:
     """The models that ``save_models`` left in ``folder``."""
-    lists = collect_settings(folder.read(FEATURE_LISTS, FEATURE_LISTS_SCHEMA), MAX_TREES, "models")
+    lists = _collect(folder.read(FEATURE_LISTS, FEATURE_LISTS_SCHEMA))
     features = {row["borrower_type"]: row["features"] for row in lists}
     return models_from(folder.read(TREES, TREES_SCHEMA), features)
 
 
+def digest(folder: OutputFolder) -> str:
+    """A short name that differs whenever the saved models or their feature statistics do."""
+    contents = sorted(load_statistics(folder).items()), load_models(folder)
+    return hashlib.sha256(repr(contents).encode()).hexdigest()[:12]
+
+
 def read_stored_models(spark: SparkSession, data_dir: str) -> dict[str, TreeModel]:
     """The models in production, from the source table of trees."""
     return models_from(read_table(spark, data_dir, TREES))
@@ -78,7 +86,7 @@ def models_from(
     features_by_segment: Mapping[str, Sequence[str]] = domain.FEATURES_BY_SEGMENT,
 ) -> dict[str, TreeModel]:
     """One model per segment from a table with one row per tree."""
-    rows = collect_settings(trees, MAX_TREES, "trees")
+    rows = _collect(trees)
     by_segment = defaultdict(list)
     for row in sorted(rows, key=lambda row: (row["boosting_round"], row["tree_id"])):
         nodes = tuple(Node(*node) for node in row["nodes"])
@@ -87,3 +95,15 @@ def models_from(
         segment: TreeModel(tuple(sorted(features_by_segment[segment])), tuple(own))
         for segment, own in sorted(by_segment.items())
     }
+
+
+def _collect(table: DataFrame) -> list[dict]:
+    """The rows of a table with at most one row per tree, after checking that they are few enough."""
+    limit = int(table.sparkSession.conf.get(MAX_TREES_SETTING, str(DEFAULT_MAX_TREES)))
+    rows = table.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise InputError(
+            f"The models have more than {limit} trees. Every task holds them all in memory; "
+            f"if there is room for more, raise the session setting {MAX_TREES_SETTING}."
+        )
+    return [row.asDict() for row in rows]

@@ -37,6 +37,15 @@ def test_a_value_on_the_threshold_goes_right_and_a_null_its_stated_way():
     assert model.contributions(rows).tolist() == [[-1, 0], [3, 0], [3, 0]]
 
 
+@pytest.mark.parametrize("left_cover", [1, 3, 7, 11, 29])
+def test_a_split_between_equal_leaves_contributes_exactly_nothing(left_cover):
+    idle = Node("b", 0.5, True, 3, 4, 30, None)
+    leaves = Node.leaf(70, -0.3), Node.leaf(left_cover, 0.1), Node.leaf(30 - left_cover, 0.1)
+    model = TreeModel(("a", "b"), (Tree(1, (STUMP.nodes[0], idle, *leaves)),))
+    found = model.contributions(as_rows(*({"a": a, "b": b} for a in (0, 1) for b in (0, 1))))
+    assert found[:, 0].all() and not found[:, 1].any()
+
+
 @settings(max_examples=60, deadline=None, derandomize=True, database=None)
 @given(
     seed=st.integers(0, 10**6),
@@ -85,10 +94,13 @@ def test_rows_pass_through_python_once_and_unused_signals_are_not_read(spark, sm
     assert "location:string" not in plan_of(result, "formatted")
 
 
-def test_more_trees_than_a_task_should_carry_are_refused(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(model_store, "MAX_TREES", 5)
-    with pytest.raises(InputError, match="more than 5 trees"):
-        model_store.read_stored_models(spark, odd_dir)
+def test_more_trees_than_the_session_allows_are_refused(spark, odd_dir):
+    session, setting = spark.newSession(), model_store.MAX_TREES_SETTING
+    session.conf.set(setting, "17")
+    with pytest.raises(InputError, match=f"more than 17 trees.*{setting}"):
+        model_store.read_stored_models(session, odd_dir)
+    session.conf.set(setting, "18")
+    assert len(model_store.read_stored_models(session, odd_dir)) == 2
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])

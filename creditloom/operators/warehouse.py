@@ -11,6 +11,13 @@ from creditloom.operators import star_schema
 from creditloom.operators.features import build_features
 from creditloom.operators.joins import star_join
 
+# The source tables behind the warehouse tables that do not come from the borrowers' signals.
+_SOURCES = {
+    schemas.RISK_ASSESSMENT: "risk_scores",
+    schemas.LOAN_PERFORMANCE: "loan_outcomes",
+    schemas.APPLICATIONS: "loan_applications",
+}
+
 
 class Warehouse:
     """The six tables, each fetched by ``fetch(name)`` when first used and then kept.
@@ -53,7 +60,11 @@ class Warehouse:
     @property
     def application_records(self) -> DataFrame:
         """The applications as stored, which is cheaper where copies would do no harm."""
-        return self.applications
+        return self.records(schemas.APPLICATIONS).select(schemas.APPLICATION.names)
+
+    def records(self, name: str) -> DataFrame:
+        """The stored rows behind a table, with its keys and with any copies that it hides."""
+        return self.table(name)
 
     def per_borrower(self, where: Column | None = None, **totals: Column) -> DataFrame:
         """Aggregates over each borrower's applications, or over those that meet ``where``.
@@ -86,23 +97,21 @@ class SourceWarehouse(Warehouse):
         self._source = cache(read_source)
         super().__init__(self._derive)
 
-    @property
-    def application_records(self) -> DataFrame:
-        return self._source("loan_applications").select(schemas.APPLICATION.names)
+    def records(self, name: str) -> DataFrame:
+        return self._source(_SOURCES.get(name, "borrower_signals"))
 
     def _derive(self, name: str) -> DataFrame:
-        source = self._source
         match name:
             case schemas.PROFILES:
-                return star_schema.borrower_profiles(source("borrower_signals"))
+                return star_schema.borrower_profiles(self.records(name))
             case schemas.ALTERNATIVE_DATA:
-                return star_schema.alternative_data(build_features(source("borrower_signals")))
+                return star_schema.alternative_data(build_features(self.records(name)))
             case schemas.TRADITIONAL_DATA:
-                return star_schema.traditional_data(source("borrower_signals"))
+                return star_schema.traditional_data(self.records(name))
             case schemas.RISK_ASSESSMENT:
-                return star_schema.risk_assessment(source("risk_scores"))
+                return star_schema.risk_assessment(self.records(name))
             case schemas.LOAN_PERFORMANCE:
-                outcomes = star_schema.distinct_outcomes(source("loan_outcomes"))
+                outcomes = star_schema.distinct_outcomes(self.records(name))
                 return star_schema.loan_performance(outcomes)
             case schemas.APPLICATIONS:
                 return star_schema.distinct_applications(self.application_records)

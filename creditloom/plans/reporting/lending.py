@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom import domain, schemas
@@ -117,8 +118,17 @@ def parameterised_warehouse_query(
     Parameters are data: nothing in one can change the statement. By default this totals the loans
     approved in the second half of 2023 by location and borrower type.
     """
-    named = [name for name in schemas.WAREHOUSE_TABLES if name in statement.lower()]
-    open_warehouse(spark, location).register_views(named)
+    warehouse = open_warehouse(spark, location)
+    for name in schemas.WAREHOUSE_TABLES:
+        spark.catalog.dropTempView(name)
+    # A view of the source tables can cost a pass to set up, so unnamed ones wait until missed.
+    warehouse.register_views(name for name in schemas.WAREHOUSE_TABLES if name in statement.lower())
+    try:
+        return spark.sql(statement, args=list(parameters))
+    except AnalysisException as error:
+        if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+            raise
+    warehouse.register_views()
     return spark.sql(statement, args=list(parameters))
 
 

@@ -1,16 +1,18 @@
 """Analyst and dashboard reports on seven made-up borrowers who sit on the edges of every band."""
 
+import random
 from collections import defaultdict
 
 import pytest
 
-from creditloom.domain import SEGMENTS
+from creditloom.domain import EMPLOYMENT_TYPES, LOCATIONS, SEGMENTS, TIERS
 from creditloom.errors import MissingInputError
+from creditloom.operators import selections
 from creditloom.operators.portfolio import Portfolio
 from creditloom.operators.selections import Selection
 from creditloom.plans.reporting import lending, policy, portfolio
 from creditloom.sources.warehouse_store import open_warehouse
-from tests.building import deliver, selection, write_tables
+from tests.building import deliver, odd_tables, selection, write_tables
 from tests.comparing import assert_matches, assert_rows, plan_of, rows_of, sql_result
 
 COLUMNS = (
@@ -103,6 +105,12 @@ def test_a_parameter_cannot_change_the_statement(spark, seven):
         assert_rows(result, [(matches,)])
 
 
+def test_a_statement_never_sees_the_tables_of_an_earlier_warehouse(spark, seven, odd_dir):
+    lending.parameterised_warehouse_query(spark, odd_dir)
+    statement, table = "SELECT count(*) FROM IDENTIFIER(?)", "dim_borrower_profiles"
+    assert_rows(lending.parameterised_warehouse_query(spark, seven, statement, [table]), [(7,)])
+
+
 def test_the_pilot_takes_only_its_earliest_members(spark, odd_dir):
     sizes = policy.pilot_cohort_review(spark, odd_dir, size=3).select("cohort", "borrowers")
     assert dict(rows_of(sizes))["Pilot"] == 3
@@ -148,6 +156,35 @@ def test_an_empty_book_still_gets_its_reports(spark, tmp_path, job):
     assert_matches(job(spark, data_dir), sql_result(job.__name__, data_dir))
 
 
+def test_a_thousand_and_one_selections_refresh_in_one_call(spark, tmp_path, output):
+    rng = random.Random(11)
+    offered = {
+        "borrower_types": [*SEGMENTS, "thin file"],
+        "risk_categories": TIERS,
+        "employment_types": EMPLOYMENT_TYPES,
+        "locations": [*LOCATIONS, None],
+        "loan_statuses": ["Approved", "Declined", "Pending", "approved"],
+    }
+
+    def saved(number):
+        lists = {name: rng.choices(all_, k=rng.choice([0, 0, 1, 6])) for name, all_ in offered.items()}
+        return selection(number, rng.randint(-5, 41), rng.choice([24, 40, 69, 2**31 - 1]), **lists)
+
+    tables = odd_tables() | {"saved_selections": list(map(saved, range(1001)))}
+    data_dir = write_tables(tmp_path / "data", **tables)
+    assert portfolio.dashboard_refresh(spark, data_dir, output.root).count() == 7 * 1001
+    for name in portfolio.DATASETS:
+        assert_matches(spark.read.parquet(output.path(name)), sql_result(name, data_dir))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_selections_beyond_the_broadcast_limit_are_joined_by_a_shuffle(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(selections, "MAX_BROADCAST_BYTES", 0)
+    listed = portfolio.selected_early_defaults(spark, odd_dir)
+    assert "Broadcast" not in plan_of(listed)
+    assert_matches(listed, sql_result("selected_early_defaults", odd_dir))
+
+
 def test_a_dashboard_without_selections_is_empty(spark, seven):
     assert portfolio.dashboard_refresh(spark, seven).count() == 0
 

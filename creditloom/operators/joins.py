@@ -64,6 +64,12 @@ def _hot_hashes(rows: DataFrame, key: str, partitions: int) -> list[int]:
     return [hashed for hashed, count in candidates if count > threshold]
 
 
+def keys_of(batch: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The keys of the cached ``batch``, to filter by: broadcast if few, and else without repeats."""
+    keys = batch.select(key)
+    return F.broadcast(keys) if batch.count() <= max_keys else keys.distinct()
+
+
 def narrowed_to(
     table: DataFrame, batch: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS
 ) -> DataFrame:
@@ -82,6 +88,7 @@ def join_summary(
     summary: DataFrame,
     keys: Sequence[str],
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    how: str = "inner",
 ) -> DataFrame:
     """Give each row the one ``summary`` row of its group; null is a key value like any other.
 
@@ -92,6 +99,6 @@ def join_summary(
     rows = rows.withColumn("_group", group)
     head = summary.limit(max_broadcast_rows + 1).toArrow()
     if head.num_rows > max_broadcast_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return salted_lookup(rows, summary, "_group", "inner").drop("_group")
+        return salted_lookup(rows, summary, "_group", how).drop("_group")
     whole = rows.sparkSession.createDataFrame(head, summary.schema)
-    return rows.join(F.broadcast(whole), "_group").drop("_group")
+    return rows.join(F.broadcast(whole), "_group", how).drop("_group")

@@ -4,9 +4,10 @@ Which row of a borrower counts is decided by the rows' own dates and ids, never
 Repeats, late rows and the size or order of batches therefore cannot change a result.
 """
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom import schemas
@@ -14,9 +15,13 @@ from creditloom.functions.bands import risk_category, utc_month
 from creditloom.functions.loans import approved_amount
 from creditloom.functions.numeric import percent, total
 from creditloom.functions.predicates import is_approved
-from creditloom.operators.ordering import latest_per_key
+from creditloom.operators.ordering import first_per_group, latest_per_key
 from creditloom.operators.star_schema import with_tier
 
+# For each UTC month of receipt, named by its first day, the number of its rows and their checksum.
+Receipt = dict[str, int]
+Receipts = dict[str, Receipt]
+
 UNSCORED = "Unscored"
 APPLICATION_MONTH = "application_month"
 
@@ -32,17 +37,33 @@ CURRENT_SIGNALS = schemas.schema_of(**schemas.types_of(schemas.SIGNALS), **_READ
 CURRENT_ASSESSMENTS = schemas.schema_of(**schemas.types_of(schemas.ASSESSMENTS), **_READING_ORIGIN)
 
 
-def received_months(feed: DataFrame) -> list[date]:
-    """The UTC months in which a feed received rows, in order."""
-    months = feed.select(utc_month(F.col("received_at"))).distinct().collect()
-    return sorted(month for (month,) in months)
+def unapplied(feed: DataFrame, applied: Receipts) -> Receipts:
+    """In order, the feed's months that are new or have changed since ``applied`` was written."""
+    months = feed.groupBy(_received_month()).agg(F.count("*"), F.sum(F.hash("received_at")))
+    found = {month: {"rows": rows, "checksum": digest} for month, rows, digest in months.collect()}
+    return {month: found[month] for month in sorted(found) if found[month] != applied.get(month)}
+
+
+def _received_month() -> Column:
+    return utc_month(F.col("received_at")).cast("string")
+
+
+def _is_received_before(day: date) -> Column:
+    return F.col("received_at") < datetime(day.year, day.month, day.day, tzinfo=UTC)
 
 
-def received_in(feed: DataFrame, month: date) -> DataFrame:
-    """The rows received in a UTC month, as a range that the scan can use to skip the others."""
-    start = datetime(month.year, month.month, 1, tzinfo=UTC)
-    end = start.replace(year=month.year + month.month // 12, month=month.month % 12 + 1)
-    return feed.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+def received_before(feed: DataFrame, day: date) -> DataFrame:
+    """The rows received before a UTC day began."""
+    return feed.where(_is_received_before(day))
+
+
+def received_in(feed: DataFrame, months: Iterable[str]) -> DataFrame:
+    """The rows received in these UTC months, as ranges that the scan can use to skip the others."""
+    wanted = F.lit(False)
+    for start in map(date.fromisoformat, months):
+        end = start.replace(year=start.year + start.month // 12, month=start.month % 12 + 1)
+        wanted |= ~_is_received_before(start) & _is_received_before(end)
+    return feed.where(wanted)
 
 
 def as_scores(rows: DataFrame) -> DataFrame:
@@ -60,6 +81,14 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     return latest_per_key(readings, "borrower_id", READING_RECENCY, lasting=["is_default"])
 
 
+def latest_per_month(readings: DataFrame) -> DataFrame:
+    """Each borrower's most recent reading of every ``observed_month``, which is a UTC month."""
+    dated = readings.withColumn("observed_month", utc_month(F.col("observed_at")))
+    newest_first = [F.desc(name) for name in READING_RECENCY]
+    latest = first_per_group(dated, 1, newest_first, ["borrower_id", "observed_month"], "recency")
+    return latest.drop("recency")
+
+
 def tier_migration(recorded: DataFrame, rescorings: DataFrame) -> DataFrame:
     """How many borrowers went from each tier on record to each tier of their newest score."""
     tier = risk_category(F.col("risk_probability"))
@@ -84,10 +113,10 @@ def with_application_month(applications: DataFrame) -> DataFrame:
     return applications.withColumn(APPLICATION_MONTH, F.trunc("application_date", "month"))
 
 
-def months_touched(applications: DataFrame) -> dict[date, list[date | None]]:
+def months_touched(applications: DataFrame) -> dict[str, list[date | None]]:
     """For each month of receipt, the application months that it brings rows for."""
-    pairs = applications.select(utc_month(F.col("received_at")), APPLICATION_MONTH).distinct()
-    touched: dict[date, list[date | None]] = {}
+    pairs = applications.select(_received_month(), APPLICATION_MONTH).distinct()
+    touched: dict[str, list[date | None]] = {}
     for received, made in pairs.collect():
         touched.setdefault(received, []).append(made)
     return touched

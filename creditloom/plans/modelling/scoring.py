@@ -10,13 +10,27 @@ from pyspark.sql import functions as F
 from creditloom.operators import explanations, scoring
 from creditloom.operators.features import FeatureStatistics, apply_statistics, fit_statistics
 from creditloom.operators.scoring import Models
-from creditloom.runtime import cached, spread
+from creditloom.plans.preparation.features import saved_statistics
+from creditloom.runtime import spread
 from creditloom.sources.model_store import load_models, load_statistics, read_stored_models
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.stage_files import ASSESSMENT_FILE
 from creditloom.sources.tables import read_signals, read_table
 
 
+def statistics_and_models(
+    output: OutputFolder, data_dir: str, models_dir: str | None = None
+) -> tuple[FeatureStatistics, Models]:
+    """What a job that runs again and again scores with.
+
+    Without a ``models_dir``, the population's statistics are fitted once and kept in ``output``.
+    """
+    if models_dir:
+        saved = OutputFolder(output.spark, models_dir)
+        return load_statistics(saved), load_models(saved)
+    return saved_statistics(output, data_dir), read_stored_models(output.spark, data_dir)
+
+
 def _inputs(
     spark: SparkSession, data_dir: str, models_dir: str | None
 ) -> tuple[DataFrame, FeatureStatistics, Models]:
@@ -39,12 +53,11 @@ def _features_and_models(
 def score_with_stored_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
-    """Score every borrower with their segment's model; publish the scores and the assessments."""
-    output = OutputFolder.at(spark, output_dir)
+    """Score every borrower with their segment's model, and publish the assessments."""
+    scored = scoring.score(*_features_and_models(spark, data_dir, models_dir))
+    ASSESSMENT_FILE.write(scored, OutputFolder.at(spark, output_dir), "parquet")
     results = ("log_odds", "risk_probability", "predicted_default", "risk_category")
-    with cached(scoring.score(*_features_and_models(spark, data_dir, models_dir))) as scored:
-        ASSESSMENT_FILE.write(scored, output, "parquet")
-        return output.publish("scores", scored.select("borrower_id", "borrower_type", *results))
+    return scored.select("borrower_id", "borrower_type", *results)
 
 
 def feature_contributions(

@@ -10,10 +10,16 @@ from creditloom import domain, schemas
 from creditloom.operators import star_schema
 from creditloom.operators.features import build_features
 from creditloom.runtime import cached
+from creditloom.sources.csv_files import CsvRecords
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.stage_files import ASSESSMENT_FILE, OUTCOME_FILE, REQUEST_FILE
 from creditloom.sources.tables import read_signals, read_table, table_path
-from creditloom.sources.warehouse_store import WarehouseStore, buckets_for, open_warehouse
+from creditloom.sources.warehouse_store import (
+    WarehouseStore,
+    buckets_for,
+    in_buckets,
+    open_warehouse,
+)
 
 LENDING_SOURCES = (
     "borrower_signals",
@@ -40,23 +46,24 @@ def run_load_stage(
     as_of: date,
     model_version: str = domain.MODEL_VERSION,
     progress: Progress = log_progress,
+    csv_records: CsvRecords = "multi-line",
 ) -> DataFrame:
     """Split an assessment file into the six warehouse tables, replacing their contents.
 
     The tables can then be queried by name in this session. Returns them joined. The same inputs
-    and date always give the same tables.
+    and date always give the same tables, and a load that fails leaves the earlier ones readable.
     """
-    assessments = ASSESSMENT_FILE.read(spark, assessments_path)
-    outcomes = OUTCOME_FILE.read(spark, outcomes_path)
-    requests = REQUEST_FILE.read(spark, requests_path)
-    store = WarehouseStore.create(spark, location, buckets_for(spark, assessments_path))
-    with cached(store.in_buckets(assessments)) as rows:
+    assessments = ASSESSMENT_FILE.read(spark, assessments_path, csv_records)
+    outcomes = OUTCOME_FILE.read(spark, outcomes_path, csv_records)
+    requests = REQUEST_FILE.read(spark, requests_path, csv_records)
+    store, buckets = WarehouseStore(spark, location), buckets_for(spark, assessments_path)
+    with cached(in_buckets(assessments, buckets)) as rows:
 
         def build(name: str) -> DataFrame:
             progress(name)
             return star_schema.loaded_table(name, rows, outcomes, requests, as_of, model_version)
 
-        store.replace_all(build)
+        store.replace_all(build, buckets)
     warehouse = store.tables()
     warehouse.register_views()
     return warehouse.joined()
@@ -101,7 +108,7 @@ def warehouse_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_key_violations(spark: SparkSession, location: str) -> DataFrame:
-    """Count null, repeated and orphan keys in the six tables that the reports read."""
+    """Count null, repeated and orphan keys in the six tables that reports read, as stored."""
     warehouse = open_warehouse(spark, location)
-    tables = {name: warehouse.table(name) for name in schemas.WAREHOUSE_TABLES}
+    tables = {name: warehouse.records(name) for name in schemas.WAREHOUSE_TABLES}
     return star_schema.key_violations(tables, parent=schemas.PROFILES)

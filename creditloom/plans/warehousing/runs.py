@@ -3,19 +3,20 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom import domain
+from creditloom.errors import MissingInputError
 from creditloom.operators.scoring import score
 from creditloom.operators.training import Boosting
 from creditloom.plans.modelling.training import run_assessment_stage
 from creditloom.plans.preparation.features import run_feature_stage
 from creditloom.plans.preparation.segments import run_segment_stage
 from creditloom.plans.warehousing.loading import Progress, log_progress, run_load_stage
-from creditloom.sources import filesystem
-from creditloom.sources.model_store import read_stored_models
+from creditloom.sources import filesystem, model_store
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.stage_files import (
     ASSESSMENT_FILE,
@@ -25,19 +26,27 @@ from creditloom.sources.stage_files import (
     FileFormat,
 )
 from creditloom.sources.tables import table_path
-from creditloom.sources.warehouse_store import is_loaded, open_warehouse
+from creditloom.sources.warehouse_store import WarehouseStore, open_warehouse
 
 Stage = Literal["features", "segments", "assessments", "warehouse"]
 
 RUN_NOTE = "_run.json"
 
+# The stage whose saved file each later stage reads.
+INPUT_OF: dict[Stage, Stage] = {
+    "segments": "features",
+    "assessments": "features",
+    "warehouse": "assessments",
+}
+
 
 @dataclass(frozen=True)
 class Run:
     """The stages over one set of source tables, writing to one folder.
 
     With ``boosting`` settings, a run reports on the segments and trains new models. Without them
-    it scores with the stored models. Each stage reads only what the one before has saved.
+    it scores with the stored models, or with the models and feature statistics in ``models_dir``.
+    Each stage reads only what the one before has saved.
     """
 
     data_dir: str
@@ -46,10 +55,13 @@ class Run:
     boosting: Boosting | None = None
     file_format: FileFormat = "parquet"
     progress: Progress = log_progress
+    models_dir: str | None = None
 
     def start_at(self, first: Stage) -> DataFrame:
         """Run ``first`` and every later stage, and return the warehouse's tables joined."""
         self._check_load_inputs()
+        if first in INPUT_OF and not self._is_stored(INPUT_OF[first]):
+            raise MissingInputError(f"{self.output.root} holds no complete {INPUT_OF[first]} file.")
         stages = self._stages()
         names = list(stages)
         for position in range(names.index(first), len(names)):
@@ -66,7 +78,7 @@ class Run:
         complete, so neither a partly written file nor one from an older run is trusted.
         """
         note = filesystem.read_note(self._spark, self.output.path(RUN_NOTE))
-        finished = note["finished"] if note.get("settings") == self._settings() else []
+        finished = note["finished"] if note.get("settings") == self._settings else []
         for stage in self._stages():
             if stage not in finished or not self._is_stored(stage):
                 return self.start_at(stage)
@@ -86,7 +98,9 @@ class Run:
 
     def _build_features(self) -> DataFrame:
         signals = table_path(self.data_dir, "borrower_signals")
-        return run_feature_stage(self._spark, signals, self.output.root, self.file_format)
+        return run_feature_stage(
+            self._spark, signals, self.output.root, self.file_format, self.models_dir
+        )
 
     def _compare_segments(self) -> DataFrame:
         return run_segment_stage(self._spark, self._features, self.output.root)
@@ -98,7 +112,11 @@ class Run:
 
     def _score(self) -> DataFrame:
         features = FEATURE_FILE.read(self._spark, self._features)
-        scored = score(features, read_stored_models(self._spark, self.data_dir))
+        if self.models_dir:
+            models = model_store.load_models(OutputFolder(self._spark, self.models_dir))
+        else:
+            models = model_store.read_stored_models(self._spark, self.data_dir)
+        scored = score(features, models)
         ASSESSMENT_FILE.write(scored, self.output, self.file_format)
         return scored
 
@@ -115,7 +133,7 @@ class Run:
 
     def _is_stored(self, stage: Stage) -> bool:
         if stage == "warehouse":
-            return is_loaded(self._spark, self._warehouse)
+            return WarehouseStore(self._spark, self._warehouse).is_loaded
         outputs = {
             "features": self._features,
             "segments": self.output.path("segment_summary"),
@@ -123,11 +141,13 @@ class Run:
         }
         return filesystem.is_complete(self._spark, outputs[stage])
 
+    @cached_property
     def _settings(self) -> list[str]:
-        return list(map(str, (self.data_dir, self.as_of, self.boosting, self.file_format)))
+        saved = self.models_dir and model_store.digest(OutputFolder(self._spark, self.models_dir))
+        return list(map(str, (self.data_dir, self.as_of, self.boosting, self.file_format, saved)))
 
     def _record(self, finished: list[Stage]) -> None:
-        note = {"settings": self._settings(), "finished": finished}
+        note = {"settings": self._settings, "finished": finished}
         filesystem.write_note(self._spark, self.output.path(RUN_NOTE), note)
 
     @property
@@ -185,12 +205,15 @@ def finish_scoring_run(
     output_dir: str | None = None,
     as_of: date = domain.SNAPSHOT_DATE,
     progress: Progress = log_progress,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Score with the stored models and load the warehouse, skipping stages that are already done.
 
-    Returns one row per borrower, with columns from each of the six tables.
+    With a ``models_dir``, the models and feature statistics saved there are used. Returns one row
+    per borrower, with columns from each of the six tables.
     """
-    run = Run(data_dir, OutputFolder.at(spark, output_dir), as_of, progress=progress)
+    output = OutputFolder.at(spark, output_dir)
+    run = Run(data_dir, output, as_of, progress=progress, models_dir=models_dir)
     return run.resume().select(
         "borrower_id",
         "borrower_type",

@@ -1,34 +1,119 @@
-"""Keeping stored tables current from the feeds. Running a job again on its folder is safe."""
+"""Keeping stored tables current from the feeds.
 
+A feed is applied in one batch per UTC month of receipt, and each table keeps a receipt of its batches.
+A later run applies only the months that are new or have gained rows; without any, it writes nothing.
+"""
+
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from creditloom import schemas
 from creditloom.functions.predicates import has_borrower
 from creditloom.operators import updates
 from creditloom.operators.features import apply_statistics
 from creditloom.operators.scoring import score
-from creditloom.plans.preparation.features import saved_statistics
-from creditloom.runtime import concurrently, spread
+from creditloom.operators.warehouse import SourceWarehouse
+from creditloom.plans.modelling.scoring import statistics_and_models
+from creditloom.plans.reporting.lending import analyst_report_pack
+from creditloom.runtime import concurrently, small_table, spread
 from creditloom.sources.application_store import ApplicationStore
 from creditloom.sources.batch_tables import UpsertTable
-from creditloom.sources.model_store import read_stored_models
 from creditloom.sources.outputs import OutputFolder
-from creditloom.sources.tables import read_signals, read_table
+from creditloom.sources.tables import read_signals, read_table, table_path
+from creditloom.sources.warehouse_store import WarehouseStore, buckets_for, in_buckets
+
+APPLIED_BATCHES = schemas.schema_of(
+    table_name=schemas.TEXT, received_month=schemas.DATE, delivered_rows=schemas.LONG
+)
+
+
+def update_warehouse(spark: SparkSession, location: str, data_dir: str) -> DataFrame:
+    """Bring new applications and re-scorings into the loaded warehouse that the reports read.
+
+    Each batch becomes a version of its own, so a stop leaves the one before it readable. The tables
+    can then be queried by name in this session. Returns the batches that were applied.
+    """
+    store = WarehouseStore(spark, location)
+    feeds = {
+        schemas.APPLICATIONS: ("loan_applications", store.add_applications),
+        schemas.RISK_ASSESSMENT: (
+            "risk_score_updates",
+            lambda batch, receipts: store.upsert_scores(updates.as_scores(batch), receipts),
+        ),
+    }
+    applied = []
+    for table, (source, apply) in feeds.items():
+        feed = read_table(spark, data_dir, source)
+        for month, receipt in updates.unapplied(feed, store.manifest.receipts.get(table, {})).items():
+            apply(updates.received_in(feed, [month]), {month: receipt})
+            applied.append((table, date.fromisoformat(month), receipt["rows"]))
+    store.tables().register_views()
+    return small_table(spark, applied, APPLIED_BATCHES)
+
+
+def update_warehouse_and_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    opening_day: date = date(2024, 1, 1),
+) -> DataFrame:
+    """Publish the analyst reports for the book at ``opening_day``, and again with all updates.
+
+    The warehouse in ``<output_dir>/warehouse`` is loaded with the scores on record and the
+    applications received before that day (UTC), and then updated. Returns both states' control totals.
+    """
+    output = OutputFolder.at(spark, output_dir)
+    location = output.path("warehouse")
+
+    def at_opening(name: str) -> DataFrame:
+        rows = read_table(spark, data_dir, name)
+        return updates.received_before(rows, opening_day) if name == "loan_applications" else rows
+
+    book = SourceWarehouse(at_opening)
+    tables = {name: book.table(name) for name in schemas.WAREHOUSE_TABLES}
+    buckets = buckets_for(spark, table_path(data_dir, "borrower_signals"))
+
+    def laid_out(name: str) -> DataFrame:
+        return tables[name] if name == schemas.APPLICATIONS else in_buckets(tables[name], buckets)
+
+    def publish(state: str) -> DataFrame:
+        totals = analyst_report_pack(spark, location, output.path(f"reports_{state}"))
+        return totals.select(F.lit(state).alias("state"), "*")
+
+    WarehouseStore(spark, location).replace_all(laid_out, buckets)
+    before = publish("before")
+    update_warehouse(spark, location, data_dir)
+    return before.union(publish("after"))
+
+
+def _merge_by_month(
+    table: UpsertTable,
+    feed: DataFrame,
+    months: updates.Receipts,
+    prepare: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    for month, receipt in months.items():
+        table.upsert(prepare(updates.received_in(feed, [month])))
+        table.add_receipts({month: receipt})
+    table.compact_if_worthwhile()
+    return table.read()
 
 
 def merge_risk_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge re-scorings into the risk table month by month; an older score never wins."""
+    """Merge re-scorings into a table of current scores; an older score never wins.
+
+    This table stands alone. ``update_warehouse`` does the same for the one that reports read.
+    """
     folder = OutputFolder.at(spark, output_dir).subfolder("current_scores")
     table = UpsertTable(folder, updates.CURRENT_SCORES, updates.latest_scores)
     table.start_with(updates.as_scores(read_table(spark, data_dir, "risk_scores")))
     feed = read_table(spark, data_dir, "risk_score_updates")
-    for month in updates.received_months(feed):
-        table.upsert(updates.as_scores(updates.received_in(feed, month)))
-    table.compact()
-    return table.read()
+    return _merge_by_month(table, feed, updates.unapplied(feed, table.receipts()), updates.as_scores)
 
 
 def merge_signal_updates(
@@ -40,23 +125,22 @@ def merge_signal_updates(
     table = UpsertTable(output.subfolder("current_signals"), layout, updates.latest_readings)
     table.start_with(read_signals(spark, data_dir))
     feed = read_table(spark, data_dir, "signal_updates")
-    output.publish("quarantined_updates", feed.where(~has_borrower()).distinct())
-    for month in updates.received_months(feed):
-        table.upsert(updates.received_in(feed, month).where(has_borrower()).to(layout))
-    table.compact()
-    return table.read()
+    months = updates.unapplied(feed, table.receipts())
+    if months or not output.has("quarantined_updates"):
+        output.publish("quarantined_updates", feed.where(~has_borrower()).distinct())
+    return _merge_by_month(table, feed, months, lambda batch: batch.where(has_borrower()).to(layout))
 
 
 def rescore_changed_borrowers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
     """Score only the borrowers with new readings, and merge them into the stored assessments.
 
-    The whole population is scored just once, when the folder holds no assessments yet.
+    The whole population is scored just once, when the folder holds no assessments yet. With a
+    ``models_dir``, the models and feature statistics saved there are used.
     """
     output = OutputFolder.at(spark, output_dir)
-    statistics = saved_statistics(output, data_dir)
-    models = read_stored_models(spark, data_dir)
+    statistics, models = statistics_and_models(output, data_dir, models_dir)
     layout = updates.CURRENT_ASSESSMENTS
 
     def assess(signals: DataFrame) -> DataFrame:
@@ -64,8 +148,12 @@ def rescore_changed_borrowers(
 
     table = UpsertTable(output.subfolder("current_assessments"), layout, updates.latest_readings)
     table.start_with(assess(spread(read_signals(spark, data_dir), "borrower_id")))
-    readings = read_table(spark, data_dir, "signal_updates").where(has_borrower())
-    table.upsert(assess(updates.latest_readings(readings.to(updates.CURRENT_SIGNALS))))
+    feed = read_table(spark, data_dir, "signal_updates")
+    if months := updates.unapplied(feed, table.receipts()):
+        readings = updates.received_in(feed, months).where(has_borrower())
+        table.upsert(assess(updates.latest_readings(readings.to(updates.CURRENT_SIGNALS))))
+        table.add_receipts(months)
+    table.compact_if_worthwhile()
     return table.read().select(
         "borrower_id", "update_id", "borrower_type", "risk_probability", "risk_category"
     )
@@ -78,28 +166,29 @@ def tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_application_batches(store: ApplicationStore, feed: DataFrame) -> None:
-    """Insert the feed in one batch per month of receipt, from the first unfinished one on.
+    """Insert each month of receipt that is unfinished, or has gained rows since it was finished.
 
-    The newest month never counts as finished, because it may go on receiving rows. Copies of an
-    application share its time of receipt, so batches do not overlap and can run side by side.
+    Copies of an application share its time of receipt, so batches do not overlap and can run side
+    by side.
     """
-    applications = updates.with_application_month(feed)
+    months = updates.unapplied(feed, store.finished_batches())
+    applications = updates.with_application_month(updates.received_in(feed, months))
     touched = updates.months_touched(applications)
 
-    def load(month: date) -> None:
-        store.insert_new(updates.received_in(applications, month), touched[month])
-        if month < max(touched):
-            store.finish_batch(month)
+    def load(month: str) -> None:
+        store.insert_new(updates.received_in(applications, [month]), touched[month])
+        store.finish_batch(month, months[month])
 
-    concurrently(feed.sparkSession, load, sorted(touched.keys() - store.finished_batches()))
+    concurrently(feed.sparkSession, load, months)
 
 
 def append_new_applications(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add new applications to the fact table, late ones to their own month, and total the months.
+    """Add new applications to a history by month, late ones to their own, and total the months.
 
-    After the backlog, a second pass picks up whatever arrived while the first was running.
+    After the backlog, a second pass picks up whatever arrived while the first was running. This
+    history stands alone; ``update_warehouse`` adds applications to the table that reports read.
     """
     store = ApplicationStore(OutputFolder.at(spark, output_dir).subfolder("applications"))
     load_application_batches(store, read_table(spark, data_dir, "loan_applications"))

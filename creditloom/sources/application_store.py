@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from creditloom import schemas
 from creditloom.operators.star_schema import distinct_applications
-from creditloom.operators.updates import APPLICATION_MONTH
+from creditloom.operators.updates import APPLICATION_MONTH, Receipt, Receipts
 from creditloom.sources import filesystem
 from creditloom.sources.outputs import OutputFolder
 
@@ -57,12 +57,13 @@ class ApplicationStore:
             self.folder.root, mode="overwrite", partitionBy=[APPLICATION_MONTH, "load_id"]
         )
 
-    def finished_batches(self) -> set[date]:
-        """The months of receipt whose batches were inserted to the end."""
-        names = filesystem.names_in(self.folder.spark, self.folder.path(FINISHED_BATCHES))
-        return set(map(date.fromisoformat, names))
+    def finished_batches(self) -> Receipts:
+        """What each month of receipt held when its batch was inserted to the end."""
+        spark, markers = self.folder.spark, self.folder.subfolder(FINISHED_BATCHES)
+        months = filesystem.names_in(spark, markers.root)
+        return {month: filesystem.read_note(spark, markers.path(month)) for month in months}
 
-    def finish_batch(self, month: date) -> None:
-        """Record that the batch received in ``month`` is stored."""
-        marker = self.folder.subfolder(FINISHED_BATCHES).path(month.isoformat())
-        filesystem.write_note(self.folder.spark, marker, {})
+    def finish_batch(self, month: str, receipt: Receipt) -> None:
+        """Record that the rows received in ``month`` so far are stored."""
+        marker = self.folder.subfolder(FINISHED_BATCHES).path(month)
+        filesystem.write_note(self.folder.spark, marker, receipt)

@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditloom.operators.joins import MAX_BROADCAST_KEYS
+from creditloom.operators.updates import Receipts
 from creditloom.sources import filesystem
 from creditloom.sources.outputs import OutputFolder
 
 BATCH_PREFIX = "batch="
+RECEIPTS = "_receipts.json"
 COMPACT_SHARE = 0.1
 
 
@@ -87,11 +90,11 @@ class RunningTotals:
 
 
 class UpsertTable:
-    """A table with one row per key, where ``combine`` reduces a key's rows to one.
+    """A table with one row per ``key``, where ``combine`` reduces a key's rows to one.
 
     An upsert writes only the batch's rows, so its cost does not grow with the table. Reading
-    combines them with the last full copy. Every ``compact_after`` batches that copy is renewed,
-    provided that the changes have grown large enough beside it to be worth the rewrite.
+    combines them with their keys' rows in the last full copy. Every ``compact_after`` batches that
+    copy is renewed, provided that the changes have grown large enough to be worth the rewrite.
     """
 
     def __init__(
@@ -100,11 +103,23 @@ class UpsertTable:
         schema: StructType,
         combine: Callable[[DataFrame], DataFrame],
         compact_after: int = 16,
+        key: str = "borrower_id",
     ):
+        self._folder = folder
         self._copies = BatchLog(folder.subfolder("full"), schema)
         self._changes = BatchLog(folder.subfolder("changes"), schema)
         self._combine = combine
         self._compact_after = compact_after
+        self._key = key
+
+    def receipts(self) -> Receipts:
+        """Which rows of its feed the table holds. If this note is lost, they are merged again."""
+        return filesystem.read_note(self._folder.spark, self._folder.path(RECEIPTS))
+
+    def add_receipts(self, receipts: Receipts) -> None:
+        """Record that these months of the feed have been merged."""
+        path = self._folder.path(RECEIPTS)
+        filesystem.write_note(self._folder.spark, path, self.receipts() | receipts)
 
     def version(self) -> int | None:
         """The number of the latest batch; ``None`` if nothing was ever stored."""
@@ -119,29 +134,38 @@ class UpsertTable:
         """Merge a batch, under the next number unless it has one of its own."""
         number = (self.version() or 0) + 1 if number is None else number
         self._changes.write(number, self._combine(rows))
+        if len(self._parts()[1]) % self._compact_after == 0:
+            self.compact_if_worthwhile()
+
+    def compact_if_worthwhile(self) -> None:
+        """Write a new full copy if the changes have reached ``COMPACT_SHARE`` of the last one."""
         copy, changes = self._parts()
-        if len(changes) % self._compact_after == 0 and (
-            self._changes.size_in_bytes(changes) >= COMPACT_SHARE * self._copies.size_in_bytes(copy)
-        ):
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the current rows as a new full copy, which any Parquet reader can use."""
-        changes = self._parts()[1]
-        if changes:
+        threshold = COMPACT_SHARE * self._copies.size_in_bytes(copy)
+        if changes and self._changes.size_in_bytes(changes) >= threshold:
             self._copies.write(changes[-1], self.read())
 
-    def read(
-        self,
-        up_to: float = math.inf,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """The rows now, or after the batch ``up_to``. ``narrow`` may leave keys out beforehand."""
-        copy, changes = self._parts(up_to)
-        rows = self._copies.read(copy)
+    def read(self, max_broadcast_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+        """The current rows.
+
+        If the changes are counted and found few, their keys are broadcast, and all other rows pass
+        from the scan without being shuffled or sorted.
+        """
+        copy, changes = self._parts()
+        stored = self._copies.read(copy)
         if not changes:
-            return narrow(rows)
-        return self._combine(narrow(rows.unionByName(self._changes.read(changes))))
+            return stored
+        changed = self._changes.read(changes)
+        if changed.count() > max_broadcast_keys:
+            return self._combine(stored.unionByName(changed))
+        keys = F.broadcast(changed.select(self._key))
+        touched = stored.join(keys, self._key, "semi").unionByName(changed)
+        return stored.join(keys, self._key, "anti").unionByName(self._combine(touched))
+
+    def look_up(self, keys: DataFrame, up_to: float = math.inf) -> DataFrame:
+        """The rows of these keys now, or after the batch ``up_to``."""
+        copy, changes = self._parts(up_to)
+        rows = self._copies.read(copy).unionByName(self._changes.read(changes))
+        return self._combine(rows.join(keys, self._key, "semi"))
 
     def _parts(self, up_to: float = math.inf) -> tuple[list[int], list[int]]:
         """The last full copy, if there is one, and the batches after it."""

@@ -1,123 +1,189 @@
-"""The warehouse on disk: six Parquet tables in one folder, known to the session's catalog.
+"""The warehouse on disk: six Parquet tables in one folder, in numbered versions.
+
+A load or an update writes new folders, ``<table>/version=N``, and then a manifest that says which
+folders make up each table. Readers follow the newest whole manifest. So they see a change all at once,
+and one that stops midway leaves the version before it as it was.
 
 The five borrower tables are as long as the population, so none can be broadcast. They are bucketed
-and sorted on ``borrower_id`` instead, and join each other without a shuffle. The applications are
-not bucketed, because one borrower may hold a large share of them.
+and sorted on ``borrower_id`` instead, and join each other without a shuffle. Batches of new scores are
+bucketed alike, so the latest score is picked without a shuffle too. The applications are not bucketed,
+because one borrower may hold a large share of them.
 """
 
 import hashlib
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditloom import schemas
 from creditloom.errors import MissingInputError
+from creditloom.operators.joins import narrowed_to
+from creditloom.operators.star_schema import distinct_applications
+from creditloom.operators.updates import CURRENT_SCORES, Receipts, latest_scores
 from creditloom.operators.warehouse import SourceWarehouse, Warehouse
 from creditloom.runtime import concurrently, parts_for
+from creditloom.schemas import APPLICATIONS, RISK_ASSESSMENT
 from creditloom.sources import filesystem
 from creditloom.sources.tables import read_table
 
-MANIFEST = "_warehouse.json"
+MANIFESTS = "_versions"
 
 MIN_BYTES_PER_BUCKET = 2 * 2**20
 MAX_BYTES_PER_BUCKET = 2**30
 MAX_BUCKETS = 100_000
+MAX_SCORE_BATCHES = 32
+
+# A stored score keeps its rescore_id, which decides between scores of the same date.
+_STORED_COLUMNS = schemas.WAREHOUSE_TABLES | {RISK_ASSESSMENT: CURRENT_SCORES}
 
 
-def buckets_for(spark: SparkSession, assessments_path: str) -> int:
-    """A bucket count that suits the size of an assessment file."""
-    size = filesystem.size_in_bytes(spark, assessments_path)
+def buckets_for(spark: SparkSession, borrowers_path: str) -> int:
+    """A bucket count that suits the size of a file with one row per borrower."""
+    size = filesystem.size_in_bytes(spark, borrowers_path)
     return min(parts_for(spark, size, MIN_BYTES_PER_BUCKET, MAX_BYTES_PER_BUCKET), MAX_BUCKETS)
 
 
 @dataclass(frozen=True)
+class Manifest:
+    """One version: by table, the versions that wrote its folders and the batches that it holds."""
+
+    version: int = 0
+    buckets: int = 1
+    parts: dict[str, list[int]] = field(default_factory=dict)
+    receipts: dict[str, Receipts] = field(default_factory=dict)
+
+
 class WarehouseStore:
-    """The tables under ``root``. A manifest beside them says whether the last load finished."""
-
-    spark: SparkSession
-    root: str
-    buckets: int
-
-    @classmethod
-    def create(cls, spark: SparkSession, root: str, buckets: int = 1) -> "WarehouseStore":
-        """Declare the six tables unless they exist; existing ones keep their rows and buckets."""
-        root = filesystem.qualified(spark, root)
-        manifest = filesystem.read_note(spark, filesystem.join(root, MANIFEST))
-        store = cls(spark, root, manifest.get("buckets", buckets))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {store.database} LOCATION {_quoted(root)}")
-        for name in schemas.WAREHOUSE_TABLES:
-            store._declare(name)
-        return store
+    """The warehouse under ``root``, for any number of readers and one writer at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = filesystem.qualified(spark, root)
+        self._manifests = filesystem.join(self.root, MANIFESTS)
+        names = sorted(filesystem.names_in(spark, self._manifests), reverse=True)
+        notes = (filesystem.read_note(spark, filesystem.join(self._manifests, n)) for n in names)
+        self.manifest = Manifest(**next(filter(None, notes), {}))
 
     @property
-    def database(self) -> str:
-        """The catalog database of these tables, which no other folder or layout shares."""
-        identity = hashlib.sha256(f"{self.root} {self.buckets}".encode())
-        return f"lending_{identity.hexdigest()[:16]}"
-
-    def _declare(self, name: str) -> None:
-        fields = schemas.WAREHOUSE_TABLES[name]
-        columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields)
-        layout = f"CLUSTERED BY (borrower_id) SORTED BY (borrower_id) INTO {self.buckets} BUCKETS"
-        location = filesystem.join(self.root, name)
+    def is_loaded(self) -> bool:
+        """Whether any load has finished."""
+        return self.manifest.version > 0
+
+    def replace_all(self, build: Callable[[str], DataFrame], buckets: int) -> None:
+        """Replace each table with ``build(name)``, in as many buckets as this load calls for."""
+        version = self.manifest.version + 1
+        loaded = Manifest(version, buckets, dict.fromkeys(_STORED_COLUMNS, [version]))
+        filesystem.make_folder(self.spark, self._manifests)
+        concurrently(self.spark, lambda name: self._write(loaded, name, build(name)), loaded.parts)
+        self._switch_to(loaded)
+
+    def upsert_scores(self, scores: DataFrame, receipts: Receipts) -> None:
+        """Merge a batch of scores with their tiers; an older score never hides a newer one.
+
+        Only the batch is written, until there are so many batches that they are rewritten as one.
+        """
+        kept = self._parts(RISK_ASSESSMENT)
+        latest = latest_scores(scores)
+        self._add(RISK_ASSESSMENT, in_buckets(latest, self.manifest.buckets), kept, receipts)
+        if len(kept) >= MAX_SCORE_BATCHES:
+            self._add(RISK_ASSESSMENT, self._current(self.manifest, RISK_ASSESSMENT), [], {})
+
+    def add_applications(self, batch: DataFrame, receipts: Receipts) -> None:
+        """Add those of a batch's applications whose ids are not stored yet."""
+        kept = self._parts(APPLICATIONS)
+        stored = self._current(self.manifest, APPLICATIONS).select("application_id")
+        known = narrowed_to(stored, batch, "application_id")
+        new = distinct_applications(batch).join(known, "application_id", "anti")
+        self._add(APPLICATIONS, new, kept, receipts)
+
+    def tables(self) -> Warehouse:
+        """The six tables in this version, whatever is written afterwards."""
+        manifest = self.manifest
+        for name in _STORED_COLUMNS:
+            folders = (self._folder(name, version) for version in self._parts(name))
+            if not all(filesystem.is_complete(self.spark, folder) for folder in folders):
+                raise MissingInputError(f"The table {name} is absent from {self.root}.")
+        return Warehouse(
+            lambda name: self._current(manifest, name).select(schemas.WAREHOUSE_TABLES[name].names)
+        )
+
+    def _parts(self, name: str) -> list[int]:
+        if not self.is_loaded:
+            raise MissingInputError(f"No load of the warehouse at {self.root} has finished.")
+        return self.manifest.parts[name]
+
+    def _folder(self, name: str, version: int) -> str:
+        return filesystem.join(self.root, f"{name}/version={version}")
+
+    def _add(self, name: str, rows: DataFrame, kept: list[int], receipts: Receipts) -> None:
+        now = self.manifest
+        changed = replace(
+            now,
+            version=now.version + 1,
+            parts=now.parts | {name: [*kept, now.version + 1]},
+            receipts=now.receipts | {name: now.receipts.get(name, {}) | receipts},
+        )
+        self._write(changed, name, rows)
+        self._switch_to(changed)
+
+    def _switch_to(self, manifest: Manifest) -> None:
+        path = filesystem.join(self._manifests, f"{manifest.version:010d}.json")
+        filesystem.write_note(self.spark, path, asdict(manifest))
+        self.manifest = manifest
+
+    def _write(self, manifest: Manifest, name: str, rows: DataFrame) -> None:
+        table = self._declare(name, self._folder(name, manifest.version), manifest.buckets)
+        rows.to(_STORED_COLUMNS[name]).write.insertInto(table, overwrite=True)
+
+    def _current(self, manifest: Manifest, name: str) -> DataFrame:
+        versions = manifest.parts[name]
+        folders = [self._folder(name, version) for version in versions]
+        if name == APPLICATIONS:
+            return self.spark.read.schema(_STORED_COLUMNS[name]).parquet(*folders)
+        if len(folders) == 1:
+            return self.spark.table(self._declare(name, folders[0], manifest.buckets))
+        table = self._declare(name, filesystem.join(self.root, name), manifest.buckets, True)
+        partitions = " ".join(f"PARTITION (version = {version})" for version in versions)
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        batches = self.spark.table(table).where(F.col("version").isin(versions))
+        return latest_scores(batches.drop("version"))
+
+    def _declare(self, name: str, location: str, buckets: int, by_version: bool = False) -> str:
+        """Name a folder in the session's catalog, since Spark knows buckets only from there."""
+        database = f"lending_{_digest(self.root)}"
+        table = f"{database}.{name}_{_digest(f'{location} {buckets}')}"
+        layout = "PARTITIONED BY (version INT) " if by_version else ""
+        if name != APPLICATIONS:
+            layout += f"CLUSTERED BY (borrower_id) SORTED BY (borrower_id) INTO {buckets} BUCKETS"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(self.root)}")
         filesystem.make_folder(self.spark, location)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.database}.{name} ({columns}) USING parquet "
-            f"{'' if name == schemas.APPLICATIONS else layout} "
-            f"LOCATION {_quoted(location)}"
+            f"CREATE TABLE IF NOT EXISTS {table} ({_STORED_COLUMNS[name].toDDL()}) USING parquet "
+            f"{layout} LOCATION {_quoted(location)}"
         )
+        return table
 
-    def in_buckets(self, borrowers: DataFrame) -> DataFrame:
-        """Partition rows as the tables are bucketed, so that each task writes a single file."""
-        return borrowers.repartition(self.buckets, "borrower_id")
-
-    def replace_table(self, name: str, rows: DataFrame) -> None:
-        """Replace the contents of one table, keeping its declared columns and types."""
-        schema = schemas.WAREHOUSE_TABLES[name]
-        declared = rows.select(schema.names).to(schema)
-        declared.write.insertInto(f"{self.database}.{name}", overwrite=True)
-
-    def replace_all(self, build: Callable[[str], DataFrame]) -> None:
-        """Replace each table with ``build(name)``; readers are turned away until all are done."""
-        self._write_manifest(complete=False)
-        concurrently(
-            self.spark, lambda name: self.replace_table(name, build(name)), schemas.WAREHOUSE_TABLES
-        )
-        self._write_manifest(complete=True)
 
-    def _write_manifest(self, complete: bool) -> None:
-        manifest = {"buckets": self.buckets, "complete": complete}
-        filesystem.write_note(self.spark, filesystem.join(self.root, MANIFEST), manifest)
+def in_buckets(borrowers: DataFrame, buckets: int) -> DataFrame:
+    """Partition rows as the tables are bucketed, so that each task writes a single file."""
+    return borrowers.repartition(buckets, "borrower_id")
 
-    def tables(self) -> Warehouse:
-        """The six tables as they are now, whichever session wrote them."""
-        tables = {}
-        for name in schemas.WAREHOUSE_TABLES:
-            self.spark.catalog.refreshTable(f"{self.database}.{name}")
-            tables[name] = self.spark.table(f"{self.database}.{name}")
-        return Warehouse(tables.__getitem__)
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def is_loaded(spark: SparkSession, root: str) -> bool:
-    """Whether ``root`` holds a warehouse whose last load finished."""
-    return filesystem.read_note(spark, filesystem.join(root, MANIFEST)).get("complete", False)
-
-
 def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
     """The warehouse at ``location``, which is a loaded one or a folder of source tables."""
     if not filesystem.exists(spark, location):
         raise MissingInputError(f"The warehouse is absent: there is nothing at {location}.")
-    if not filesystem.exists(spark, filesystem.join(location, MANIFEST)):
-        return SourceWarehouse(partial(read_table, spark, location))
-    if not is_loaded(spark, location):
-        raise MissingInputError(f"The last load of the warehouse at {location} did not finish.")
-    for name in schemas.WAREHOUSE_TABLES:
-        if not filesystem.is_complete(spark, filesystem.join(location, name)):
-            raise MissingInputError(f"The table {name} is absent from the warehouse at {location}.")
-    return WarehouseStore.create(spark, location).tables()
+    if filesystem.exists(spark, filesystem.join(location, MANIFESTS)):
+        return WarehouseStore(spark, location).tables()
+    return SourceWarehouse(partial(read_table, spark, location))

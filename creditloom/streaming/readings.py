@@ -11,9 +11,9 @@ from creditloom.operators.joins import star_join
 from creditloom.operators.ordering import first_per_group
 from creditloom.operators.scoring import Models, score
 from creditloom.operators.updates import READING_RECENCY
+from creditloom.plans.modelling.scoring import statistics_and_models
 from creditloom.plans.preparation.features import saved_statistics
 from creditloom.sources.batch_tables import BatchLog, UpsertTable
-from creditloom.sources.model_store import read_stored_models
 from creditloom.sources.outputs import OutputFolder
 from creditloom.sources.tables import read_signals, stream_table
 from creditloom.streaming.job import StreamJob, first_arrivals
@@ -117,15 +117,15 @@ def _join_histories(parts: DataFrame) -> DataFrame:
 
 
 def stream_score_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
-    """Score newly arrived readings with the stored models, and return all scored so far."""
+    """Score newly arrived readings with the stored models, and return all scored so far.
+
+    With a ``models_dir``, the models and feature statistics saved there are used.
+    """
     output = OutputFolder.at(spark, output_dir)
-    job = ReadingScorer(
-        output.subfolder("score_updates"),
-        saved_statistics(output, data_dir),
-        read_stored_models(spark, data_dir),
-    )
+    statistics, models = statistics_and_models(output, data_dir, models_dir)
+    job = ReadingScorer(output.subfolder("score_updates"), statistics, models)
     return job.catch_up(stream_table(spark, data_dir, "signal_updates"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from creditloom import schemas
 from creditloom.functions.numeric import exact_total
 from creditloom.operators import updates
-from creditloom.operators.joins import narrowed_to
+from creditloom.operators.joins import keys_of
 from creditloom.runtime import cached
 from creditloom.sources.batch_tables import BatchLog, RunningTotals, UpsertTable
 from creditloom.sources.outputs import OutputFolder
@@ -45,7 +45,7 @@ class TierCounter(StreamJob):
         return updates.as_scores(stream)
 
     def handle(self, batch: DataFrame, number: int) -> None:
-        stored = self.scores.read(number - 1, lambda rows: narrowed_to(rows, batch, "borrower_id"))
+        stored = self.scores.look_up(keys_of(batch, "borrower_id"), up_to=number - 1)
         with cached(stored) as before:
             after = updates.latest_scores(before.unionByName(batch))
             moves = _tier_totals(after, sign=1).unionByName(_tier_totals(before, sign=-1))

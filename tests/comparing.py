@@ -60,6 +60,11 @@ def assert_binomial(count: int, trials: int, probability: float) -> None:
     assert abs(count - trials * probability) <= 4 * spread, f"{count} of {trials} at {probability}"
 
 
+def file_times(folder: str) -> dict[Path, int]:
+    """Every file below ``folder``, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
     """The physical plan, as ``explain`` prints it."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:

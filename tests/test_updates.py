@@ -14,7 +14,7 @@ from creditloom.sources.application_store import ApplicationStore
 from creditloom.sources.batch_tables import BatchLog, RunningTotals, UpsertTable
 from creditloom.sources.tables import read_table
 from tests.building import deliver, frame, odd_tables, records_of, write_tables
-from tests.comparing import assert_matches, assert_rows, rows_of, sql_result
+from tests.comparing import assert_matches, assert_rows, file_times, plan_of, rows_of, sql_result
 
 
 def score_table(spark, data_dir, output, **options):
@@ -42,6 +42,31 @@ def test_a_small_change_does_not_rewrite_a_large_table(spark, medium_dir, output
     assert not output.has("full/batch=1")
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_without_changes_are_read_without_a_shuffle(spark, medium_dir, output):
+    table, feed = score_table(spark, medium_dir, output)
+    table.upsert(feed.limit(5))
+    untouched, _, touched = plan_of(table.read()).partition("Aggregate")
+    assert "LeftAnti" in untouched and "hashpartitioning" not in untouched
+    assert "hashpartitioning" not in touched[touched.index("LeftSemi") :]
+    assert_rows(table.read(), rows_of(table.read(max_broadcast_keys=0)))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.merge_risk_scores,
+        jobs.merge_signal_updates,
+        jobs.rescore_changed_borrowers,
+        jobs.append_new_applications,
+    ],
+)
+def test_a_run_without_new_rows_writes_nothing(spark, odd_dir, output, job):
+    rows, files = rows_of(job(spark, odd_dir, output.root)), file_times(output.root)
+    assert_rows(job(spark, odd_dir, output.root), rows)
+    assert file_times(output.root) == files
+
+
 def test_a_batch_that_fails_midway_leaves_the_earlier_state(spark, odd_dir, output):
     table, feed = score_table(spark, odd_dir, output)
     before = rows_of(table.read())
@@ -80,7 +105,7 @@ def test_readings_of_no_borrower_are_quarantined(spark, odd_dir, output):
     assert_rows(output.read("quarantined_updates").select("update_id"), expected)
 
 
-@pytest.mark.parametrize("month", [3, 12], ids=["in the open batch", "in a new batch"])
+@pytest.mark.parametrize("month", [1, 3, 12], ids=["finished batch", "last batch", "new batch"])
 def test_a_late_application_touches_only_its_own_month(spark, odd_dir, tmp_path, output, month):
     applications = records_of(odd_dir, "loan_applications")
     data_dir = write_tables(tmp_path / "data", loan_applications=applications)
@@ -99,15 +124,15 @@ def test_a_late_application_touches_only_its_own_month(spark, odd_dir, tmp_path,
 def test_loading_goes_on_after_a_stop_in_the_middle_of_a_batch(spark, odd_dir, output, monkeypatch):
     finish_batch = ApplicationStore.finish_batch
 
-    def stop_in_february(store, month):
-        if month == date(2024, 2, 1):
+    def stop_in_february(store, month, receipt):
+        if month == "2024-02-01":
             raise InterruptedError
-        finish_batch(store, month)
+        finish_batch(store, month, receipt)
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(ApplicationStore, "finish_batch", stop_in_february)
         jobs.append_new_applications(spark, odd_dir, output.root)
     store = ApplicationStore(output.subfolder("applications"))
-    assert store.finished_batches() == {date(2024, 1, 1)}
+    assert store.finished_batches().keys() == {"2024-01-01", "2024-03-01"}
     totals = jobs.append_new_applications(spark, odd_dir, output.root)
     assert_matches(totals, sql_result("append_new_applications", odd_dir))

@@ -12,10 +12,13 @@ from creditloom.errors import MissingInputError
 from creditloom.operators.joins import star_join
 from creditloom.operators.star_schema import key_violations
 from creditloom.operators.training import Boosting
+from creditloom.operators.updates import as_scores
 from creditloom.plans.reporting.lending import approval_rate_by_segment
 from creditloom.plans.reporting.portfolio import portfolio_kpis
 from creditloom.plans.warehousing import loading
 from creditloom.plans.warehousing.runs import Run, finish_scoring_run, signals_to_warehouse
+from creditloom.sources import warehouse_store
+from creditloom.sources.tables import read_table
 from creditloom.sources.warehouse_store import WarehouseStore, open_warehouse
 from tests.building import frame, records_of
 from tests.comparing import (
@@ -69,7 +72,8 @@ def test_the_tables_hold_one_row_per_borrower_in_their_declared_types(spark, odd
     assert_matches(warehouse.joined().drop(*DRAWN), sql_result("loaded_borrowers", odd_dir))
     assert_rows(warehouse.applications, rows_of(loading.build_loan_applications(spark, odd_dir)))
     for name, schema in schemas.WAREHOUSE_TABLES.items():
-        assert spark.read.parquet(f"{loaded}/{name}").schema == schema
+        stored = spark.read.parquet(f"{loaded}/{name}/version=1").drop("rescore_id")
+        assert stored.schema == warehouse.table(name).schema == schema
 
 
 def test_a_loaded_warehouse_has_no_key_violations(spark, odd_dir, loaded):
@@ -78,6 +82,13 @@ def test_a_loaded_warehouse_has_no_key_violations(spark, odd_dir, loaded):
     assert_rows(loading.star_schema_key_violations(spark, loaded), expected)
 
 
+def test_copies_in_the_source_tables_are_key_violations(spark, odd_dir):
+    sources = {name: found for name, *found in rows_of(sql_result("warehouse_key_violations", odd_dir))}
+    behind = ["borrower_signals"] * 3 + ["risk_scores", "loan_outcomes", "loan_applications"]
+    expected = [(name, *sources[source]) for name, source in zip(schemas.WAREHOUSE_TABLES, behind)]
+    assert_rows(loading.star_schema_key_violations(spark, odd_dir), expected)
+
+
 def test_every_kind_of_key_violation_is_counted(spark):
     people = frame(spark, "borrower_id string", [("a",), ("a",), ("a",), ("b",), (None,)])
     applied = [("a", "a"), ("a", "a"), ("b", "A"), ("c", None), (None, "a ")]
@@ -87,9 +98,12 @@ def test_every_kind_of_key_violation_is_counted(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_borrower_tables_join_without_a_shuffle(spark, loaded, output):
-    store = WarehouseStore.create(spark, output.root, buckets=3)
-    store.replace_all(open_warehouse(spark, loaded).table)
+@pytest.mark.parametrize("score_batches", [0, 2])
+def test_borrower_tables_join_without_a_shuffle(spark, odd_dir, loaded, output, score_batches):
+    store = WarehouseStore(spark, output.root)
+    store.replace_all(open_warehouse(spark, loaded).table, buckets=3)
+    for _ in range(score_batches):
+        store.upsert_scores(as_scores(read_table(spark, odd_dir, "risk_score_updates")), {})
     warehouse = open_warehouse(spark, output.root)
     joined = star_join(warehouse.profiles, inner=[warehouse.risk, warehouse.performance])
     assert "Exchange" not in plan_of(joined)
@@ -111,6 +125,28 @@ def test_a_load_replaces_the_tables_and_names_them(spark, small_dir, odd_dir, lo
     assert spark.sql("SELECT * FROM dim_risk_assessment").count() == reloaded.count()
 
 
+def test_a_large_load_over_a_small_one_gets_its_own_buckets(
+    spark, odd_dir, medium_dir, output, monkeypatch
+):
+    monkeypatch.setattr(warehouse_store, "MAX_BYTES_PER_BUCKET", 2**17)
+    buckets = []
+    for data_dir in (odd_dir, medium_dir):
+        loading.load_warehouse(spark, data_dir, output.root)
+        buckets.append(WarehouseStore(spark, output.path("warehouse")).manifest.buckets)
+    fresh = warehouse_store.buckets_for(spark, output.path("assessments.parquet"))
+    assert buckets == [1, fresh] and fresh > 4
+
+
+def test_a_failed_reload_leaves_the_old_warehouse_readable(spark, small_dir, odd_dir, output):
+    finish_scoring_run(spark, odd_dir, output.root)
+    before = rows_of(open_warehouse(spark, output.path("warehouse")).joined())
+    with pytest.raises(Stop):
+        finish_scoring_run(spark, small_dir, output.root, progress=stop_at(schemas.APPLICATIONS))
+    # A made-up manifest, cut short as by a crash.
+    Path(output.path("warehouse/_versions/0000000002.json")).write_text('{"version": 2, "buck')
+    assert_rows(open_warehouse(spark, output.path("warehouse")).joined(), before)
+
+
 def test_a_load_stops_without_its_assessments(spark, output):
     with pytest.raises(MissingInputError, match="assessments"):
         loading.run_load_stage(spark, output.path("a.csv"), "", "", output.root, date(2024, 1, 31))
@@ -167,3 +203,11 @@ def test_a_whole_run_loads_its_own_scores_and_can_start_late(spark, small_dir, o
 def test_a_late_start_needs_the_earlier_stages_files(spark, small_dir, output):
     with pytest.raises(MissingInputError, match="features"):
         signals_to_warehouse(spark, small_dir, output.root, start_at="assessments")
+
+
+def test_a_late_start_refuses_an_incomplete_stage_folder(spark, odd_dir, output):
+    with pytest.raises(Stop):
+        finish_scoring_run(spark, odd_dir, output.root, progress=stop_at("warehouse"))
+    Path(output.path("assessments.parquet/_SUCCESS")).unlink()
+    with pytest.raises(MissingInputError, match="no complete assessments"):
+        signals_to_warehouse(spark, odd_dir, output.root, start_at="warehouse")

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date
 from typing import Any, Literal, get_args, get_origin
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.errors import InputError
 from creditloom.operators.training import Boosting
-from creditloom.plans.modelling import evaluation, scorecard, scoring, training
+from creditloom.plans.modelling import evaluation, production, scorecard, scoring, training
 from creditloom.plans.preparation import features, segments, signals
 from creditloom.plans.reporting import lending, policy, portfolio
 from creditloom.plans.warehousing import loading, runs, updates
@@ -23,12 +23,22 @@ from creditloom.streaming import applications, readings, signal_files, tiers
 
 JOB_MODULES = (
     *(signals, features, segments),
-    *(scorecard, training, scoring, evaluation),
+    *(scorecard, training, scoring, evaluation, production),
     *(loading, runs, updates),
     *(lending, policy, portfolio),
     *(signal_files, readings, applications, tiers),
 )
 
+
+class _NamedValues(argparse.Action):
+    """Reads arguments of the form NAME=VALUE into a dictionary."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        if not all("=" in value for value in values):
+            parser.error(f"{self.dest} must be given as NAME=LOCATION")
+        setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
+
+
 # How a job's parameter of each type is read; a parameter of any other type keeps its default.
 ARGUMENT_TYPES: dict[Any, dict[str, Any]] = {
     str: {},
@@ -37,6 +47,7 @@ ARGUMENT_TYPES: dict[Any, dict[str, Any]] = {
     float: {"type": float},
     date: {"type": date.fromisoformat},
     Sequence[Any]: {"nargs": "*"},
+    Mapping[str, str]: {"nargs": "+", "action": _NamedValues},
 }
 
 Job = Callable[..., DataFrame]

@@ -68,11 +68,26 @@ def exact_quantiles(
 
     Quantiles are interpolated linearly. A column without values in a group has null for its list.
     """
-    names = [f"{name}_quantiles" for name in columns]
     if df.count() <= max_buffered:
-        found = (F.percentile(name, list(shares)) for name in columns)
-        return df.groupBy(*by).agg(*found).toDF(*by, *names)
+        found = (F.percentile(name, list(shares)).alias(f"{name}_quantiles") for name in columns)
+        return df.groupBy(*by).agg(*found)
+    return _at_ranks(df, columns, [share * (F.col("total_rows") - 1.0) for share in shares], by)
+
+
+def exact_cuts(df: DataFrame, columns: Sequence[str], parts: int, by: Sequence[str]) -> DataFrame:
+    """Like ``exact_quantiles``, for the values that cut each column into equal ``parts``.
+
+    Cut k is the value at position ceil(k * n / parts) of the n known ones; nothing is interpolated.
+    """
+    ranks = [F.expr(f"({k} * total_rows + {parts - 1}) DIV {parts} - 1") for k in range(1, parts)]
+    return _at_ranks(df, columns, ranks, by)
+
 
+def _at_ranks(
+    df: DataFrame, columns: Sequence[str], ranks: Sequence[Column], by: Sequence[str]
+) -> DataFrame:
+    """Each column's values at zero-based ``ranks``, which are given in terms of ``total_rows``."""
+    names = [f"{name}_quantiles" for name in columns]
     keys = [*by, "column_no"]
     value = F.col("value")
     each_value = F.posexplode(F.array(*columns).cast("array<double>")).alias("column_no", "value")
@@ -87,11 +102,11 @@ def exact_quantiles(
             "total_rows": F.sum("rows").over(histogram),
         }
     )
-    brackets = _at_shares(bins, shares, by, len(columns), F.struct("low", "high"))
+    brackets = _around_ranks(bins, ranks, by, len(columns), F.struct("low", "high"))
 
     # A value outside all brackets moves down to the end of the nearest one. That keeps every rank,
     # but leaves few distinct values to shuffle and sort.
-    own = (F.get("found", "column_no")[position] for position in range(len(shares)))
+    own = (F.get("found", "column_no")[position] for position in range(len(ranks)))
     moved = F.greatest(
         *(F.when(value >= ends["low"], F.least(value, ends["high"])) for ends in own),
         F.when(value.isNotNull(), float("-inf")),
@@ -101,7 +116,7 @@ def exact_quantiles(
     ranked = with_running_totals(counts, {"rows": F.col("rows")}, ["low"], keys)
 
     between = F.col("low") + (F.col("high") - F.col("low")) * (F.col("rank") - F.floor("rank"))
-    quantiles = _at_shares(ranked, shares, by, len(columns), between)
+    quantiles = _around_ranks(ranked, ranks, by, len(columns), between)
     return quantiles.select(*by, *(F.get("found", n).alias(name) for n, name in enumerate(names)))
 
 
@@ -113,21 +128,20 @@ def _summarise(values: DataFrame, keys: Sequence[str], *bin_keys: Column) -> Dat
     ).select(*keys, "low", "high", "rows")
 
 
-def _at_shares(
-    bins: DataFrame, shares: Sequence[float], by: Sequence[str], columns: int, result: Column
+def _around_ranks(
+    bins: DataFrame, ranks: Sequence[Column], by: Sequence[str], columns: int, result: Column
 ) -> DataFrame:
-    """Per group, ``found[column][share]``: ``result`` of the one or two bins around that rank."""
+    """Per group, ``found[column][n]``: ``result`` of the one or two bins around rank n."""
     rank, end = F.col("rank"), F.col("running_rows")
     around = (
-        bins.select("*", F.posexplode(F.lit(list(map(float, shares)))).alias("share_no", "share"))
-        .withColumn("rank", F.col("share") * (F.col("total_rows") - 1))
+        bins.select("*", F.posexplode(F.array(*ranks)).alias("rank_no", "rank"))
         .where((end > F.floor(rank)) & (end - F.col("rows") <= F.ceil(rank)))
-        .groupBy(*by, "column_no", "share_no", rank)
+        .groupBy(*by, "column_no", "rank_no", rank)
         .agg(F.min("low").alias("low"), F.max("high").alias("high"))
     )
 
     def in_order(column_no: int) -> Column:
-        entry = F.when(F.col("column_no") == column_no, F.struct("share_no", result.alias("it")))
+        entry = F.when(F.col("column_no") == column_no, F.struct("rank_no", result.alias("it")))
         entries = F.sort_array(F.collect_list(entry))
         return F.when(F.array_size(entries) > 0, entries["it"])
 

@@ -32,3 +32,8 @@ def test_help_describes_the_jobs(arguments, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main(arguments)
     assert "Run every stage" in capsys.readouterr().out
+
+
+def test_deliveries_are_named_on_the_command_line(small_dir, capsys):
+    assert cli.main(["combine-deliveries", f"north={small_dir}/borrower_signals.parquet"]) == 0
+    assert "north|" in capsys.readouterr().out

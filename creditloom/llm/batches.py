@@ -69,7 +69,7 @@ def map_texts(
     result_type: str,
     slice_size: int = SLICE_SIZE,
 ) -> Column:
-    """Apply to slices of the non-null ``text`` the function that ``prepare`` builds in each task."""
+    """Apply to slices of non-null ``text`` the function that ``prepare`` builds in each task."""
 
     @F.arrow_udf(result_type)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -14,7 +14,7 @@ CHUNKED_SLICE_SIZE = 2**24
 
 @dataclass(frozen=True)
 class Chunker:
-    """Cuts before each of ``marks`` for which ``is_break(previous, mark)`` holds, on code points."""
+    """Cuts before each of ``marks`` where ``is_break(previous, mark)`` holds, on code points."""
 
     marks: str
     is_break: Callable[[np.ndarray, np.ndarray], np.ndarray]

@@ -1,12 +1,12 @@
 """Finding benchmark items in documents, even with other numbers, names and units filled in.
 
-Both sides are read twice: word for word, and as templates with typed placeholders. Windows of either
-reading are joined by their hashes. The windows that line an item up with one stretch of a document
-must then fill its slots consistently: the document repeats a value just where the item does (the
-parameterised matching of Baker, STOC 1993).
+Both sides are read twice: word for word, and as templates with typed placeholders. Windows of
+either reading are joined by their hashes. The windows that line an item up with one stretch of a
+document must then fill its slots consistently: the document repeats a value just where the item
+does (the parameterised matching of Baker, STOC 1993).
 
-The benchmark may be of any size. Only a Bloom filter of bounded size is broadcast, which keeps nearly
-all windows of clean text out of the shuffle and never holds back a matching one.
+The benchmark may be of any size. Only a Bloom filter of bounded size is broadcast, which keeps
+nearly all windows of clean text out of the shuffle and never holds back a matching one.
 """
 
 from collections.abc import Callable, Iterator
@@ -35,9 +35,10 @@ _WINDOW_COLUMNS = "hash long, start long, echoes array<int>, is_literal boolean,
 class Matching:
     """What counts as a leak.
 
-    Consistent windows of ``window`` words must cover ``min_words`` of an item's words, or ``min_share``
-    of them. A shorter item is one window, and one below ``shortest_item`` words is no evidence. A
-    window that is mostly slots is none either. Only the ``tied`` slots are checked for consistency.
+    Consistent windows of ``window`` words must cover ``min_words`` of an item's words, or
+    ``min_share`` of them. A shorter item is one window, and one below ``shortest_item`` words is no
+    evidence. A window that is mostly slots is none either. Only the ``tied`` slots are checked for
+    consistency.
     """
 
     window: int = 8
@@ -139,8 +140,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
         return np.minimum(words, matching.window) == size
 
     sizes = list(range(min(matching.shortest_item, matching.window), matching.window + 1))
-    window = F.struct("hash", F.col("start").alias("item_start"), F.col("echoes").alias("item_echoes"))
-    item = F.struct("item_id", "words", F.col("is_literal").alias("is_verbatim"), F.xxhash64("windows"))
+    window = F.expr("struct(hash, start AS item_start, echoes AS item_echoes)")
+    item = F.expr("struct(item_id, words, is_literal AS is_verbatim, xxhash64(windows) AS reading)")
     return (
         _windows(benchmark, "item_id", "text", matching, sizes, fits_item)
         .groupBy("row", "is_literal", "words")

@@ -1,16 +1,18 @@
 """Linking 64-bit fingerprints by Hamming distance, through a hierarchical index in Gray order.
 
-Neighbours in Gray order share most of their leading bits. Each node of the index holds the bits that
-all fingerprints below it share, as a mask and a pattern (the HA-Index of Tang et al., EDBT 2015).
-Where the patterns of two nodes already differ too much, all pairs below them are ruled out at once.
+Neighbours in Gray order share most of their leading bits. Each node of the index holds the bits
+that all fingerprints below it share, as a mask and a pattern (the HA-Index of Tang et al., EDBT
+2015). Where the patterns of two nodes already differ too much, all pairs below them are ruled out
+at once.
 
 There is an index for each of ``max_distance + 1`` bands of bits, with the fingerprints rotated so
 that this band leads. Any two linked fingerprints have a rotation in which their first n bands hold
 fewer than n differences, for every n (Qin and Xiao, arXiv:1804.01614). So no link is lost, though
 the differences may only accumulate at that pace.
 
-The upper nodes are blocks of bounded size, which Spark pairs. The nodes below are built and searched
-within a task. A crowd of similar fingerprints is cut into blocks like any other stretch of the order.
+The upper nodes are blocks of bounded size, which Spark pairs. The nodes below are built and
+searched within a task. A crowd of similar fingerprints is cut into blocks like any other stretch of
+the order.
 """
 
 from collections.abc import Iterator

@@ -90,7 +90,8 @@ judged AS (
     SELECT *, coalesce(keeper != doc_id, false) AS goes FROM keyed LEFT JOIN repeated USING (key)
 )
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
-    sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT goes), '')) AS kept_sha256
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT goes), ''))
+        AS kept_sha256
 FROM judged GROUP BY doc_id
 """
 
@@ -119,7 +120,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL: by rule, or else by how much spam its template has served."""
+    """Allow or block every page's URL: by rule, or else by how much spam its template serves."""
     is_spam = F.col("html").rlike(rf"(?i)\b(?:{'|'.join(SPAM_WORDS)})\b")
     pages = read_corpus_table(spark, data_dir, "pages")
     return judge_urls(pages.withColumn("is_bad", is_spam), URL_RULES)

@@ -1,8 +1,8 @@
 """Language identification that allows for several languages in one document.
 
-A text is a run of short spans, each in one language, and a span's likelihood in a language is that of
-its byte n-grams. Expectation-maximisation estimates the languages' proportions. Starting with the
-largest, languages are admitted for as long as the refitted likelihood gains more than a penalty
+A text is a run of short spans, each in one language, and a span's likelihood in a language is that
+of its byte n-grams. Expectation-maximisation estimates the languages' proportions. Starting with
+the largest, languages are admitted for as long as the refitted likelihood gains more than a penalty
 (after Lui, Lau and Baldwin, TACL 2014).
 """
 

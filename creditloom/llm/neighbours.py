@@ -36,7 +36,8 @@ class ForestSearch:
 
     The trees are grown on at most ``sample_size`` rows, which also bounds their size: a tree has
     about as many leaves as a leaf has rows, but at most one per 8 sampled rows. ``recall`` is
-    calibrated on at most ``trial_queries``. A task meets about ``block_size`` rows and queries at once.
+    calibrated on at most ``trial_queries``. A task meets about ``block_size`` rows and queries at
+    once.
     """
 
     trees: int = 8
@@ -82,8 +83,8 @@ def nearest_neighbours(
     the row with its own id, and gets fewer than ``k`` only if there are no more. Ids are integers.
 
     A row or query takes no part if its id is null, or if its vector is null, zero, has a null or
-    non-finite component, or has another length than most rows' vectors. An id that is repeated counts
-    once, with its smallest vector. Other columns are ignored, and empty tables give no rows.
+    non-finite component, or has another length than most rows' vectors. An id that is repeated
+    counts once, with its smallest vector. Other columns are ignored, and empty tables give no rows.
     """
     rows, queries = _usable(rows, id_col, vector_col), _usable(queries, id_col, vector_col)
     length = rows.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
@@ -152,8 +153,8 @@ def _search(rows: DataFrame, queries: DataFrame, k: int, search: ForestSearch) -
         np.ceil(counts / search.block_size).astype(np.int32)
         for counts in (row_counts, _leaf_counts(queries, forest))
     )
-    grid = pa.table({"leaf": np.arange(len(row_counts)), "rows": row_blocks, "queries": query_blocks})
-    grid = rows.sparkSession.createDataFrame(grid).where("rows > 0 AND queries > 0")
+    by_leaf = {"leaf": np.arange(len(row_counts)), "rows": row_blocks, "queries": query_blocks}
+    grid = rows.sparkSession.createDataFrame(pa.table(by_leaf)).where("rows > 0 AND queries > 0")
     blocks = _blocks(rows, grid, "rows", "queries").join(
         _blocks(queries, grid, "queries", "rows"), ["leaf", "rows_block", "queries_block"]
     )
@@ -194,7 +195,7 @@ def _blocks(table: DataFrame, grid: DataFrame, side: str, other: str) -> DataFra
 def _leaves_needed(
     rows: DataFrame, queries: DataFrame, forest: Forest, k: int, search: ForestSearch
 ) -> int:
-    """After how many leaves the trial queries have met the wanted share of their true neighbours."""
+    """After how many leaves the trial queries have met the wanted share of their neighbours."""
     trial = _sample(queries, search.trial_queries, search.seed)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

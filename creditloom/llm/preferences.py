@@ -1,7 +1,7 @@
 """Chat formatting for preference training, in built-in functions only.
 
-The turns that a chosen and a rejected conversation start with are rendered once, as the prompt. What
-is left of each is its completion, with a mask of the characters on which the loss is taken.
+The turns that a chosen and a rejected conversation start with are rendered once, as the prompt.
+What is left of each is its completion, with a mask of the characters on which the loss is taken.
 """
 
 from dataclasses import dataclass
@@ -62,16 +62,16 @@ def format_preferences(
 
     Returns the id, ``part``, ``n_prompt_turns``, ``prompt``, ``chosen``, ``chosen_mask``,
     ``rejected``, ``rejected_mask`` and ``trainable``, which says that both masks cover something.
-    The prompt and a completion add up to that side's whole conversation. So equal conversations have
-    empty completions, and one without a partner has an empty prompt.
+    The prompt and a completion add up to that side's whole conversation. So equal conversations
+    have empty completions, and one without a partner has an empty prompt.
 
-    A pair is one row, with ``part`` 0. Only if its turn numbers reach ``turns_per_row`` does it go on
-    in further rows, so that no conversation is too long for a task; their texts add up in order.
+    A pair is one row, with ``part`` 0. Only if its turn numbers reach ``turns_per_row`` does it go
+    on in further rows, so that no conversation is too long for a task; their texts add up in order.
 
     Repeated rows count once, and turns with the same number are ordered by role and text. A null
     turn number comes last in part 0, a null role is ``missing_role`` and a null text is empty. Rows
-    with a null id belong to no pair. Texts are never cut, other columns are ignored, and empty tables
-    give no rows.
+    with a null id belong to no pair. Texts are never cut, other columns are ignored, and empty
+    tables give no rows.
     """
     turns = _turns(chosen, "chosen", id_col, template).union(
         _turns(rejected, "rejected", id_col, template)
@@ -79,7 +79,8 @@ def format_preferences(
     part = F.greatest(F.floor(F.col("turn") / turns_per_row), F.lit(0))
     message = F.struct("role", "text").alias("message")
     in_order = F.struct(F.isnull("turn"), "turn", message)
-    differ_at = F.array_position(F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other)), False)
+    agreements = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
+    differ_at = F.array_position(agreements, False)
     parts = (
         turns.groupBy("id", part.alias("part"))
         .agg(

@@ -142,8 +142,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: GatedAttention, text_col: str = "text") -> DataFrame:
     """Add ``score``, the probability of label 1, and the ``attention`` given to each passage.
 
-    Columns of those names are replaced. Each whole text is scored alone, without a shuffle, so every
-    row stays and equal texts tie. A null or empty text is scored as one empty passage.
+    Columns of those names are replaced. Each whole text is scored alone, without a shuffle, so
+    every row stays and equal texts tie. A null or empty text is scored as one empty passage.
     """
 
     def scoring() -> Callable[[list[str]], pa.Array]:

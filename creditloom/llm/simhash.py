@@ -51,10 +51,10 @@ def near_duplicate_groups(
     """For every row its id, its ``fingerprint`` in hex and its ``component_id``.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and the component's id is
-    the smallest id that links lead to. Texts are read whole. Null and empty ones have the fingerprint
-    0 and link like any other. Repeated rows come back repeated. A row with a null id links others,
-    but names a component only if no other row is in it. Other columns are ignored, and an empty
-    table gives no rows.
+    the smallest id that links lead to. Texts are read whole. Null and empty ones have the
+    fingerprint 0 and link like any other. Repeated rows come back repeated. A row with a null id
+    links others, but names a component only if no other row is in it. Other columns are ignored,
+    and an empty table gives no rows.
     """
     in_hex = F.format_string("%016x", "fingerprint").alias("fingerprint")
     groups = _groups(docs, row_key(id_col, text_col), text_col, shingle_words, max_distance)

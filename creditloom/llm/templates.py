@@ -19,7 +19,8 @@ NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven t
 UNIT_WORDS = """mm cm m km millimeter centimeter meter kilometer millimetre centimetre metre
     kilometre inch inches foot feet ft yard mile mg g kg gram kilogram ton tonne ounce oz pound lb
     ml l milliliter liter millilitre litre cup pint quart gallon second sec minute min hour hr day
-    week month year cent dollar euro yen rupee percent degree mph kph watt volt joule calorie""".split()
+    week month year cent dollar euro yen rupee percent degree mph kph watt volt joule
+    calorie""".split()
 
 # Pronouns, which change together with the names.
 PRONOUNS = "he she him her his hers himself herself".split()

@@ -2,8 +2,8 @@
 
 Each host's paths form a tree, which is grown from the root. Numbers and identifiers in a segment
 become placeholders. Among the branches of a node, those that few URLs take are variable, and those
-whose labels cannot be told from their siblings' are alike. Both kinds merge into the wildcard ``*``,
-and their subtrees merge with them. A template is rejected if its labels are nearly all bad.
+whose labels cannot be told from their siblings' are alike. Both kinds merge into the wildcard
+``*``, and their subtrees merge with them. A template is rejected if its labels are nearly all bad.
 
 The tree is grown on counts per distinct path shape, and a large host is spread like any other.
 """
@@ -22,6 +22,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _IDENTIFIER = r"(?i)\b[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}\b|\b(?=[0-9]*[a-f])[0-9a-f]{12,}\b"
+_RULE = "struct<name: string, verdict: string>"
 _COUNTS = ("urls", "labelled", "bad")
 
 
@@ -62,13 +63,13 @@ def judge_urls(
     """For every row its id, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
     ``label_col`` is true for pages known to be bad, false for good ones and null for the rest, such
-    as URLs yet to be fetched. The longest fitting rule decides, on a tie the one with the longer host
-    and then a blocking one. Otherwise the template decides; one without labels is allowed.
+    as URLs yet to be fetched. The longest fitting rule decides, on a tie the one with the longer
+    host and then a blocking one. Otherwise the template decides; one without labels is allowed.
 
-    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the path
-    runs on to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. URLs are read
-    whole. Repeated rows count each time and come back repeated, null ids stay, other columns are
-    ignored, and an empty table gives no rows.
+    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the
+    path runs on to ``?`` or ``#``. Both are empty for a null URL or one without ``://``. URLs are
+    read whole. Repeated rows count each time and come back repeated, null ids stay, other columns
+    are ignored, and an empty table gives no rows.
     """
     url = text_of(url_col)
     urls = checkpointed(
@@ -100,11 +101,11 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     fitting = [
         F.when(
             dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)).cast(_RULE),
         )
         for rule in sorted(rules, key=precedence, reverse=True)
     ]
-    return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
+    return F.coalesce(*fitting, F.lit(None).cast(_RULE))
 
 
 def _shapes(max_depth: int) -> Column:
@@ -121,7 +122,7 @@ def _sums(prefix: str = "") -> list[Column]:
 
 
 def _judged_routes(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """For each distinct ``route``, its ``template`` with that one's ``purity`` and ``is_rejected``."""
+    """Each distinct ``route`` with its ``template``, that one's ``purity`` and ``is_rejected``."""
     routes = checkpointed(
         urls.groupBy("route")
         .agg(
@@ -150,7 +151,8 @@ def _descend(routes: DataFrame, depth: int, settings: TemplateSettings) -> DataF
     """Move each route that goes on from its ``node`` to a named branch or to the wildcard."""
     segment = F.get("route.segments", depth)
     routes = routes.withColumn("branch", F.struct("node", segment.alias("segment")))
-    branches = checkpointed(routes.where(segment.isNotNull()).groupBy("node", "branch").agg(*_sums()))
+    going_on = routes.where(segment.isNotNull())
+    branches = checkpointed(going_on.groupBy("node", "branch").agg(*_sums()))
     nodes = branches.groupBy("node").agg(*_sums("all_"))
     named = (
         salted_join(branches.where(F.col("urls") >= settings.min_urls), nodes, "node")

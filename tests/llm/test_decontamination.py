@@ -44,7 +44,8 @@ def findings(spark):
         "too short an item": "yes or no",
     }
     texts = [f"{prose(n, 30)} {case} {prose(-n - 1, 30)}" for n, case in enumerate(cases.values())]
-    items = [(7, ITEM), (9, ITEM), (7, ITEM), (None, SHORT_ITEM), (2, "yes or no"), (3, None), (4, "")]
+    items = [(7, ITEM), (9, ITEM), (7, ITEM), (None, SHORT_ITEM)]
+    items += [(2, "yes or no"), (3, None), (4, "")]
     docs = with_clashing_columns(documents(spark, enumerate(texts)))
     flagged = flag_contamination(docs, with_clashing_columns(benchmark(spark, items)))
     return dict(zip(cases, (tuple(row)[1:] for row in flagged.orderBy("doc_id").collect())))

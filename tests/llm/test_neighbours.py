@@ -61,7 +61,7 @@ def test_recall_holds_for_untried_queries_unsampled_rows_and_crowded_leaves(spar
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(0, [1.0, 0.0]), (3, [1e200, 0.0]), (2, [1e-200, 0.0]), (1, [0.0, 2.0]), (1, [0.0, 2.0])]
+    usable = [(0, [1.0, 0.0]), (3, [1e200, 0.0]), (2, [1e-200, 0.0]), *[(1, [0.0, 2.0])] * 2]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]
     rows = frame(spark, COLUMNS, [*usable, *enumerate(odd, start=10), (None, [1.0, 0.0])])
     rows = with_clashing_columns(rows)

@@ -16,7 +16,8 @@ NOTICE, ITEM, ARTICLE = prose(100, 60), prose(101, 25), prose(102, 4000)
 def write_corpus(spark, folder, rows):
     docs = frame(spark, COLUMNS, [(n, text, "aa" if n else None, None, None) for n, text in rows])
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
-    frame(spark, "item_id long, text string", [(0, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
+    items = frame(spark, "item_id long, text string", [(0, ITEM)])
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

@@ -13,7 +13,7 @@ SHORT = ChatTemplate(before_role="[", after_role="]", end_of_turn="$", after_tur
 
 
 def table(spark, conversations):
-    rows = [(key, at, *turn) for key, turns in conversations.items() for at, turn in enumerate(turns)]
+    rows = [(key, at, *turn) for key, own in conversations.items() for at, turn in enumerate(own)]
     return frame(spark, COLUMNS, rows[::-1])
 
 
@@ -30,7 +30,9 @@ def test_the_default_template_is_chatml(spark):
     chosen, rejected = (table(spark, {1: [*asked, ("assistant", answer)]}) for answer in "45")
     formatted = format_preferences(chosen, rejected)
     (row,) = formatted.collect()
-    assert row.prompt == "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user\n2+2?<|im_end|>\n"
+    assert row.prompt == (
+        "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user\n2+2?<|im_end|>\n"
+    )
     assert row.chosen == "<|im_start|>assistant\n4<|im_end|>\n"
     assert masked(row, "rejected") == ["5<|im_end|>"]
     assert (row.part, row.n_prompt_turns, row.trainable) == (0, 2, True)
@@ -42,11 +44,12 @@ def test_random_pairs_match_brute_force_however_they_are_cut_into_rows(spark):
     turns = [(role, text) for role in ("user", "assistant") for text in ("", "é😀", "long " * 300)]
     chosen = {key: rng.choices(turns, k=rng.randint(1, 9)) for key in range(80)}
     rejected = {
-        key: [rng.choice([turn] * 4 + turns[:1]) for turn in own * 2][: rng.choice([0, 5, len(own)])]
+        key: [rng.choice([one] * 4 + turns[:1]) for one in own * 2][: rng.choice([0, 5, len(own)])]
         for key, own in chosen.items()
     }
+    sides = table(spark, chosen), table(spark, rejected)
     for turns_per_row in (1024, 2):
-        pairs = format_preferences(table(spark, chosen), table(spark, rejected), SHORT, turns_per_row)
+        pairs = format_preferences(*sides, SHORT, turns_per_row)
         found = pairs.orderBy("part").collect()
         for key in chosen:
             rows = [row for row in found if row.conv_id == key]
@@ -64,7 +67,7 @@ def test_nulls_ties_and_repeated_rows(spark):
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")]
     rows += [(1, 1, "user", "a"), (None, 0, "user", "nobody's"), (2, 0, "assistant", "x" * 10**6)]
     turns = with_clashing_columns(frame(spark, COLUMNS, rows))
-    same, alone = format_preferences(turns, turns.where("conv_id = 1"), SHORT).sort("conv_id").collect()
+    same, alone = sorted(format_preferences(turns, turns.where("conv_id = 1"), SHORT).collect())
     assert same.prompt == "[unknown]$ [user]a$ [user]b$ [user]last$ "
     assert (same.chosen, same.rejected, same.chosen_mask, same.trainable) == ("", "", [], False)
     assert (alone.prompt, alone.rejected, alone.trainable) == ("", "", False)

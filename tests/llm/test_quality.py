@@ -40,7 +40,8 @@ def test_gradients_match_finite_differences():
     bags, labels = Bags(rng.normal(size=(8, 5)), np.array([1, 4, 3])), np.array([1, 0, 1])
 
     def loss_after(name, change):
-        probability = model._replace(**{name: getattr(model, name) + change}).apply(bags).probability
+        changed = model._replace(**{name: getattr(model, name) + change})
+        probability = changed.apply(bags).probability
         return -np.log(np.where(labels, probability, 1 - probability)).mean()
 
     for name, slope in model.gradients(bags, labels)._asdict().items():

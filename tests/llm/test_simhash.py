@@ -53,12 +53,13 @@ def expected_groups(rows):
 
 
 @pytest.mark.parametrize(("max_distance", "block_size"), [(4, 2**16), (4, 7), (2, 30), (0, 30)])
-def test_the_index_connects_what_all_near_pairs_connect(spark, as_if_large, max_distance, block_size):
+def test_the_index_connects_what_all_near_pairs_do(spark, as_if_large, max_distance, block_size):
     rng, values = random.Random(block_size), {0, 1, 2**63, 2**64 - 1}
     for _ in range(150):
         value = rng.getrandbits(64)
         for _ in range(4):
-            values.add(value := value ^ sum(1 << b for b in rng.sample(range(64), rng.randint(2, 5))))
+            value ^= sum(1 << bit for bit in rng.sample(range(64), rng.randint(2, 5)))
+            values.add(value)
     values |= {value ^ rng.getrandbits(24) << 20 for _ in range(300)}
     signed = [(value + 2**63) % 2**64 - 2**63 for value in values]
     table = frame(spark, "fingerprint long", zip(signed))
@@ -84,7 +85,8 @@ def test_odd_rows_match_brute_force(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     long, other, third = prose(1, 3000), prose(2, 50), prose(3, 50)
-    rows = [(4, long + " end"), (2, long), (None, long), (4, other), (9, other), (6, None), (7, " ")]
+    rows = [(4, long + " end"), (2, long), (None, long), (4, other), (9, other)]
+    rows += [(6, None), (7, " ")]
     docs = with_clashing_columns(documents(spark, [*rows, (5, third), (5, third)]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -18,7 +18,8 @@ def learned(spark):
     for n, slug in enumerate("abcdefghijklmnopqrst"):
         labels |= {f"a.test/{part}/{n}.html": n == 0 for part in ("news", "sport", "arts")}
         labels |= {f"b.test/blog/{slug}": False, f"b.test/promo/{slug}": n > 0}
-        labels |= {f"b.test/fresh/{n}": None, f"c.test/{slug}/win": True, f"c.test/{slug}/faq": False}
+        labels |= {f"b.test/fresh/{n}": None}
+        labels |= {f"c.test/{slug}/win": True, f"c.test/{slug}/faq": False}
     labels |= {"d.test/one": True, "b.test/promo/unseen": None, "a.test/promo/x": None}
     labels |= {f"e.test/{n}e4567e8-e89b-12d3-a456-426614174000": None for n in range(5)}
     rows = [(n, f"http://{url}", label) for n, (url, label) in enumerate(labels.items())]
@@ -28,7 +29,8 @@ def learned(spark):
 
 
 def test_branches_with_like_labels_merge_and_numbers_become_placeholders(learned):
-    assert learned["a.test/news/0.html"] == learned["a.test/arts/7.html"] == ("allow", "/*/{n}.html")
+    assert learned["a.test/news/0.html"] == ("allow", "/*/{n}.html")
+    assert learned["a.test/arts/7.html"] == ("allow", "/*/{n}.html")
     assert learned["e.test/1e4567e8-e89b-12d3-a456-426614174000"] == ("allow", "/{id}")
 
 
@@ -52,7 +54,7 @@ def test_one_bad_label_is_too_little_and_a_rule_outranks_a_template(learned):
 def test_odd_urls_and_the_longest_rule(spark):
     deep = "/es" + "/x1" * 20_000
     cases = [
-        ("HTTP://WWW.Example.COM/en/A?q=/", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
+        ("X://WWW.Example.COM/en/A?/", "www.example.com", "/en/A", "www.example.com/en/", "allow"),
         ("x://m.example.com/en/#a", "m.example.com", "/en/", "example.com/en/", "block"),
         ("x://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("x://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
@@ -66,8 +68,8 @@ def test_odd_urls_and_the_longest_rule(spark):
         (None, "", "", None, "allow"),
     ]
     numbered = [*enumerate(cases), (0, cases[0]), (None, cases[1])]
-    pages = with_clashing_columns(frame(spark, COLUMNS, [(n, case[0], None) for n, case in numbered]))
-    judged = judge_urls(pages, URL_RULES, TemplateSettings(max_depth=1))
+    pages = frame(spark, COLUMNS, [(n, case[0], None) for n, case in numbered])
+    judged = judge_urls(with_clashing_columns(pages), URL_RULES, TemplateSettings(max_depth=1))
     assert_rows(judged.select(judged.columns[:5]), [(n, *case[1:]) for n, case in numbered])
 
 

@@ -1,7 +1,8 @@
 """From raw documents to tokenised training text.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables. It works
-on all that the stage before it kept, and all but the last return the columns of ``documents``.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables. It
+works on all that the stage before it kept, and all but the last return the columns of
+``documents``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

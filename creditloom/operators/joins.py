@@ -65,7 +65,7 @@ def _hot_hashes(rows: DataFrame, key: str, partitions: int) -> list[int]:
 
 
 def keys_of(batch: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """The keys of the cached ``batch``, to filter by: broadcast if few, and else without repeats."""
+    """The keys of the cached ``batch``, to filter by: broadcast if few, else without repeats."""
     keys = batch.select(key)
     return F.broadcast(keys) if batch.count() <= max_keys else keys.distinct()
 

@@ -1,9 +1,9 @@
 """The datasets of the portfolio dashboard, for any number of filter selections at once.
 
 The warehouse is first reduced to a *book* with one row per borrower, so no borrower is a hot key.
-Borrowers whom no selection can tell apart form a *cell*. Each dataset totals its cells, or cuts them
-down to their leaders, before it matches them with the selections. So the work on borrowers does not
-grow with the number of selections.
+Borrowers whom no selection can tell apart form a *cell*. Each dataset totals its cells, or cuts
+them down to their leaders, before it matches them with the selections. So the work on borrowers
+does not grow with the number of selections.
 """
 
 from collections.abc import Sequence
@@ -114,11 +114,12 @@ class Portfolio:
 
     def borrower_distribution(self) -> DataFrame:
         """The number of selected borrowers of each type."""
-        cells = self.filters.matches(self.book.groupBy(*CELL, "statuses").count(), F.col("statuses"))
-        return cells.groupBy("selection_id", "borrower_type").agg(F.sum("count").alias("count"))
+        cells = self.book.groupBy(*CELL, "statuses").count()
+        passing = self.filters.matches(cells, F.col("statuses"))
+        return passing.groupBy("selection_id", "borrower_type").agg(F.sum("count").alias("count"))
 
     def _lent_to(self, condition: Column) -> DataFrame:
-        """The scored borrowers who have a loan and meet ``condition``; only their loans can pass."""
+        """The scored borrowers with a loan who meet ``condition``; only their loans can pass."""
         has_loan = F.array_contains("statuses", domain.APPROVED)
         borrowers = self.book.where(_is_scored() & has_loan & condition)
         return borrowers.withColumn("statuses", F.lit([domain.APPROVED]))
@@ -207,7 +208,8 @@ class Portfolio:
         in_cells = first_per_group(borrowers, count, order, [*CELL, "statuses"], "cell_rank")
         passing = self.filters.matches(in_cells, F.col("statuses"))
         leaders = first_per_group(passing, count, order, ["selection_id"], "borrower_rank")
-        own = applications.select(STATUS, *(name for name in columns if name in applications.columns))
+        stored = [name for name in columns if name in applications.columns]
+        own = applications.select(STATUS, *stored)
         shown = [name for name in columns if name in borrowers.columns]
         selections = F.collect_list(F.struct("selection_id", TICKED_STATUSES))
         listed = leaders.groupBy(*shown).agg(F.sort_array(selections).alias("selections"))

@@ -66,7 +66,7 @@ def selection_table(spark: SparkSession, selections: Iterable[Selection]) -> Dat
 
 
 def admits(facet: str, value: Column) -> Column:
-    """On a row of ``Filters.table``: ``value`` passes the filter on ``facet``. Null is in no list."""
+    """In ``Filters.table``: ``value`` passes the filter on ``facet``. Null is in no list."""
     return F.isnull(LIST_COLUMNS[facet]) | F.array_contains(LIST_COLUMNS[facet], value)
 
 
@@ -82,7 +82,7 @@ class Filters:
         self._bytes = self.table.agg(size).first()[0] or 0
 
     def hinted(self, rows: DataFrame, per_selection: int) -> DataFrame:
-        """Rows that number at most ``per_selection`` for each selection, broadcast if that is little."""
+        """At most ``per_selection`` rows for each selection, broadcast if that is little."""
         is_small = self._bytes * per_selection <= MAX_BROADCAST_BYTES
         return rows.hint("broadcast" if is_small else "merge")
 

@@ -37,9 +37,9 @@ USUAL_PARTITIONS = 128
 class Boosting:
     """The settings of a boosted-tree fit, which minimises log loss.
 
-    A fit makes one pass over its rows for each level of each tree. Of more than ``max_training_rows``
-    labelled rows, about that many are drawn by a hash of the borrower's id. Scores and measures
-    always cover every row.
+    A fit makes one pass over its rows for each level of each tree. Of more than
+    ``max_training_rows`` labelled rows, about that many are drawn by a hash of the borrower's id.
+    Scores and measures always cover every row.
     """
 
     trees: int = 100
@@ -116,7 +116,7 @@ def fit_models(features: DataFrame, specs: Mapping[str, ModelSpec]) -> dict[str,
 
 
 def _examples(features: DataFrame, spec: ModelSpec, size: int) -> DataFrame:
-    """MLlib draws candidate thresholds by row position, so rows get a layout that only ids decide."""
+    """MLlib draws thresholds by row position, so rows get a layout that only their ids decide."""
     used = min(size, spec.boosting.max_training_rows)
     is_drawn = draw_flag(F.col("borrower_id"), used / size, "training", spec.boosting.seed)
     partitions = max(

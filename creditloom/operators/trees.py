@@ -236,7 +236,7 @@ class TreeModel:
 
     @cached_property
     def _rounding_errors(self) -> np.ndarray:
-        """By feature, a bound on the error of a sum whose terms are shares of the leaves below it."""
+        """By feature, a bound on the error of a sum of shares of the leaves below its splits."""
         scales = np.zeros(len(self.features))
         for table in self._tables:
             tested = [self.features.index(split.feature) for split in table.bits]

@@ -75,8 +75,9 @@ def assess_delivery(
     """Give the applicants in a table of delivered CSV lines a probability, a tier and reasons.
 
     Nothing is fitted: models and feature statistics come from ``models_dir``. A borrower's last
-    accepted line counts, and rejected lines are quarantined. The assessments are written for the load
-    stage, and the returned rows as ``explanations``. Without a model there is no score and no reason.
+    accepted line counts, and rejected lines are quarantined. The assessments are written for the
+    load stage, and the returned rows as ``explanations``. Without a model there is no score and no
+    reason.
     """
     output, saved = OutputFolder.at(spark, output_dir), OutputFolder(spark, models_dir)
     statistics, models = model_store.load_statistics(saved), model_store.load_models(saved)
@@ -87,7 +88,8 @@ def assess_delivery(
         assessed = checkpointed(score(apply_statistics(applicants, statistics), models))
     ASSESSMENT_FILE.write(assessed, output, file_format)
     explained = explanations.with_explanation(explanations.with_contributions(assessed, models))
-    everybody = explained.unionByName(assessed.where(F.isnull("log_odds")), allowMissingColumns=True)
+    without_model = assessed.where(F.isnull("log_odds"))
+    everybody = explained.unionByName(without_model, allowMissingColumns=True)
     shown = ("payment_reliability_score", "risk_probability", "risk_category", "explanation")
     return output.publish(
         "explanations", everybody.select("borrower_id", "line_id", "file_name", SEGMENT, *shown)
@@ -118,7 +120,8 @@ def signal_drift_report(
     def with_probability(signals: DataFrame) -> DataFrame:
         # Features replace the raw signals in place, so those are set aside.
         members = signals.where(in_any_segment()).withColumn("raw", F.struct("*"))
-        return score(apply_statistics(members, statistics), models).select("raw.*", "risk_probability")
+        scored = score(apply_statistics(members, statistics), models)
+        return scored.select("raw.*", "risk_probability")
 
     population = with_probability(spread(read_signals(spark, data_dir), "borrower_id"))
     feed = read_table(spark, data_dir, "signal_updates").where(has_borrower())

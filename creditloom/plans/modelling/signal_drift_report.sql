@@ -11,7 +11,8 @@ sides AS (
     SELECT own.*, scores.risk_probability
     FROM (SELECT * FROM monthly UNION ALL BY NAME SELECT * FROM borrower_signals) AS own
     JOIN model_scores AS scores
-        ON own.borrower_id = scores.borrower_id AND own.update_id IS NOT DISTINCT FROM scores.update_id
+        ON own.borrower_id = scores.borrower_id
+        AND own.update_id IS NOT DISTINCT FROM scores.update_id
     WHERE own.borrower_type IN ('Thin File', 'Traditional')
 ),
 measured AS (
@@ -45,7 +46,8 @@ totals AS (
     GROUP BY ALL
 ),
 floored AS (
-    SELECT *, [greatest(coalesce(counts[b], 0) / size, 1e-4) FOR b IN range(11)] AS shares FROM totals
+    SELECT *, [greatest(coalesce(counts[b], 0) / size, 1e-4) FOR b IN range(11)] AS shares
+    FROM totals
 )
 SELECT now.observed_month, now.borrower_type, now.measure,
        coalesce(old.size, 0) AS baseline_rows, now.size AS readings,

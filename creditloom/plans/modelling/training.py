@@ -112,7 +112,7 @@ def holdout_split(
 
 
 def fit_and_save(signals: DataFrame, folder: OutputFolder, boosting: Boosting) -> DataFrame:
-    """Save all that later scoring needs in ``folder``; returns the features that were trained on."""
+    """Save all that later scoring needs in ``folder``; returns the population's features."""
     statistics = fit_statistics(signals)
     features = apply_statistics(signals, statistics)
     model_store.save_models(folder, fit_segment_models(features, boosting))

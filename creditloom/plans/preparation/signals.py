@@ -63,8 +63,8 @@ def combine_deliveries(
     """Combine signal deliveries, given by name and location, into one typed table.
 
     Each file may order its columns as it likes and carry further ones. Every row says which
-    ``delivery`` it came in. All records are parsed before the earlier table is replaced, so a broken
-    one leaves that table as it was.
+    ``delivery`` it came in. All records are parsed before the earlier table is replaced, so a
+    broken one leaves that table as it was.
     """
     if not deliveries:
         raise MissingInputError("There is no delivery to combine.")

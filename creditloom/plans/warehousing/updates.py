@@ -1,7 +1,8 @@
 """Keeping stored tables current from the feeds.
 
-A feed is applied in one batch per UTC month of receipt, and each table keeps a receipt of its batches.
-A later run applies only the months that are new or have gained rows; without any, it writes nothing.
+A feed is applied in one batch per UTC month of receipt, and each table keeps a receipt of its
+batches. A later run applies only the months that are new or have gained rows; without any, it
+writes nothing.
 """
 
 from collections.abc import Callable
@@ -47,7 +48,8 @@ def update_warehouse(spark: SparkSession, location: str, data_dir: str) -> DataF
     applied = []
     for table, (source, apply) in feeds.items():
         feed = read_table(spark, data_dir, source)
-        for month, receipt in updates.unapplied(feed, store.manifest.receipts.get(table, {})).items():
+        months = updates.unapplied(feed, store.manifest.receipts.get(table, {}))
+        for month, receipt in months.items():
             apply(updates.received_in(feed, [month]), {month: receipt})
             applied.append((table, date.fromisoformat(month), receipt["rows"]))
     store.tables().register_views()
@@ -63,7 +65,8 @@ def update_warehouse_and_reports(
     """Publish the analyst reports for the book at ``opening_day``, and again with all updates.
 
     The warehouse in ``<output_dir>/warehouse`` is loaded with the scores on record and the
-    applications received before that day (UTC), and then updated. Returns both states' control totals.
+    applications received before that day (UTC), and then updated. Returns both states' control
+    totals.
     """
     output = OutputFolder.at(spark, output_dir)
     location = output.path("warehouse")
@@ -113,7 +116,8 @@ def merge_risk_scores(
     table = UpsertTable(folder, updates.CURRENT_SCORES, updates.latest_scores)
     table.start_with(updates.as_scores(read_table(spark, data_dir, "risk_scores")))
     feed = read_table(spark, data_dir, "risk_score_updates")
-    return _merge_by_month(table, feed, updates.unapplied(feed, table.receipts()), updates.as_scores)
+    months = updates.unapplied(feed, table.receipts())
+    return _merge_by_month(table, feed, months, updates.as_scores)
 
 
 def merge_signal_updates(
@@ -128,7 +132,7 @@ def merge_signal_updates(
     months = updates.unapplied(feed, table.receipts())
     if months or not output.has("quarantined_updates"):
         output.publish("quarantined_updates", feed.where(~has_borrower()).distinct())
-    return _merge_by_month(table, feed, months, lambda batch: batch.where(has_borrower()).to(layout))
+    return _merge_by_month(table, feed.where(has_borrower()), months, lambda rows: rows.to(layout))
 
 
 def rescore_changed_borrowers(

@@ -98,7 +98,7 @@ def models_from(
 
 
 def _collect(table: DataFrame) -> list[dict]:
-    """The rows of a table with at most one row per tree, after checking that they are few enough."""
+    """The rows of a table with at most one row per tree, after checking their number."""
     limit = int(table.sparkSession.conf.get(MAX_TREES_SETTING, str(DEFAULT_MAX_TREES)))
     rows = table.limit(limit + 1).collect()
     if len(rows) > limit:

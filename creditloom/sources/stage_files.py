@@ -41,7 +41,7 @@ class StageFile:
         return path
 
     def read(self, spark: SparkSession, path: str, records: CsvRecords = "multi-line") -> DataFrame:
-        """The declared columns, by name: of Parquet if ``path`` ends in ``.parquet``, else of CSV."""
+        """The declared columns by name, of Parquet if ``path`` ends in ``.parquet`` or else CSV."""
         path = str(path)
         if not filesystem.exists(spark, path):
             raise MissingInputError(f"The input {self.name} is absent: there is nothing at {path}.")

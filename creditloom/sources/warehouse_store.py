@@ -1,13 +1,13 @@
 """The warehouse on disk: six Parquet tables in one folder, in numbered versions.
 
 A load or an update writes new folders, ``<table>/version=N``, and then a manifest that says which
-folders make up each table. Readers follow the newest whole manifest. So they see a change all at once,
-and one that stops midway leaves the version before it as it was.
+folders make up each table. Readers follow the newest whole manifest. So they see a change all at
+once, and one that stops midway leaves the version before it as it was.
 
 The five borrower tables are as long as the population, so none can be broadcast. They are bucketed
-and sorted on ``borrower_id`` instead, and join each other without a shuffle. Batches of new scores are
-bucketed alike, so the latest score is picked without a shuffle too. The applications are not bucketed,
-because one borrower may hold a large share of them.
+and sorted on ``borrower_id`` instead, and join each other without a shuffle. Batches of new scores
+are bucketed alike, so the latest score is picked without a shuffle too. The applications are not
+bucketed, because one borrower may hold a large share of them.
 """
 
 import hashlib

@@ -167,7 +167,7 @@ def test_a_thousand_and_one_selections_refresh_in_one_call(spark, tmp_path, outp
     }
 
     def saved(number):
-        lists = {name: rng.choices(all_, k=rng.choice([0, 0, 1, 6])) for name, all_ in offered.items()}
+        lists = {name: rng.choices(offered[name], k=rng.choice([0, 0, 1, 6])) for name in offered}
         return selection(number, rng.randint(-5, 41), rng.choice([24, 40, 69, 2**31 - 1]), **lists)
 
     tables = odd_tables() | {"saved_selections": list(map(saved, range(1001)))}

@@ -49,7 +49,7 @@ def test_scoring_stops_without_its_saved_models(spark, odd_dir, output, job):
 def test_a_delivery_is_scored_like_readings_and_explained_like_borrowers(spark, tmp_path, output):
     tables = odd_tables()
     lines = tables["signal_file_lines"]
-    lines += [line | {"line_id": 1000 - line["line_id"], "file_name": "9.csv"} for line in lines[:50]]
+    lines += [row | {"line_id": 1000 - row["line_id"], "file_name": "9.csv"} for row in lines[:50]]
     data_dir = write_tables(tmp_path / "data", **tables)
     assessed = assess_delivered_borrowers(spark, data_dir, output.root)
 
@@ -57,8 +57,9 @@ def test_a_delivery_is_scored_like_readings_and_explained_like_borrowers(spark,
     latest = list({row["borrower_id"]: row for row in parsed if not row["reject_reason"]}.values())
     readings = [row | {"update_id": row["line_id"]} for row in latest]
     as_readings = write_tables(tmp_path / "readings", **tables | {"signal_updates": readings})
+    scores = ["borrower_id", "borrower_type", "risk_probability", "risk_category"]
     for name, columns in {
-        "stream_score_updates": ["borrower_id", "borrower_type", "risk_probability", "risk_category"],
+        "stream_score_updates": scores,
         "apply_feature_statistics": ["payment_reliability_score"],
     }.items():
         expected = sql_result(name, as_readings).select(["update_id", *columns])

@@ -76,7 +76,7 @@ def write_csv(path, names, *rows):
 
 
 @in_both_dialects
-def test_a_delivery_may_be_compressed_and_have_a_bom_dos_line_ends_and_nan(spark, tmp_path, records):
+def test_a_file_may_be_compressed_and_have_a_bom_dos_line_ends_and_nan(spark, tmp_path, records):
     path = tmp_path / "signals.csv.gz"
     path.write_bytes(gzip.compress(f"\ufeff{HEADER}\r\nB_1,30,,,,NaN{',' * 12}1\r\n".encode()))
     signals = SIGNAL_FILE.read(spark, str(path), records)

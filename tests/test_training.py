@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -101,16 +102,17 @@ def test_a_large_segment_gets_the_same_trees_on_any_number_of_cores(spark, monke
 
 
 def test_training_rows_beyond_the_bound_are_drawn(odd_features):
-    for model in fit_segment_models(odd_features, replace(FEW_TREES, max_training_rows=30)).values():
+    bounded = replace(FEW_TREES, max_training_rows=30)
+    for model in fit_segment_models(odd_features, bounded).values():
         assert model.trees[0].nodes[0].cover == pytest.approx(30, abs=15)
 
 
 def test_the_tuning_job_tries_eighteen_settings_on_two_training_sets(spark, small_dir, monkeypatch):
-    prepared = []
-    monkeypatch.setattr(training, "checkpointed", lambda df: prepared.append(df) or checkpointed(df))
+    monkeypatch.setattr(training, "checkpointed", Mock(wraps=checkpointed))
     results = jobs.tune_segment_models(spark, small_dir).collect()
-    assert len(prepared) == 2
-    assert sorted(row[:3] for row in results) == [*product(domain.SEGMENTS, (2, 4, 6), (25, 50, 100))]
+    assert training.checkpointed.call_count == 2
+    settings = product(domain.SEGMENTS, (2, 4, 6), (25, 50, 100))
+    assert sorted(row[:3] for row in results) == list(settings)
     for segment in domain.SEGMENTS:
         own = [row for row in results if row.borrower_type == segment]
         assert [row for row in own if row.is_best] == [min(own, key=lambda row: row.log_loss)]

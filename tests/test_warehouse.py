@@ -83,7 +83,8 @@ def test_a_loaded_warehouse_has_no_key_violations(spark, odd_dir, loaded):
 
 
 def test_copies_in_the_source_tables_are_key_violations(spark, odd_dir):
-    sources = {name: found for name, *found in rows_of(sql_result("warehouse_key_violations", odd_dir))}
+    stated = rows_of(sql_result("warehouse_key_violations", odd_dir))
+    sources = {name: found for name, *found in stated}
     behind = ["borrower_signals"] * 3 + ["risk_scores", "loan_outcomes", "loan_applications"]
     expected = [(name, *sources[source]) for name, source in zip(schemas.WAREHOUSE_TABLES, behind)]
     assert_rows(loading.star_schema_key_violations(spark, odd_dir), expected)

@@ -74,7 +74,7 @@ def test_only_months_with_new_rows_are_applied_again(spark, location, tmp_path):
     assert_rows(open_warehouse(spark, location).applications.select("application_id"), ids)
 
 
-def test_a_stop_in_mid_update_leaves_the_earlier_state(spark, odd_dir, states, location, monkeypatch):
+def test_a_stopped_update_leaves_the_earlier_state(spark, odd_dir, states, location, monkeypatch):
     def stop(store, manifest):
         raise InterruptedError
 

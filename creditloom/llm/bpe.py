@@ -17,20 +17,21 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from creditloom.errors import InputError
-from creditloom.llm.batches import Memo, chunk_pattern, list_array, map_texts, slices
+from creditloom.llm.batches import list_array, map_texts, slices
 from creditloom.llm.byte_pairs import BYTE_OF_SYMBOL, Encoder, Speller, halves
+from creditloom.llm.chunks import CHUNKED_SLICE_SIZE, Chunker
 from creditloom.llm.frames import row_key, text_of
 
 MAX_PART_LENGTH = 2**15
 
-# The split patterns of byte-level tokenizers end a word where white space begins with a space, and
-# between a letter and a full stop or comma.
-_CHUNK = chunk_pattern({" ": r"\s", ".": "[^a-z]", ",": "[^a-z]"})
 
+def _ends_word(previous: np.ndarray, mark: np.ndarray) -> np.ndarray:
+    """Byte-level split patterns end a word at the first space, and at a stop after a letter."""
+    is_letter = (previous >= ord("a")) & (previous <= ord("z"))
+    return is_letter | (mark == ord(" ")) & ~np.strings.isspace(previous.view("U1"))
 
-def chunks(text: str) -> list[str]:
-    """The text, cut where no token can reach across, so that each chunk is encoded only once."""
-    return _CHUNK.findall(text)
+
+CHUNKER = Chunker(" .,", _ends_word)
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ def load_bpe(path: str) -> BpeVocabulary:
         or last_step["add_prefix_space"]
         or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
         or any(token[option] for token in settings["added_tokens"] for option in added_options)
-        or not all(_CHUNK.fullmatch(token["content"]) for token in settings["added_tokens"])
+        or any(set(CHUNKER.marks) & set(token["content"]) for token in settings["added_tokens"])
         or (settings["decoder"] or last_step)["type"] != "ByteLevel"
     ):
         raise InputError(f"{path} is not a plain byte-level BPE tokenizer.")
@@ -72,19 +73,23 @@ def encode(
     """For every row its id and the ``token_ids`` of its whole text.
 
     No special tokens are added, but those that a text spells out are recognised. Only texts of more
-    than ``max_part_length`` bytes are shuffled; the ids do not depend on that length. Null and empty
-    texts have no tokens. Repeated rows and null ids come back as they are, other columns are
+    than ``max_part_length`` bytes are shuffled; the ids do not depend on that length. Null and
+    empty texts have no tokens. Repeated rows and null ids come back as they are, other columns are
     ignored, and an empty table gives no rows.
     """
 
     def whole_texts() -> Callable[[list[str]], pa.Array]:
         speller, encoder = Speller(vocabulary.definition), Encoder(vocabulary.definition)
-        codes = Memo(lambda chunk: encoder.encode(speller.spell(chunk))).__getitem__
-        return lambda texts: _ids([b"".join(map(codes, chunks(text))) for text in texts])
+
+        def codes(chunks: list[str]) -> pa.Array:
+            return pa.array(encoder.encode(list(map(speller.spell, chunks))), pa.binary())
+
+        return lambda texts: _ids(pc.binary_join(CHUNKER.map(texts, codes), b"").to_pylist())
 
     text = text_of(text_col)
     is_long = F.coalesce(F.octet_length(text_col), F.lit(0)) > max_part_length
-    short = docs.where(~is_long).select(id_col, map_texts(text, whole_texts, "array<int>"))
+    in_one_part = map_texts(text, whole_texts, "array<int>", CHUNKED_SLICE_SIZE)
+    short = docs.where(~is_long).select(id_col, in_one_part)
     long = docs.where(is_long).select(row_key(id_col, text_col).alias("row"), text.alias("text"))
     in_parts = _encode_in_parts(long, vocabulary, max_part_length)
     return short.union(in_parts).toDF(id_col, "token_ids")
@@ -92,14 +97,20 @@ def encode(
 
 def _encode_in_parts(rows: DataFrame, vocabulary: BpeVocabulary, max_length: int) -> DataFrame:
     def halving() -> Callable[[list[str]], pa.Array]:
-        spell = Memo(Speller(vocabulary.definition).spell).__getitem__
-        return lambda texts: pa.array(
-            [halves("".join(map(spell, chunks(text))), max_length) for text in texts]
-        )
+        speller = Speller(vocabulary.definition)
+
+        def spellings(chunks: list[str]) -> pa.Array:
+            return pa.array(map(speller.spell, chunks), pa.string())
+
+        def parts(texts: list[str]) -> pa.Array:
+            spelled = pc.binary_join(CHUNKER.map(texts, spellings), "").to_pylist()
+            return pa.array([halves(text, max_length) for text in spelled])
+
+        return parts
 
     def encoding() -> Callable[[list[str]], pa.Array]:
         encoder = Encoder(vocabulary.definition)
-        return lambda parts: pa.array(map(encoder.encode, parts), pa.binary())
+        return lambda parts: pa.array(encoder.encode(parts), pa.binary())
 
     @F.arrow_udf("array<int>")
     def concatenated(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -109,9 +120,9 @@ def _encode_in_parts(rows: DataFrame, vocabulary: BpeVocabulary, max_length: int
             for parts in batch:
                 yield _ids([encoder.concatenate(parts.as_py()).tobytes()])
 
-    parts = F.posexplode_outer(map_texts(F.col("text"), halving, "array<string>"))
+    halved = map_texts(F.col("text"), halving, "array<string>", CHUNKED_SLICE_SIZE)
     return (
-        rows.select("row", parts.alias("position", "part"))
+        rows.select("row", F.posexplode_outer(halved).alias("position", "part"))
         .hint("rebalance", "row", "position")
         .select("row", "position", map_texts(F.col("part"), encoding, "binary").alias("codes"))
         .groupBy("row")

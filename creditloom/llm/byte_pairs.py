@@ -8,15 +8,19 @@ of codes can be spelled out again, and a spelled text can be cut anywhere, even
 import json
 import re
 from array import array
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from heapq import heapify, heappop, heappush
+from itertools import compress, pairwise
+from operator import not_
 
+import numpy as np
 from tokenizers import Tokenizer
 
-from creditloom.llm.batches import Memo
-
 WORD_END = " "
 
+_STRETCH_END = "\n"
+_LONG_WORD = 64
+
 # Each special token is spelled as one character of Unicode's private use area.
 _FIRST_SPECIAL_SYMBOL = 0xE000
 
@@ -25,6 +29,16 @@ _PRINTING = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_OF_SYMBOL = {chr(byte): byte for byte in _PRINTING} | {
     chr(0x100 + number): byte for number, byte in enumerate(sorted({*range(256)} - {*_PRINTING}))
 }
+_SYMBOL_OF_BYTE = {byte: symbol for symbol, byte in BYTE_OF_SYMBOL.items()}
+
+_SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN_WORD = re.compile(f" [{_SMALL_LETTERS}]+")
+
+
+def _symbols(letters: str) -> str:
+    if letters.isascii():
+        return letters
+    return letters.encode().decode("latin-1").translate(_SYMBOL_OF_BYTE)
 
 
 def _special_symbols(settings: dict) -> dict[str, dict]:
@@ -44,8 +58,17 @@ class Speller:
         longest_first = sorted(self.symbols, key=len, reverse=True)
         self.special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
+        # Most chunks are a space and small letters. If those pass as one word, they need no tables.
+        probe, letters = self._spell(f" {_SMALL_LETTERS}"), _symbols(_SMALL_LETTERS) + WORD_END
+        self.word_start = probe.removesuffix(letters) if probe.endswith(letters) else None
+
     def spell(self, text: str) -> str:
         """The words and special tokens of ``text``, each followed by ``WORD_END``."""
+        if self.word_start is not None and _PLAIN_WORD.fullmatch(text):
+            return self.word_start + _symbols(text[1:]) + WORD_END
+        return self._spell(text)
+
+    def _spell(self, text: str) -> str:
         spelled = ""
         for part in self.special.split(text):
             if part in self.symbols:
@@ -57,60 +80,91 @@ class Speller:
 
 
 class Merges:
-    """Applies a vocabulary's merges to one word: the lowest rank first, and then the leftmost."""
+    """Applies a vocabulary's merges: within a word the lowest rank first, and then the leftmost."""
 
-    def __init__(self, settings: dict):
-        ids, suffix = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"] or ""
-        specials = {symbol: token["id"] for symbol, token in _special_symbols(settings).items()}
-        self.inner_ids = {symbol: ids[symbol] for symbol in BYTE_OF_SYMBOL} | specials
-        self.final_ids = {symbol: ids[symbol + suffix] for symbol in BYTE_OF_SYMBOL} | specials
-        merges = settings["model"]["merges"]
-        self.ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
+    def __init__(self, ids: dict[str, int], merges: list[list[str]]):
         self.by_rank = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
-
-    def codes(self, word: str, ends: bool = True) -> bytes:
-        """The packed codes of a word, or of a stretch that does not reach its end."""
-        ids = [*map(self.inner_ids.__getitem__, word), None]
-        if ends:
-            ids[-2] = self.final_ids[word[-1]]
-        rank_of, by_rank = self.ranks.get, self.by_rank
-        before, after = list(range(-1, len(word))), list(range(1, len(word) + 1))
-        ranks = enumerate(map(rank_of, zip(ids, ids[1:])))
+        self.ranks = {merge[:2]: rank for rank, merge in enumerate(self.by_rank)}
+        # The last rank is that of all pairs that do not merge.
+        left, right, self.merged = np.array([*self.by_rank, (2**31 - 1, 0, 0)]).T
+        self.order = np.argsort(left << 32 | right)
+        self.pairs = (left << 32 | right)[self.order]
+
+    def one_by_one(self, symbols: np.ndarray) -> np.ndarray:
+        """Merge from a priority queue, which suits words of any length. Negative ids part words."""
+        ids = [*symbols.tolist(), None]
+        before, after = list(range(-1, len(symbols))), list(range(1, len(ids)))
+        ranks = enumerate(map(self.ranks.get, pairwise(ids)))
         queue = [(rank, at) for at, rank in ranks if rank is not None]
         heapify(queue)
         while queue:
             rank, at = heappop(queue)
-            left, right, merged = by_rank[rank]
+            left, right, merged = self.by_rank[rank]
             if ids[at] != left or ids[gone := after[at]] != right:
                 continue
             ids[at], ids[gone] = merged, None
             following = after[at] = after[gone]
             before[following] = at
-            if (rank := rank_of((ids[before[at]], merged))) is not None:
-                heappush(queue, (rank, before[at]))
-            if (rank := rank_of((merged, ids[following]))) is not None:
-                heappush(queue, (rank, at))
-        codes = array("i", [2 * token for token in ids if token is not None])
-        codes[-1] += ends
-        return codes.tobytes()
+            for first, second in ((before[at], at), (at, following)):
+                if (rank := self.ranks.get((ids[first], ids[second]))) is not None:
+                    heappush(queue, (rank, first))
+        return np.array([token for token in ids if token is not None])
+
+    def side_by_side(self, symbols: np.ndarray) -> np.ndarray:
+        """The same, with one merge in every word per step, which suits many short words."""
+        ids, ranks = symbols.copy(), self._ranks(symbols, np.roll(symbols, -1))
+        starts = np.flatnonzero(np.roll(ids, 1) < 0)
+        while True:
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), starts)
+            merges = best >> 32 < len(self.by_rank)
+            if not merges.any():
+                return ids
+            at = best[merges] & (2**32 - 1)
+            ids[at] = self.merged[ranks[at]]
+            ids, ranks = np.delete(ids, at + 1), np.delete(ranks, at + 1)
+            at -= np.arange(len(at))
+            starts -= np.cumsum(merges) - merges
+            around = np.concatenate([at - 1, at])
+            ranks[around] = self._ranks(ids[around], ids[around + 1])
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        distinct, positions = np.unique(left << 32 | right, return_inverse=True)
+        entries = np.searchsorted(self.pairs, distinct)
+        return self.order[np.where(self.pairs[entries] == distinct, entries, -1)][positions]
 
 
 class Encoder:
-    """Encodes spelled text, and joins the encodings of neighbouring stretches of it."""
+    """Encodes stretches of spelled text, and joins the encodings of neighbouring ones."""
 
     def __init__(self, definition: str):
         settings = json.loads(definition)
-        self.merges = Merges(settings)
-        self.words = Memo(self.merges.codes)
-        self.suffix = settings["model"]["end_of_word_suffix"] or ""
-        self.tokens = {number: token for token, number in settings["model"]["vocab"].items()}
-        self.tokens |= {token["id"]: symbol for symbol, token in _special_symbols(settings).items()}
-
-    def encode(self, spelled: str) -> bytes:
-        """The packed codes of a stretch of spelled text, which may start and stop within words."""
-        *words, unfinished = spelled.split(WORD_END)
-        codes = b"".join(map(self.words.__getitem__, words))
-        return codes + self.merges.codes(unfinished, ends=False) if unfinished else codes
+        ids, self.suffix = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"] or ""
+        specials = {symbol: token["id"] for symbol, token in _special_symbols(settings).items()}
+        self.merges = Merges(ids, settings["model"]["merges"])
+        self.tokens = {number: token for token, number in (ids | specials).items()}
+        # By symbol, its id within a word and at the end of one.
+        whole = specials | {mark: -ord(mark) for mark in (WORD_END, _STRETCH_END)}
+        forms = {symbol: (number, number) for symbol, number in whole.items()}
+        forms |= {symbol: (ids[symbol], ids[symbol + self.suffix]) for symbol in BYTE_OF_SYMBOL}
+        self.symbol_ids = np.zeros((ord(max(forms)) + 1, 2), np.int64)
+        self.symbol_ids[list(map(ord, forms))] = list(forms.values())
+
+    def encode(self, stretches: Sequence[str]) -> list[bytes]:
+        """The packed codes of each stretch, which may start and stop within words."""
+        is_slow = list(map(_has_long_word, stretches))
+        slow = iter(self._encode(compress(stretches, is_slow), self.merges.one_by_one))
+        others = compress(stretches, map(not_, is_slow))
+        quick = iter(self._encode(others, self.merges.side_by_side))
+        return [next(slow if flag else quick) for flag in is_slow]
+
+    def _encode(self, stretches: Iterable[str], merge: Callable) -> list[bytes]:
+        joined = _STRETCH_END.join(stretches) + _STRETCH_END
+        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        ids = merge(self.symbol_ids[points, (np.roll(points, -1) == ord(WORD_END)).view(np.uint8)])
+        codes = (2 * ids + (np.roll(ids, -1) == -ord(WORD_END)))[ids >= 0].astype(np.int32)
+        ends = np.cumsum(ids >= 0)[ids == -ord(_STRETCH_END)] * codes.itemsize
+        packed = codes.tobytes()
+        return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
 
     def concatenate(self, parts: Sequence[bytes]) -> array:
         """The codes of a whole text from those of its consecutive parts, joined pair by pair."""
@@ -130,7 +184,8 @@ class Encoder:
         while True:
             head, tail = left[:-reach], right[reach:]
             old = left[-reach:] + right[:reach]
-            new = array("i", self.encode("".join(map(self._spelling, old))))
+            window = "".join(map(self._spelling, old))
+            new = array("i", *self._encode([window], self.merges.one_by_one))
             if (not head or new[0] == old[0]) and (not tail or new[-1] == old[-1]):
                 return head + new + tail
             reach *= 2
@@ -140,6 +195,10 @@ class Encoder:
         return token.removesuffix(self.suffix) + WORD_END if code & 1 else token
 
 
+def _has_long_word(spelled: str) -> bool:
+    return len(spelled) >= _LONG_WORD and max(map(len, spelled.split(WORD_END))) >= _LONG_WORD
+
+
 def halves(spelled: str, max_length: int) -> list[str]:
     """``spelled``, halved again and again until its parts are short enough."""
     if len(spelled) <= max(max_length, 2):

@@ -18,7 +18,7 @@ from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 
 LOSSLESS_FILE = "byte_bpe_50k.json"
 
-FRAGMENTS = st.sampled_from([*"aaaeht .,'s!1\n\t", "  ", "the", "ing", "é", "\u0301", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*"aaaeht .,'s!1\n\té\u0301", "  ", "the", "ing", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module", params=[BPE_FILE, LOSSLESS_FILE])
@@ -33,8 +33,8 @@ def test_any_halving_is_joined_into_the_librarys_encoding(path):
     @settings(max_examples=400, deadline=None)
     @given(st.lists(FRAGMENTS | st.text(max_size=2), max_size=60).map("".join), st.integers(1, 30))
     def check(text, max_length):
-        spelled = "".join(map(speller.spell, bpe.chunks(text)))
-        codes = encoder.concatenate([encoder.encode(part) for part in halves(spelled, max_length)])
+        spelled = "".join(map(speller.spell, bpe.CHUNKER.cut([text])[0].as_py()))
+        codes = encoder.concatenate(encoder.encode(halves(spelled, max_length)))
         assert [code >> 1 for code in codes] == library.encode(text, add_special_tokens=False).ids
 
     check()

@@ -1,8 +1,7 @@
 """Working through Arrow batches inside a task with bounded memory."""
 
-import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from typing import Any, TypeVar
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SLICE_SIZE = 2**18
-MAX_MEMO_ENTRIES = 2**19
-MAX_MEMO_KEY_LENGTH = 64
 
 Item = TypeVar("Item")
 
+# From texts to one result for each, in one array or in several consecutive ones.
+TextFunction = Callable[[list[str]], pa.Array | Iterator[pa.Array]]
+
 
 def grouped(items: Iterable[Item], size: int) -> Iterator[list[Item]]:
     """Consecutive items, cut off whenever their lengths add up to ``size``."""
@@ -65,7 +65,7 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 
 def map_texts(
     text: Column,
-    prepare: Callable[[], Callable[[list[str]], pa.Array]],
+    prepare: Callable[[], TextFunction],
     result_type: str,
     slice_size: int = SLICE_SIZE,
 ) -> Column:
@@ -77,28 +77,7 @@ def map_texts(
         for batch in batches:
             compute = compute or prepare()
             for rows in text_slices(batch, slice_size):
-                yield compute(batch[rows].to_pylist())
+                results = compute(batch[rows].to_pylist())
+                yield from [results] if isinstance(results, pa.Array) else results
 
     return over_texts(text)
-
-
-def chunk_pattern(binding: Mapping[str, str]) -> re.Pattern:
-    """Cuts text before each of the given marks, unless it follows what its pattern matches."""
-    plain = f"[^{re.escape(''.join(binding))}]*+"
-    bound = "|".join(f"(?<={before}){re.escape(mark)}" for mark, before in binding.items())
-    return re.compile(f".{plain}(?:(?:{bound}){plain})*+", re.DOTALL)
-
-
-class Memo(dict):
-    """The results of a function for short strings; it starts afresh when it is full."""
-
-    def __init__(self, compute: Callable[[str], Any]):
-        self.compute = compute
-
-    def __missing__(self, key: str) -> Any:
-        value = self.compute(key)
-        if len(key) <= MAX_MEMO_KEY_LENGTH:
-            if len(self) >= MAX_MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value

@@ -6,8 +6,9 @@ one part, and is encoded where it is read.
 """
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from tokenizers import Tokenizer
 
 from creditloom.errors import InputError
 from creditloom.llm.batches import list_array, map_texts, slices
-from creditloom.llm.byte_pairs import BYTE_OF_SYMBOL, Encoder, Speller, halves
+from creditloom.llm.byte_pairs import Decoder, Encoder, Speller, halves
 from creditloom.llm.chunks import CHUNKED_SLICE_SIZE, Chunker
 from creditloom.llm.frames import row_key, text_of
 
@@ -67,77 +68,47 @@ def encode(
     docs: DataFrame,
     vocabulary: BpeVocabulary,
     max_part_length: int = MAX_PART_LENGTH,
+    round_trip: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """For every row its id and the ``token_ids`` of its whole text.
 
+    ``round_trip`` adds what ``decode`` would, without a second trip of the ids to Python.
+
     No special tokens are added, but those that a text spells out are recognised. Only texts of more
     than ``max_part_length`` bytes are shuffled; the ids do not depend on that length. Null and
     empty texts have no tokens. Repeated rows and null ids come back as they are, other columns are
     ignored, and an empty table gives no rows.
     """
+    tasks, text = _Tasks(vocabulary, max_part_length, round_trip), text_of(text_col)
+    result = "token_ids array<int>" + ", decoded binary" * round_trip
 
-    def whole_texts() -> Callable[[list[str]], pa.Array]:
-        speller, encoder = Speller(vocabulary.definition), Encoder(vocabulary.definition)
-
-        def codes(chunks: list[str]) -> pa.Array:
-            return pa.array(encoder.encode(list(map(speller.spell, chunks))), pa.binary())
-
-        return lambda texts: _ids(pc.binary_join(CHUNKER.map(texts, codes), b"").to_pylist())
-
-    text = text_of(text_col)
-    is_long = F.coalesce(F.octet_length(text_col), F.lit(0)) > max_part_length
-    in_one_part = map_texts(text, whole_texts, "array<int>", CHUNKED_SLICE_SIZE)
-    short = docs.where(~is_long).select(id_col, in_one_part)
-    long = docs.where(is_long).select(row_key(id_col, text_col).alias("row"), text.alias("text"))
-    in_parts = _encode_in_parts(long, vocabulary, max_part_length)
-    return short.union(in_parts).toDF(id_col, "token_ids")
-
-
-def _encode_in_parts(rows: DataFrame, vocabulary: BpeVocabulary, max_length: int) -> DataFrame:
-    def halving() -> Callable[[list[str]], pa.Array]:
-        speller = Speller(vocabulary.definition)
-
-        def spellings(chunks: list[str]) -> pa.Array:
-            return pa.array(map(speller.spell, chunks), pa.string())
-
-        def parts(texts: list[str]) -> pa.Array:
-            spelled = pc.binary_join(CHUNKER.map(texts, spellings), "").to_pylist()
-            return pa.array([halves(text, max_length) for text in spelled])
-
-        return parts
-
-    def encoding() -> Callable[[list[str]], pa.Array]:
-        encoder = Encoder(vocabulary.definition)
-        return lambda parts: pa.array(encoder.encode(parts), pa.binary())
-
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(result)
     def concatenated(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or Encoder(vocabulary.definition)
-            for parts in batch:
-                yield _ids([encoder.concatenate(parts.as_py()).tobytes()])
+        return (tasks.concatenate(parts.as_py()) for batch in batches for parts in batch)
 
-    halved = map_texts(F.col("text"), halving, "array<string>", CHUNKED_SLICE_SIZE)
-    return (
-        rows.select("row", F.posexplode_outer(halved).alias("position", "part"))
+    is_long = F.coalesce(F.octet_length(text_col), F.lit(0)) > max_part_length
+    whole = map_texts(text, lambda: tasks.encode_whole, result, CHUNKED_SLICE_SIZE)
+    halved = map_texts(text, lambda: tasks.halve, "array<string>", CHUNKED_SLICE_SIZE)
+    codes = map_texts(F.col("part"), lambda: tasks.encode_parts, "binary")
+    long = (
+        docs.where(is_long)
+        .select(row_key(id_col, text_col).alias("row"), halved.alias("parts"))
+        .select("row", F.posexplode_outer("parts").alias("position", "part"))
         .hint("rebalance", "row", "position")
-        .select("row", "position", map_texts(F.col("part"), encoding, "binary").alias("codes"))
+        .select("row", "position", codes.alias("codes"))
         .groupBy("row")
         .agg(
             F.sort_array(F.collect_set(F.struct("position", "codes"))).alias("parts"),
             F.count_if(F.col("position") == 0).cast("int").alias("copies"),
         )
-        .select("row", "copies", concatenated("parts.codes").alias("token_ids"))
-        .select(F.explode(F.array_repeat("row.id", "copies")), "token_ids")
+        .select("row", "copies", concatenated("parts.codes").alias("result"))
+        .select(F.explode(F.array_repeat("row.id", "copies")), "result")
     )
-
-
-def _ids(packed: list[bytes]) -> pa.Array:
-    codes = np.frombuffer(b"".join(packed), np.int32)
-    return list_array(np.array([len(row) for row in packed]) // codes.itemsize, codes >> 1)
+    both = docs.where(~is_long).select(id_col, whole).union(long).toDF("id", "result")
+    encoded = both.select(F.col("id").alias(id_col), "result.*")
+    return encoded.withColumn("decoded", text_of("decoded")) if round_trip else encoded
 
 
 def decode(encoded: DataFrame, vocabulary: BpeVocabulary, ids_col: str = "token_ids") -> DataFrame:
@@ -146,35 +117,60 @@ def decode(encoded: DataFrame, vocabulary: BpeVocabulary, ids_col: str = "token_
     Special tokens are kept. A tokenizer without a decoder gives its tokens joined by spaces. Null
     and unknown ids are skipped, a null list gives null, and bytes that are not UTF-8 give U+FFFD.
     """
+    tasks = _Tasks(vocabulary)
 
     @F.arrow_udf("binary")
     def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = None
         for batch in batches:
-            table = table or _token_table(vocabulary)
-            tokens, separator = table
             for rows in slices(pc.list_value_length(batch).fill_null(0).to_numpy()):
-                lists = batch[rows]
-                ids = lists.flatten().fill_null(-1).to_numpy()
-                found = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-                owners = pc.list_parent_indices(lists).filter(found.is_valid()).to_numpy()
-                listed = list_array(np.bincount(owners, minlength=len(lists)), found.drop_null())
-                yield pc.if_else(lists.is_valid(), pc.binary_join(listed, separator), None)
+                yield tasks.decoder.decode(batch[rows])
 
     return encoded.withColumn("decoded", F.make_valid_utf8(token_bytes(ids_col).cast("string")))
 
 
-def _token_table(vocabulary: BpeVocabulary) -> tuple[pa.Array, bytes]:
-    """What each id decodes to, and what stands between two tokens."""
-    settings = json.loads(vocabulary.definition)
-    tokens = {number: token for token, number in settings["model"]["vocab"].items()}
-    tokens |= {token["id"]: token["content"] for token in settings["added_tokens"]}
-    decoded = {number: token.encode() for number, token in tokens.items()}
-    if settings["decoder"]:
-        decoded |= {
-            number: bytes(map(BYTE_OF_SYMBOL.get, token))
-            for number, token in tokens.items()
-            if set(token) <= BYTE_OF_SYMBOL.keys()
-        }
-    table = pa.array(map(decoded.get, range(max(tokens) + 1)), pa.binary())
-    return table, b"" if settings["decoder"] else b" "
+@dataclass(frozen=True)
+class _Tasks:
+    """The work within tasks. Each builds only the tables that it needs, when it first does."""
+
+    vocabulary: BpeVocabulary
+    max_part_length: int = MAX_PART_LENGTH
+    round_trip: bool = False
+
+    @cached_property
+    def speller(self) -> Speller:
+        return Speller(self.vocabulary.definition)
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.vocabulary.definition)
+
+    @cached_property
+    def decoder(self) -> Decoder:
+        return Decoder(self.vocabulary.definition)
+
+    def encode_whole(self, texts: list[str]) -> Iterator[pa.Array]:
+        def codes(chunks: list[str]) -> pa.Array:
+            return self.encode_parts(list(map(self.speller.spell, chunks)))
+
+        for lists in CHUNKER.map(texts, codes):
+            yield self._results(pc.binary_join(lists, b"").to_pylist())
+
+    def halve(self, texts: list[str]) -> Iterator[pa.Array]:
+        def spellings(chunks: list[str]) -> pa.Array:
+            return pa.array(map(self.speller.spell, chunks), pa.string())
+
+        for lists in CHUNKER.map(texts, spellings):
+            spelled = pc.binary_join(lists, "").to_pylist()
+            yield pa.array([halves(text, self.max_part_length) for text in spelled])
+
+    def encode_parts(self, parts: list[str]) -> pa.Array:
+        return pa.array(self.encoder.encode(parts), pa.binary())
+
+    def concatenate(self, parts: list[bytes]) -> pa.Array:
+        return self._results([self.encoder.concatenate(parts).tobytes()])
+
+    def _results(self, packed: list[bytes]) -> pa.Array:
+        codes = np.frombuffer(b"".join(packed), np.int32)
+        ids = list_array(np.array([len(row) for row in packed]) // codes.itemsize, codes >> 1)
+        decoded = {"decoded": self.decoder.decode(ids)} if self.round_trip else {}
+        return pa.record_batch({"token_ids": ids, **decoded}).to_struct_array()

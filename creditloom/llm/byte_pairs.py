@@ -14,8 +14,12 @@ from itertools import compress, pairwise
 from operator import not_
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from creditloom.llm.batches import list_array
+
 WORD_END = " "
 
 _STRETCH_END = "\n"
@@ -195,6 +199,31 @@ class Encoder:
         return token.removesuffix(self.suffix) + WORD_END if code & 1 else token
 
 
+class Decoder:
+    """Turns lists of ids into bytes."""
+
+    def __init__(self, definition: str):
+        settings = json.loads(definition)
+        tokens = {number: token for token, number in settings["model"]["vocab"].items()}
+        tokens |= {token["id"]: token["content"] for token in settings["added_tokens"]}
+
+        def decoded(token: str) -> bytes:
+            is_in_symbols = settings["decoder"] and set(token) <= BYTE_OF_SYMBOL.keys()
+            return bytes(map(BYTE_OF_SYMBOL.get, token)) if is_in_symbols else token.encode()
+
+        by_id = map(tokens.get, range(max(tokens) + 1))
+        self.tokens = pa.array((token and decoded(token) for token in by_id), pa.binary())
+        self.separator = b"" if settings["decoder"] else b" "
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list, without its null and unknown ids."""
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        found = self.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.tokens))))
+        owners = pc.list_parent_indices(lists).filter(found.is_valid()).to_numpy()
+        known = list_array(np.bincount(owners, minlength=len(lists)), found.drop_null())
+        return pc.if_else(lists.is_valid(), pc.binary_join(known, self.separator), None)
+
+
 def _has_long_word(spelled: str) -> bool:
     return len(spelled) >= _LONG_WORD and max(map(len, spelled.split(WORD_END))) >= _LONG_WORD
 

@@ -1,6 +1,6 @@
 """Cutting texts where no token can reach across, so that each distinct chunk is handled once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,10 +34,18 @@ class Chunker:
         chunks = pa.StringArray.from_buffers(len(edges) - 1, *buffers)
         return pa.ListArray.from_arrays(np.searchsorted(edges, firsts).astype(np.int32), chunks)
 
-    def map(self, texts: Sequence[str], compute: Callable[[list[str]], pa.Array]) -> pa.ListArray:
-        """For each text, the list of what ``compute`` makes of its chunks."""
-        lists = pa.concat_arrays([self.cut(group) for group in grouped(texts, SLICE_SIZE)])
-        coded = lists.flatten().dictionary_encode()
+    def map(
+        self, texts: Iterable[str], compute: Callable[[list[str]], pa.Array]
+    ) -> Iterator[pa.ListArray]:
+        """For each text, a list of what ``compute`` makes of its chunks; a few texts at a time."""
+        groups = [self.cut(group) for group in grouped(texts, SLICE_SIZE)]
+        coded = pa.chunked_array([group.values for group in groups]).dictionary_encode()
+        coded, offsets = coded.combine_chunks(), [group.offsets for group in groups]
+        del groups
         runs = text_slices(coded.dictionary) or [slice(0)]
         results = pa.concat_arrays([compute(coded.dictionary[run].to_pylist()) for run in runs])
-        return pa.ListArray.from_arrays(lists.offsets, results.take(coded.indices))
+        remaining = coded.indices
+        for own in offsets:
+            size = own[-1].as_py()
+            yield pa.ListArray.from_arrays(own, results.take(remaining[:size]))
+            remaining = remaining[size:]

@@ -136,7 +136,7 @@ def encode_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     """Each document's BPE ids, with their number and digests of them and of their decoded text."""
     vocabulary = bpe.load_bpe(tokenizer_path(BPE_FILE, tokenizer_dir))
     written = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.encode(docs, vocabulary, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(written, 256).alias("ids_sha256"),

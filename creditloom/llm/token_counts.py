@@ -117,8 +117,9 @@ def piece_counter(vocabulary: UnigramVocabulary) -> Callable[[list[str]], pa.Arr
         return pa.array(map(lattice.count, words), pa.int64())
 
     def count(texts: list[str]) -> pa.Array:
-        counts = chunker.map(list(map(normalise, texts)), solve)
-        return pa.array(np.diff(np.append(0, np.cumsum(counts.values))[counts.offsets]))
+        groups = chunker.map(map(normalise, texts), solve)
+        sums = [np.diff(np.append(0, np.cumsum(lists.values))[lists.offsets]) for lists in groups]
+        return pa.array(np.concatenate(sums))
 
     return count
 

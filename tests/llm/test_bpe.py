@@ -40,8 +40,8 @@ def test_any_halving_is_joined_into_the_librarys_encoding(path):
     check()
 
 
-@pytest.mark.parametrize("max_part_length", [2**15, 37])
-def test_odd_rows_encode_and_decode_as_in_the_library(spark, path, max_part_length):
+@pytest.mark.parametrize(("max_part_length", "round_trip"), [(2**15, True), (37, False)])
+def test_odd_rows_encode_and_decode_as_in_the_library(spark, path, max_part_length, round_trip):
     library, vocabulary = Tokenizer.from_file(path), bpe.load_bpe(path)
     rows = odd_rows(6000) + [(97, "b" + "a" * 40_001), (98, " " * 200), (99, "=-" * 999)]
     docs = with_clashing_columns(documents(spark, rows))
@@ -50,11 +50,18 @@ def test_odd_rows_encode_and_decode_as_in_the_library(spark, path, max_part_leng
         (doc_id, own, library.decode(own, skip_special_tokens=False))
         for (doc_id, _), own in zip(rows, ids)
     ]
-    assert_rows(bpe.decode(bpe.encode(docs, vocabulary, max_part_length), vocabulary), expected)
+    encoded = bpe.encode(docs, vocabulary, max_part_length, round_trip)
+    assert_rows(encoded if round_trip else bpe.decode(encoded, vocabulary), expected)
     if path.endswith(LOSSLESS_FILE):
         assert [decoded for *_, decoded in expected] == [text or "" for _, text in rows]
 
 
+def test_a_task_may_meet_nothing_but_empty_texts(spark, path):
+    docs = documents(spark, [(1, None), (2, "")])
+    encoded = bpe.encode(docs, bpe.load_bpe(path), round_trip=True)
+    assert_rows(encoded, [(1, [], ""), (2, [], "")])
+
+
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark):
     vocabulary = bpe.load_bpe(tokenizer_path(LOSSLESS_FILE))
     rows = [(None,), ([],), ([64, None, -5, 10**6, 65],), ([64, 127],)]

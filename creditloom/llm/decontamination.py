@@ -1,12 +1,13 @@
 """Finding benchmark items in documents, even with other numbers, names and units filled in.
 
 Both sides are read twice: word for word, and as templates with typed placeholders. Windows of
-either reading are joined by their hashes. The windows that line an item up with one stretch of a
-document must then fill its slots consistently: the document repeats a value just where the item
-does (the parameterised matching of Baker, STOC 1993).
+either reading are joined by their hashes. A stretch of consecutive matching windows must then fill
+its slots consistently: the document repeats a value just where the benchmark does (the
+parameterised matching of Baker, STOC 1993).
 
-The benchmark may be of any size. Only a Bloom filter of bounded size is broadcast, which keeps
-nearly all windows of clean text out of the shuffle and never holds back a matching one.
+The benchmark may be of any size. Items that share a window share its row, so a popular template
+does not multiply the matches. Only a Bloom filter of bounded size is broadcast, which keeps nearly
+all windows of clean text out of the shuffle and never holds back a matching one.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,7 +59,8 @@ def flag_contamination(
     """For every row its id, ``contaminated``, ``item_id``, ``matched_words`` and ``is_verbatim``.
 
     ``benchmark`` has ``item_id`` and ``text``. The last three columns describe the leak of the most
-    words and are null without one; a tie goes to a verbatim leak and then to the smaller item id.
+    words and are null without one; a tie goes to a verbatim leak and then to the smaller item id. A
+    stretch that several items have a part in is put down to the first item with its rarest window.
 
     Texts are searched whole. Null and empty documents are clean, and null and empty items match
     nothing. Null ids are reported as they are. Repeated documents come back repeated, and repeated
@@ -67,7 +69,7 @@ def flag_contamination(
     key = row_key(id_col, text_col)
     order = F.struct(-F.col("matched_words"), ~F.col("is_verbatim"), "item_id")
     details = F.struct("item_id", "matched_words", "is_verbatim")
-    leaks = _leaks(docs, benchmark, matching, id_col, text_col)
+    leaks = _leaks(_matched_windows(docs, benchmark, matching, id_col, text_col), matching)
     largest = leaks.groupBy("row").agg(F.min_by(details, order).alias("leak"))
     return (
         docs.select(key.alias("row"))
@@ -84,14 +86,39 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows that ``flag_contamination`` finds clean, with all their columns."""
-    leaks = _leaks(docs, benchmark, matching, id_col, text_col)
+    leaks = _leaks(_matched_windows(docs, benchmark, matching, id_col, text_col), matching)
     return join_on_row_key(docs, row_key(id_col, text_col), leaks.select("row"), "left_anti")
 
 
-def _leaks(
+def _leaks(matched: DataFrame, matching: Matching) -> DataFrame:
+    """One row per document ``row`` and reading of an item that has leaked into it."""
+    reading = ["row", "is_literal", "size"]
+    stretch = F.col("start") - F.row_number().over(Window.partitionBy(reading).orderBy("start"))
+    shift = F.min("source")["shift"]
+    in_item = F.sequence(F.min("start") + shift, F.max(F.expr("start + size - 1")) + shift)
+    covered = F.size(F.array_distinct(F.flatten(F.collect_set("in_item"))))
+    needed = F.least(F.lit(matching.min_words), matching.min_share * F.min("item_words"))
+    return (
+        matched.withColumn("stretch", stretch)
+        .groupBy(*reading, "stretch")
+        .agg(
+            (F.max("conflict") < F.min("start")).alias("is_consistent"),
+            F.min("source")["item"].alias("item"),
+            in_item.alias("in_item"),
+            F.min("item_words").alias("item_words"),
+        )
+        .where("is_consistent")
+        .groupBy("row", "item", F.col("is_literal").alias("is_verbatim"))
+        .agg(covered.alias("matched_words"), needed.alias("needed"))
+        .where("matched_words >= needed")
+        .select("row", F.col("item.id").alias("item_id"), "matched_words", "is_verbatim")
+    )
+
+
+def _matched_windows(
     docs: DataFrame, benchmark: DataFrame, matching: Matching, id_col: str, text_col: str
 ) -> DataFrame:
-    """One row per document ``row`` and reading of an item that has leaked into it."""
+    """The windows of documents that the benchmark has too, each with what its best match says."""
     wanted = checkpointed(_item_windows(benchmark, matching))
     counts = dict(wanted.groupBy(F.size("item_echoes")).count().collect())
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(wanted, sum(counts.values())))
@@ -102,26 +129,20 @@ def _leaks(
         return np.bitwise_and.reduce(bits) & 1 == 1
 
     found = checkpointed(_windows(docs, id_col, text_col, matching, list(counts), may_match))
-    span = F.sequence("item_start", F.col("item_start") + F.size("echoes") - 1)
-    covered = F.size(F.array_distinct(F.flatten(F.collect_set("covered"))))
-    needed = F.least(F.lit(matching.min_words), matching.min_share * F.col("item.words"))
+    source = F.struct("items", "item", (F.col("item_start") - F.col("start")).alias("shift"))
     return (
-        salted_join(found.drop("is_literal", "words"), wanted, "hash")
-        .groupBy("row", "item", F.col("start") - F.col("item_start"))
+        salted_join(found.drop("words"), wanted, "hash")
+        .groupBy("row", "is_literal", F.size("echoes").alias("size"), "start")
         .agg(
-            F.array_distinct(F.flatten(F.sort_array(F.collect_set(span)))).alias("covered"),
-            (F.coalesce(F.max(_last_conflict()), F.lit(-1)) < F.min("item_start")).alias("fits"),
+            F.min(F.coalesce(_last_conflict(), F.lit(-1))).alias("conflict"),
+            F.min(source).alias("source"),
+            F.min("item_words").alias("item_words"),
         )
-        .where("fits")
-        .groupBy("row", "item")
-        .agg(covered.alias("matched_words"))
-        .where(F.col("matched_words") >= needed)
-        .select("row", "item.item_id", "matched_words", "item.is_verbatim")
     )
 
 
 def _last_conflict() -> Column:
-    """The last place in the item whose value only one side repeats within this window.
+    """The last place in the document whose value only one side repeats within this window.
 
     It is a conflict only if it lies in the matched stretch: what precedes that is not compared.
     """
@@ -130,26 +151,26 @@ def _last_conflict() -> Column:
         return F.when(ours != theirs, F.least(F.nullifzero(ours), F.nullifzero(theirs)))
 
     back = F.zip_with("echoes", "item_echoes", nearer)
-    return F.col("item_start") + F.array_max(F.transform(back, lambda words, at: at - words))
+    return F.col("start") + F.array_max(F.transform(back, lambda words, at: at - words))
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The windows of every distinct reading of an item; equal ones go by the smallest item id."""
+    """Each distinct window with its number of items, the first one and the shortest's length."""
 
     def fits_item(hashes: np.ndarray, size: int, words: np.ndarray) -> np.ndarray:
         return np.minimum(words, matching.window) == size
 
     sizes = list(range(min(matching.shortest_item, matching.window), matching.window + 1))
-    window = F.expr("struct(hash, start AS item_start, echoes AS item_echoes)")
-    item = F.expr("struct(item_id, words, is_literal AS is_verbatim, xxhash64(windows) AS reading)")
+    first = F.min(F.struct("row", "start"))
     return (
         _windows(benchmark, "item_id", "text", matching, sizes, fits_item)
-        .groupBy("row", "is_literal", "words")
-        .agg(F.sort_array(F.collect_set(window)).alias("windows"))
-        .groupBy("is_literal", "words", "windows")
-        .agg(F.min("row.id").alias("item_id"))
-        .select(item.alias("item"), "windows")
-        .select("item", F.inline("windows"))
+        .groupBy("hash", F.col("echoes").alias("item_echoes"))
+        .agg(
+            F.count_distinct("row.text").alias("items"),
+            first["row"].alias("item"),
+            first["start"].alias("item_start"),
+            F.min("words").alias("item_words"),
+        )
     )
 
 

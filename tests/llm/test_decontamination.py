@@ -6,6 +6,7 @@ import pytest
 
 from creditloom.llm import decontamination
 from creditloom.llm.decontamination import Matching, drop_contaminated, flag_contamination
+from creditloom.llm.frames import salted_join
 from creditloom.llm.jobs import contamination_report
 from creditloom.llm.templates import Slot
 from tests.building import frame, records_of
@@ -105,6 +106,19 @@ def test_coverage_matches_brute_force(spark):
     assert_rows(flagged.select("doc_id", "matched_words"), expected)
 
 
+def test_many_items_of_one_template_do_not_multiply_the_matches(spark, monkeypatch):
+    def counted_join(rows, table, key):
+        joined = salted_join(rows, table, key)
+        assert joined.count() <= rows.count()
+        return joined
+
+    monkeypatch.setattr(decontamination, "salted_join", counted_join)
+    items = [(number, ITEM.replace("12", str(100 + number))) for number in range(300)]
+    docs = documents(spark, [items[123], (0, QUESTION.format(*OTHER_VALUES))])
+    flagged = flag_contamination(docs, benchmark(spark, items)).drop("matched_words")
+    assert_rows(flagged, [(123, True, 123, True), (0, True, 0, False)])
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, [(1, ITEM)]), benchmark(spark, [(1, ITEM)])
     assert_rows(flag_contamination(docs, items.limit(0)), [(1, False, None, None, None)])

@@ -71,7 +71,7 @@ def _contract(shares: DataFrame, max_links: int, seed: int) -> DataFrame:
             yield pa.record_batch({"node": nodes, "root": roots, "is_own": firsts < len(share)})
 
     return (
-        shares.sortWithinPartitions("node")
+        shares.sortWithinPartitions("node", "other")
         .mapInArrow(local_roots, "node long, root long, is_own boolean")
         .groupBy("node")
         .agg(

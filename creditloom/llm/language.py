@@ -72,6 +72,8 @@ def fit_languages(
                 for buckets in _ngram_buckets(_spans(texts)[0]):
                     found = np.bincount(buckets.ravel(), minlength=_PADDING + 1)
                     totals[lang] = totals.get(lang, 0) + found
+            if len(totals) > max_languages:
+                break  # The fit is refused below, so there is no need to fill the task's memory.
         for lang, total in totals.items():
             seen = np.flatnonzero(total[:_PADDING])
             yield pa.record_batch({"lang": [lang] * len(seen), "bucket": seen, "n": total[seen]})

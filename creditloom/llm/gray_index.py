@@ -85,27 +85,36 @@ def linked_groups(codes: np.ndarray, max_distance: int) -> np.ndarray:
     cost all its pairs.
     """
     roots = np.arange(len(codes))
-    levels, connected = _levels(codes), _levels(roots)
+    connected = _levels(roots)
+    for links in grouped(_near_pairs(_levels(codes), connected, max_distance), len(codes) // 8):
+        roots = united(roots, *np.concatenate(links).T)
+        connected[:] = _levels(roots)
+    return roots
+
+
+def _near_pairs(
+    levels: list[Nodes], connected: list[Nodes], max_distance: int
+) -> Iterator[np.ndarray]:
+    """Descend into pairs of nodes, depth first and a bounded number at a time."""
     left_child, right_child = np.divmod(np.arange(FAN_OUT**2), FAN_OUT)
-    pending = [(len(levels) - 1, roots[:1], roots[:1])]
+    pending = [(len(levels) - 1, left_child[:1], right_child[:1])]
     while pending:
         level, left, right = pending.pop()
         differences = levels[level].differences(left, right)
-        viable = ~connected[level].all_equal(left, right)
-        for allowed, shift in enumerate(_band_shifts(max_distance)):
-            viable &= np.bitwise_count(differences >> shift) <= allowed
-        left, right = left[viable], right[viable]
-        if level > 0:
-            left = np.add.outer(left * FAN_OUT, left_child).ravel()
-            right = np.add.outer(right * FAN_OUT, right_child).ravel()
-            pairs = np.flatnonzero((left <= right) & (right < len(levels[level - 1].mask)))
-            for start in range(0, len(pairs), PAIRS_PER_STEP):
-                step = pairs[start : start + PAIRS_PER_STEP]
-                pending.append((level - 1, left[step], right[step]))
-        elif len(left):
-            roots = united(roots, left, right)
-            connected = _levels(roots)
-    return roots
+        for allowed, shift in reversed(list(enumerate(_band_shifts(max_distance)))):
+            viable = np.flatnonzero(np.bitwise_count(differences >> shift) <= allowed)
+            left, right, differences = left[viable], right[viable], differences[viable]
+        apart = ~connected[level].all_equal(left, right)
+        left, right = left[apart], right[apart]
+        if level == 0:
+            yield np.column_stack([left, right])
+            continue
+        left = np.add.outer(left * FAN_OUT, left_child).ravel()
+        right = np.add.outer(right * FAN_OUT, right_child).ravel()
+        pairs = np.flatnonzero((left <= right) & (right < len(levels[level - 1].mask)))
+        for start in range(0, len(pairs), PAIRS_PER_STEP):
+            step = pairs[start : start + PAIRS_PER_STEP]
+            pending.append((level - 1, left[step], right[step]))
 
 
 def spanning_links(

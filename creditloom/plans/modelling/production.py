@@ -12,7 +12,11 @@ from creditloom.operators.joins import star_join
 from creditloom.operators.ordering import latest_per_key
 from creditloom.operators.scoring import SEGMENT, score
 from creditloom.operators.training import Boosting
-from creditloom.plans.modelling.scoring import score_with_stored_models, statistics_and_models
+from creditloom.plans.modelling.scoring import (
+    for_one_run,
+    saved_for_scoring,
+    score_with_stored_models,
+)
 from creditloom.plans.modelling.training import fit_and_save
 from creditloom.plans.warehousing.updates import rescore_changed_borrowers
 from creditloom.runtime import cached, checkpointed, concurrently, spread
@@ -79,8 +83,8 @@ def assess_delivery(
     load stage, and the returned rows as ``explanations``. Without a model there is no score and no
     reason.
     """
-    output, saved = OutputFolder.at(spark, output_dir), OutputFolder(spark, models_dir)
-    statistics, models = model_store.load_statistics(saved), model_store.load_models(saved)
+    output = OutputFolder.at(spark, output_dir)
+    statistics, models = saved_for_scoring(OutputFolder(spark, models_dir))
     lines = spread(LINE_FILE.read(spark, lines_path), "line_id")
     with cached(parsing.parse_signal_lines(lines)) as parsed:
         output.publish("quarantined_lines", parsing.rejected_lines(parsed))
@@ -102,7 +106,8 @@ def assess_delivered_borrowers(
     """Assess the delivered signal lines with the stored models and the population's statistics."""
     output = OutputFolder.at(spark, output_dir)
     saved = output.subfolder("models")
-    _, models = statistics_and_models(saved, data_dir)
+    statistics, models = for_one_run(read_signals(spark, data_dir), data_dir)
+    model_store.save_statistics(saved, statistics)
     model_store.save_models(saved, models)
     return assess_delivery(spark, table_path(data_dir, LINE_FILE.name), saved.root, output.root)
 
@@ -115,7 +120,8 @@ def signal_drift_report(
     A borrower counts once in a UTC month, with their latest reading. As a rule of thumb, a
     ``stability_index`` below 0.1 is no shift and one above 0.25 calls for new models.
     """
-    statistics, models = statistics_and_models(OutputFolder.at(spark, None), data_dir, models_dir)
+    borrowers = read_signals(spark, data_dir)
+    statistics, models = for_one_run(borrowers, data_dir, models_dir)
 
     def with_probability(signals: DataFrame) -> DataFrame:
         # Features replace the raw signals in place, so those are set aside.
@@ -123,7 +129,7 @@ def signal_drift_report(
         scored = score(apply_statistics(members, statistics), models)
         return scored.select("raw.*", "risk_probability")
 
-    population = with_probability(spread(read_signals(spark, data_dir), "borrower_id"))
+    population = with_probability(spread(borrowers, "borrower_id"))
     feed = read_table(spark, data_dir, "signal_updates").where(has_borrower())
     return stability_report(
         checkpointed(population.select(SEGMENT, *DRIFT_MEASURES)),

@@ -18,16 +18,26 @@ from creditloom.sources.stage_files import ASSESSMENT_FILE
 from creditloom.sources.tables import read_signals, read_table
 
 
-def statistics_and_models(
-    output: OutputFolder, data_dir: str, models_dir: str | None = None
+def saved_for_scoring(folder: OutputFolder) -> tuple[FeatureStatistics, Models]:
+    """The feature statistics and the models that a training run saved in ``folder``."""
+    return load_statistics(folder), load_models(folder)
+
+
+def for_one_run(
+    signals: DataFrame, data_dir: str, models_dir: str | None = None
 ) -> tuple[FeatureStatistics, Models]:
-    """What a job that runs again and again scores with.
+    """What is saved in ``models_dir``, or the statistics of ``signals`` and the stored trees."""
+    if models_dir:
+        return saved_for_scoring(OutputFolder(signals.sparkSession, models_dir))
+    return fit_statistics(signals), read_stored_models(signals.sparkSession, data_dir)
 
-    Without a ``models_dir``, the population's statistics are fitted once and kept in ``output``.
-    """
+
+def for_repeated_runs(
+    output: OutputFolder, data_dir: str, models_dir: str | None = None
+) -> tuple[FeatureStatistics, Models]:
+    """Like ``for_one_run``, but the statistics are fitted just once and kept in ``output``."""
     if models_dir:
-        saved = OutputFolder(output.spark, models_dir)
-        return load_statistics(saved), load_models(saved)
+        return saved_for_scoring(OutputFolder(output.spark, models_dir))
     return saved_statistics(output, data_dir), read_stored_models(output.spark, data_dir)
 
 
@@ -35,12 +45,7 @@ def _inputs(
     spark: SparkSession, data_dir: str, models_dir: str | None
 ) -> tuple[DataFrame, FeatureStatistics, Models]:
     signals = read_signals(spark, data_dir)
-    if models_dir:
-        saved = OutputFolder(spark, models_dir)
-        statistics, models = load_statistics(saved), load_models(saved)
-    else:
-        statistics, models = fit_statistics(signals), read_stored_models(spark, data_dir)
-    return spread(signals, "borrower_id"), statistics, models
+    return spread(signals, "borrower_id"), *for_one_run(signals, data_dir, models_dir)
 
 
 def _features_and_models(

@@ -17,7 +17,7 @@ from creditloom.operators import updates
 from creditloom.operators.features import apply_statistics
 from creditloom.operators.scoring import score
 from creditloom.operators.warehouse import SourceWarehouse
-from creditloom.plans.modelling.scoring import statistics_and_models
+from creditloom.plans.modelling.scoring import for_repeated_runs
 from creditloom.plans.reporting.lending import analyst_report_pack
 from creditloom.runtime import concurrently, small_table, spread
 from creditloom.sources.application_store import ApplicationStore
@@ -34,8 +34,9 @@ APPLIED_BATCHES = schemas.schema_of(
 def update_warehouse(spark: SparkSession, location: str, data_dir: str) -> DataFrame:
     """Bring new applications and re-scorings into the loaded warehouse that the reports read.
 
-    Each batch becomes a version of its own, so a stop leaves the one before it readable. The tables
-    can then be queried by name in this session. Returns the batches that were applied.
+    An application whose id is stored already is taken for a copy. Each batch becomes a version of
+    its own, so a stop leaves the one before it readable. The tables can then be queried by name in
+    this session. Returns the batches that were applied.
     """
     store = WarehouseStore(spark, location)
     feeds = {
@@ -86,7 +87,8 @@ def update_warehouse_and_reports(
         totals = analyst_report_pack(spark, location, output.path(f"reports_{state}"))
         return totals.select(F.lit(state).alias("state"), "*")
 
-    WarehouseStore(spark, location).replace_all(laid_out, buckets)
+    receipts = {schemas.APPLICATIONS: updates.unapplied(at_opening("loan_applications"), {})}
+    WarehouseStore(spark, location).replace_all(laid_out, buckets, receipts)
     before = publish("before")
     update_warehouse(spark, location, data_dir)
     return before.union(publish("after"))
@@ -144,7 +146,7 @@ def rescore_changed_borrowers(
     ``models_dir``, the models and feature statistics saved there are used.
     """
     output = OutputFolder.at(spark, output_dir)
-    statistics, models = statistics_and_models(output, data_dir, models_dir)
+    statistics, models = for_repeated_runs(output, data_dir, models_dir)
     layout = updates.CURRENT_ASSESSMENTS
 
     def assess(signals: DataFrame) -> DataFrame:

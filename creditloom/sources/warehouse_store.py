@@ -72,10 +72,19 @@ class WarehouseStore:
         """Whether any load has finished."""
         return self.manifest.version > 0
 
-    def replace_all(self, build: Callable[[str], DataFrame], buckets: int) -> None:
-        """Replace each table with ``build(name)``, in as many buckets as this load calls for."""
+    def replace_all(
+        self,
+        build: Callable[[str], DataFrame],
+        buckets: int,
+        receipts: dict[str, Receipts] | None = None,
+    ) -> None:
+        """Replace each table with ``build(name)``, in as many buckets as this load calls for.
+
+        ``receipts`` says, by table, which rows of its feed the new contents hold already.
+        """
         version = self.manifest.version + 1
-        loaded = Manifest(version, buckets, dict.fromkeys(_STORED_COLUMNS, [version]))
+        parts = dict.fromkeys(_STORED_COLUMNS, [version])
+        loaded = Manifest(version, buckets, parts, receipts or {})
         filesystem.make_folder(self.spark, self._manifests)
         concurrently(self.spark, lambda name: self._write(loaded, name, build(name)), loaded.parts)
         self._switch_to(loaded)

@@ -11,7 +11,7 @@ from creditloom.operators.joins import star_join
 from creditloom.operators.ordering import first_per_group
 from creditloom.operators.scoring import Models, score
 from creditloom.operators.updates import READING_RECENCY
-from creditloom.plans.modelling.scoring import statistics_and_models
+from creditloom.plans.modelling.scoring import for_repeated_runs
 from creditloom.plans.preparation.features import saved_statistics
 from creditloom.sources.batch_tables import BatchLog, UpsertTable
 from creditloom.sources.outputs import OutputFolder
@@ -124,7 +124,7 @@ def stream_score_updates(
     With a ``models_dir``, the models and feature statistics saved there are used.
     """
     output = OutputFolder.at(spark, output_dir)
-    statistics, models = statistics_and_models(output, data_dir, models_dir)
+    statistics, models = for_repeated_runs(output, data_dir, models_dir)
     job = ReadingScorer(output.subfolder("score_updates"), statistics, models)
     return job.catch_up(stream_table(spark, data_dir, "signal_updates"))
 

@@ -26,7 +26,10 @@ class SignalFileIngest(StreamJob):
         self.accepted = BatchLog(output.subfolder("accepted_signals"), ACCEPTED)
         self.quarantine = BatchLog(output.subfolder("quarantined_lines"), QUARANTINED)
         self.accounts = UpsertTable(
-            output.subfolder("file_accounts"), ACCOUNTS, lambda rows: summed(rows, ["file_name"])
+            output.subfolder("file_accounts"),
+            ACCOUNTS,
+            lambda rows: summed(rows, ["file_name"]),
+            key="file_name",
         )
 
     def handle(self, batch: DataFrame, number: int) -> None:

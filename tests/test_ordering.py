@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.operators import joins, ordering, quantiles
+from creditloom.plans.preparation.segments import feature_box_statistics
 from tests.building import frame
-from tests.comparing import assert_rows, plan_of, rows_of
+from tests.comparing import assert_matches, assert_rows, plan_of, rows_of, sql_result
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -129,3 +130,8 @@ def test_a_summary_is_broadcast_only_while_it_is_small(spark, grouped_values, li
 def test_a_table_is_narrowed_only_to_a_small_batch(spark, limit, kept):
     batch = frame(spark, "id long", [(3,), (3,)])
     assert joins.narrowed_to(spark.range(10), batch, "id", limit).count() == kept
+
+
+def test_box_statistics_are_the_same_through_the_histogram(spark, odd_dir):
+    boxes = feature_box_statistics(spark, odd_dir, max_buffered=0)
+    assert_matches(boxes, sql_result("feature_box_statistics", odd_dir))

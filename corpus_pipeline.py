@@ -13,7 +13,9 @@ from creditloom.llm.jobs import encode_with_digests, read_corpus_table
 from creditloom.llm.language import drop_unidentified, fit_languages
 from creditloom.llm.line_dedup import drop_repeated_lines
 from creditloom.llm.simhash import drop_near_duplicates
-from creditloom.runtime import new_work_folder
+from creditloom.runtime import spread
+from creditloom.sources.filesystem import scratch_folder
+from creditloom.sources.outputs import OutputFolder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +56,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    folder = new_work_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, each reading the Parquet that the one before has written.
+
+    Those tables lie in the shared folder until the run ends. The last stays, in ``output_dir``.
+    """
+    *cleaning, (last_name, last_stage) = STAGES
+    docs = spread(read_corpus_table(spark, sf_dir, "documents"), "doc_id")
+    with scratch_folder(spark, "corpus") as folder:
+        for name, stage in cleaning:
+            stored = OutputFolder(spark, folder).publish(name, stage(spark, docs, sf_dir))
+            docs = spread(stored, "doc_id")
+        result = last_stage(spark, docs, sf_dir)
+        return OutputFolder.at(spark, output_dir).publish(last_name, result)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.functions.draws import uniform
 from creditloom.llm.batches import grouped, places_in_runs
 from creditloom.llm.forest import Forest
 from creditloom.runtime import checkpointed
@@ -114,7 +115,9 @@ def _one_per_id(table: DataFrame, length: int | None) -> DataFrame:
 
 
 def _sample(table: DataFrame, size: int, seed: int) -> Vectors:
-    drawn = table.select("id").orderBy(F.xxhash64("id", F.lit(seed))).limit(size)
+    """The rows with the lowest draws. Only those that stand a chance are sorted."""
+    draw = uniform(F.col("id"), "sample", seed)
+    drawn = table.select("id").where(draw < (2 * size + 100) / table.count()).sort(draw).limit(size)
     return Vectors.of(table.join(F.broadcast(drawn), "id").toArrow().sort_by("id"))
 
 

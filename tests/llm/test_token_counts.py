@@ -1,5 +1,7 @@
 """Unigram token counts, against two tokenizer libraries."""
 
+import struct
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +12,7 @@ from creditloom.llm.jobs import UNIGRAM_FILE, document_token_counts, tokenizer_p
 from creditloom.llm.token_counts import PieceLattice, UnigramVocabulary, count_tokens, piece_counter
 from tests.building import records_of
 from tests.comparing import assert_rows, plan_of
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, with_clashing_columns
 
 # Appended to a SentencePiece model, these bytes set its model type to unigram.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
@@ -57,6 +59,16 @@ def test_sentences_count_as_sentencepiece_counts_them_in_unigram_mode(vocabulary
     assert piece_counter(vocabulary)(texts).to_pylist() == list(map(len, library.encode(texts)))
 
 
+def test_whole_documents_count_as_in_sentencepiece_too(vocabulary, small_dir, tmp_path):
+    """The file scores runs of spaces -1e9, beside which single precision cannot rank paths."""
+    placeholder, ordinary = (struct.pack("<f", score) for score in (-1e9, -32_000))
+    path = tmp_path / "unigram.model"
+    path.write_bytes(vocabulary.normalising_model.replace(placeholder, ordinary) + AS_UNIGRAM)
+    texts = [doc["text"] for doc in records_of(small_dir, "documents")] + ODD_TEXTS[1:]
+    counts = piece_counter(UnigramVocabulary.from_sentencepiece(str(path)))(texts)
+    assert counts.to_pylist() == list(map(len, SentencePieceProcessor(str(path)).encode(texts)))
+
+
 def test_odd_rows_are_each_counted(spark, vocabulary):
     rows, count = odd_rows() + [(99, "ab" * 100_000)], library_counter(vocabulary)
     counted = count_tokens(with_clashing_columns(documents(spark, rows)), vocabulary)

@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 _MATCH = np.dtype([("query_id", np.int64), ("distance", np.float64), ("id", np.int64)])
 _MATCH_COLUMNS = "query_id long, distance double, id long"
 _MATCHES_PER_MERGE = 2**20
+_BLOCK_PAIR = ["leaf", "rows_block", "queries_block"]
 
 
 @dataclass(frozen=True)
@@ -158,9 +159,8 @@ def _search(rows: DataFrame, queries: DataFrame, k: int, search: ForestSearch) -
     )
     by_leaf = {"leaf": np.arange(len(row_counts)), "rows": row_blocks, "queries": query_blocks}
     grid = rows.sparkSession.createDataFrame(pa.table(by_leaf)).where("rows > 0 AND queries > 0")
-    blocks = _blocks(rows, grid, "rows", "queries").join(
-        _blocks(queries, grid, "queries", "rows"), ["leaf", "rows_block", "queries_block"]
-    )
+    held, asked = _blocks(rows, grid, "rows", "queries"), _blocks(queries, grid, "queries", "rows")
+    blocks = held.hint("merge").join(asked, _BLOCK_PAIR)
     return blocks.select("queries", "rows").mapInArrow(rerank, _MATCH_COLUMNS)
 
 
@@ -189,9 +189,9 @@ def _blocks(table: DataFrame, grid: DataFrame, side: str, other: str) -> DataFra
     return (
         table.withColumn("leaf", F.explode("leaves"))
         .join(F.broadcast(grid), "leaf")
-        .groupBy("leaf", number, other)
-        .agg(F.collect_list(_entry()).alias(side))
-        .select("leaf", f"{side}_block", partners, side)
+        .select("leaf", number, partners, _entry().alias("entry"))
+        .groupBy(_BLOCK_PAIR)
+        .agg(F.collect_list("entry").alias(side))
     )
 
 

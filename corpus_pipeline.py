@@ -1,8 +1,9 @@
 """From raw documents to tokenised training text.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of corpus tables. It
-works on all that the stage before it kept, and all but the last return the columns of
-``documents``.
+works on all that the stage before it kept, and on whole texts of any length. All but the last
+return the columns of ``documents`` and pass extra ones through, whatever their names. A null
+outside ``text`` is no reason to drop a row, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,28 +23,41 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Reject null and letterless texts, and those in which no language stands out.
 
     The languages are learned from the documents that name one; the others are judged like them.
+    Repeated rows stay or go together.
     """
     return drop_unidentified(docs, fit_languages(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut boilerplate lines from the texts and recount ``n_chars``. Every document stays."""
+    """Cut boilerplate lines from the texts and recount ``n_chars``. Every document stays.
+
+    Rows with the same id count as one document, and a null text becomes an empty one.
+    """
     cleaned = drop_repeated_lines(docs, with_counts=False)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
+    """Of each group of near-duplicates, keep the document with the smallest id.
+
+    Null and empty texts form one group, and of a repeated row one copy stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, as it is or with other values filled in."""
+    """Drop the documents that hold a benchmark item, as it is or with other values filled in.
+
+    Null and empty texts are clean, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's BPE ids, with their number and digests of them and of their decoded text."""
+    """Each document's BPE ids, with their number and digests of them and of their decoded text.
+
+    Every row gives one row. Null and empty texts have no tokens.
+    """
     return encode_with_digests(docs)
 
 

@@ -36,15 +36,15 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     The root is one of the component's nodes. Direction, repeats and loops mean nothing.
     """
-    links = _in_both_directions(links.toDF("node", "other"))
+    links = checkpointed(_in_both_directions(links))
     passes = []
-    while count := links.count():
-        shares = links.repartitionByRange(math.ceil(count / links_per_task), "node", "other")
-        contracted = checkpointed(_contract(shares, 2 * links_per_task, seed=len(passes)))
+    while tasks := math.ceil(links.count() / links_per_task):
+        shares = links.repartitionByRange(tasks, "node", "other")
+        contracted = _contract(shares, 2 * links_per_task, seed=len(passes))
+        contracted = checkpointed(contracted.coalesce(tasks))
         passes.append(contracted.select("node", "root"))
-        links = _in_both_directions(
-            contracted.select(F.col("root").alias("node"), F.explode("roots").alias("other"))
-        )
+        between_roots = _in_both_directions(contracted.select("root", F.explode("roots")))
+        links = checkpointed(between_roots.coalesce(tasks))
     components = passes.pop() if passes else links.toDF("node", "root")
     for earlier in reversed(passes):
         joined = salted_join(earlier, components.toDF("root", "final"), "root", "left")
@@ -55,7 +55,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 def _in_both_directions(links: DataFrame) -> DataFrame:
     turned = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
     both = F.inline(F.array(F.struct("node", "other"), turned))
-    return checkpointed(links.where("node != other").select(both).distinct())
+    return links.toDF("node", "other").where("node != other").select(both).distinct()
 
 
 def _contract(shares: DataFrame, max_links: int, seed: int) -> DataFrame:

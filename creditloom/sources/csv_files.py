@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from creditloom import schemas
-from creditloom.errors import SchemaMismatchError
+from creditloom.errors import InputError, SchemaMismatchError
 from creditloom.operators.joins import union_all
 from creditloom.operators.parsing import FIELD
 from creditloom.runtime import concurrently
@@ -79,10 +79,21 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[Header, list[str]]:
 def _read_multi_line(
     spark: SparkSession, files: list[str], header: Header, layout: StructType
 ) -> DataFrame:
+    if layout[-1].dataType == schemas.TEXT:
+        _refuse_unclosed_quotes(spark, files)
     reader = spark.read.options(**_STRICT, columnPruning=False)
     return reader.csv(files, layout, header=True, multiLine=True)
 
 
+def _refuse_unclosed_quotes(spark: SparkSession, files: list[str]) -> None:
+    """In a last column of text, one would swallow the rest of its file and still look whole."""
+    quoting = spark.read.text(files).where(F.col("value").contains('"'))
+    quotes = F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes")
+    unclosed = quoting.groupBy("_metadata.file_path").agg(quotes).where("quotes % 2 = 1").first()
+    if unclosed:
+        raise InputError(f"{unclosed.file_path} has a broken record: a quote is never closed.")
+
+
 def _read_one_line(
     spark: SparkSession, files: list[str], header: Header, layout: StructType
 ) -> DataFrame:

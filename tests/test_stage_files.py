@@ -132,6 +132,14 @@ def test_a_bad_record_fails_even_a_count(spark, tmp_path, records, line, complai
         SIGNAL_FILE.read(spark, str(path), records).count()
 
 
+@in_both_dialects
+def test_an_unclosed_quote_cannot_swallow_the_rest_of_a_file(spark, tmp_path, records):
+    path = tmp_path / "signals.csv"
+    path.write_text(f'{HEADER},note\nB_1{"," * 18}"made up, left open\nB_2{"," * 18}\n')
+    with pytest.raises(Exception, match="broken record"):
+        SIGNAL_FILE.read(spark, str(path), records).count()
+
+
 def test_a_stage_accepts_reordered_and_extra_columns(spark, tmp_path, output):
     path = write_csv(tmp_path / "in.csv", ["x", *NAMES[::-1]], {"borrower_id": "B_1", "age": 30})
     features = run_feature_stage(spark, path, output.root, csv_records="one-line")

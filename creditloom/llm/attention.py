@@ -14,6 +14,7 @@ ENCODING_SIZE = 24
 ATTENTION_SIZE = 12
 STEPS = 1200
 BAGS_PER_STEP = 48
+LARGE_BAG = 128
 LEARNING_RATE = 0.01
 WEIGHT_DECAY = 1e-3
 
@@ -111,12 +112,16 @@ class GatedAttention(NamedTuple):
 
 
 def train(bags: Bags, labels: np.ndarray, seed: int) -> GatedAttention:
-    """Fit a model to labels of 0 and 1 with Adam. Without bags, the model stays untrained."""
+    """Fit a model to labels of 0 and 1 with Adam. Without bags, the model stays untrained.
+
+    A bag beyond ``LARGE_BAG`` instances is used whole but less often, so that steps stay cheap.
+    """
     random = np.random.default_rng(seed)
     model = GatedAttention.untrained(bags.instances.shape[1], random)
     moments = [np.zeros((2, *weights.shape)) for weights in model]
+    chances = np.minimum(1, LARGE_BAG / bags.sizes)
     for step in range(1, STEPS + 1 if len(labels) else 0):
-        chosen = random.integers(len(labels), size=BAGS_PER_STEP)
+        chosen = np.unique(random.choice(len(labels), BAGS_PER_STEP, p=chances / chances.sum()))
         slopes = model.gradients(bags.take(chosen), labels[chosen])
         rate = LEARNING_RATE * (1 - step / STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for weights, slope, (mean, square) in zip(model, slopes, moments):

@@ -79,5 +79,7 @@ def map_texts(
             for rows in text_slices(batch, slice_size):
                 results = compute(batch[rows].to_pylist())
                 yield from [results] if isinstance(results, pa.Array) else results
+        # The worker outlives the task, and would otherwise keep its largest buffers while idle.
+        pa.default_memory_pool().release_unused()
 
     return over_texts(text)

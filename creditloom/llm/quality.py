@@ -22,6 +22,7 @@ from creditloom.runtime import checkpointed
 PASSAGE_LENGTH = 512
 MAX_TRAINING_DOCUMENTS = 10_000
 MAX_TRAINING_PASSAGES = 50_000
+_SAMPLED_DOCUMENTS_PER_FILE = 2_000
 
 WORD_BUCKETS = 64
 LONG_WORD = 15
@@ -122,6 +123,7 @@ def fit_quality(
         texts.join(F.broadcast(drawn), "id")
         .select("id", "label", map_texts(F.col("text"), describing, "binary").alias("bag"))
         .distinct()
+        .coalesce(max_documents // _SAMPLED_DOCUMENTS_PER_FILE + 1)
         .select(F.struct(draw, F.xxhash64("bag")).alias("place"), "label", "bag")
     )
     so_far = Window.orderBy("place")

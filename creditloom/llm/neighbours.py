@@ -1,8 +1,11 @@
 """Approximate nearest neighbours by cosine, through a forest of random-projection trees.
 
 The forest is grown on a bounded sample, and every row is put into one leaf of each tree. A query
-takes leaves from a priority queue that the trees share. Spark brings each leaf's rows and visitors
-together in bounded blocks, where they are ranked exactly.
+takes leaves from a priority queue that the trees share, and the rows of those are ranked exactly.
+
+The leaves of the first tree are grouped into regions. A row is shuffled to its one region, however
+many trees there are, and a query to the regions that hold rows of its leaves. There they meet in
+blocks of bounded size.
 
 How many leaves a query needs depends on the data. So it is measured: a few queries are answered by
 brute force, and all queries visit as many leaves as those needed to reach the wanted recall.
@@ -12,24 +15,26 @@ import logging
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from creditloom.functions.draws import uniform
-from creditloom.llm.batches import grouped, places_in_runs
 from creditloom.llm.forest import Forest
-from creditloom.runtime import checkpointed
+from creditloom.llm.reranking import MATCH_SCHEMA, Vectors, best_matches, leaf_tiles, tiles
+from creditloom.runtime import checkpointed, parts_for
 
 log = logging.getLogger(__name__)
 
-_MATCH = np.dtype([("query_id", np.int64), ("distance", np.float64), ("id", np.int64)])
-_MATCH_COLUMNS = "query_id long, distance double, id long"
-_MATCHES_PER_MERGE = 2**20
-_BLOCK_PAIR = ["leaf", "rows_block", "queries_block"]
+MAX_REGIONS = 64
+MIN_REGION_ROWS = 1024
+MAX_NUMBERS_PER_BLOCK = 2**22
+
+_MATCH_COLUMNS = from_arrow_schema(MATCH_SCHEMA)
+_BLOCK_PAIR = ["region", "rows_block", "queries_block"]
 
 
 @dataclass(frozen=True)
@@ -39,38 +44,18 @@ class ForestSearch:
     The trees are grown on at most ``sample_size`` rows, which also bounds their size: a tree has
     about as many leaves as a leaf has rows, but at most one per 8 sampled rows. ``recall`` is
     calibrated on at most ``trial_queries``. A task meets about ``block_size`` rows and queries at
-    once.
+    once, or fewer if their vectors and leaves would exceed ``MAX_NUMBERS_PER_BLOCK``; the result
+    does not depend on it.
     """
 
     trees: int = 8
     sample_size: int = 2**15
     recall: float = 0.96
     trial_queries: int = 256
-    block_size: int = 1024
+    block_size: int = 2**15
     seed: int = 42
 
 
-class Vectors(NamedTuple):
-    """Ids with their vectors, scaled by powers of two so that no square overflows."""
-
-    ids: np.ndarray
-    values: np.ndarray
-    norms: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.RecordBatch | pa.Table) -> "Vectors":
-        """From one or more rows with an ``id`` and a ``vector``."""
-        flat = pa.table(rows)["vector"].combine_chunks().flatten()
-        values = flat.to_numpy().astype(np.float64).reshape(len(rows), -1)
-        values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-        return cls(rows["id"].to_numpy(), values, np.sqrt((values * values).sum(axis=1)))
-
-    @property
-    def units(self) -> np.ndarray:
-        """The vectors at length 1."""
-        return self.values / self.norms[:, None]
-
-
 def nearest_neighbours(
     rows: DataFrame,
     queries: DataFrame,
@@ -131,8 +116,8 @@ def _search(rows: DataFrame, queries: DataFrame, k: int, search: ForestSearch) -
     sample = _sample(rows, search.sample_size, search.seed).units
     leaves = min(math.sqrt(rows.count()), len(sample) / 8)
     forest = Forest.grow(sample, search.trees, max(round(math.log2(leaves)), 0), search.seed)
-    rows = _with_leaves(rows, forest.leaves)
-    row_counts = _leaf_counts(rows, forest)
+    rows, census = _in_regions(_with_leaves(rows, forest.leaves), forest, search.block_size)
+    row_counts, reaches = census.sum(axis=1), census > 0
     wanted = _leaves_needed(rows, queries, forest, k, search)
 
     def visited(query: np.ndarray) -> list[int]:
@@ -145,23 +130,23 @@ def _search(rows: DataFrame, queries: DataFrame, k: int, search: ForestSearch) -
             offered += row_counts[leaf]
         return taken
 
-    def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def block(listed: pa.ListScalar) -> Vectors:
-            return Vectors.of(pa.RecordBatch.from_struct_array(listed.values))
+    @F.arrow_udf("array<int>")
+    def regions_of(visits: pa.Array) -> pa.Array:
+        reached = (reaches[leaves.values.to_numpy()].any(axis=0) for leaves in visits)
+        return pa.array(list(map(np.flatnonzero, reached)), pa.list_(pa.int32()))
 
-        pairs = (pair for batch in batches for pair in zip(batch["queries"], batch["rows"]))
-        return _merged((_nearest(block(asked), block(held), k) for asked, held in pairs), k)
+    def block_size(leaves_each: int) -> int:
+        fitting = math.ceil(MAX_NUMBERS_PER_BLOCK / (sample.shape[1] + leaves_each))
+        return min(search.block_size, fitting)
 
     queries = _with_leaves(queries, lambda units: map(visited, units))
-    row_blocks, query_blocks = (
-        np.ceil(counts / search.block_size).astype(np.int32)
-        for counts in (row_counts, _leaf_counts(queries, forest))
+    queries = queries.withColumn("region", F.explode_outer(regions_of("leaves")))
+    grid = checkpointed(
+        _block_counts(rows, "rows", block_size(search.trees)).join(
+            _block_counts(queries, "queries", block_size(wanted)), "region"
+        )
     )
-    by_leaf = {"leaf": np.arange(len(row_counts)), "rows": row_blocks, "queries": query_blocks}
-    grid = rows.sparkSession.createDataFrame(pa.table(by_leaf)).where("rows > 0 AND queries > 0")
-    held, asked = _blocks(rows, grid, "rows", "queries"), _blocks(queries, grid, "queries", "rows")
-    blocks = held.hint("merge").join(asked, _BLOCK_PAIR)
-    return blocks.select("queries", "rows").mapInArrow(rerank, _MATCH_COLUMNS)
+    return _rerank(rows, queries, grid, k)
 
 
 def _with_leaves(table: DataFrame, find: Callable[[np.ndarray], Iterable]) -> DataFrame:
@@ -170,29 +155,44 @@ def _with_leaves(table: DataFrame, find: Callable[[np.ndarray], Iterable]) -> Da
         units = Vectors.of(pa.RecordBatch.from_struct_array(batch)).units
         return pa.array(list(find(units)), pa.list_(pa.int32()))
 
-    return checkpointed(table.withColumn("leaves", leaves(_entry())))
+    return checkpointed(table.withColumn("leaves", leaves(F.struct("id", "vector"))))
 
 
-def _entry() -> Column:
-    return F.struct("id", "vector")
+def _in_regions(rows: DataFrame, forest: Forest, block_size: int) -> tuple[DataFrame, np.ndarray]:
+    """The rows with their ``region``, and their number by leaf and region."""
+    trees, width = forest.offsets.shape
+    parts = parts_for(rows.sparkSession, rows.count(), MIN_REGION_ROWS, block_size)
+    regions = min(parts, width, MAX_REGIONS)
+    rows = rows.withColumn("region", (F.get("leaves", 0) * regions / width).cast("int"))
+    placed = rows.select(F.explode("leaves").alias("leaf"), "region")
+    leaf, region, count = placed.groupBy("leaf", "region").count().toArrow().columns
+    census = np.zeros((trees * width, regions), np.int64)
+    census[leaf.to_numpy(), region.to_numpy()] = count.to_numpy()
+    return rows, census
 
 
-def _leaf_counts(table: DataFrame, forest: Forest) -> np.ndarray:
-    counts = table.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().toArrow()
-    return np.bincount(counts["leaf"], weights=counts["count"], minlength=forest.offsets.size)
+def _block_counts(table: DataFrame, side: str, block_size: int) -> DataFrame:
+    return table.groupBy("region").agg(F.ceil(F.count("*") / block_size).alias(side))
 
 
-def _blocks(table: DataFrame, grid: DataFrame, side: str, other: str) -> DataFrame:
-    """One side's entries in each leaf, cut into blocks, with a copy for each block of the other."""
-    number = F.pmod(F.xxhash64("id"), side).cast("int").alias(f"{side}_block")
-    partners = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block")
-    return (
-        table.withColumn("leaf", F.explode("leaves"))
-        .join(F.broadcast(grid), "leaf")
-        .select("leaf", number, partners, _entry().alias("entry"))
-        .groupBy(_BLOCK_PAIR)
-        .agg(F.collect_list("entry").alias(side))
-    )
+def _rerank(rows: DataFrame, queries: DataFrame, grid: DataFrame, k: int) -> DataFrame:
+    """The best matches of every pair of blocks; ``grid`` has each region's numbers of blocks."""
+
+    def blocks(table: DataFrame, side: str, other: str) -> GroupedData:
+        """One side cut into blocks, with a copy for each block of the other."""
+        number = F.pmod(F.xxhash64("id"), side).alias(f"{side}_block")
+        partners = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block")
+        sized = table.join(F.broadcast(grid), "region")
+        return sized.select(*table.columns, number, partners).groupBy(_BLOCK_PAIR)
+
+    def rank(asked: pa.Table, held: pa.Table) -> pa.Table:
+        if not len(asked) or not len(held):
+            return MATCH_SCHEMA.empty_table()
+        shared = leaf_tiles(asked["leaves"].combine_chunks(), held["leaves"].combine_chunks())
+        return pa.table(best_matches(Vectors.of(asked), Vectors.of(held), shared, k))
+
+    paired = blocks(queries, "queries", "rows").cogroup(blocks(rows, "rows", "queries"))
+    return paired.applyInArrow(rank, _MATCH_COLUMNS)
 
 
 def _leaves_needed(
@@ -202,9 +202,11 @@ def _leaves_needed(
     trial = _sample(queries, search.trial_queries, search.seed)
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merged((_nearest(trial, Vectors.of(batch), k) for batch in batches), k)
+        for held in map(Vectors.of, batches):
+            everything = tiles(np.arange(len(trial.ids)), np.arange(len(held.ids)))
+            yield best_matches(trial, held, everything, k)
 
-    truth = _ranked(rows.drop("leaves").mapInArrow(brute_force, _MATCH_COLUMNS), k)
+    truth = _ranked(rows.select("id", "vector").mapInArrow(brute_force, _MATCH_COLUMNS), k)
     homes = rows.join(F.broadcast(truth), "id").groupBy("query_id").agg(F.collect_list("leaves"))
     units = dict(zip(trial.ids, trial.units))
     needed = []
@@ -218,31 +220,3 @@ def _leaves_needed(
     met = sum(visits <= wanted for visits in needed)
     log.info("%d leaves hold %d of the trial queries' %d neighbours.", wanted, met, len(needed))
     return wanted
-
-
-def _nearest(queries: Vectors, rows: Vectors, k: int) -> np.ndarray:
-    """The matches that can be among each query's ``k`` nearest of these rows.
-
-    The last digits of a matrix product depend on the matrices' shapes. So it only preselects, and
-    the cosines are added up in a fixed order, to be the same in every block.
-    """
-    rough = queries.units @ rows.units.T
-    rough[queries.ids[:, None] == rows.ids] = -np.inf
-    last = -min(k, len(rows.ids))
-    cutoff = np.maximum(np.partition(rough, last, axis=1)[:, [last]] - 1e-9, -2)
-    asked, held = np.nonzero(rough >= cutoff)
-    products = sum(one[asked] * other[held] for one, other in zip(queries.values.T, rows.values.T))
-    matches = np.empty(len(asked), _MATCH)
-    matches["query_id"], matches["id"] = queries.ids[asked], rows.ids[held]
-    matches["distance"] = -products / (queries.norms[asked] * rows.norms[held])
-    return matches
-
-
-def _merged(found: Iterable[np.ndarray], k: int) -> Iterator[pa.RecordBatch]:
-    """Only each query's ``k`` best distinct matches need to leave a task."""
-    for group in grouped(found, _MATCHES_PER_MERGE):
-        matches = np.concatenate(group)
-        matches = matches[np.lexsort([matches[name] for name in reversed(_MATCH.names)])]
-        matches = np.delete(matches, np.flatnonzero(matches[1:] == matches[:-1]))
-        best = matches[places_in_runs(np.unique(matches["query_id"], return_counts=True)[1]) < k]
-        yield pa.record_batch({name: best[name] for name in _MATCH.names})

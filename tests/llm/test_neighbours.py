@@ -60,6 +60,16 @@ def test_recall_holds_for_untried_queries_unsampled_rows_and_crowded_leaves(spar
     assert recall(found, vectors, range(0, 3000, 5)) >= 0.9
 
 
+def test_the_result_does_not_depend_on_regions_and_blocks(spark):
+    vectors = np.random.default_rng(3).normal(size=(800, 12))
+    rows = frame(spark, COLUMNS, enumerate(vectors.tolist()))
+    whole, cut = (
+        nearest_neighbours(rows, rows.where("vec_id % 4 = 0"), search=ForestSearch(block_size=size))
+        for size in (800, 20)
+    )
+    assert sorted(whole.collect()) == sorted(cut.collect())
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1.0, 0.0]), (3, [1e200, 0.0]), (2, [1e-200, 0.0]), *[(1, [0.0, 2.0])] * 2]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]

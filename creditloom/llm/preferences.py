@@ -57,6 +57,7 @@ def format_preferences(
     template: ChatTemplate = ChatTemplate(),
     turns_per_row: int = TURNS_PER_ROW,
     id_col: str = "conv_id",
+    rejected_as_edits: bool = False,
 ) -> DataFrame:
     """Pair the conversations of two tables of ``turn``, ``role`` and ``text`` by their id.
 
@@ -65,6 +66,10 @@ def format_preferences(
     The prompt and a completion add up to that side's whole conversation. So equal conversations
     have empty completions, and one without a partner has an empty prompt.
 
+    With ``rejected_as_edits``, ``rejected`` need not repeat the conversation, as in a log of
+    regenerated answers: for every turn number that it lacks, it has the chosen side's turns. Those
+    are then stored and shuffled only once.
+
     A pair is one row, with ``part`` 0. Only if its turn numbers reach ``turns_per_row`` does it go
     on in further rows, so that no conversation is too long for a task; their texts add up in order.
 
@@ -79,20 +84,13 @@ def format_preferences(
     part = F.greatest(F.floor(F.col("turn") / turns_per_row), F.lit(0))
     message = F.struct("role", "text").alias("message")
     in_order = F.struct(F.isnull("turn"), "turn", message)
-    agreements = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
-    differ_at = F.array_position(agreements, False)
-    parts = (
-        turns.groupBy("id", part.alias("part"))
-        .agg(
-            *(
-                F.sort_array(F.collect_set(F.when(F.col("side") == side, in_order)))
-                .getField("message")
-                .alias(side)
-                for side in SIDES
-            )
-        )
-        .withColumn("shared", F.coalesce(F.nullif(differ_at, F.lit(0)) - 1, F.size("chosen")))
+    parts = turns.groupBy("id", part.alias("part")).agg(
+        *(F.collect_set(F.when(F.col("side") == side, in_order)).alias(side) for side in SIDES)
     )
+    if rejected_as_edits:
+        parts = parts.withColumn("rejected", _edited(F.col("chosen"), F.col("rejected")))
+    parts = parts.withColumns({side: F.sort_array(side).getField("message") for side in SIDES})
+    parts = parts.withColumn("shared", _common_prefix_length(*map(F.col, SIDES)))
     if not turns.where(F.col("turn") >= turns_per_row).isEmpty():
         parts = _share_nothing_after_fork(checkpointed(parts))
 
@@ -116,6 +114,20 @@ def _turns(table: DataFrame, side: str, id_col: str, template: ChatTemplate) ->
     )
 
 
+def _edited(turns: Column, edits: Column) -> Column:
+    """The ``edits``, and the ``turns`` whose number none of them has."""
+
+    def stays(turn: Column) -> Column:
+        return ~F.exists(edits, lambda edit: edit.turn.eqNullSafe(turn.turn))
+
+    return F.concat(F.filter(turns, stays), edits)
+
+
+def _common_prefix_length(left: Column, right: Column) -> Column:
+    agreements = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
+    return F.array_position(F.array_append(agreements, False), False) - 1
+
+
 def _share_nothing_after_fork(parts: DataFrame) -> DataFrame:
     """Once a pair's sides have differed, its later parts are all completion."""
     forks = parts.where("chosen != rejected").groupBy("id").agg(F.min("part").alias("fork"))

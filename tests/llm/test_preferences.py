@@ -63,6 +63,19 @@ def test_random_pairs_match_brute_force_however_they_are_cut_into_rows(spark):
                 assert [span for row in rows for span in masked(row, side)] == answers
 
 
+def test_edits_give_the_same_pairs_as_whole_rejected_conversations(spark):
+    rng = random.Random(6)
+    turns = [(key, at, "assistant", "yes") for key in range(40) for at in (0, 1, 2, 3, None)]
+    places = [(key, at) for key in range(42) for at in (0, 1, 2, 3, 4, None) if rng.random() < 0.2]
+    edits = [(*place, "assistant", rng.choice(["yes", "no"])) for place in places]
+    whole = [turn for turn in turns if turn[:2] not in places] + edits
+    chosen, edits, whole = (frame(spark, COLUMNS, rows) for rows in (turns, edits, whole))
+    for turns_per_row in (1024, 2):
+        found = format_preferences(chosen, edits, SHORT, turns_per_row, rejected_as_edits=True)
+        expected = format_preferences(chosen, whole, SHORT, turns_per_row)
+        assert sorted(found.collect()) == sorted(expected.collect())
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")]
     rows += [(1, 1, "user", "a"), (None, 0, "user", "nobody's"), (2, 0, "assistant", "x" * 10**6)]

@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.frames import salted_join, text_of
+from creditloom.llm.frames import join_on_row_key, salted_join, text_of
+from creditloom.operators.ordering import with_position
 from creditloom.runtime import checkpointed
 
 SIDES = ("chosen", "rejected")
@@ -70,29 +71,29 @@ def format_preferences(
     regenerated answers: for every turn number that it lacks, it has the chosen side's turns. Those
     are then stored and shuffled only once.
 
-    A pair is one row, with ``part`` 0. Only if its turn numbers reach ``turns_per_row`` does it go
+    A pair is one row, with ``part`` 0. Only if a side has over ``turns_per_row`` turns does it go
     on in further rows, so that no conversation is too long for a task; their texts add up in order.
+    Turn numbers only order the turns, so they may have gaps and differ between the sides.
 
     Repeated rows count once, and turns with the same number are ordered by role and text. A null
-    turn number comes last in part 0, a null role is ``missing_role`` and a null text is empty. Rows
-    with a null id belong to no pair. Texts are never cut, other columns are ignored, and empty
-    tables give no rows.
+    turn number comes last, a null role is ``missing_role`` and a null text is empty. Rows with a
+    null id belong to no pair. Texts are never cut, other columns are ignored, and empty tables give
+    no rows.
     """
     turns = _turns(chosen, "chosen", id_col, template).union(
         _turns(rejected, "rejected", id_col, template)
     )
-    part = F.greatest(F.floor(F.col("turn") / turns_per_row), F.lit(0))
-    message = F.struct("role", "text").alias("message")
-    in_order = F.struct(F.isnull("turn"), "turn", message)
-    parts = turns.groupBy("id", part.alias("part")).agg(
-        *(F.collect_set(F.when(F.col("side") == side, in_order)).alias(side) for side in SIDES)
-    )
-    if rejected_as_edits:
-        parts = parts.withColumn("rejected", _edited(F.col("chosen"), F.col("rejected")))
-    parts = parts.withColumns({side: F.sort_array(side).getField("message") for side in SIDES})
-    parts = parts.withColumn("shared", _common_prefix_length(*map(F.col, SIDES)))
-    if not turns.where(F.col("turn") >= turns_per_row).isEmpty():
-        parts = _share_nothing_after_fork(checkpointed(parts))
+    sizes = turns.groupBy("id", "side").count()
+    long_ids = checkpointed(sizes.where(F.col("count") > turns_per_row).select("id"))
+    if long_ids.isEmpty():
+        parts = _gathered(turns, F.lit(0), rejected_as_edits)
+    else:
+        short, long = (
+            join_on_row_key(turns, F.col("id"), long_ids, how) for how in ("left_anti", "left_semi")
+        )
+        parts = _gathered(short, F.lit(0), rejected_as_edits).unionByName(
+            _gathered_in_parts(long, turns_per_row, rejected_as_edits)
+        )
 
     shared = F.col("shared").cast("int")
     columns = [template.render(F.slice("chosen", 1, shared)).alias("prompt")]
@@ -114,6 +115,30 @@ def _turns(table: DataFrame, side: str, id_col: str, template: ChatTemplate) ->
     )
 
 
+def _gathered(turns: DataFrame, part: Column, as_edits: bool) -> DataFrame:
+    """Per id and ``part``, each side's messages in order, and how many of them are ``shared``."""
+    in_order = F.struct(F.isnull("turn"), "turn", F.struct("role", "text").alias("message"))
+    parts = turns.groupBy("id", part.cast("long").alias("part")).agg(
+        *(F.collect_set(F.when(F.col("side") == side, in_order)).alias(side) for side in SIDES)
+    )
+    if as_edits:
+        parts = parts.withColumn("rejected", _edited(F.col("chosen"), F.col("rejected")))
+    parts = parts.withColumns({side: F.sort_array(side).getField("message") for side in SIDES})
+    return parts.withColumn("shared", _common_prefix_length(*map(F.col, SIDES)))
+
+
+def _gathered_in_parts(turns: DataFrame, turns_per_row: int, as_edits: bool) -> DataFrame:
+    """The same for conversations of any length, whose turns many tasks count off together."""
+    turns = checkpointed(turns.distinct().withColumn("place", F.struct("id", "turn")))
+    if as_edits:
+        chosen, edits = (turns.where(F.col("side") == side) for side in SIDES)
+        unedited = salted_join(chosen, edits.select("place").distinct(), "place", "left_anti")
+        turns = turns.unionByName(unedited.withColumn("side", F.lit("rejected")))
+    counted = with_position(turns, [F.asc_nulls_last("turn"), "role", "text"], by=["id", "side"])
+    part = F.floor(F.col("position") / turns_per_row)
+    return _share_nothing_after_fork(checkpointed(_gathered(counted, part, as_edits=False)))
+
+
 def _edited(turns: Column, edits: Column) -> Column:
     """The ``edits``, and the ``turns`` whose number none of them has."""
 
@@ -132,4 +157,4 @@ def _share_nothing_after_fork(parts: DataFrame) -> DataFrame:
     """Once a pair's sides have differed, its later parts are all completion."""
     forks = parts.where("chosen != rejected").groupBy("id").agg(F.min("part").alias("fork"))
     shared = F.when(F.col("fork") < F.col("part"), 0).otherwise(F.col("shared"))
-    return salted_join(parts, forks, "id", "left").withColumn("shared", shared)
+    return salted_join(parts, forks, "id", "left").withColumn("shared", shared).drop("fork")

@@ -76,6 +76,24 @@ def test_edits_give_the_same_pairs_as_whole_rejected_conversations(spark):
         assert sorted(found.collect()) == sorted(expected.collect())
 
 
+def test_turn_numbers_only_order_the_turns(spark):
+    chosen = frame(spark, COLUMNS, [(1, 1000, "user", "hi"), (1, 10**12, "assistant", "yes")])
+    rejected = frame(spark, COLUMNS, [(1, 5000, "user", "hi"), (1, 5001, "assistant", "no")])
+    (row,) = format_preferences(chosen, rejected, SHORT).collect()
+    assert row.prompt == "[user]hi$ "
+    assert (masked(row, "chosen"), masked(row, "rejected")) == (["yes$"], ["no$"])
+
+
+def test_a_dominant_conversation_is_cut_even_if_its_turn_numbers_tie(spark, as_if_large):
+    turns = [("user", f"{number:03}") for number in range(300)]
+    rows = [(1, 0 if at < 200 else None, *turn) for at, turn in enumerate(turns)]
+    side = frame(spark, COLUMNS, [*rows, *rows[:9], (2, 0, "user", "short")])
+    *long, short = sorted(format_preferences(side, side, SHORT, turns_per_row=50).collect())
+    assert [(row.part, row.n_prompt_turns) for row in long] == [(part, 50) for part in range(6)]
+    assert "".join(row.prompt for row in long) == rendered(turns)
+    assert (short.conv_id, short.part, short.prompt) == (2, 0, "[user]short$ ")
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(1, None, "user", "last"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")]
     rows += [(1, 1, "user", "a"), (None, 0, "user", "nobody's"), (2, 0, "assistant", "x" * 10**6)]

@@ -1,9 +1,9 @@
 """Finding benchmark items in documents, even with other numbers, names and units filled in.
 
-Both sides are read twice: word for word, and as templates with typed placeholders. Windows of
-either reading are joined by their hashes. A stretch of consecutive matching windows must then fill
-its slots consistently: the document repeats a value just where the benchmark does (the
-parameterised matching of Baker, STOC 1993).
+Both sides are read word for word, and as templates with typed placeholders for single words and for
+whole phrases. Windows of each reading are joined by their hashes. A stretch of consecutive matching
+windows must then fill its slots consistently: the document repeats a value just where the benchmark
+does (the parameterised matching of Baker, STOC 1993).
 
 The benchmark may be of any size. Items that share a window share its row, so a popular template
 does not multiply the matches. Only a Bloom filter of bounded size is broadcast, which keeps nearly
@@ -29,7 +29,8 @@ MAX_FILTER_WORDS = 2**22
 
 # A hash sets, in one 64-bit word of the filter, the bits that these six-bit fields of it name.
 _FILTER_FIELDS = (40, 46, 52, 58)
-_WINDOW_COLUMNS = "hash long, start long, echoes array<int>, is_literal boolean, words long"
+_WINDOW_COLUMNS = "hash long, start long, echoes array<int>, reading byte, words long"
+_LITERAL_READING = 0
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,7 @@ def drop_contaminated(
 
 def _leaks(matched: DataFrame, matching: Matching) -> DataFrame:
     """One row per document ``row`` and reading of an item that has leaked into it."""
-    reading = ["row", "is_literal", "size"]
+    reading = ["row", "reading", "size"]
     stretch = F.col("start") - F.row_number().over(Window.partitionBy(reading).orderBy("start"))
     shift = F.min("source")["shift"]
     in_item = F.sequence(F.min("start") + shift, F.max(F.expr("start + size - 1")) + shift)
@@ -108,7 +109,7 @@ def _leaks(matched: DataFrame, matching: Matching) -> DataFrame:
             F.min("item_words").alias("item_words"),
         )
         .where("is_consistent")
-        .groupBy("row", "item", F.col("is_literal").alias("is_verbatim"))
+        .groupBy("row", "item", (F.col("reading") == _LITERAL_READING).alias("is_verbatim"))
         .agg(covered.alias("matched_words"), needed.alias("needed"))
         .where("matched_words >= needed")
         .select("row", F.col("item.id").alias("item_id"), "matched_words", "is_verbatim")
@@ -132,7 +133,7 @@ def _matched_windows(
     source = F.struct("items", "item", (F.col("item_start") - F.col("start")).alias("shift"))
     return (
         salted_join(found.drop("words"), wanted, "hash")
-        .groupBy("row", "is_literal", F.size("echoes").alias("size"), "start")
+        .groupBy("row", "reading", F.size("echoes").alias("size"), "start")
         .agg(
             F.min(F.coalesce(_last_conflict(), F.lit(-1))).alias("conflict"),
             F.min(source).alias("source"),
@@ -192,11 +193,11 @@ def _windows(
     sizes: list[int],
     is_wanted: Callable[[np.ndarray, int, np.ndarray], np.ndarray],
 ) -> DataFrame:
-    """The windows of both readings that are wanted by their hash, size and text's word count."""
+    """The windows of all readings that are wanted by their hash, size and text's word count."""
 
-    def of_reading(rows: pa.Array, reading: Reading, is_literal: bool, size: int) -> pa.RecordBatch:
+    def of_reading(rows: pa.Array, reading: Reading, number: int, size: int) -> pa.RecordBatch:
         words = np.bincount(reading.text, minlength=len(rows))
-        hashes = scrambled(window_hashes(reading.symbols, size) + np.uint64(is_literal))
+        hashes = scrambled(window_hashes(reading.symbols, size) + np.uint64(number))
         starts = np.flatnonzero(is_wanted(hashes, size, words[reading.text[: len(hashes)]]))
         spans = np.add.outer(starts, np.arange(size))
         in_one_text = reading.text[spans[:, 0]] == reading.text[spans[:, -1]]
@@ -208,7 +209,7 @@ def _windows(
                 "hash": hashes[starts].view(np.int64),
                 "start": starts - starts_of(words)[owners],
                 "echoes": list_array(np.full(len(spans), size), reading.echo[spans].ravel()),
-                "is_literal": np.full(len(spans), is_literal),
+                "reading": np.full(len(spans), number, np.int8),
                 "words": words[owners],
             }
         )
@@ -216,8 +217,8 @@ def _windows(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = TemplateReader(matching.tied)
         for part in (batch[run] for batch in batches for run in text_slices(batch["text"])):
-            for is_literal, reading in zip((True, False), reader.read(part["text"].to_pylist())):
-                yield from (of_reading(part["row"], reading, is_literal, size) for size in sizes)
+            for number, reading in enumerate(reader.read(part["text"].to_pylist())):
+                yield from (of_reading(part["row"], reading, number, size) for size in sizes)
 
     texts = table.select(row_key(id_col, text_col).alias("row"), text_of(text_col).alias("text"))
     columns = StructType([texts.schema["row"], *StructType.fromDDL(_WINDOW_COLUMNS)])

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from creditloom.llm.batches import scrambled
+from creditloom.llm.batches import places_in_runs, scrambled
 from creditloom.llm.words import UNIT_SIGNS, WordSplitter, distances_back
 
 # English numbers that are written out.
@@ -54,7 +54,7 @@ class Reading(NamedTuple):
 
 
 class TemplateReader:
-    """Reads texts word for word and as templates; case, spacing and punctuation never count."""
+    """Reads texts word for word and as templates, whatever their case and punctuation."""
 
     def __init__(self, tied: Sequence[Slot]):
         self.splitter = WordSplitter()
@@ -73,8 +73,11 @@ class TemplateReader:
         self.known, self.slots = hashes[order], np.array(slots, np.uint8)[order]
         self.values = self.splitter.split(values).hash[order]
 
-    def read(self, texts: Sequence[str]) -> tuple[Reading, Reading]:
-        """The literal reading of the texts, and their reading as templates."""
+    def read(self, texts: Sequence[str]) -> tuple[Reading, Reading, Reading]:
+        """The literal reading, a template with a slot per word, and one with a slot per phrase.
+
+        A phrase is a run of attached words of one type, so "Mary Ann" can stand in for "Bob".
+        """
         plain = [unicodedata.normalize("NFKC", text).replace("ß", "ss") for text in texts]
         words = self.splitter.split(plain)
         slots = words.is_capitalised * Slot.NAME.value + words.is_number * Slot.NUMBER.value
@@ -83,11 +86,20 @@ class TemplateReader:
         listed = np.flatnonzero(self.known[entries] == words.hash)
         slots[listed], values[listed] = self.slots[entries[listed]], self.values[entries[listed]]
 
+        goes_on = words.is_attached & (slots > 0) & (slots == np.roll(slots, 1))
+        firsts = np.flatnonzero(~goes_on)
+        places = places_in_runs(np.diff(firsts, append=len(slots))).astype(np.uint64)
+        phrases = np.add.reduceat(values * (2 * places + 1), firsts)
+        return (
+            self._reading(words.text, np.zeros_like(slots), words.hash),
+            self._reading(words.text, slots, values),
+            self._reading(words.text[firsts], slots[firsts], phrases),
+        )
+
+    def _reading(self, text: np.ndarray, slots: np.ndarray, values: np.ndarray) -> Reading:
         tied = np.flatnonzero(self.is_tied[slots])
-        no_echo, echo = np.zeros((2, len(slots)), np.int32)
-        previous = np.arange(len(tied)) - distances_back(values[tied], words.text[tied])
+        previous = np.arange(len(tied)) - distances_back(values[tied], text[tied])
+        echo = np.zeros(len(slots), np.int32)
         echo[tied] = tied - tied[previous]
         placeholders = scrambled(np.arange(len(Slot) + 1, dtype=np.uint64))
-        symbols = np.where(slots > 0, placeholders[slots], words.hash)
-        literal = Reading(words.text, words.hash, np.zeros(len(slots), bool), no_echo)
-        return literal, Reading(words.text, symbols, slots > 0, echo)
+        return Reading(text, np.where(slots > 0, placeholders[slots], values), slots > 0, echo)

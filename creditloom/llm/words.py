@@ -14,15 +14,22 @@ GAP, LETTER, DIGIT, SINGLE = range(4)
 UNIT_SIGNS = "$€£¥₹%°"
 UNSPACED_SCRIPTS = slice(0x3040, 0xA000)
 
+# What may stand between the words of one phrase, as in "New York", "twenty-five" and "3/4".
+JOINERS = " -/"
+
 
 class Words(NamedTuple):
-    """One entry per word, in reading order. ``text`` is the position of the word's text."""
+    """One entry per word, in reading order. ``text`` is the position of the word's text.
+
+    A word ``is_attached`` if nothing but one of the ``JOINERS`` parts it from the word before.
+    """
 
     text: np.ndarray
     hash: np.ndarray
     length: np.ndarray
     is_number: np.ndarray
     is_capitalised: np.ndarray
+    is_attached: np.ndarray
 
 
 class WordSplitter:
@@ -58,12 +65,15 @@ class WordSplitter:
         starts, sizes = edges[:-1][opens_word], np.diff(edges)[opens_word]
         placed = (places_in_runs(sizes) << 21) | self.folded.take(points[kinds != GAP])
         firsts = np.searchsorted(starts, starts_of(lengths))
+        text = np.repeat(owners, np.diff(firsts, append=len(starts)))
+        is_next = (starts - np.roll(starts + sizes, 1) == 1) & (text == np.roll(text, 1))
         return Words(
-            text=np.repeat(owners, np.diff(firsts, append=len(starts))),
+            text=text,
             hash=np.add.reduceat(scrambled(placed.view(np.uint64)), starts_of(sizes)),
             length=sizes,
             is_number=kinds[starts] == DIGIT,
             is_capitalised=self.is_upper[points[starts]] & ~self.is_upper[points[starts + 1]],
+            is_attached=is_next & np.isin(points[starts - 1], list(map(ord, JOINERS))),
         )
 
 

@@ -22,6 +22,8 @@ ITEM = QUESTION.format(*VALUES)
 SHORT_ITEM = "name the longest river of nowhere"
 OTHER_VALUES = ("Priya", "1,250.5", "km", "Émile", "seven", "km", "km", "Priya", "Émile", "1,250.5")
 LAST_NUMBER_CHANGED = QUESTION.format(*OTHER_VALUES[:-1], 9)
+PHRASES = ("Mary Ann", "3/4", "km", "Jean-Luc", "forty-two", "km", "km", "Mary Ann", "Jean-Luc")
+WITH_PHRASES = QUESTION.format(*PHRASES, "3/4")
 
 
 def benchmark(spark, rows):
@@ -35,6 +37,8 @@ def findings(spark):
         "restyled": ITEM.upper().replace(" ", " \n").replace("?", "!"),
         "other values": QUESTION.format(*OTHER_VALUES),
         "values used before": "Émile saw Priya run 7 km. " + QUESTION.format(*OTHER_VALUES),
+        "phrases": WITH_PHRASES,
+        "phrase changed once": QUESTION.format(*PHRASES, "4/3"),
         "names swapped": QUESTION.format(*OTHER_VALUES[:7], "Émile", "Priya", "1,250.5"),
         "one name for two": QUESTION.format(*OTHER_VALUES).replace("Émile", "Priya"),
         "units mixed": QUESTION.format(*OTHER_VALUES[:5], "hours", *OTHER_VALUES[6:]),
@@ -63,6 +67,18 @@ def test_a_question_with_other_values_is_found(findings):
     assert findings["other values"] == findings["values used before"] == expected
 
 
+def test_a_value_may_have_more_words_on_either_side(spark, findings):
+    assert findings["phrases"] == (True, 7, len(ITEM.split()), False)
+    docs, items = documents(spark, [(1, ITEM)]), benchmark(spark, [(1, WITH_PHRASES)])
+    assert_rows(flag_contamination(docs, items), [(1, True, 1, len(ITEM.split()), False)])
+
+
+def test_with_an_inconsistent_phrase_only_the_stretches_between_phrases_match(findings):
+    first = "4 km to the old mill every morning while Jean"
+    second = "two km around the lake. How many more km than Mary"
+    assert findings["phrase changed once"] == (True, 7, len(f"{first} {second}".split()), False)
+
+
 @pytest.mark.parametrize(
     "case",
     ["names swapped", "one name for two", "units mixed", "number changed once"]

@@ -73,8 +73,9 @@ def nearest_neighbours(
     non-finite component, or has another length than most rows' vectors. An id that is repeated
     counts once, with its smallest vector. Other columns are ignored, and empty tables give no rows.
     """
-    rows, queries = _usable(rows, id_col, vector_col), _usable(queries, id_col, vector_col)
-    length = rows.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
+    columns = F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")
+    rows, queries = rows.select(*columns), queries.select(*columns)
+    length = _usable(rows).agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
     # Of equal vectors, only those with the k + 1 smallest ids can ever be among the k nearest.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     rows = _one_per_id(rows, length).withColumn("copy", copy)
@@ -89,14 +90,16 @@ def nearest_neighbours(
     )
 
 
-def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    table = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+def _usable(table: DataFrame) -> DataFrame:
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     return table.where(F.isnotnull("id") & is_finite & F.exists("vector", lambda value: value != 0))
 
 
 def _one_per_id(table: DataFrame, length: int | None) -> DataFrame:
-    fitting = table.where(F.size("vector") == F.lit(length))
+    """The usable vectors of this length. They are shuffled only if some id is repeated."""
+    fitting = _usable(table).where(F.size("vector") == F.lit(length))
+    if table.groupBy("id").count().where("count > 1").isEmpty():
+        return fitting
     return fitting.groupBy("id").agg(F.min("vector").alias("vector"))
 
 

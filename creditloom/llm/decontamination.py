@@ -5,9 +5,10 @@ whole phrases. Windows of each reading are joined by their hashes. A stretch of
 windows must then fill its slots consistently: the document repeats a value just where the benchmark
 does (the parameterised matching of Baker, STOC 1993).
 
-The benchmark may be of any size. Items that share a window share its row, so a popular template
-does not multiply the matches. Only a Bloom filter of bounded size is broadcast, which keeps nearly
-all windows of clean text out of the shuffle and never holds back a matching one.
+The benchmark may be of any size. A window counts for every item that holds it, but of items that a
+document matches alike only the first is compared with it, so a popular template or opening does not
+multiply the matches. Only a Bloom filter of bounded size is broadcast, which keeps nearly all
+windows of clean text out of the shuffle and never holds back a matching one.
 """
 
 from collections.abc import Callable, Iterator
@@ -61,7 +62,7 @@ def flag_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. The last three columns describe the leak of the most
     words and are null without one; a tie goes to a verbatim leak and then to the smaller item id. A
-    stretch that several items have a part in is put down to the first item with its rarest window.
+    passage that several items share counts for each of them.
 
     Texts are searched whole. Null and empty documents are clean, and null and empty items match
     nothing. Null ids are reported as they are. Repeated documents come back repeated, and repeated
@@ -70,7 +71,7 @@ def flag_contamination(
     key = row_key(id_col, text_col)
     order = F.struct(-F.col("matched_words"), ~F.col("is_verbatim"), "item_id")
     details = F.struct("item_id", "matched_words", "is_verbatim")
-    leaks = _leaks(_matched_windows(docs, benchmark, matching, id_col, text_col), matching)
+    leaks = _leaks(docs, benchmark, matching, id_col, text_col)
     largest = leaks.groupBy("row").agg(F.min_by(details, order).alias("leak"))
     return (
         docs.select(key.alias("row"))
@@ -87,40 +88,69 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows that ``flag_contamination`` finds clean, with all their columns."""
-    leaks = _leaks(_matched_windows(docs, benchmark, matching, id_col, text_col), matching)
+    leaks = _leaks(docs, benchmark, matching, id_col, text_col)
     return join_on_row_key(docs, row_key(id_col, text_col), leaks.select("row"), "left_anti")
 
 
-def _leaks(matched: DataFrame, matching: Matching) -> DataFrame:
-    """One row per document ``row`` and reading of an item that has leaked into it."""
-    reading = ["row", "reading", "size"]
-    stretch = F.col("start") - F.row_number().over(Window.partitionBy(reading).orderBy("start"))
-    shift = F.min("source")["shift"]
-    in_item = F.sequence(F.min("start") + shift, F.max(F.expr("start + size - 1")) + shift)
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching, id_col: str, text_col: str
+) -> DataFrame:
+    """Leaks of items into each document ``row``, among which is always its largest.
+
+    Take the rarest window that an item has in a document. The first item with the same ``stem``
+    there matches all that this one does, so its leak is no smaller unless it has a conflict. A
+    document with a conflict is therefore compared with every distinct template that it touches.
+    """
+    wanted = checkpointed(_item_windows(benchmark, matching))
+    found = checkpointed(_document_windows(docs, wanted, matching, id_col, text_col))
+    stretches = checkpointed(_stretches(_pairs(found, wanted, "stem"), found, wanted))
+    in_doubt = stretches.where("not is_consistent").select("row")
+    if not in_doubt.isEmpty():
+        again = found.where(F.col("reading") != _LITERAL_READING).join(in_doubt, "row", "left_semi")
+        stretches = stretches.union(_stretches(_pairs(again, wanted, "whole"), again, wanted))
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("in_item"))))
-    needed = F.least(F.lit(matching.min_words), matching.min_share * F.min("item_words"))
     return (
-        matched.withColumn("stretch", stretch)
-        .groupBy(*reading, "stretch")
+        stretches.where("is_consistent")
+        .groupBy("row", "item")
+        .agg(covered.alias("matched_words"), F.min("needed").alias("needed"))
+        .where("matched_words >= needed")
+        .select("row", F.col("item.id").alias("item_id"), "matched_words", "item.is_verbatim")
+    )
+
+
+def _pairs(found: DataFrame, wanted: DataFrame, likeness: str) -> DataFrame:
+    """Each ``row`` with the items that hold its windows; of those of one ``likeness`` the first."""
+    firsts = wanted.groupBy("hash", likeness).agg(F.min("item").alias("item"))
+    return salted_join(found.select("row", "hash"), firsts, "hash").select("row", "item").distinct()
+
+
+def _stretches(pairs: DataFrame, found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The runs of windows that follow each other both in the ``row`` and the ``item`` of a pair."""
+    window = F.struct(*wanted.drop("item", "stem", "whole").columns)
+    items = wanted.groupBy("item").agg(F.collect_list(window).alias("windows"))
+    alignment = ["row", "item", "reading", "shift"]
+    stretch = F.col("start") - F.row_number().over(Window.partitionBy(alignment).orderBy("start"))
+    conflict = F.coalesce(_last_conflict(), F.lit(-1))
+    last_word = F.col("item_start") + F.size("echoes") - 1
+    return (
+        salted_join(checkpointed(pairs), items, "item")
+        .select("row", "item", F.inline("windows"))
+        .join(found, ["row", "hash"])
+        .withColumn("shift", F.col("item_start") - F.col("start"))
+        .withColumn("stretch", stretch)
+        .groupBy(*alignment, "stretch")
         .agg(
-            (F.max("conflict") < F.min("start")).alias("is_consistent"),
-            F.min("source")["item"].alias("item"),
-            in_item.alias("in_item"),
-            F.min("item_words").alias("item_words"),
+            (F.max(conflict) < F.min("start")).alias("is_consistent"),
+            F.sequence(F.min("item_start"), F.max(last_word)).alias("in_item"),
+            F.min("needed").alias("needed"),
         )
-        .where("is_consistent")
-        .groupBy("row", "item", (F.col("reading") == _LITERAL_READING).alias("is_verbatim"))
-        .agg(covered.alias("matched_words"), needed.alias("needed"))
-        .where("matched_words >= needed")
-        .select("row", F.col("item.id").alias("item_id"), "matched_words", "is_verbatim")
     )
 
 
-def _matched_windows(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching, id_col: str, text_col: str
+def _document_windows(
+    docs: DataFrame, wanted: DataFrame, matching: Matching, id_col: str, text_col: str
 ) -> DataFrame:
-    """The windows of documents that the benchmark has too, each with what its best match says."""
-    wanted = checkpointed(_item_windows(benchmark, matching))
+    """The windows of documents that the benchmark may have too, once for a repeated row."""
     counts = dict(wanted.groupBy(F.size("item_echoes")).count().collect())
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(wanted, sum(counts.values())))
 
@@ -129,17 +159,8 @@ def _matched_windows(
         bits = [stored >> ((hashes >> field) & 63) for field in _FILTER_FIELDS]
         return np.bitwise_and.reduce(bits) & 1 == 1
 
-    found = checkpointed(_windows(docs, id_col, text_col, matching, list(counts), may_match))
-    source = F.struct("items", "item", (F.col("item_start") - F.col("start")).alias("shift"))
-    return (
-        salted_join(found.drop("words"), wanted, "hash")
-        .groupBy("row", "reading", F.size("echoes").alias("size"), "start")
-        .agg(
-            F.min(F.coalesce(_last_conflict(), F.lit(-1))).alias("conflict"),
-            F.min(source).alias("source"),
-            F.min("item_words").alias("item_words"),
-        )
-    )
+    found = _windows(docs, id_col, text_col, matching, list(counts), may_match)
+    return found.select("row", "hash", "reading", "start", "echoes").distinct()
 
 
 def _last_conflict() -> Column:
@@ -156,23 +177,35 @@ def _last_conflict() -> Column:
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each distinct window with its number of items, the first one and the shortest's length."""
+    """The windows of each ``item``, taken verbatim or as a template, with the words ``needed``.
+
+    ``whole`` is a digest of all the item's windows. ``stem`` is one of those up to this one, when
+    the windows that are commonest in the benchmark come first.
+    """
 
     def fits_item(hashes: np.ndarray, size: int, words: np.ndarray) -> np.ndarray:
         return np.minimum(words, matching.window) == size
 
     sizes = list(range(min(matching.shortest_item, matching.window), matching.window + 1))
-    first = F.min(F.struct("row", "start"))
-    return (
-        _windows(benchmark, "item_id", "text", matching, sizes, fits_item)
-        .groupBy("hash", F.col("echoes").alias("item_echoes"))
-        .agg(
-            F.count_distinct("row.text").alias("items"),
-            first["row"].alias("item"),
-            first["start"].alias("item_start"),
-            F.min("words").alias("item_words"),
+    item = F.col("row").withField("is_verbatim", F.col("reading") == _LITERAL_READING)
+    needed = F.least(F.lit(matching.min_words), matching.min_share * F.col("words"))
+    items = benchmark.select("item_id", "text").distinct()
+    windows = checkpointed(
+        _windows(items, "item_id", "text", matching, sizes, fits_item).select(
+            item.alias("item"),
+            "hash",
+            F.col("start").alias("item_start"),
+            F.col("echoes").alias("item_echoes"),
+            needed.alias("needed"),
         )
     )
+    digest = F.bit_xor(F.xxhash64("hash", "item_start", "item_echoes", "needed"))
+    of_item = Window.partitionBy("item")
+    return salted_join(windows, windows.groupBy("hash").count(), "hash").select(
+        *windows.columns,
+        digest.over(of_item.orderBy(F.desc("count"), "hash")).alias("stem"),
+        digest.over(of_item).alias("whole"),
+    )
 
 
 def _bloom_filter(windows: DataFrame, count: int) -> np.ndarray:

@@ -122,6 +122,59 @@ def test_coverage_matches_brute_force(spark):
     assert_rows(flagged.select("doc_id", "matched_words"), expected)
 
 
+def test_coverage_of_items_with_common_stems_matches_brute_force(spark):
+    rng = random.Random(5)
+    stems = [prose(100, 12), prose(101, 12), prose(102, 20)]
+    items = [f"{stems[n // 4]} {prose(n, 13)}".split() for n in range(12)]
+    items += [f"{prose(20 + n, n)} {stems[n % 3]} {prose(40 + n % 2, 9)}".split() for n in range(9)]
+    items += [stems[1].split()[:10], items[0][-7:] + prose(50, 18).split()]
+    texts = [[*items[1][:12], "other", *items[1][13:]], items[0][-10:] + items[-1][7:10]]
+    texts += [
+        [word if rng.random() < 0.9 else "other" for item in rng.sample(items, 2) for word in item]
+        for _ in range(80)
+    ]
+
+    def largest_leak(text):
+        windows = [text[at : at + 8] for at in range(len(text) - 7)]
+        leaks = []
+        for number, item in enumerate(items):
+            starts = [at for at in range(len(item)) if item[at : at + 8] in windows]
+            words = len({at + n for at in starts for n in range(8)})
+            if words >= min(13, 0.8 * len(item)):
+                leaks.append((number, words))
+        return max(leaks, key=lambda leak: leak[1], default=(None, None))
+
+    expected = [(n, *largest_leak(text)) for n, text in enumerate(texts)]
+    assert expected[:2] == [(0, 1, 24), (1, None, None)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    flagged = flag_contamination(docs, benchmark(spark, enumerate(map(" ".join, items))))
+    assert_rows(flagged.select("doc_id", "item_id", "matched_words"), expected)
+
+
+def test_a_conflict_with_one_item_does_not_hide_another_with_the_same_stem(spark):
+    stem = "{} carries the heavy basket past {} small houses and then rests by the well"
+    ending = "until {} feels ready to go on"
+    asked = stem.format("Alice", 3)
+    items = [(1, f"{asked} {ending.format('Alice')}"), (2, f"{asked} {prose(1, 9)}")]
+    docs = documents(spark, [(1, f"{stem.format('Priya', 8)} {ending.format('Bob')}")])
+    assert_rows(flag_contamination(docs, benchmark(spark, items)), [(1, True, 2, 15, False)])
+
+
+def test_many_items_with_one_stem_do_not_multiply_the_comparisons(spark, monkeypatch):
+    compare, compared = decontamination._stretches, set()
+
+    def recorded(pairs, *tables):
+        compared.update(map(tuple, pairs.select("row.id", "item.id").collect()))
+        return compare(pairs, *tables)
+
+    monkeypatch.setattr(decontamination, "_stretches", recorded)
+    stem = prose(1000, 20)
+    items = [(n, f"{stem} {'x' * (n + 1)} {prose(n, 9)}") for n in range(200)]
+    flagged = flag_contamination(documents(spark, [(0, stem), items[77]]), benchmark(spark, items))
+    assert_rows(flagged, [(0, True, 0, 20, True), (77, True, 77, 30, True)])
+    assert compared == {(0, 0), (77, 0), (77, 77)}
+
+
 def test_many_items_of_one_template_do_not_multiply_the_matches(spark, monkeypatch):
     def counted_join(rows, table, key):
         joined = salted_join(rows, table, key)

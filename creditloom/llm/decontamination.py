@@ -30,7 +30,8 @@ MAX_FILTER_WORDS = 2**22
 
 # A hash sets, in one 64-bit word of the filter, the bits that these six-bit fields of it name.
 _FILTER_FIELDS = (40, 46, 52, 58)
-_WINDOW_COLUMNS = "hash long, start long, echoes array<int>, reading byte, words long"
+_WINDOW_COLUMNS = """hash long, start long, echoes array<int>, reading byte, words long,
+    starts_fixed boolean, later_fixed int"""
 _LITERAL_READING = 0
 
 
@@ -40,8 +41,8 @@ class Matching:
 
     Consistent windows of ``window`` words must cover ``min_words`` of an item's words, or
     ``min_share`` of them. A shorter item is one window, and one below ``shortest_item`` words is no
-    evidence. A window that is mostly slots is none either. Only the ``tied`` slots are checked for
-    consistency.
+    evidence. Nor is a stretch whose fixed words, all told, would not fill half a window: any table
+    of numbers or list of names would match. Only the ``tied`` slots are checked for consistency.
     """
 
     window: int = 8
@@ -110,7 +111,7 @@ def _leaks(
         stretches = stretches.union(_stretches(_pairs(again, wanted, "whole"), again, wanted))
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("in_item"))))
     return (
-        stretches.where("is_consistent")
+        stretches.where("is_consistent and is_evidence")
         .groupBy("row", "item")
         .agg(covered.alias("matched_words"), F.min("needed").alias("needed"))
         .where("matched_words >= needed")
@@ -131,6 +132,7 @@ def _stretches(pairs: DataFrame, found: DataFrame, wanted: DataFrame) -> DataFra
     alignment = ["row", "item", "reading", "shift"]
     stretch = F.col("start") - F.row_number().over(Window.partitionBy(alignment).orderBy("start"))
     conflict = F.coalesce(_last_conflict(), F.lit(-1))
+    fixed_words = F.count_if("starts_fixed") + F.max_by("later_fixed", "start")
     last_word = F.col("item_start") + F.size("echoes") - 1
     return (
         salted_join(checkpointed(pairs), items, "item")
@@ -141,6 +143,7 @@ def _stretches(pairs: DataFrame, found: DataFrame, wanted: DataFrame) -> DataFra
         .groupBy(*alignment, "stretch")
         .agg(
             (F.max(conflict) < F.min("start")).alias("is_consistent"),
+            (2 * fixed_words >= F.min(F.size("echoes"))).alias("is_evidence"),
             F.sequence(F.min("item_start"), F.max(last_word)).alias("in_item"),
             F.min("needed").alias("needed"),
         )
@@ -197,6 +200,8 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
             F.col("start").alias("item_start"),
             F.col("echoes").alias("item_echoes"),
             needed.alias("needed"),
+            "starts_fixed",
+            "later_fixed",
         )
     )
     digest = F.bit_xor(F.xxhash64("hash", "item_start", "item_echoes", "needed"))
@@ -233,8 +238,8 @@ def _windows(
         hashes = scrambled(window_hashes(reading.symbols, size) + np.uint64(number))
         starts = np.flatnonzero(is_wanted(hashes, size, words[reading.text[: len(hashes)]]))
         spans = np.add.outer(starts, np.arange(size))
-        in_one_text = reading.text[spans[:, 0]] == reading.text[spans[:, -1]]
-        spans = spans[in_one_text & (2 * reading.is_slot[spans].sum(axis=1) <= size)]
+        spans = spans[reading.text[spans[:, 0]] == reading.text[spans[:, -1]]]
+        is_fixed = ~reading.is_slot[spans]
         starts, owners = spans[:, 0], reading.text[spans[:, 0]]
         return pa.record_batch(
             {
@@ -244,6 +249,8 @@ def _windows(
                 "echoes": list_array(np.full(len(spans), size), reading.echo[spans].ravel()),
                 "reading": np.full(len(spans), number, np.int8),
                 "words": words[owners],
+                "starts_fixed": is_fixed[:, 0],
+                "later_fixed": is_fixed[:, 1:].sum(axis=1, dtype=np.int32),
             }
         )
 

@@ -88,6 +88,28 @@ def test_inconsistent_slots_and_slight_overlaps_are_clean(findings, case):
     assert findings[case] == (False, None, None, None)
 
 
+def test_questions_full_of_slots_are_found_but_slots_alone_are_no_evidence(spark):
+    run = "{} ran {} km on {} and {} km on {}. How far did {} run?"
+    # Every window of this one is mostly slots.
+    mix = "{} mixes {} kg {} g with {} l {} ml for {} hours {} minutes at {} degrees"
+    items = [
+        run.format("Tom", 5, "Monday", 3, "Tuesday", "Tom"),
+        mix.format("Tom", *range(1, 8)),
+        "sort 1 2 3 4 5 6 7 8 9 10 11 12 13 14 from high to low",
+    ]
+    clean = (False, None, None, None)
+    cases = {
+        run.format("Ann", 7, "Friday", 4, "Sunday", "Ann"): (True, 0, 16, False),
+        run.format("Mary Ann", 7, "Friday", 4, "Sunday", "Mary Ann"): (True, 0, 16, False),
+        run.format("Ann", 7, "Friday", 4, "Sunday", "Bob"): clean,
+        mix.format("Ann", *range(11, 18)): (True, 1, 19, False),
+        " ".join(map(str, range(100, 140))): clean,
+    }
+    docs = documents(spark, enumerate(cases))
+    flagged = flag_contamination(docs, benchmark(spark, enumerate(items)))
+    assert_rows(flagged, [(n, *finding) for n, finding in enumerate(cases.values())])
+
+
 def test_numbers_can_be_left_free(spark):
     docs, items = documents(spark, [(1, LAST_NUMBER_CHANGED)]), benchmark(spark, [(1, ITEM)])
     assert drop_contaminated(docs, items, Matching(tied=(Slot.NAME, Slot.UNIT))).collect() == []

@@ -39,8 +39,9 @@ class TemplateSettings:
     """How the tree is grown and judged.
 
     A branch is variable below ``min_urls``. With ``min_labels`` or more, it is like its siblings if
-    their shares of bad labels are within ``max_z`` standard errors. Segments beyond ``max_depth``
-    form one branch, ``**``. A template's purity is its share of bad labels after adding
+    their shares of bad labels are within ``max_z`` standard errors. Beyond ``max_depth``, a subtree
+    without a bad label is one branch, ``**``, as it is allowed however it is split; all others are
+    grown to their ends. A template's purity is its share of bad labels after adding
     ``prior_labels`` at the overall share, and from ``min_purity`` on it is blocked.
     """
 
@@ -78,7 +79,7 @@ def judge_urls(
             ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
             F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
             F.col(label_col).cast("boolean").alias("is_bad"),
-        ).withColumn("route", F.struct("host", _shapes(settings.max_depth).alias("segments")))
+        ).withColumn("route", F.struct("host", _shapes().alias("segments")))
     )
     judged = salted_join(urls, _judged_routes(urls, settings), "route")
     learned = F.when(F.col("is_rejected"), BLOCK).otherwise(ALLOW)
@@ -108,13 +109,11 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast(_RULE))
 
 
-def _shapes(max_depth: int) -> Column:
+def _shapes() -> Column:
     """The path's segments, with placeholders for identifiers and numbers."""
     shaped = F.replace("path", F.lit("*"), F.lit("%2A"))
     shaped = F.regexp_replace(F.regexp_replace(shaped, _IDENTIFIER, "{id}"), "[0-9]+", "{n}")
-    segments = F.array_remove(F.split(shaped, "/"), "")
-    folded = F.array_append(F.slice(segments, 1, max_depth), "**")
-    return F.when(F.size(segments) > max_depth, folded).otherwise(segments)
+    return F.array_remove(F.split(shaped, "/"), "")
 
 
 def _sums(prefix: str = "") -> list[Column]:
@@ -131,12 +130,15 @@ def _judged_routes(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
             F.count_if("is_bad").alias("bad"),
         )
         .withColumn("node", F.struct("route.host", F.lit("").alias("template")))
+        .withColumn("depth", F.lit(0))
     )
     deepest, overall_share = routes.agg(
         F.max(F.size("route.segments")), F.try_divide(F.sum("bad"), F.sum("labelled"))
     ).first()
-    for depth in range(deepest or 0):
-        routes = checkpointed(_descend(routes, depth, settings))
+    for _ in range(min(deepest or 0, settings.max_depth)):
+        routes = checkpointed(_descend(routes, settings))
+    if (deepest or 0) > settings.max_depth:
+        routes = _descend_to_ends(routes, settings)
 
     prior = settings.prior_labels
     purity = (F.sum("bad") + prior * (overall_share or 0.0)) / (F.sum("labelled") + prior)
@@ -147,9 +149,47 @@ def _judged_routes(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     )
 
 
-def _descend(routes: DataFrame, depth: int, settings: TemplateSettings) -> DataFrame:
+def _descend_to_ends(routes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Finish the tree in one pass per fork, each over just the routes that still go on."""
+    goes_on = F.col("depth") < F.size("route.segments")
+    ended = routes.where(~goes_on)
+    while not (going_on := routes.where(goes_on)).isEmpty():
+        routes = checkpointed(_skip_to_fork(going_on, settings))
+        routes = checkpointed(_descend(routes, settings))
+        ended = ended.unionByName(routes.where(~goes_on))
+    return ended
+
+
+def _skip_to_fork(routes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Take at once all steps from each ``node`` that need no comparison of branches.
+
+    These are the segments that all its routes share, or the whole rest if it has no bad label or
+    too few URLs for any branch to be named.
+    """
+    rest = F.slice("route.segments", F.col("depth") + 1, F.size("route.segments"))
+    agreed = F.zip_with(F.min(rest), F.max(rest), lambda first, last: first.eqNullSafe(last))
+    shared = F.array_position(F.array_append(agreed, False), False).cast("int") - 1
+    nodes = routes.groupBy("node").agg(*_sums("all_"), shared.alias("shared"))
+    is_clean, is_rare = F.col("all_bad") == 0, F.col("all_urls") < settings.min_urls
+    count = F.when(is_clean | is_rare, F.size(rest)).otherwise(F.col("shared"))
+    steps = (
+        F.when(is_clean, F.array(F.lit("**")))
+        .when(is_rare | F.lit(settings.min_labels <= 0), F.array_repeat(F.lit("*"), count))
+        .otherwise(F.slice(rest, 1, count))
+    )
+    return _moved(salted_join(routes, nodes, "node"), steps, count)
+
+
+def _moved(routes: DataFrame, steps: Column, segments: Column) -> DataFrame:
+    """Add to each route's template the ``steps`` that stand for so many ``segments``."""
+    deeper = F.col("node").withField("template", F.concat_ws("/", "node.template", steps))
+    depth = F.col("depth") + segments
+    return routes.select("route", *_COUNTS, deeper.alias("node"), depth.alias("depth"))
+
+
+def _descend(routes: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Move each route that goes on from its ``node`` to a named branch or to the wildcard."""
-    segment = F.get("route.segments", depth)
+    segment = F.get("route.segments", F.col("depth"))
     routes = routes.withColumn("branch", F.struct("node", segment.alias("segment")))
     going_on = routes.where(segment.isNotNull())
     branches = checkpointed(going_on.groupBy("node", "branch").agg(*_sums()))
@@ -160,10 +200,7 @@ def _descend(routes: DataFrame, depth: int, settings: TemplateSettings) -> DataF
         .select("branch", F.col("branch.segment").alias("name"))
     )
     step = F.when(segment.isNotNull(), F.coalesce("name", F.lit("*")))
-    deeper = F.col("node").withField("template", F.concat_ws("/", "node.template", step))
-    return salted_join(routes, named, "branch", "left").select(
-        "route", *_COUNTS, deeper.alias("node")
-    )
+    return _moved(salted_join(routes, named, "branch", "left"), step, F.lit(1))
 
 
 def _is_like_siblings(settings: TemplateSettings) -> Column:

@@ -51,6 +51,22 @@ def test_one_bad_label_is_too_little_and_a_rule_outranks_a_template(learned):
     assert learned["b.test/promo/c"] == ("allow", "/promo/*")
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    six, long = "/a/b/c/d/e/f", "/x" * 2000
+    groups = [
+        (f"a.test{six}/casino", 50, True, "block", f"{six}/casino/{{n}}"),
+        (f"a.test{six}/news", 50, False, "allow", f"{six}/news/**"),
+        (f"b.test{long}/casino", 10, True, "block", f"{long}/casino/{{n}}"),
+        (f"b.test{long}/fresh", 10, None, "allow", f"{long}/fresh/**"),
+        (f"c.test{long}", 3, True, "block", "/*" * 2001),
+        (f"c.test{six}", 1, False, "allow", "/*" * 7),
+    ]
+    cases = [(f"http://{stem}/{n}", *rest) for stem, urls, *rest in groups for n in range(urls)]
+    judged = judge_urls(frame(spark, COLUMNS, [(n, *case[:2]) for n, case in enumerate(cases)]))
+    expected = [(n, *case[2:]) for n, case in enumerate(cases)]
+    assert_rows(judged.select("page_id", "verdict", "template"), expected)
+
+
 def test_odd_urls_and_the_longest_rule(spark):
     deep = "/es" + "/x1" * 20_000
     cases = [

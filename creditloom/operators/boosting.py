@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom import domain
@@ -239,6 +239,13 @@ def boost(
     return {name: fit.model() for name, fit in fits.items()}
 
 
+def tasks_per_pass(spark: SparkSession, rows: int) -> int:
+    """Tasks come in full waves, since a partly filled one would leave cores idle in every pass."""
+    cores = spark.sparkContext.defaultParallelism
+    tasks = parts_for(spark, rows, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
+    return tasks if tasks <= cores else math.ceil(tasks / cores) * cores
+
+
 def _binned_blocks(sets: Sequence[TrainingSet]) -> RDD:
     """The rows of all sets, dealt out evenly. An RDD spares hundreds of passes their planning."""
     pieces = union_all(
@@ -247,7 +254,6 @@ def _binned_blocks(sets: Sequence[TrainingSet]) -> RDD:
         )
         for set_no, rows in enumerate(sets)
     )
-    size = sum(rows.size for rows in sets)
-    tasks = parts_for(pieces.sparkSession, size, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
+    tasks = tasks_per_pass(pieces.sparkSession, sum(rows.size for rows in sets))
     in_turn = pieces.withColumn("piece_no", F.spark_partition_id() + F.col("piece_no"))
     return in_turn.repartitionById(tasks, "piece_no").rdd.mapPartitions(histograms.blocks_of)

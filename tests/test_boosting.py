@@ -3,12 +3,13 @@
 from dataclasses import replace
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from creditloom.operators import boosting, training
-from creditloom.operators.boosting import boost, with_thresholds
+from creditloom.operators.boosting import boost, tasks_per_pass, with_thresholds
 from creditloom.operators.training import MISSING, Boosting, ModelSpec, fit_models, from_mllib
 
 FEATURES = ["balance", "days_late", "overdrafts"]
@@ -87,3 +88,9 @@ def test_rows_too_few_to_split_give_single_leaves(spark):
     model = fit_models(borrowers(spark, 1), {"any": spec})["any"]
     assert [[node.cover for node in tree.nodes] for tree in model.trees] == [[1], [1]]
     assert model.importances == pytest.approx(dict.fromkeys(FEATURES, 1 / 3))
+
+
+def test_the_tasks_of_a_pass_fill_whole_waves(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
+    sizes = (1_000, 500_000, 20_000_000, 50_000_000, 120_000_000)
+    assert [tasks_per_pass(spark, rows) for rows in sizes] == [1, 5, 12, 24, 36]

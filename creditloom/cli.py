@@ -44,6 +44,7 @@ ARGUMENT_TYPES: dict[Any, dict[str, Any]] = {
     str: {},
     str | None: {},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat},
     Sequence[Any]: {"nargs": "*"},
@@ -85,7 +86,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     kind = parameter.annotation
     if kind is Boosting:
         for setting in fields(Boosting):
-            _add_option(command, setting.name, setting.default, type=setting.type)
+            _add_option(command, setting.name, setting.default, **ARGUMENT_TYPES[setting.type])
         return
     how = {"choices": get_args(kind)} if get_origin(kind) is Literal else ARGUMENT_TYPES.get(kind)
     if how is None:

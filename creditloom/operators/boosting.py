@@ -45,8 +45,8 @@ TREES_PER_LINEAGE = 25
 class Boosting:
     """The settings of a boosted-tree fit, which minimises log loss.
 
-    A fit makes one pass over its rows for each level of each tree. Of more than
-    ``max_training_rows`` labelled rows, about that many are drawn by a hash of the borrower's id.
+    A fit makes one pass over all its rows for each level of each tree. Only if
+    ``max_training_rows`` is set and exceeded, about that many are drawn by a hash of their ids.
     Scores and measures always cover every row.
     """
 
@@ -56,7 +56,7 @@ class Boosting:
     max_bins: int = 256
     min_leaf_rows: int = 20
     seed: int = domain.SEED
-    max_training_rows: int = 20_000_000
+    max_training_rows: int | None = None
 
     def __post_init__(self) -> None:
         if not 1 <= self.max_depth <= MAX_DEPTH:

@@ -102,7 +102,7 @@ def fit_models(features: DataFrame, specs: Mapping[str, ModelSpec]) -> dict[str,
 
 def _examples(features: DataFrame, spec: ModelSpec, size: int) -> DataFrame:
     """Thresholds are drawn by row position, so rows get a layout that only their ids decide."""
-    used = min(size, spec.boosting.max_training_rows)
+    used = min(size, spec.boosting.max_training_rows or size)
     is_drawn = draw_flag(F.col("borrower_id"), used / size, "training", spec.boosting.seed)
     partitions = max(
         min(math.ceil(used / MIN_ROWS_PER_PARTITION), USUAL_PARTITIONS),

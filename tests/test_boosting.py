@@ -94,3 +94,9 @@ def test_the_tasks_of_a_pass_fill_whole_waves(spark, monkeypatch):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
     sizes = (1_000, 500_000, 20_000_000, 50_000_000, 120_000_000)
     assert [tasks_per_pass(spark, rows) for rows in sizes] == [1, 5, 12, 24, 36]
+
+
+def test_no_training_row_is_left_out_however_many_were_counted(spark, monkeypatch):
+    monkeypatch.setattr(training, "USUAL_PARTITIONS", 4)
+    spec = ModelSpec(F.lit(True), FEATURES)
+    assert training._examples(borrowers(spark, 200), spec, size=40_000_000).count() == 200

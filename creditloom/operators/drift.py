@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.operators.joins import join_summary
-from creditloom.operators.layout import as_rows
-from creditloom.operators.quantiles import exact_cuts
+from creditloom.operators.quantiles import each_value, exact_cuts
 
 BINS = 10
 
@@ -28,30 +27,38 @@ def stability_report(
         baseline.select(group, *measures), allowMissingColumns=True
     )
 
-    def binned(measure: str) -> dict[str, Column | str]:
-        below = (f"if({measure} > get({measure}_quantiles, {n}), 1, 0)" for n in range(BINS - 1))
-        bin_no = F.expr(f"if({measure} IS NULL, {BINS}, {' + '.join(below)})")
-        return {"measure": measure, "value": F.col(measure).cast("double"), "bin_no": bin_no}
-
-    counts = F.array(*(F.count_if(F.col("bin_no") == number) for number in range(BINS + 1)))
-    summary = F.struct(
-        F.count("*").alias("rows"), F.avg("value").alias("mean"), counts.alias("counts")
+    # Values are binned after they have been put in rows of their own. Binning all measures in one
+    # expression makes the generated method too long for the JVM to compile.
+    of_each = F.posexplode(F.array(*(f"{measure}_quantiles" for measure in measures)))
+    own_cuts = cuts.select(group, of_each.alias("column_no", "cuts")).select(
+        group, "column_no", *(F.get("cuts", n).alias(f"_cut_{n}") for n in range(BINS - 1))
     )
-    histograms = (
-        join_summary(sides, cuts, [group], how="left")
-        .select(period, group, as_rows(*map(binned, measures)))
-        .groupBy(period, group, "measure")
-        .agg(summary.alias("now"))
+    below = " + ".join(f"if(value > _cut_{n}, 1, 0)" for n in range(BINS - 1))
+    bin_no = F.expr(f"if(value IS NULL, {BINS}, {below})").alias("bin_no")
+    values = sides.select(period, group, each_value(measures))
+    bins = (
+        join_summary(values, own_cuts, [group, "column_no"], how="left")
+        .groupBy(period, group, "column_no", bin_no)
+        .agg(F.count("*").alias("rows"), F.sum("value").alias("value_sum"))
     )
+
+    def rows_in(chosen: Column) -> Column:
+        return F.sum(F.when(chosen, F.col("rows")).otherwise(0))
+
+    counts = F.array(*(rows_in(F.col("bin_no") == number) for number in range(BINS + 1)))
+    mean = F.try_divide(F.sum("value_sum"), rows_in(F.col("bin_no") < BINS))
+    summary = F.struct(F.sum("rows").alias("rows"), mean.alias("mean"), counts.alias("counts"))
+    measure = F.get(F.lit(list(measures)), "column_no").alias("measure")
+    histograms = bins.groupBy(period, group, measure).agg(summary.alias("now"))
     of_baseline = F.max(F.when(F.isnull(period), F.col("now")))
 
-    def term(number: int) -> Column:
-        now, before = (
-            F.greatest(F.col(side).counts[number] / F.col(side).rows, F.lit(MIN_SHARE))
-            for side in ("now", "before")
-        )
+    def term(rows_now: Column, rows_before: Column) -> Column:
+        now = F.greatest(rows_now / F.col("now.rows"), F.lit(MIN_SHARE))
+        before = F.greatest(rows_before / F.col("before.rows"), F.lit(MIN_SHARE))
         return (now - before) * F.log(now / before)
 
+    terms = F.zip_with("now.counts", "before.counts", term)
+    index = F.aggregate(terms, F.lit(0.0), lambda so_far, one: so_far + one)
     return (
         histograms.withColumn("before", of_baseline.over(Window.partitionBy(group, "measure")))
         .where(F.isnotnull(period))
@@ -63,6 +70,6 @@ def stability_report(
             F.col("now.rows").alias("readings"),
             F.col("before.mean").alias("baseline_mean"),
             F.col("now.mean").alias("current_mean"),
-            F.when(F.isnotnull("before"), sum(map(term, range(BINS + 1)))).alias("stability_index"),
+            F.when(F.isnotnull("before"), index).alias("stability_index"),
         )
     )

@@ -83,6 +83,12 @@ def exact_cuts(df: DataFrame, columns: Sequence[str], parts: int, by: Sequence[s
     return _at_ranks(df, columns, ranks, by)
 
 
+def each_value(columns: Sequence[str]) -> Column:
+    """One row per column: its position as ``column_no``, and its ``value`` as a double."""
+    values = F.array(*(F.col(name).cast("double") for name in columns))
+    return F.posexplode(values).alias("column_no", "value")
+
+
 def _at_ranks(
     df: DataFrame, columns: Sequence[str], ranks: Sequence[Column], by: Sequence[str]
 ) -> DataFrame:
@@ -90,11 +96,11 @@ def _at_ranks(
     names = [f"{name}_quantiles" for name in columns]
     keys = [*by, "column_no"]
     value = F.col("value")
-    each_value = F.posexplode(F.array(*columns).cast("array<double>")).alias("column_no", "value")
 
     # These bins are equal in relative width, so they need no range and suit long tails.
     magnitude = F.floor(F.log2(F.abs(value)) * BINS_PER_DOUBLING)
-    bins = _summarise(df.select(*by, each_value), keys, F.signum(value), magnitude)
+    values = df.select(*by, each_value(columns))
+    bins = _summarise(values, keys, F.signum(value), magnitude)
     histogram = Window.partitionBy(*keys)
     bins = bins.withColumns(
         {
@@ -104,15 +110,21 @@ def _at_ranks(
     )
     brackets = _around_ranks(bins, ranks, by, len(columns), F.struct("low", "high"))
 
+    # Each value meets its own brackets as plain columns. Looking them up in nested lists makes the
+    # generated method too long for the JVM to compile.
+    positions = range(len(ranks))
+    own = brackets.select(*by, F.posexplode("found").alias("column_no", "ends")).select(
+        *keys,
+        *(F.col("ends")[n][end].alias(f"_{end}_{n}") for n in positions for end in ("low", "high")),
+    )
+
     # A value outside all brackets moves down to the end of the nearest one. That keeps every rank,
     # but leaves few distinct values to shuffle and sort.
-    own = (F.get("found", "column_no")[position] for position in range(len(ranks)))
     moved = F.greatest(
-        *(F.when(value >= ends["low"], F.least(value, ends["high"])) for ends in own),
+        *(F.when(value >= F.col(f"_low_{n}"), F.least(value, f"_high_{n}")) for n in positions),
         F.when(value.isNotNull(), float("-inf")),
     )
-    values = join_summary(df, brackets, by).select(*by, "found", each_value)
-    counts = _summarise(values.withColumn("value", moved), keys, value)
+    counts = _summarise(join_summary(values, own, keys).withColumn("value", moved), keys, value)
     ranked = with_running_totals(counts, {"rows": F.col("rows")}, ["low"], keys)
 
     between = F.col("low") + (F.col("high") - F.col("low")) * (F.col("rank") - F.floor("rank"))

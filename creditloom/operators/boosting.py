@@ -117,11 +117,14 @@ def _thresholds(drawn: np.ndarray, expected: float, bins: int) -> np.ndarray:
 class _Fit:
     """A growing model. ``wanted`` maps the nodes to total next to their parents' totals."""
 
-    def __init__(self, rows: TrainingSet, boosting: Boosting):
-        self.rows, self.boosting = rows, boosting
-        self.bins = max(map(len, rows.thresholds)) + 1
+    def __init__(self, rows: TrainingSet, boosting: Boosting, features: Sequence[str] | None):
+        self.rows, self.boosting, self.features = rows, boosting, tuple(features or rows.features)
+        self.lines = [rows.features.index(name) for name in self.features]
+        self.widths = {line: len(rows.thresholds[line]) + 1 for line in self.lines}
+        self.bins = max(self.widths.values())
+        self.root_rows: np.ndarray | None = None
         self.units = min(histograms.MAX_UNITS, 2 ** (60 - rows.size.bit_length()))
-        self.gains = np.zeros(len(rows.features))
+        self.gains = np.zeros(len(self.features))
         self.trees: list[Tree] = []
         self.binned_trees: list[tuple] = []
         self._start_tree()
@@ -135,10 +138,14 @@ class _Fit:
     def request(self, cached_trees: int) -> tuple:
         """What ``histograms.node_totals`` needs to total the next level."""
         new_trees = self.binned_trees[cached_trees:]
-        return new_trees, self.splits, list(self.wanted), self.units, self.bins
+        return new_trees, self.splits, list(self.wanted), self.units, self.widths
 
     def grow(self, totals: np.ndarray) -> None:
         """Add a level from the wanted nodes' totals, and finish the tree if it is the last."""
+        if self.root_rows is None:
+            self.root_rows = totals[..., 0]
+        elif not self.splits:
+            totals[..., 0] = self.root_rows
         level = {}
         for (node, of_parent), own in zip(self.wanted.items(), totals):
             level[node] = own
@@ -167,7 +174,7 @@ class _Fit:
         best = int(allowed[gains.argmax()])
         feature, last_left = divmod(best, self.bins)
         child = 2 * len(self.splits) + 1
-        self.splits.append((node, feature, last_left))
+        self.splits.append((node, self.lines[feature], last_left))
         self.gains[feature] += gains.max()
         self.sums |= {child: left[best], child + 1: right[best]}
         self.wanted[child if left[best, 0] <= right[best, 0] else child + 1] = totals
@@ -195,15 +202,24 @@ class _Fit:
     def model(self) -> FittedModel:
         """The finished trees. Without any split, all features count as equally important."""
         gains = self.gains if self.gains.any() else np.ones_like(self.gains)
-        shares = dict(zip(self.rows.features, (gains / gains.sum()).tolist()))
-        return FittedModel(tuple(self.rows.features), tuple(self.trees), shares)
+        shares = dict(zip(self.features, (gains / gains.sum()).tolist()))
+        return FittedModel(self.features, tuple(self.trees), shares)
 
 
 def boost(
-    sets: Sequence[TrainingSet], models: Mapping[str, tuple[int, Boosting]]
+    sets: Sequence[TrainingSet],
+    models: Mapping[str, tuple[int, Boosting]],
+    features: Mapping[str, Sequence[str]] | None = None,
 ) -> dict[str, FittedModel]:
-    """Fit each model on the training set at its position. An empty set gives no model."""
-    fits = {name: _Fit(sets[no], how) for name, (no, how) in models.items() if sets[no].size}
+    """Fit each model on the training set at its position. An empty set gives no model.
+
+    A model that is named in ``features`` uses only these of its set's features.
+    """
+    fits = {
+        name: _Fit(sets[no], how, (features or {}).get(name))
+        for name, (no, how) in models.items()
+        if sets[no].size
+    }
     if not fits:
         return {}
 

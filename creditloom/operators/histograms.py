@@ -11,6 +11,8 @@ This module is sent to the executors with each task, so it imports nothing from
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,15 @@ BLOCK_ROWS = 2**17
 # is mapped anew, which takes about as long as totalling it.
 REUSED_BYTES = 30 * 2**20
 
+# Features share a sweep over the rows while the table of their joint bins stays in the CPU's cache.
+MAX_CELLS = 2**16
+MAX_COUNTED_CELLS = 2**12
+
+LABELS = -1
+
+# A block's matrix, or some of its lines by their numbers.
+Lines = np.ndarray | Mapping[int, np.ndarray]
+
 PIECES_SCHEMA = "set_no int, piece_no int, lines int, dtype string, matrix binary"
 
 
@@ -74,30 +85,25 @@ def node_totals(requests: Mapping[int, Mapping[str, tuple]], block: tuple) -> di
     """For each model, the rows and the sum of their residuals by wanted node, feature and bin.
 
     A request holds the finished trees that the margins still lack, the splits of the growing tree,
-    the wanted nodes, the units that residuals are counted in, and the number of bins.
+    the wanted nodes, the units that residuals are counted in, and the number of bins in each of
+    the model's lines. All roots hold the same rows, so only the first tree's are counted.
     """
     np.empty(REUSED_BYTES, np.uint8)
     set_no, matrix, margins = block
     totals = {}
-    for name, (trees, splits, wanted, units, bins) in requests[set_no].items():
-        nodes = _nodes(matrix, splits)
-        rows = np.flatnonzero(np.logical_or.reduce([nodes == node for node in wanted]))
+    for name, (trees, splits, wanted, units, widths) in requests[set_no].items():
         own, known = matrix, margins.get(name)
-        if len(rows) < len(nodes):
-            own, nodes = matrix.take(rows, axis=1), nodes.take(rows)
-            known = None if known is None else known.take(rows)
-
-        # A complex amount adds up the count and the residual in one sweep.
-        amounts = np.ones(len(rows), complex)
-        np.rint(_residuals(own[-1], _margins(own, known, trees), units), out=amounts.imag)
-        offsets = np.zeros(len(rows), np.min_scalar_type(len(wanted) * bins))
-        for place, node in enumerate(wanted[1:], start=1):
-            offsets += (nodes == node) * offsets.dtype.type(place * bins)
-        sums = np.zeros((len(own) - 1, len(wanted) * bins), complex)
-        for feature_sums, feature_bins in zip(sums, own):
-            np.add.at(feature_sums, (offsets + feature_bins).astype(np.intp), amounts)
-        totals[name] = sums.view(float).astype(np.int64).reshape(-1, len(wanted), bins, 2)
-    return {name: found.swapaxes(0, 1) for name, found in totals.items()}
+        if splits:
+            rows, places = _rows_in(matrix, splits, wanted)
+            own = {line: matrix[line].take(rows, mode="wrap") for line in (*widths, LABELS)}
+            known = None if known is None else known.take(rows, mode="wrap")
+        else:
+            places = np.zeros(matrix.shape[1], np.uint8)
+        known = _margins(own, known, trees)
+        residuals = _residuals(own[LABELS], known, units)
+        counted = bool(splits) or known is None
+        totals[name] = _by_bin(own, widths, places, len(wanted), residuals, counted)
+    return totals
 
 
 def add_totals(left: dict[str, np.ndarray], right: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -105,35 +111,105 @@ def add_totals(left: dict[str, np.ndarray], right: dict[str, np.ndarray]) -> dic
     return left | {name: left.get(name, 0) + totals for name, totals in right.items()}
 
 
-def _nodes(matrix: np.ndarray, splits: Sequence[tuple[int, int, int]]) -> np.ndarray:
-    """The node that each row ends in."""
-    nodes = np.zeros(matrix.shape[1], np.min_scalar_type(2 * len(splits)))
-    for number, (node, feature, last_left) in enumerate(splits):
-        to_left_child = nodes.dtype.type(2 * number + 1 - node)
-        step = (matrix[feature] > last_left).view(np.uint8) + to_left_child
-        step *= (nodes == node).view(np.uint8)
-        nodes += step
-    return nodes
-
-
-def _margins(matrix: np.ndarray, margins: np.ndarray | None, trees: Sequence) -> np.ndarray | None:
+def sweeps(widths: Mapping[int, int], max_cells: int) -> list[list[int]]:
+    """Group lines, narrowest first, as long as a group has at most ``max_cells`` joint bins."""
+    groups, cells = [], 0
+    for line in sorted(widths, key=widths.get):
+        cells *= widths[line]
+        if not 0 < cells <= max_cells:
+            groups.append([])
+            cells = widths[line]
+        groups[-1].append(line)
+    return groups
+
+
+def _by_bin(
+    lines: Lines,
+    widths: Mapping[int, int],
+    places: np.ndarray,
+    nodes: int,
+    residuals: np.ndarray,
+    counted: bool,
+) -> np.ndarray:
+    """Rows, if ``counted``, and residuals by the place of the rows' node, feature and bin."""
+    if counted:
+        # A complex amount adds up the residual and the count at once.
+        amounts = np.empty(len(places), complex)
+        amounts.real, amounts.imag = residuals, 1
+    sums = np.zeros((len(widths), nodes, max(widths.values())), complex)
+    of_line = dict(zip(widths, sums))
+    max_cells = min(len(places), MAX_COUNTED_CELLS if counted else MAX_CELLS)
+    for group in sweeps(widths, max_cells // nodes):
+        size = nodes * prod(widths[line] for line in group)
+        cells = places.astype(np.min_scalar_type(max(size - 1, widths[group[-1]])))
+        for line in group:
+            cells *= widths[line]
+            cells += lines[line]
+        if counted:
+            joint = np.zeros(size, complex)
+            np.add.at(joint, cells.astype(np.intp), amounts)
+        else:
+            joint = np.bincount(cells, residuals, size)
+        for line in group:
+            joint = joint.reshape(nodes, widths[line], -1)
+            of_line[line][:, : widths[line]] = joint.sum(axis=2)
+            joint = joint.sum(axis=1)
+    return np.stack([sums.imag, sums.real], axis=-1).astype(np.int64).swapaxes(0, 1)
+
+
+def _rows_in(matrix: np.ndarray, splits: Sequence, wanted: Sequence[int]) -> tuple:
+    """The rows that end in a wanted node, and for each the place of that node in ``wanted``."""
+    ends, leaves = _ends(matrix, splits)
+    rows = np.flatnonzero(reduce(np.logical_or, (ends == leaves.index(node) for node in wanted)))
+    place_of = np.zeros(len(leaves), np.min_scalar_type(len(wanted)))
+    place_of[[leaves.index(node) for node in wanted]] = range(len(wanted))
+    return rows, place_of.take(ends.take(rows, mode="wrap"), mode="wrap")
+
+
+def _ends(lines: Lines, splits: Sequence[tuple[int, int, int]]) -> tuple[np.ndarray, list[int]]:
+    """The leaf that each row ends in, counted from the left, and the leaves in that order."""
+    if not splits:
+        return np.zeros(len(lines[LABELS]), np.uint8), [0]
+    split_of = {node: (2 * number + 1, *test) for number, (node, *test) in enumerate(splits)}
+    return _ends_below(lines, split_of, 0)
+
+
+def _ends_below(lines: Lines, split_of: Mapping[int, tuple], node: int) -> tuple:
+    """The same within a subtree. Its right leaves come last, so a maximum picks a row's side."""
+    if node not in split_of:
+        return 0, [node]
+    child, line, last_left = split_of[node]
+    left, left_leaves = _ends_below(lines, split_of, child)
+    right, right_leaves = _ends_below(lines, split_of, child + 1)
+    leaves = left_leaves + right_leaves
+    ends = (lines[line] > last_left).view(np.uint8)
+    ends = ends.astype(np.min_scalar_type(len(split_of)), copy=False)
+    if len(leaves) > 2:
+        right += len(left_leaves)
+        ends *= right
+    if len(left_leaves) > 1:
+        np.maximum(ends, left, out=ends)
+    return ends, leaves
+
+
+def _margins(lines: Lines, margins: np.ndarray | None, trees: Sequence) -> np.ndarray | None:
     """Add trees, each its splits and its nodes' values. Before any tree there are no margins."""
     for splits, values in trees:
-        added = values.take(_nodes(matrix, splits), mode="wrap")
+        ends, leaves = _ends(lines, splits)
+        added = values[leaves].take(ends, mode="wrap")
         margins = added if margins is None else np.add(margins, added, out=added)
     return margins
 
 
 def _residuals(labels: np.ndarray, margins: np.ndarray | None, units: int) -> np.ndarray:
     """What the next tree is fitted to: labels of -1 and 1 first, then the descent of log loss."""
-    signs = (2 * labels.astype(np.int8) - 1).astype(float)
+    twice_signs = (4 * labels.astype(np.int8) - 2).astype(float)
     if margins is None:
-        return signs * units
+        return twice_signs * (units / 2)
     # 4 * sign / (1 + exp(2 * sign * margin)), in place: new arrays cost more than the arithmetic.
-    found = signs * margins
-    found *= 2
+    found = twice_signs * margins
     with np.errstate(over="ignore"):
         np.exp(found, out=found)
     found += 1
-    signs *= 4 * units
-    return np.divide(signs, found, out=found)
+    twice_signs *= 2 * units
+    return np.rint(np.divide(twice_signs, found, out=found), out=found)

@@ -7,7 +7,7 @@ and saving work alike for both.
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -45,11 +45,16 @@ class ModelSpec:
     features: Sequence[str]
     boosting: Boosting = Boosting()
 
+    @property
+    def training_rows(self) -> tuple:
+        """All that decides which rows the model is fitted on, and which give its thresholds."""
+        draw = self.boosting.seed, self.boosting.max_training_rows, self.boosting.max_bins
+        return repr(self.rows), draw
+
     @property
     def training_set(self) -> tuple:
         """All that decides which values the model is fitted on."""
-        draw = self.boosting.seed, self.boosting.max_training_rows, self.boosting.max_bins
-        return repr(self.rows), frozenset(self.features), draw
+        return self.training_rows, frozenset(self.features)
 
 
 def is_training_row(seed: int = domain.SEED) -> Column:
@@ -86,17 +91,9 @@ def fit_models(features: DataFrame, specs: Mapping[str, ModelSpec]) -> dict[str,
     spark = features.sparkSession
     counts = features.agg(*(F.count_if(spec.rows) for spec in specs.values())).first()
     sizes = {name: size for name, size in zip(specs, counts) if size}
-    one_per_set = {specs[name].training_set: name for name in sizes}
-    prepared = concurrently(
-        spark, lambda name: _examples(features, specs[name], sizes[name]), one_per_set.values()
-    )
-    examples = dict(zip(one_per_set, prepared))
     large = {name: specs[name] for name in sizes if sizes[name] >= MIN_ROWS_FOR_SHARED_PASSES}
     small = {name: specs[name] for name in sizes if name not in large}
-    fitted = concurrently(
-        spark, lambda spec: _fit(examples[spec.training_set], spec), small.values()
-    )
-    models = dict(zip(small, fitted)) | _fit_in_shared_passes(spark, examples, large)
+    models = _fit_with_mllib(features, small, sizes) | _fit_in_shared_passes(features, large, sizes)
     return {name: models[name] for name in sizes if name in models}
 
 
@@ -121,16 +118,37 @@ def _examples(features: DataFrame, spec: ModelSpec, size: int) -> DataFrame:
 
 
 def _fit_in_shared_passes(
-    spark: SparkSession, examples: Mapping[tuple, DataFrame], specs: Mapping[str, ModelSpec]
+    features: DataFrame, specs: Mapping[str, ModelSpec], sizes: Mapping[str, int]
 ) -> dict[str, FittedModel]:
-    one_per_set = {spec.training_set: spec for spec in specs.values()}
-    keys = list(one_per_set)
+    """Models of the same rows share one set, which holds the features of them all."""
+    inputs = {name: sorted(set(spec.features)) for name, spec in specs.items()}
+    sharing = defaultdict(list)
+    for name, spec in specs.items():
+        sharing[spec.training_rows].append(name)
 
-    def prepare(spec: ModelSpec) -> TrainingSet:
-        return with_thresholds(examples[spec.training_set], sorted(spec.features), spec.boosting)
+    def prepare(names: Sequence[str]) -> TrainingSet:
+        columns = sorted({feature for name in names for feature in inputs[name]})
+        spec = replace(specs[names[0]], features=columns)
+        return with_thresholds(_examples(features, spec, sizes[names[0]]), columns, spec.boosting)
 
-    models = {name: (keys.index(spec.training_set), spec.boosting) for name, spec in specs.items()}
-    return boost(concurrently(spark, prepare, one_per_set.values()), models)
+    keys = list(sharing)
+    models = {name: (keys.index(spec.training_rows), spec.boosting) for name, spec in specs.items()}
+    return boost(concurrently(features.sparkSession, prepare, sharing.values()), models, inputs)
+
+
+def _fit_with_mllib(
+    features: DataFrame, specs: Mapping[str, ModelSpec], sizes: Mapping[str, int]
+) -> dict[str, FittedModel]:
+    spark = features.sparkSession
+    one_per_set = {spec.training_set: name for name, spec in specs.items()}
+    prepared = concurrently(
+        spark, lambda name: _examples(features, specs[name], sizes[name]), one_per_set.values()
+    )
+    examples = dict(zip(one_per_set, prepared))
+    fitted = concurrently(
+        spark, lambda spec: _fit(examples[spec.training_set], spec), specs.values()
+    )
+    return dict(zip(specs, fitted))
 
 
 def _fit(examples: DataFrame, spec: ModelSpec) -> FittedModel:

@@ -1,14 +1,16 @@
 """Boosting in shared passes, against MLlib. The borrowers are made up from hashes of a counter."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from creditloom.operators import boosting, training
+from creditloom.operators import boosting, histograms, training
 from creditloom.operators.boosting import boost, tasks_per_pass, with_thresholds
 from creditloom.operators.training import MISSING, Boosting, ModelSpec, fit_models, from_mllib
 
@@ -100,3 +102,43 @@ def test_no_training_row_is_left_out_however_many_were_counted(spark, monkeypatc
     monkeypatch.setattr(training, "USUAL_PARTITIONS", 4)
     spec = ModelSpec(F.lit(True), FEATURES)
     assert training._examples(borrowers(spark, 200), spec, size=40_000_000).count() == 200
+
+
+def test_models_of_the_same_rows_share_one_set_and_keep_to_their_own_features(spark, monkeypatch):
+    rows = borrowers(spark, 2_000)
+    choices = {"first": FEATURES[:1], "others": FEATURES[1:], "all": FEATURES}
+    specs = {name: ModelSpec(F.lit(True), own, Boosting(7, 2)) for name, own in choices.items()}
+    alone = {name: fit_models(rows, {name: spec})[name] for name, spec in specs.items()}
+    monkeypatch.setattr(training, "checkpointed", Mock(wraps=training.checkpointed))
+    assert fit_models(rows, specs) == alone
+    assert training.checkpointed.call_count == 1
+
+
+def test_narrow_features_share_a_sweep():
+    widths = {0: 256, 1: 2, 2: 256, 3: 10, 4: 50}
+    assert histograms.sweeps(widths, 2**16) == [[1, 3, 4], [0, 2]]
+    assert histograms.sweeps(widths, 100) == [[1, 3], [4], [0], [2]]
+
+
+@pytest.mark.parametrize("widths", [(256, 256, 2, 1, 9), (1, 256), (300, 3, 7)])
+@pytest.mark.parametrize("forks", [0, 1, 6, 300])
+def test_totals_of_shared_sweeps_are_those_of_each_feature_alone(widths, forks):
+    random, size = np.random.default_rng(forks), 70_000
+    matrix = np.array([random.integers(width, size=size) for width in (*widths, 2)])
+    margins, signs = random.normal(size=size), 2.0 * matrix[-1] - 1
+    residuals = np.rint(4 * signs * histograms.MAX_UNITS / (1 + np.exp(2 * signs * margins)))
+    nodes, splits = np.zeros(size, int), []
+    for node in range(forks):
+        line = node % len(widths)
+        splits.append((node, line, int(random.integers(widths[line]))))
+        nodes = np.where(nodes == node, 2 * node + 1 + (matrix[line] > splits[-1][2]), nodes)
+    wanted = list(range(forks, 2 * forks + 1, 2))
+
+    request = [], splits, wanted, histograms.MAX_UNITS, dict(enumerate(widths))
+    block = 0, matrix.astype(np.min_scalar_type(max(widths) - 1)), {"any": margins}
+    expected = np.zeros((2 * forks + 1, len(widths), max(widths), 2))
+    amounts = np.column_stack([np.full(size, bool(forks)), residuals])
+    for line in range(len(widths)):
+        np.add.at(expected, (nodes, line, matrix[line]), amounts)
+    found = histograms.node_totals({0: {"any": request}}, block)["any"]
+    assert np.array_equal(found, expected[wanted])

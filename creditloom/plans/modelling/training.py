@@ -12,7 +12,7 @@ from creditloom.operators.scoring import Models, score
 from creditloom.operators.training import Boosting, fit_segment_models, top_features
 from creditloom.operators.trees import FittedModel
 from creditloom.plans.preparation.features import run_feature_stage
-from creditloom.runtime import cached, spread
+from creditloom.runtime import spread
 from creditloom.sources import model_store
 from creditloom.sources.csv_files import CsvRecords
 from creditloom.sources.outputs import OutputFolder
@@ -69,17 +69,16 @@ def _publish_evaluation(
 
 
 def _publish_explanations(output: OutputFolder, features: DataFrame, models: Models) -> None:
-    inputs = sorted({name for model in models.values() for name in model.features})
-    needed = features.select("borrower_id", "borrower_type", *inputs)
-    with cached(explanations.with_contributions(needed, models)) as explained:
-        by_feature = explanations.contribution_rows(explained, models)
-        reasons = explanations.with_explanation(explained)
-        output.publish_all(
-            {
-                "contribution_summary": explanations.summarise_contributions(by_feature),
-                "reasons": reasons.select("borrower_id", *EXPLANATION_COLUMNS),
-            }
-        )
+    """Each dataset works out the contributions anew: a cache of them would dwarf the features."""
+    explained = explanations.with_contributions(features, models)
+    by_feature = explanations.contribution_rows(explained, models)
+    reasons = explanations.with_explanation(explained)
+    output.publish_all(
+        {
+            "contribution_summary": explanations.summarise_contributions(by_feature),
+            "reasons": reasons.select("borrower_id", *EXPLANATION_COLUMNS),
+        }
+    )
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:

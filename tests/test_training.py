@@ -240,3 +240,14 @@ def test_alternative_data_adds_to_the_bureau_record(spark, medium_dir):
     assert [row.feature_count for row in (bureau, alternative, combined)] == [3, 12, 15]
     assert bureau.auc_lift == 0
     assert combined.auc_lift == combined.roc_auc - bureau.roc_auc > 0
+
+
+def test_explanations_are_published_without_caching_them(spark, odd_features, output, monkeypatch):
+    models = fit_segment_models(odd_features, FEW_TREES)
+    monkeypatch.setattr(type(odd_features), "persist", Mock(side_effect=AssertionError))
+    jobs._publish_explanations(output, odd_features, models)
+    modelled = odd_features.where(F.col("borrower_type").isin(*models))
+    sizes = dict(rows_of(modelled.groupBy("borrower_type").count()))
+    assert output.read("reasons").count() == sum(sizes.values())
+    summary = output.read("contribution_summary").select("borrower_type", "feature", "borrowers")
+    assert_rows(summary, [(s, name, sizes[s]) for s in models for name in models[s].features])

@@ -12,7 +12,7 @@ from creditloom.operators.scoring import Models, score
 from creditloom.operators.training import Boosting, fit_segment_models, top_features
 from creditloom.operators.trees import FittedModel
 from creditloom.plans.preparation.features import run_feature_stage
-from creditloom.runtime import spread
+from creditloom.runtime import concurrently, spread
 from creditloom.sources import model_store
 from creditloom.sources.csv_files import CsvRecords
 from creditloom.sources.outputs import OutputFolder
@@ -39,9 +39,12 @@ def run_assessment_stage(
     features = FEATURE_FILE.read_for_many_passes(spark, features_path, csv_records)
     models = fit_segment_models(features, boosting)
     model_store.save_models(output, models)
-    _publish_evaluation(output, features, models, boosting.seed)
     everybody = spread(features, "borrower_id")
-    _publish_explanations(output, everybody, models)
+    reports = [
+        lambda: _publish_evaluation(output, features, models, boosting.seed),
+        lambda: _publish_explanations(output, everybody, models),
+    ]
+    concurrently(spark, lambda publish: publish(), reports)
     path = ASSESSMENT_FILE.write(score(everybody, models), output, file_format)
     return ASSESSMENT_FILE.read(spark, path)
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import product
 from pathlib import Path
+from threading import Barrier
 from unittest.mock import Mock
 
 import numpy as np
@@ -251,3 +252,17 @@ def test_explanations_are_published_without_caching_them(spark, odd_features, ou
     assert output.read("reasons").count() == sum(sizes.values())
     summary = output.read("contribution_summary").select("borrower_type", "feature", "borrowers")
     assert_rows(summary, [(s, name, sizes[s]) for s in models for name in models[s].features])
+
+
+def test_measures_and_explanations_are_published_side_by_side(spark, odd_dir, output, monkeypatch):
+    both_started, assessed = Barrier(2, timeout=30), []
+
+    def publish(*_):
+        both_started.wait()
+        assessed.append(output.has("assessments.csv"))
+
+    monkeypatch.setattr(jobs, "_publish_evaluation", publish)
+    monkeypatch.setattr(jobs, "_publish_explanations", publish)
+    jobs.assess_borrowers(spark, odd_dir, output.root, FEW_TREES)
+    assert assessed == [False, False]
+    assert output.has("assessments.csv")

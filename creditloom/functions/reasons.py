@@ -37,16 +37,30 @@ def leading_features(contributions: Column, direction: int, count: int = 3) -> l
     """The names of the ``count`` features that moved the risk furthest in ``direction``.
 
     Ties go by name, and places that no feature fills are null. Lambda functions would be shorter,
-    but Spark generates no code for them, which makes this several times slower.
+    but Spark generates no code for them, which makes this several times slower. Nor does it for
+    sorting structs, so plain numbers are sorted, and names only to settle a tie.
     """
+    effects = contributions["contribution"]
+    in_order = F.sort_array(effects, asc=direction == LOWERING)
+
+    def leader(place: int) -> Column:
+        before, effect, after = (F.get(in_order, place + step) for step in (-1, 0, 1))
+        only = F.get(contributions, F.array_position(effects, effect).cast("int") - 1)["feature"]
+        among_equals = F.get(_ranked(contributions, direction), place)["name"]
+        name = F.when(effect.isin(before, after), among_equals).otherwise(only)
+        return F.when(effect * direction > 0, name)
+
+    return [leader(place) for place in range(count)]
+
+
+def _ranked(contributions: Column, direction: int) -> Column:
+    """Each ``effect`` with its ``name``, those furthest in ``direction`` first and ties by name."""
     by_name = F.sort_array(contributions)
     tie_break = F.sequence(F.lit(0), (1 - F.array_size(contributions)) * direction)
     entries = F.arrays_zip(
         by_name["contribution"].alias("effect"), tie_break, by_name["feature"].alias("name")
     )
-    ranked = F.sort_array(entries, asc=direction == LOWERING)
-    leaders = (F.get(ranked, place) for place in range(count))
-    return [F.when(entry["effect"] * direction > 0, entry["name"]) for entry in leaders]
+    return F.sort_array(entries, asc=direction == LOWERING)
 
 
 def explanation(

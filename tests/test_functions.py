@@ -133,3 +133,20 @@ def test_equal_lowering_effects_are_listed_by_name(spark):
 
 def test_an_explanation_without_any_effect_says_so(spark):
     assert explain(spark, a=0.0, b=-0.0) == [reasons.NO_REASONS]
+
+
+def test_names_are_sorted_only_to_settle_a_tie_among_the_leading_effects(spark, monkeypatch):
+    refusal = F.raise_error("Names were sorted").cast("array<struct<name: string>>")
+    monkeypatch.setattr(reasons, "_ranked", lambda *_: refusal)
+    assert explain(spark, b=0.1, c=-0.2, d=0.0, e=0.0, a=0.4) == [
+        "- a increased the predicted risk",
+        "- b increased the predicted risk",
+        "- c decreased the predicted risk",
+    ]
+    with pytest.raises(Exception, match="Names were sorted"):
+        explain(spark, b=0.1, a=0.1)
+
+
+def test_a_tie_for_the_last_place_goes_by_name(spark):
+    lines = explain(spark, z=0.1, y=0.3, x=0.2, b=0.1)
+    assert lines == [f"- {name} increased the predicted risk" for name in ("y", "x", "b")]

@@ -40,12 +40,12 @@ def leading_features(contributions: Column, direction: int, count: int = 3) -> l
     but Spark generates no code for them, which makes this several times slower. Nor does it for
     sorting structs, so plain numbers are sorted, and names only to settle a tie.
     """
-    effects = contributions["contribution"]
+    names, effects = contributions["feature"], contributions["contribution"]
     in_order = F.sort_array(effects, asc=direction == LOWERING)
 
     def leader(place: int) -> Column:
         before, effect, after = (F.get(in_order, place + step) for step in (-1, 0, 1))
-        only = F.get(contributions, F.array_position(effects, effect).cast("int") - 1)["feature"]
+        only = F.get(names, F.array_position(effects, effect).cast("int") - 1)
         among_equals = F.get(_ranked(contributions, direction), place)["name"]
         name = F.when(effect.isin(before, after), among_equals).otherwise(only)
         return F.when(effect * direction > 0, name)

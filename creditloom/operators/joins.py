@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
@@ -83,6 +83,30 @@ def narrowed_to(
     return table.join(F.broadcast(batch.select(key)), key, "semi")
 
 
+def split_by_repeats(
+    rows: DataFrame, key: str, words: int = MAX_BROADCAST_KEYS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are surely the only ones of their ``key``, and all others.
+
+    Only the keys' hashes are shuffled. Those that repeat set a bit in a broadcast table of at most
+    ``words`` times 64 bits. A lone row that meets a set bit by chance counts among the others.
+    """
+    hashes = rows.groupBy(F.xxhash64(key).alias("hashed")).count().where(F.col("count") > 1)
+
+    def word(hashed: Column) -> Column:
+        return F.shiftrightunsigned(hashed, 6) % words
+
+    def bit(hashed: Column) -> Column:
+        place = hashed.bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    hashed = F.col("hashed")
+    table = hashes.groupBy(word(hashed).alias("_word")).agg(F.bit_or(bit(hashed)).alias("_bits"))
+    marked = rows.join(F.broadcast(table), word(F.xxhash64(key)) == F.col("_word"), "left")
+    is_alone = F.coalesce(F.col("_bits"), F.lit(0)).bitwiseAND(bit(F.xxhash64(key))) == 0
+    return marked.where(is_alone).select(rows.columns), marked.where(~is_alone).select(rows.columns)
+
+
 def join_summary(
     rows: DataFrame,
     summary: DataFrame,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creditloom.operators.joins import MAX_BROADCAST_KEYS
+from creditloom.operators.joins import MAX_BROADCAST_KEYS, split_by_repeats
 from creditloom.operators.updates import Receipts
 from creditloom.sources import filesystem
 from creditloom.sources.outputs import OutputFolder
@@ -148,7 +148,8 @@ class UpsertTable:
         """The current rows.
 
         If the changes are counted and found few, their keys are broadcast, and all other rows pass
-        from the scan without being shuffled or sorted.
+        from the scan without being shuffled or sorted. If they are many, a table of bits of bounded
+        size stands in for the keys, which lets a share of the other rows into the shuffle too.
         """
         copy, changes = self._parts()
         stored = self._copies.read(copy)
@@ -156,7 +157,8 @@ class UpsertTable:
             return stored
         changed = self._changes.read(changes)
         if changed.count() > max_broadcast_keys:
-            return self._combine(stored.unionByName(changed))
+            alone, others = split_by_repeats(stored.unionByName(changed), self._key)
+            return alone.unionByName(self._combine(others))
         keys = F.broadcast(changed.select(self._key))
         touched = stored.join(keys, self._key, "semi").unionByName(changed)
         return stored.join(keys, self._key, "anti").unionByName(self._combine(touched))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from creditloom import schemas
 from creditloom.operators import updates
+from creditloom.operators.joins import split_by_repeats
 from creditloom.plans.warehousing import updates as jobs
 from creditloom.sources.application_store import ApplicationStore
-from creditloom.sources.batch_tables import BatchLog, RunningTotals, UpsertTable
+from creditloom.sources.batch_tables import BatchLog, RunningTotals, UpsertTable, summed
 from creditloom.sources.tables import read_table
 from tests.building import deliver, frame, odd_tables, records_of, write_tables
 from tests.comparing import assert_matches, assert_rows, file_times, plan_of, rows_of, sql_result
@@ -52,6 +53,35 @@ def test_rows_without_changes_are_read_without_a_shuffle(spark, medium_dir, outp
     assert_rows(table.read(), rows_of(table.read(max_broadcast_keys=0)))
 
 
+def test_many_changes_are_combined_without_the_rows_that_they_leave_alone(spark, output):
+    sizes = []
+
+    def add_up(rows):
+        sizes.append(rows.count())
+        return summed(rows, ["borrower_id"])
+
+    stored = spark.range(2_000).selectExpr("concat('B_', id) AS borrower_id", "1L AS amount")
+    changes = spark.range(1_900, 2_050).selectExpr("concat('B_', id) borrower_id", "2L AS amount")
+    layout = schemas.schema_of(borrower_id=schemas.TEXT, amount=schemas.LONG)
+    table = UpsertTable(output, layout, add_up)
+    table.start_with(stored)
+    table.upsert(changes)
+    expected = rows_of(summed(stored.union(changes), ["borrower_id"]))
+    assert_rows(table.read(max_broadcast_keys=0), expected)
+    assert sizes[-1] == 200
+
+
+@pytest.mark.parametrize("words", [1, 1_000])
+def test_the_rows_of_a_repeated_or_null_key_stay_together(spark, words):
+    repeated = [None, *(f"B_{number}" for number in range(30))]
+    keys = [*repeated, *repeated, *(f"B_{number}" for number in range(30, 300))]
+    records = list(enumerate(keys))
+    alone, others = split_by_repeats(frame(spark, "no int, key string", records), "key", words)
+    assert_rows(alone.union(others), records)
+    lone_keys = {row.key for row in alone.collect()}
+    assert lone_keys and lone_keys.isdisjoint(repeated)
+
+
 @pytest.mark.parametrize(
     "job",
     [

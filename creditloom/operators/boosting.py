@@ -68,27 +68,37 @@ class Boosting:
 
 
 class TrainingSet(NamedTuple):
-    """``size`` stored rows with one column per feature and then the label, and where to split."""
+    """``size`` labelled rows as the ``pieces`` of ``histograms.binned``, and where to split."""
 
-    examples: DataFrame
+    pieces: DataFrame
     size: int
     features: Sequence[str]
     thresholds: Sequence[np.ndarray]
 
 
 def with_thresholds(
-    examples: DataFrame, features: Sequence[str], boosting: Boosting
+    examples: DataFrame,
+    features: Sequence[str],
+    boosting: Boosting,
+    size: int | None = None,
+    draw: Callable[[float], DataFrame] | None = None,
 ) -> TrainingSet:
-    """Place each feature's thresholds at the quantiles of about ``max_bins`` squared rows."""
-    size = examples.count()
+    """Bin each feature at the quantiles of about ``max_bins`` squared rows.
+
+    ``examples`` has one column per feature and then the label. A caller may know their ``size``,
+    or have a way to ``draw`` a share of them that does not depend on their present order.
+    """
+    size = examples.count() if size is None else size
+    draw = draw or partial(drawn_like_mllib, examples, seed=boosting.seed)
     bins = min(boosting.max_bins, size)
     share = min(1.0, max(bins**2, MIN_ROWS_FOR_THRESHOLDS) / max(size, 1))
-    drawn = (_drawn_like_mllib(examples, share, boosting.seed) if share < 1 else examples).toArrow()
+    drawn = (draw(share) if share < 1 else examples).toArrow()
     found = [_thresholds(column.to_numpy(), share * size, bins) for column in drawn.columns[:-1]]
-    return TrainingSet(examples, size, features, found)
+    pieces = examples.mapInArrow(partial(histograms.binned, found), histograms.PIECES_SCHEMA)
+    return TrainingSet(pieces, size, features, found)
 
 
-def _drawn_like_mllib(examples: DataFrame, share: float, seed: int) -> DataFrame:
+def drawn_like_mllib(examples: DataFrame, share: float, seed: int) -> DataFrame:
     """The rows that MLlib takes thresholds from. PySpark's own samplers would draw others."""
     spark = examples.sparkSession
     mixed_seed = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
@@ -265,10 +275,7 @@ def tasks_per_pass(spark: SparkSession, rows: int) -> int:
 def _binned_blocks(sets: Sequence[TrainingSet]) -> RDD:
     """The rows of all sets, dealt out evenly. An RDD spares hundreds of passes their planning."""
     pieces = union_all(
-        rows.examples.mapInArrow(
-            partial(histograms.binned, set_no, rows.thresholds), histograms.PIECES_SCHEMA
-        )
-        for set_no, rows in enumerate(sets)
+        rows.pieces.select(F.lit(set_no).alias("set_no"), "*") for set_no, rows in enumerate(sets)
     )
     tasks = tasks_per_pass(pieces.sparkSession, sum(rows.size for rows in sets))
     in_turn = pieces.withColumn("piece_no", F.spark_partition_id() + F.col("piece_no"))

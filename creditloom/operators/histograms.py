@@ -35,11 +35,11 @@ LABELS = -1
 # A block's matrix, or some of its lines by their numbers.
 Lines = np.ndarray | Mapping[int, np.ndarray]
 
-PIECES_SCHEMA = "set_no int, piece_no int, lines int, dtype string, matrix binary"
+PIECES_SCHEMA = "piece_no int, lines int, dtype string, matrix binary"
 
 
 def binned(
-    set_no: int, thresholds: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]
+    thresholds: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Pack batches of features and a label into matrices. A value on a threshold goes left."""
     dtype = np.min_scalar_type(max(map(len, thresholds)))
@@ -53,7 +53,6 @@ def binned(
         matrix = np.array([*map(np.searchsorted, thresholds, columns), labels], dtype)
         yield pa.record_batch(
             {
-                "set_no": pa.array([set_no], pa.int32()),
                 "piece_no": pa.array([piece_no], pa.int32()),
                 "lines": pa.array([len(matrix)], pa.int32()),
                 "dtype": [dtype.str],

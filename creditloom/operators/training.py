@@ -11,13 +11,19 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditloom import domain, schemas
 from creditloom.functions.draws import TRAIN, draw_flag, holdout
 from creditloom.functions.predicates import in_segment
-from creditloom.operators.boosting import Boosting, TrainingSet, boost, with_thresholds
+from creditloom.operators.boosting import (
+    Boosting,
+    TrainingSet,
+    boost,
+    drawn_like_mllib,
+    with_thresholds,
+)
 from creditloom.operators.trees import FittedModel, Node, Tree
 from creditloom.runtime import checkpointed, concurrently, small_table
 from creditloom.sources import filesystem
@@ -97,23 +103,59 @@ def fit_models(features: DataFrame, specs: Mapping[str, ModelSpec]) -> dict[str,
     return {name: models[name] for name in sizes if name in models}
 
 
-def _examples(features: DataFrame, spec: ModelSpec, size: int) -> DataFrame:
-    """Thresholds are drawn by row position, so rows get a layout that only their ids decide."""
-    used = min(size, spec.boosting.max_training_rows or size)
-    is_drawn = draw_flag(F.col("borrower_id"), used / size, "training", spec.boosting.seed)
-    partitions = max(
-        min(math.ceil(used / MIN_ROWS_PER_PARTITION), USUAL_PARTITIONS),
-        math.ceil(used / MAX_ROWS_PER_PARTITION),
-    )
+def _rows_used(spec: ModelSpec, size: int) -> int:
+    return min(size, spec.boosting.max_training_rows or size)
+
+
+def _labelled_inputs(features: DataFrame, spec: ModelSpec, size: int) -> DataFrame:
+    """The id, the inputs and the label of each row that the model is fitted on."""
+    share = _rows_used(spec, size) / size
+    is_drawn = draw_flag(F.col("borrower_id"), share, "training", spec.boosting.seed)
     inputs = (
         F.coalesce(F.col(name).cast("double"), F.lit(MISSING)).alias(f"input_{number}")
         for number, name in enumerate(sorted(spec.features))
     )
-    return checkpointed(
-        features.where(spec.rows & is_drawn)
-        .repartition(partitions, "borrower_id")
-        .sortWithinPartitions("borrower_id")
-        .select(*inputs, F.col("is_default").alias("label"))
+    label = F.col("is_default").alias("label")
+    return features.where(spec.rows & is_drawn).select("borrower_id", *inputs, label)
+
+
+def _laid_out(rows: DataFrame, size: int) -> DataFrame:
+    """Thresholds are drawn by row position, so rows get a layout that only their ids decide."""
+    partitions = max(
+        min(math.ceil(size / MIN_ROWS_PER_PARTITION), USUAL_PARTITIONS),
+        math.ceil(size / MAX_ROWS_PER_PARTITION),
+    )
+    return rows.repartition(partitions, "borrower_id").sortWithinPartitions("borrower_id")
+
+
+def _examples(features: DataFrame, spec: ModelSpec, size: int) -> DataFrame:
+    rows = _labelled_inputs(features, spec, size)
+    return checkpointed(_laid_out(rows, _rows_used(spec, size)).drop("borrower_id"))
+
+
+def _binned_set(features: DataFrame, spec: ModelSpec, size: int) -> TrainingSet:
+    """The rows and thresholds of ``_examples``, with only ids shuffled and only bins stored."""
+    rows, used = _labelled_inputs(features, spec, size), _rows_used(spec, size)
+
+    def draw(share: float) -> DataFrame:
+        ids = _laid_out(rows.select("borrower_id"), used)
+        return _looked_up(rows, drawn_like_mllib(ids, share, spec.boosting.seed))
+
+    counted = size if used == size else None
+    found = with_thresholds(rows.drop("borrower_id"), spec.features, spec.boosting, counted, draw)
+    return found._replace(pieces=checkpointed(found.pieces))
+
+
+def _looked_up(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The other columns of one row for each of a few ``ids``, which may repeat or be null."""
+    wanted = ids.groupBy(F.col("borrower_id").alias("drawn_id")).agg(F.count("*").alias("draws"))
+    values = rows.drop("borrower_id").columns
+    number = F.row_number().over(Window.partitionBy("drawn_id").orderBy(F.xxhash64(*values)))
+    return (
+        rows.join(F.broadcast(wanted), F.col("borrower_id").eqNullSafe(F.col("drawn_id")))
+        .withColumn("number", number)
+        .where(F.col("number") <= F.col("draws"))
+        .select(values)
     )
 
 
@@ -128,8 +170,7 @@ def _fit_in_shared_passes(
 
     def prepare(names: Sequence[str]) -> TrainingSet:
         columns = sorted({feature for name in names for feature in inputs[name]})
-        spec = replace(specs[names[0]], features=columns)
-        return with_thresholds(_examples(features, spec, sizes[names[0]]), columns, spec.boosting)
+        return _binned_set(features, replace(specs[names[0]], features=columns), sizes[names[0]])
 
     keys = list(sharing)
     models = {name: (keys.index(spec.training_rows), spec.boosting) for name, spec in specs.items()}

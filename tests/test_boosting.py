@@ -142,3 +142,30 @@ def test_totals_of_shared_sweeps_are_those_of_each_feature_alone(widths, forks):
         np.add.at(expected, (nodes, line, matrix[line]), amounts)
     found = histograms.node_totals({0: {"any": request}}, block)["any"]
     assert np.array_equal(found, expected[wanted])
+
+
+@pytest.mark.parametrize("max_training_rows", [None, 20_000])
+def test_a_set_gets_the_model_of_its_full_layout_while_only_ids_are_laid_out(
+    spark, monkeypatch, max_training_rows
+):
+    rows = borrowers(spark, 40_000)
+    how = replace(FEW_TREES, max_bins=32, max_training_rows=max_training_rows)
+    spec = ModelSpec(F.lit(True), FEATURES, how)
+    in_full = with_thresholds(training._examples(rows, spec, 40_000), FEATURES, how)
+    expected = boost([in_full], {"any": (0, how)})
+    sorted_columns, sort = [], type(rows).sortWithinPartitions
+
+    def noting_columns(df, *order):
+        sorted_columns.append(df.columns)
+        return sort(df, *order)
+
+    monkeypatch.setattr(type(rows), "sortWithinPartitions", noting_columns)
+    assert fit_models(rows.repartition(5), {"any": spec}) == expected
+    assert sorted_columns == [["borrower_id"]]
+
+
+def test_an_id_that_repeats_or_is_null_gives_one_row_for_each_draw(spark):
+    records = [("a", 1), ("a", 1), ("a", 1), ("b", 2), (None, 3), (None, 3), ("", 4)]
+    rows = spark.createDataFrame(records, "borrower_id string, balance int")
+    ids = spark.createDataFrame([("a",), ("a",), (None,)], "borrower_id string")
+    assert sorted(training._looked_up(rows, ids).collect()) == [(1,), (1,), (3,)]

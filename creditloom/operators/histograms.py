@@ -50,7 +50,7 @@ def binned(
             raise ValueError("Labels must be 0 or 1.")
         if not all(np.isfinite(column).all() for column in columns):
             raise ValueError("Features must not be NaN or infinite.")
-        matrix = np.array([*map(np.searchsorted, thresholds, columns), labels], dtype)
+        matrix = np.array([*map(bin_numbers, thresholds, columns), labels], dtype)
         yield pa.record_batch(
             {
                 "piece_no": pa.array([piece_no], pa.int32()),
@@ -61,6 +61,21 @@ def binned(
         )
 
 
+def bin_numbers(thresholds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """How many of the sorted ``thresholds`` lie below each value.
+
+    All values take each step of a binary search together. Searching them one by one, as
+    ``np.searchsorted`` does, takes a branch at every step that the CPU cannot predict.
+    """
+    step = 2 ** len(thresholds).bit_length()
+    padded = np.full(step, np.inf)
+    padded[: len(thresholds)] = thresholds
+    numbers = np.zeros(len(values), np.intp)
+    while step := step // 2:
+        numbers += (padded[step - 1 :].take(numbers, mode="wrap") < values) * step
+    return numbers
+
+
 def blocks_of(pieces: Iterable[tuple]) -> Iterator[tuple]:
     """Join the pieces of each training set into blocks, which have no margins yet."""
     waiting = defaultdict(list)

@@ -169,3 +169,12 @@ def test_an_id_that_repeats_or_is_null_gives_one_row_for_each_draw(spark):
     rows = spark.createDataFrame(records, "borrower_id string, balance int")
     ids = spark.createDataFrame([("a",), ("a",), (None,)], "borrower_id string")
     assert sorted(training._looked_up(rows, ids).collect()) == [(1,), (1,), (3,)]
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 9, 255, 256, 299])
+def test_values_are_binned_together_as_if_each_were_searched_alone(count):
+    thresholds = np.arange(count) / 8 - 1
+    beside = [np.nextafter(thresholds, side) for side in (-np.inf, np.inf)]
+    values = np.concatenate([thresholds, *beside, [MISSING, -0.0, 0.0, -MISSING]])
+    found = histograms.bin_numbers(thresholds, values)
+    assert np.array_equal(found, np.searchsorted(thresholds, values))
